@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -65,7 +67,8 @@ def to_time_of_day(text: Column) -> TypedCell:
     return TypedCell(F.when(is_time, text), ~is_time)
 
 
-def typed_cells(spec: TableSpec) -> dict[str, TypedCell]:
+@cache
+def typed_cells(spec: TableSpec) -> Mapping[str, TypedCell]:
     """The conversion of each of the table's columns that is not free text, in the table's order."""
     cells = {}
     for name, data_type in spec.columns.items():

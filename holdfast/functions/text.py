@@ -52,9 +52,9 @@ def clean_label(text: Column | str) -> Column:
     return F.when(~is_junk(text), title_case(F.trim(text)))
 
 
-def is_address(text: str) -> Column:
-    """Whether the column holds something that can be taken for an e-mail address."""
-    return F.col(text).contains("@")
+def is_address(text: Column | str) -> Column:
+    """Whether the text can be taken for an e-mail address."""
+    return F.contains(text, F.lit("@"))
 
 
 def email_domain(address: Column | str) -> Column:

@@ -108,7 +108,7 @@ def quarantine_exports(lake: Lakehouse, exports: Sequence[Export]) -> DataFrame:
     A file's earlier findings are replaced, and bronze is left as it is.
     """
     spark = lake.spark
-    faulty = Validation(exports, typed_records(spark, exports), lake.bronze(ACCOUNTS).read()).faulty_records()
+    faulty = Validation(exports, typed_records(spark, exports), BronzeTable(lake, ACCOUNTS).table.read()).faulty_records()
     checked = ({"file_id": export.file_id, "table_name": export.spec.name} for export in exports)
     quarantine = lake.table("ops", "export_quarantine")
     quarantine.merge(faulty, stale=literal_table(spark, checked, {"file_id": LONG, "table_name": TEXT}))

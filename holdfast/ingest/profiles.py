@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from holdfast.functions.cells import missing_to_null, typed_cells
 from holdfast.functions.numbers import or_zero
@@ -43,21 +42,18 @@ def reading_profile(spark: SparkSession, exports: Sequence[Export]) -> DataFrame
     )
 
 
-def is_numeric(spec: TableSpec, column: str) -> bool:
-    return column in spec.digit_columns or isinstance(spec.columns[column], T.NumericType)
-
-
-def converted_cells(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per non-missing cell of a typed column: its text, its value as text and as a number, and its validity."""
+def converted_cells(records: DataFrame, spec: TableSpec, columns: Collection[str]) -> DataFrame:
+    """One row per non-missing cell of these typed columns: its text, its value as text and as a number, its validity."""
     outcomes = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("cell"),
             cell.value.cast("string").alias("value"),
-            (cell.value if is_numeric(spec, name) else F.lit(None)).cast("decimal(38,2)").alias("number"),
+            (cell.value if name in spec.number_columns else F.lit(None)).cast("decimal(38,2)").alias("number"),
             cell.invalid.alias("invalid"),
         )
         for name, cell in typed_cells(spec).items()
+        if name in columns
     ]
     return records.select("file_id", F.inline(F.array(*outcomes))).where(F.isnotnull("cell"))
 
@@ -66,7 +62,7 @@ def typing_profile(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
     """Per file and typed header column: the cells that parse, that are lost, and that cannot be stored."""
     typed = {spec: typed_cells(spec).keys() for spec in SOURCE_TABLES}
     listed = _column_list(spark, {export: sorted(typed[export.spec] & export.columns) for export in exports})
-    cells = [converted_cells(read_records(spark, spec, exports), spec) for spec in SOURCE_TABLES]
+    cells = [converted_cells(read_records(spark, spec, exports), spec, typed[spec]) for spec in SOURCE_TABLES]
     return (
         union_all([*cells, listed], fill=True)
         .groupBy("file_id", "column_name")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.cells import typed_cells
@@ -53,13 +53,18 @@ class Verdict:
         return self.message is None
 
 
-def type_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Convert text records to the table's types, and name each one's first ``missing_column`` and ``invalid_column``."""
+def lacks_required(spec: TableSpec) -> dict[str, Column]:
+    """For each required column of a text record, whether it ends up null. An invalid cell is a fault of its own."""
     cells = typed_cells(spec)
-    lacks = {
+    return {
         name: cells[name].value.isNull() & ~cells[name].invalid.eqNullSafe(True) if name in cells else F.isnull(name)
         for name in spec.required
     }
+
+
+def type_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Convert text records to the table's types; name each one's first ``missing_column`` and ``invalid_column``."""
+    cells, lacks = typed_cells(spec), lacks_required(spec)
     invalid = {WHOLE_RECORD: F.isnotnull("ragged_text"), **{name: cell.invalid for name, cell in cells.items()}}
     return records.withColumns(
         {

@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.reports import documents, export, recipients, rows, summaries
 from holdfast.reports.outbox import MESSAGE_COLUMNS, Mailing, queue_alerts
-from holdfast.scoring.rules import SIGNALS
 from holdfast.snapshot import Snapshot
 from holdfast.sources.database import Database
 from holdfast.sources.lakehouse import GOLD_TABLE, Lakehouse
 from holdfast.sources.scratch import checkpointed, new_folder
 
-DATABASE_URL_SETTING = "spark.holdfast.database.url"
 SNAPSHOT_MAILING = Mailing(manager_address="manager@success.example")
 
-_LINE_COLUMNS = (
-    *("risk_rank", "account_id", "company_name", "cs_owner", "plan", "mrr", "risk_level", "churn_score"),
-    *(*SIGNALS, "has_overdue", "contract_expiring_soon"),
-)
+_LINE_COLUMNS = [name for name in rows.FEED_COLUMNS if name not in ("crm_status", "health_score", "nps_score")]
 
 
 def manager_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,11 +80,7 @@ def alert_outbox(
 
 
 def database_report_feed(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Publish the gold table to a SQL database, and read the report feed back from there.
-
-    The database defaults to the one in ``spark.holdfast.database.url``, and failing that to one inside this process.
-    """
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    database = database or (Database(spark, url) if url else Database.in_process(spark))
+    """Publish the gold table to a SQL database, by default the configured one, and read the report feed from there."""
+    database = database or Database.configured(spark)
     database.replace(GOLD_TABLE, Snapshot(spark, folder).gold, key="account_id")
     return rows.report_feed(checkpointed(database.read(GOLD_TABLE).select(*rows.FEED_COLUMNS)))

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import strip_whitespace
 from holdfast.reports.summaries import OWNER
+from holdfast.schemas import RECIPIENT_LINES
+from holdfast.sources.literal import empty_table
 
 
-def read_address_list(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a hand-kept text file of ``name=address`` lines."""
+def read_address_list(spark: SparkSession, path: str | None) -> DataFrame:
+    """The numbered lines of a hand-kept text file of ``name=address`` lines; none if there is no path."""
+    if path is None:
+        return empty_table(spark, RECIPIENT_LINES)
     lines = F.posexplode(F.split("value", r"\R")).alias("position", "line_text")
     numbered = spark.read.text(path, wholetext=True).select(lines)
     return numbered.select((F.col("position") + 1).cast("long").alias("line_no"), "line_text")

@@ -48,8 +48,13 @@ class TableSpec:
         """The stored columns: those of an export, and the time at which the key was first loaded."""
         return struct_of({**self.columns, "ingested_at": INSTANT})
 
-    def columns_of(self, *data_types: T.DataType) -> list[str]:
-        return [name for name, data_type in self.columns.items() if data_type in data_types]
+    @property
+    def number_columns(self) -> list[str]:
+        numeric = [name for name, data_type in self.columns.items() if isinstance(data_type, T.NumericType)]
+        return [*self.digit_columns, *numeric]
+
+    def columns_of(self, wanted: T.DataType) -> list[str]:
+        return [name for name, data_type in self.columns.items() if data_type == wanted]
 
 
 ACCOUNTS = TableSpec(
@@ -139,6 +144,10 @@ SPECS_BY_NAME = {spec.name: spec for spec in SOURCE_TABLES}
 # Tables in different lanes do not depend on each other, and load side by side.
 LOAD_LANES = ((ACCOUNTS, CONTRACTS), (EVENTS,), (TICKETS,))
 
+# Inputs that are not loaded from exports: what became of each account, and the owners' address list.
+OUTCOMES = struct_of({"account_id": TEXT, "churned": FLAG, "outcome_date": DATE})
+RECIPIENT_LINES = struct_of({"line_no": LONG, "line_text": TEXT})
+
 
 class Layer(NamedTuple):
     """The four source tables at one stage, bronze or silver, in the order of ``SOURCE_TABLES``."""

@@ -12,29 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.cleaning import silver
-from holdfast.schemas import (
-    ACCOUNTS,
-    CONTRACTS,
-    DATE,
-    EVENTS,
-    FLAG,
-    LONG,
-    SOURCE_TABLES,
-    TEXT,
-    TICKETS,
-    Layer,
-    TableSpec,
-    struct_of,
-)
+from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, OUTCOMES, RECIPIENT_LINES, SOURCE_TABLES, TICKETS, Layer, TableSpec
 from holdfast.scoring import gold
 from holdfast.sources.lakehouse import Lakehouse
 
 AS_OF_SETTING = "spark.holdfast.asOf"
 DEFAULT_AS_OF = "2024-03-31"
 
-OUTCOMES = struct_of({"account_id": TEXT, "churned": FLAG, "outcome_date": DATE})
-RECIPIENT_LINES = struct_of({"line_no": LONG, "line_text": TEXT})
-
 
 class Snapshot:
     """The tables ``<folder>/<name>.parquet`` as of a date, by default the one in ``spark.holdfast.asOf``."""

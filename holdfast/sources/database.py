@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+URL_SETTING = "spark.holdfast.database.url"
 SHARD_COLUMN = "shard_no"
 SHARDS = 1024
 STAGING_ATTEMPTS = 3
@@ -24,6 +25,12 @@ class Database:
     connections: int = 8
     batch_rows: int = 500
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Database:
+        """The database named in ``spark.holdfast.database.url``, and failing that one inside this process."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.in_process(spark)
+
     @classmethod
     def in_process(cls, spark: SparkSession, name: str = "holdfast") -> Database:
         """An in-memory Derby database inside Spark's own process. Only a single-machine session can use it."""

@@ -90,11 +90,11 @@ class Export:
     def _read(self, header: Header, paths: list[str]) -> DataFrame:
         # Cells are read by position, since a header may hold names that Spark would mangle or refuse.
         positions = [f"_c{index}" for index in range(len(header.names))]
+        line_options = {"multiLine": True, "lineSep": header.line_end} if self.multiline else {}
         text = self.spark.read.options(
             header=True,
             escape='"',
-            lineSep=header.line_end if self.multiline else None,
-            multiLine=self.multiline,
+            **line_options,
             columnPruning=False,
             columnNameOfCorruptRecord="_ragged",
         ).csv(paths, struct_of(dict.fromkeys([*positions, "_ragged"], TEXT)))
@@ -104,7 +104,8 @@ class Export:
             f"TIMESTAMP '{self.delivered_at.isoformat()}' AS delivered_at",
             *(f"{cells.get(name, 'string(NULL)')} AS {name}" for name in self.spec.columns),
             f"array({', '.join(cells.values())}) AS cells",
-            "_ragged AS ragged_text",
+            # Spark refuses a scan of the ragged text alone, so it is made to depend on a cell.
+            "concat(_ragged, left(ifnull(_c0, ''), 0)) AS ragged_text",
         ).withColumn("cells", F.map_from_arrays(text_array(cells), "cells"))
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import SOURCE_TABLES, Layer, TableSpec
+from holdfast.sources.files import Files
 from holdfast.sources.scratch import new_folder
 from holdfast.sources.table import Table
 
@@ -23,7 +24,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Files(spark, root).absolute(root)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lakehouse:
