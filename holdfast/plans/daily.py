@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -30,27 +31,26 @@ def ingest(
     return audit
 
 
-def report(
-    lake: Lakehouse,
-    output: str,
-    as_of: date,
-    address_lines: DataFrame | None = None,
-    mailing: Mailing = Mailing(),
-    pdf: bool = True,
-) -> DataFrame:
-    """Write all reports from the stored gold table and, given the owners' addresses, queue the messages.
+class Reports(NamedTuple):
+    figures: DataFrame
+    listing: DataFrame
 
-    Messages come last, so none announces a report that is missing. The result is the day's messages, or
-    without addresses the list of reports.
-    """
+
+def write_reports(lake: Lakehouse, output: str, as_of: date, title: str, pdf: bool = True) -> Reports:
+    """Write the overall report and every owner's from the stored gold table, as CSV and optionally as PDF."""
     gold = lake.gold.read().select(*FEED_COLUMNS)
     figures = checkpointed(report_figures(gold))
-    listing = export_reports(gold, figures, output, as_of)
     if pdf:
-        render_documents(gold, figures, output, as_of, mailing.title)
-    if address_lines is None:
-        return listing
-    return queue_alerts(lake, figures, recipient_directory(address_lines), as_of, mailing)
+        render_documents(gold, figures, output, as_of, title)
+    return Reports(figures, export_reports(gold, figures, output, as_of))
+
+
+def alert(
+    lake: Lakehouse, output: str, as_of: date, address_lines: DataFrame, mailing: Mailing, pdf: bool = True
+) -> DataFrame:
+    """Write the reports, then queue and return the day's messages, so that none announces a missing report."""
+    reports = write_reports(lake, output, as_of, mailing.title, pdf)
+    return queue_alerts(lake, reports.figures, recipient_directory(address_lines), as_of, mailing)
 
 
 def daily_run(
@@ -59,10 +59,10 @@ def daily_run(
     output: str,
     as_of: date,
     address_lines: DataFrame,
-    mailing: Mailing = Mailing(),
+    mailing: Mailing,
     rules: ScoringRules = DEFAULT_RULES,
     pdf: bool = True,
 ) -> DataFrame:
     """From delivered files to queued messages, which are returned."""
     ingest(lake, inbox, as_of, rules)
-    return report(lake, output, as_of, address_lines, mailing, pdf)
+    return alert(lake, output, as_of, address_lines, mailing, pdf)
