@@ -1,0 +1 @@
+SELECT * FROM crm_contracts WHERE start_date IS NOT NULL AND end_date IS NOT NULL
