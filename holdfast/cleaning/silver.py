@@ -6,7 +6,9 @@ domain of an e-mail address.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +28,23 @@ SATISFACTION_RANGE = (1, 5)
 RETRY_KEY = ("org_id", "user_id", "event_type", "event_date", "event_time")
 
 
-def _cleaned(rule, *columns: str) -> list[Column]:
-    return [rule(column).alias(column) for column in columns]
+@cache
+def _cleaned(rule: Callable[[str], Column], *columns: str) -> tuple[Column, ...]:
+    """The columns under a cleaning rule. Expressions are costly to build from Python, so each is built once."""
+    return tuple(rule(column).alias(column) for column in columns)
 
 
 def clean_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts with a billing address, cleaned, and with that address's domain."""
     return accounts.where(is_address("billing_email")).select(
         "account_id",
-        clean_name("company_name").alias("company_name"),
-        normalized("billing_email").alias("billing_email"),
+        *_cleaned(clean_name, "company_name"),
+        *_cleaned(normalized, "billing_email"),
         usable_domain("billing_email").alias("email_domain"),
         *_cleaned(clean_label, "segment", "industry", "country", "plan", "status"),
         "employee_count",
         "mrr",
-        clean_name("cs_owner").alias("cs_owner"),
+        *_cleaned(clean_name, "cs_owner"),
         "created_date",
         "last_qbr_date",
         "ingested_at",
@@ -59,13 +63,13 @@ def clean_contracts(contracts: DataFrame, as_of: date) -> DataFrame:
     return contracts.where(has_valid_period()).select(
         "contract_id",
         "account_id",
-        clean_label("plan").alias("plan"),
+        *_cleaned(clean_label, "plan"),
         "start_date",
         "end_date",
         "arr",
         *_cleaned(clean_label, "renewal_status", "payment_status"),
         "auto_renew",
-        clean_name("contract_owner").alias("contract_owner"),
+        *_cleaned(clean_name, "contract_owner"),
         days_until("end_date", as_of).alias("days_until_expiry"),
         "ingested_at",
     )
@@ -115,14 +119,14 @@ def silver_event_columns() -> list[Column | str]:
         "event_id",
         "account_id",
         F.col("org_id").alias("source_org_id"),
-        normalized("admin_email").alias("admin_email"),
-        F.trim("user_id").alias("user_id"),
-        normalized("event_type").alias("event_type"),
+        *_cleaned(normalized, "admin_email"),
+        *_cleaned(F.trim, "user_id"),
+        *_cleaned(normalized, "event_type"),
         "event_date",
         "event_time",
         "session_id",
-        normalized("platform").alias("platform"),
-        clean_label("feature_module").alias("feature_module"),
+        *_cleaned(normalized, "platform"),
+        *_cleaned(clean_label, "feature_module"),
         null_if_negative(F.col("duration_sec")).alias("duration_sec"),
         "ingested_at",
     ]
@@ -139,14 +143,14 @@ def clean_tickets(tickets: DataFrame, directory: DataFrame) -> DataFrame:
         "ticket_id",
         "account_id",
         F.col("org_id").alias("source_org_id"),
-        normalized("requester_email").alias("requester_email"),
-        clean_name("subject").alias("subject"),
+        *_cleaned(normalized, "requester_email"),
+        *_cleaned(clean_name, "subject"),
         *_cleaned(clean_label, "category", "priority", "status"),
         "created_date",
         "resolved_date",
         null_if_negative(F.col("resolution_days")).alias("resolution_days"),
         null_outside(F.col("satisfaction"), *SATISFACTION_RANGE).alias("satisfaction"),
-        clean_name("assigned_agent").alias("assigned_agent"),
+        *_cleaned(clean_name, "assigned_agent"),
         "reopened",
         "ingested_at",
     )

@@ -59,7 +59,9 @@ def is_address(text: Column | str) -> Column:
 
 def email_domain(address: Column | str) -> Column:
     """The second ``@``-separated field of the normalised address; empty if there is none."""
-    return F.split_part(normalized(address), F.lit("@"), F.lit(2))
+    # This runs on every event, and split_part would compile a regular expression for each.
+    second_field = F.substring_index(F.substring_index(F.rtrim(address), "@", 2), "@", -1)
+    return F.when(~is_address(address), "").otherwise(F.lower(second_field))
 
 
 def usable_domain(address: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.evaluation import TRAIN, in_split, with_split
+from holdfast.operators.joins import spread
 from holdfast.sources.scratch import checkpointed
 
 VOCABULARY_SIZE = 1 << 17
@@ -25,8 +26,9 @@ def subject_words(subject: str) -> Column:
 
 def suggest_categories(tickets: DataFrame) -> DataFrame:
     """A category for every silver ticket with a subject, from naive Bayes, which trains in one aggregation."""
-    described = tickets.where(F.isnotnull("subject")).select("ticket_id", "category", subject_words("subject").alias("words"))
-    examples = with_split(checkpointed(described), "ticket_id", "category")
+    described = spread(tickets.select("ticket_id", "category", "subject").dropna(subset="subject"), "ticket_id")
+    worded = checkpointed(described.select("ticket_id", "category", subject_words("subject").alias("words")))
+    examples = with_split(worded, "ticket_id", "category")
     training = examples.where(in_split(TRAIN))
     if training.isEmpty():
         predicted = examples.withColumn("predicted_category", F.lit(None).cast("string"))

@@ -31,21 +31,31 @@ def top_per_group(
     return numbered.where(F.col(place) <= count)
 
 
+def sort_prefix(key: Sequence[str]) -> Column:
+    """A number to sort by ahead of a composite key, so that sorts compare one integer instead of several texts.
+
+    Its upper half comes from the key's first column alone. Rows that share that column so stay together, which
+    makes shuffles and stored files compress much better.
+    """
+    upper = F.shiftleft(F.hash(key[0]).cast("long"), 32)
+    return upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*key), 32))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row of each key: the first in ``order``. Null key parts are equal."""
-    # With a hash in front, the sorts compare one integer instead of several texts that often begin alike.
-    return top_per_group(rows, [F.xxhash64(*key), *key], order, 1, "_place").drop("_place")
+    return top_per_group(rows, [sort_prefix(key), *key], order, 1, "_place").drop("_place")
 
 
 def rank_by_score(rows: DataFrame, score: str, rank: str, within: Sequence[str] = ()) -> DataFrame:
     """Add SQL's ``rank()`` by descending score, from a histogram instead of a sort of all rows.
 
-    Meant for a score with few distinct values. ``rows`` is read twice, so it should be stored or checkpointed.
+    The histogram is broadcast, so the score and ``within`` must come from small fixed sets, such as 0 to 100 and
+    the dates of one backfill pass. ``rows`` is read twice, so it should be stored or checkpointed.
     """
     histogram = rows.groupBy(*within, score).count()
     higher = before_current(Window.partitionBy(*within).orderBy(F.desc(score)))
     ranks = histogram.select(*within, score, (or_zero(F.sum("count").over(higher)) + 1).alias(rank))
-    return lookup(rows, ranks, [*within, score])
+    return lookup(rows, F.broadcast(ranks), [*within, score])
 
 
 def running_totals(

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import sieved
 from holdfast.operators.ranking import through_current
 
 
@@ -31,7 +32,8 @@ def upsert_changes(stored: DataFrame, incoming: DataFrame, key: str, overwrites:
         was_set = F.when(F.col("_is_first") | F.col("step").isin(setters), F.struct(name))
         return F.last(was_set, ignorenulls=True).over(through_current(steps))[name].alias(name)
 
-    resent = stored.join(incoming.select(key), key, "left_semi").withColumn("step", F.lit(0))
+    keys = incoming.select(key)
+    resent = sieved(stored, keys).join(keys, key, "left_semi").withColumn("step", F.lit(0))
     return (
         resent.unionByName(incoming)
         .withColumn("_is_first", is_first)

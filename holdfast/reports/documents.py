@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.display import currency_text, date_text, report_folder, report_name
-from holdfast.operators.joins import union_all
+from holdfast.operators.joins import spread, union_all
 from holdfast.operators.ranking import running_totals
 from holdfast.reports import pdf
 from holdfast.reports.export import run_folder
@@ -120,11 +120,9 @@ def render_documents(
         overall.select("line_no", "risk_level", _cells(OVERALL)),
     ]
     in_volumes = union_all(lines, fill=True).withColumn("volume_no", F.ceil(F.col("line_no") / lines_per_volume))
-    documents = (
-        union_all([in_volumes, _covers(figures, as_of, title, lines_per_volume)], fill=True)
-        .groupBy("cs_owner", "volume_no")
-        .applyInArrow(render, _DOCUMENT_SCHEMA)
-    )
+    with_covers = union_all([in_volumes, _covers(figures, as_of, title, lines_per_volume)], fill=True)
+    volume = ("cs_owner", "volume_no")
+    documents = spread(with_covers, *volume).groupBy(*volume).applyInArrow(render, _DOCUMENT_SCHEMA)
     index, that_day = Table(spark, f"{output}/documents"), F.col("as_of_date") == as_of
     index.replace_where(that_day, documents.select(F.lit(as_of).alias("as_of_date"), "*"))
     return index.read().where(that_day)

@@ -65,6 +65,11 @@ def _text_command(x: float, y: float, text: str, size: int, colour: str, bold: b
     return f"BT {colour} rg /{'Bold' if bold else 'Plain'} {size} Tf {x:.1f} {y:.1f} Td ({escaped}) Tj ET"
 
 
+def _wrapped(cell: str, width: int) -> list[str]:
+    room = int(width / CHARACTER_WIDTH)
+    return [part for text in cell.splitlines() for part in ([text] if len(text) <= room else textwrap.wrap(text, room))]
+
+
 def _draw_cover(pages: Pages, cover: Mapping) -> None:
     for line in textwrap.wrap(cover["title"], 75):
         pages.text(MARGIN, 16, line, 16, SLATE, bold=True)
@@ -98,10 +103,7 @@ def draw_volume(cover: Mapping, columns: Mapping[str, int], lines: Sequence[Mapp
     _draw_cover(pages, cover)
     draw_row(list(columns), SLATE, WHITE, bold=True)
     for line in lines:
-        wrapped = [
-            [part for text in (cell or "").splitlines() for part in textwrap.wrap(text, int(width / CHARACTER_WIDTH))]
-            for cell, width in zip(line["cells"], columns.values())
-        ]
+        wrapped = [_wrapped(cell or "", width) for cell, width in zip(line["cells"], columns.values())]
         pages.y -= 1
         for texts in zip_longest(*wrapped, fillvalue=""):
             if pages.y - LINE_HEIGHT < MARGIN:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +34,7 @@ def score_dates(silver: Layer, dates: Sequence[date], rules: ScoringRules = DEFA
     all dates side by side, so rows multiply only after the joins.
     """
 
-    def per_date(rows: DataFrame, measures: Callable[..., dict[str, Column]], name: str) -> DataFrame:
+    def per_date(rows: DataFrame, measures: Callable[..., Mapping[str, Column]], name: str) -> DataFrame:
         by_date = F.array(*(F.struct(*signals.named(measures(day, rules))) for day in dates))
         return rows.groupBy("account_id").agg(by_date.alias(name))
 

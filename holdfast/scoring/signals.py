@@ -2,12 +2,14 @@
 
 Each comes in two halves: *measures*, which are aggregates over an account's silver rows, and *points*, which
 read the measures by name. The daily score, the backfill and the streaming score all share these halves.
+The longer expressions are built once per date and rules, since every part costs a call to the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _counts(conditions: Mapping[str, Column]) -> dict[str, Column]:
+def _counts(conditions: Mapping[str, Column]) -> Mapping[str, Column]:
     return {name: F.count_if(condition) for name, condition in conditions.items()}
 
 
-def usage_periods(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+@cache
+def usage_periods(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Mapping[str, Column]:
     """The events that each usage count takes. The recent period includes ``as_of``, so it is a day longer."""
     days = rules.usage_days
     return {
@@ -39,21 +42,24 @@ def affects_score(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Column:
     return aged_between("event_date", as_of, 0, 2 * rules.usage_days)
 
 
-def engagement_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+def engagement_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Mapping[str, Column]:
     return _counts(usage_periods(as_of, rules))
 
 
+@cache
 def active_users(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Column:
     """Aggregate: the exact number of distinct users in the recent period."""
     return F.count_distinct(F.when(aged_between("event_date", as_of, 0, rules.usage_days), F.col("user_id")))
 
 
+@cache
 def engagement_change() -> Column:
     """The change in usage in percent. Without earlier usage it is 0, or -100 if there is none now either."""
     recent, earlier = F.col("events_last_30d"), F.col("events_prev_30d")
     return first_match([(earlier > 0, percent(recent - earlier, earlier)), (recent > 0, 0)], -100).cast(ONE_DECIMAL)
 
 
+@cache
 def engagement_points(rules: ScoringRules = DEFAULT_RULES) -> Column:
     recent, earlier = F.col("events_last_30d"), F.col("events_prev_30d")
     drops = [(recent * 100 < earlier * limit, points) for limit, points in rules.usage_below_percent]
@@ -77,7 +83,8 @@ def is_open_critical(rules: ScoringRules = DEFAULT_RULES) -> Column:
     return is_critical(rules) & F.col("status").isin(*rules.open_statuses)
 
 
-def ticket_findings(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+@cache
+def ticket_findings(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Mapping[str, Column]:
     """The tickets that each support count takes. An open critical ticket counts at any age."""
     return {
         "open_critical_tickets": is_open_critical(rules),
@@ -85,10 +92,11 @@ def ticket_findings(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[st
     }
 
 
-def support_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+def support_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Mapping[str, Column]:
     return _counts(ticket_findings(as_of, rules))
 
 
+@cache
 def recent_satisfaction(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Column:
     """Aggregate: the mean rating of recent tickets. It is shown beside the score and earns no points."""
     rating = F.when(aged_at_most("created_date", as_of, rules.satisfaction_days), F.col("satisfaction"))
@@ -99,6 +107,7 @@ def critical_ticket_points(rules: ScoringRules = DEFAULT_RULES) -> Column:
     return first_match(((F.col("open_critical_tickets") >= n, points) for n, points in rules.critical_at_least), 0)
 
 
+@cache
 def support_points(rules: ScoringRules = DEFAULT_RULES) -> Column:
     reopened = first_match(((F.col("reopened_tickets_30d") >= n, points) for n, points in rules.reopened_at_least), 0)
     return critical_ticket_points(rules) + reopened
@@ -122,7 +131,8 @@ def awaits_renewal() -> Column:
     return F.col("renewal_status") != "Renewed"
 
 
-def contract_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+@cache
+def contract_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> Mapping[str, Column]:
     """Findings over all of an account's contracts: a debt or a refusal counts long after the contract ended."""
     findings = {
         "has_overdue": is_overdue(),
@@ -132,6 +142,7 @@ def contract_measures(as_of: date, rules: ScoringRules = DEFAULT_RULES) -> dict[
     return {name: F.bool_or(finding.eqNullSafe(True)) for name, finding in findings.items()}
 
 
+@cache
 def contract_points(rules: ScoringRules = DEFAULT_RULES) -> Column:
     return (
         F.col("has_overdue").cast("int") * rules.overdue_points
@@ -154,6 +165,7 @@ def is_live(rules: ScoringRules = DEFAULT_RULES) -> Column:
     return F.col("status").isin(*rules.live_statuses)
 
 
+@cache
 def crm_points(rules: ScoringRules = DEFAULT_RULES) -> Column:
     """An unknown health earns nothing, but a customer who gives no NPS is a mild warning."""
     health, nps = F.col("health_score"), F.col("nps_score")

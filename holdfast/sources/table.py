@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdfast.operators.joins import matching, not_matching, union_all
+from holdfast.operators.joins import matching, not_matching, sieved, union_all
 from holdfast.sources.files import Files
 from holdfast.sources.literal import empty_table
+from holdfast.sources.scratch import written
 
 # A file below SMALL_BYTES is small. Once a table has more than MAX_SMALL_FILES of them, the next change
 # packs them into files of about PACKED_BYTES.
@@ -52,6 +54,14 @@ class Commit:
         return self.whole_folders + [path for path in self.files if _folder_of(path) not in whole]
 
 
+class Staged(NamedTuple):
+    """Rows that lie in a table's folder but are not part of the table until a write takes them in."""
+
+    rows: DataFrame
+    folder: str
+    files: dict[str, int]
+
+
 class Table:
     """The table at ``path``. Keyword arguments of a write are notes, committed together with its rows."""
 
@@ -96,9 +106,9 @@ class Table:
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, forgetting earlier notes, and return them as stored."""
         version = self.head.version + 1
-        folder, files = self._write(rows)
-        self._commit(Commit(version, rows.schema.jsonValue(), files, [folder], notes))
-        return self._scan(self._head, [folder])
+        staged = self.stage(rows)
+        self._commit(Commit(version, rows.schema.jsonValue(), staged.files, [staged.folder], notes))
+        return staged.rows
 
     def adopt(self, path: str, schema: T.StructType, **notes) -> None:
         """Make existing Parquet data the whole table without copying it. The data must stay where it is."""
@@ -109,8 +119,13 @@ class Table:
         head = self.head
         self._commit(Commit(head.version + 1, head.schema, head.files, head.whole_folders, head.notes | notes))
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        self._change(rows, notes)
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows that must be looked at before they are appended, so that they are written only once."""
+        folder = f"{self.path}/data/{uuid4().hex}"
+        return Staged(written(rows, folder), folder, self._sizes(folder))
+
+    def append(self, *parts: DataFrame | Staged, **notes) -> None:
+        self._change(parts, notes)
 
     def merge(self, rows: DataFrame, stale: DataFrame, within: Column | None = None, **notes) -> None:
         """Drop the rows whose key is in ``stale`` and add ``rows``, rewriting only files that lose a row.
@@ -118,13 +133,13 @@ class Table:
         ``within`` is a condition that all stale rows meet; it lets the search for them skip most of the table.
         """
         scope = F.lit(True) if within is None else within
-        touched = self._files_with(lambda stored: matching(stored.where(scope), stale))
-        self._change(rows, notes, touched, lambda stored: not_matching(stored, stale))
+        touched = self._files_with(lambda stored: matching(sieved(stored.where(scope), stale), stale))
+        self._change([rows], notes, touched, lambda stored: not_matching(stored, stale))
 
     def replace_where(self, condition: Column, rows: DataFrame, **notes) -> None:
         """Put ``rows`` in place of the rows that meet the condition, such as those of one day."""
         touched = self._files_with(lambda stored: stored.where(condition))
-        self._change(rows, notes, touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        self._change([rows], notes, touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
 
     def _files_with(self, wanted: Filter) -> list[str]:
         """The files that may hold a wanted row. A table no larger than a small file is not worth searching."""
@@ -135,40 +150,38 @@ class Table:
         names = {unquote(row["_file"]) for row in wanted(located).select("_file").distinct().collect()}
         return [path for path in files if path.rpartition("/")[2] in names]
 
-    def _change(self, rows: DataFrame, notes: dict, touched: Collection[str] = (), kept: Filter | None = None) -> None:
+    def _change(
+        self, parts: Sequence[DataFrame | Staged], notes: dict, touched: Collection[str] = (), kept: Filter | None = None
+    ) -> None:
+        added = [part for part in parts if isinstance(part, Staged)]
+        to_write = [part for part in parts if not isinstance(part, Staged)]
         head = self.head
-        if not head.version:
-            self.replace(rows, **notes)
-            return
+        schema = head.schema or (added[0].rows if added else to_write[0]).schema.jsonValue()
+        to_write = [rows.to(T.StructType.fromJson(schema).toNullable()) for rows in to_write]
+        if touched:
+            to_write.append(kept(self._scan(head, touched)))
+
         untouched = head.files.keys() - touched
         small = [path for path in untouched if head.files[path] < SMALL_BYTES]
-        parts = [rows.to(T.StructType.fromJson(head.schema).toNullable())]
-        if touched:
-            parts.append(kept(self._scan(head, touched)))
         if len(small) > MAX_SMALL_FILES:
             untouched.difference_update(small)
-            parts.append(self._scan(head, small).coalesce(math.ceil(sum(map(head.files.get, small)) / PACKED_BYTES)))
-        folder, added = self._write(union_all(parts))
+            packed_files = math.ceil(sum(head.files[path] for path in small) / PACKED_BYTES)
+            to_write.append(self._scan(head, small).coalesce(packed_files))
+        if to_write:
+            added.append(self.stage(union_all(to_write)))
+
+        files = {path: size for path, size in head.files.items() if path in untouched}
         broken = {_folder_of(path) for path in head.files.keys() - untouched}
-        self._commit(
-            Commit(
-                head.version + 1,
-                head.schema,
-                {path: size for path, size in head.files.items() if path in untouched} | added,
-                [*(whole for whole in head.whole_folders if whole not in broken), folder],
-                head.notes | notes,
-            )
-        )
+        folders = [folder for folder in head.whole_folders if folder not in broken]
+        for staged in added:
+            files |= staged.files
+            folders.append(staged.folder)
+        self._commit(Commit(head.version + 1, schema, files, folders, head.notes | notes))
 
     def _scan(self, commit: Commit, paths: Collection[str]) -> DataFrame:
         schema = T.StructType.fromJson(commit.schema)
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def _write(self, rows: DataFrame) -> tuple[str, dict[str, int]]:
-        folder = f"{self.path}/data/{uuid4().hex}"
-        rows.write.parquet(folder)
-        return folder, self._sizes(folder)
-
     def _sizes(self, path: str) -> dict[str, int]:
         entries = self._files.entries(path)
         if any(entry.is_folder for entry in entries):

@@ -1,21 +1,22 @@
-"""The event stream without its retries, and the silver table and daily totals that are kept from it."""
+"""The silver events and daily usage totals, kept from the event stream.
+
+``directory`` is the ``domain_directory`` of the silver accounts, which stand still while a job runs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.cleaning import silver
+from holdfast.cleaning.silver import silver_event_columns
 from holdfast.functions.numbers import null_if_negative, or_zero
 from holdfast.functions.text import normalized
-from holdfast.operators.joins import lookup, matching, not_matching
-from holdfast.schemas import EVENTS, TEXT, struct_of
-from holdfast.sources.literal import empty_table
-from holdfast.streaming.job import Batch, StreamJob, on_dates_of
+from holdfast.operators.joins import sieved, union_all
+from holdfast.schemas import EVENTS
+from holdfast.streaming.copies import BASIC_COLUMNS, COPY_COLUMNS, WinningCopies
+from holdfast.streaming.job import Batch, StreamJob
 
 
 def is_error() -> Column:
@@ -23,104 +24,72 @@ def is_error() -> Column:
     return normalized("event_type") == "error"
 
 
-class CopyChanges(NamedTuple):
-    """The copies that a batch makes the winners, the stored ones that they beat, and a condition on their dates."""
-
-    added: DataFrame
-    removed: DataFrame
-    dates: Column
-
-    def weighted(self) -> DataFrame:
-        """Both together, with a ``weight`` of 1 or -1 that corrects any count or sum over the events."""
-        return self.added.withColumn("weight", F.lit(1)).unionByName(self.removed.withColumn("weight", F.lit(-1)))
-
-
-class WinningCopies:
-    """A job's table of the copy of each event that silver would keep, among those that have arrived.
-
-    A retry can come weeks late and even belong to another account, so it must be able to take back its rival.
-    Rows are raw: the retry key, the account, and any further ``columns``.
-    """
-
-    def __init__(self, job: StreamJob, columns: Sequence[str] = ()):
-        kept = {"event_id", "ingested_at", *silver.RETRY_KEY, *columns}
-        schema = struct_of({"account_id": TEXT, **{f.name: f.dataType for f in EVENTS.schema if f.name in kept}})
-        self.table = job.table("events", schema)
-
-    def changes(self, batch: Batch, usable: DataFrame) -> CopyChanges:
-        """What these ``usable_events`` would change. Nothing is stored until ``commit``."""
-        stored = self.table.read()
-        return contest(batch, silver.drop_retries(usable).select(*stored.columns), stored, silver.RETRY_KEY)
-
-    def commit(self, batch: Batch, changes: CopyChanges) -> None:
-        batch.merge(self.table, changes.added, changes.removed.select("event_id"), changes.dates)
-
-
-def contest(batch: Batch, arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> CopyChanges:
-    """Set each arriving event against the stored one with its key. Both sides have one row per key."""
-    arrivals = batch.keep(arrivals.sortWithinPartitions("event_date"))
-    dates = on_dates_of(arrivals, "event_date")
-    challengers = arrivals.select(*key, F.col("event_id").alias("new_id"), F.col("ingested_at").alias("new_at"))
-    rivals = batch.keep(lookup(stored.where(dates), challengers, key))
-    as_new = F.col("new_at") == F.col("ingested_at")
-    beaten = (F.col("new_at") > F.col("ingested_at")) | (as_new & (F.col("new_id") < F.col("event_id")))
-    losers = rivals.where(~beaten).select(F.col("new_id").alias("event_id"))
-    return CopyChanges(not_matching(arrivals, losers), rivals.where(beaten).select(*stored.columns), dates)
-
-
 class SilverEvents(StreamJob):
-    """Keeps the silver event table current. ``directory`` is the ``domain_directory`` of the silver accounts."""
+    """Keeps the silver events current. Copies that retries replace leave the files every ``settle_every`` batches."""
 
-    # Retries are recognised by raw values, so those that cleaning alters are stored beside the silver columns.
-    _RAW = {"raw_user_id": "user_id", "raw_event_type": "event_type"}
-    _KEY = ("source_org_id", *_RAW, "event_date", "event_time")
+    inputs = {"events": EVENTS.schema.names}
 
-    def __init__(self, folder: str, directory: DataFrame, as_of: date):
+    def __init__(self, folder: str, directory: DataFrame, as_of: date, settle_every: int = 24):
         super().__init__(directory.sparkSession, folder)
-        self.directory, self.as_of = directory, as_of
-        self.events = self.table("events", self._cleaned(empty_table(self.spark, EVENTS.schema)).schema)
-
-    def _cleaned(self, events: DataFrame) -> DataFrame:
-        raw = [F.col(source).alias(name) for name, source in self._RAW.items()]
-        winners = silver.drop_retries(silver.usable_events(events, self.directory, self.as_of))
-        return winners.select(*silver.silver_event_columns(), *raw)
+        self.copies = WinningCopies(self, directory, as_of, silver_event_columns())
+        self.settle_every = settle_every
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
-        changes = contest(batch, self._cleaned(events), self.events.read(), self._KEY)
-        batch.merge(self.events, changes.added, changes.removed.select("event_id"), changes.dates)
+        self.copies.commit(batch, self.copies.changes(batch, events))
+        if (batch.number + 1) % self.settle_every == 0:
+            self.copies.settle(batch)
 
     def read(self) -> DataFrame:
-        return self.events.read().drop(*self._RAW)
+        return self.copies.standing()
 
 
 class DailyUsage(StreamJob):
-    """Keeps each account's events, users, errors and time spent per day."""
+    """Keeps each account's events, users, errors and time spent per day.
+
+    A batch adds its own sums to the stored ones. A user counts anew, or no longer, when the batch moves that
+    user's events of the day away from zero, or back to it.
+    """
 
+    inputs = {"events": (*COPY_COLUMNS, "duration_sec")}
     _COLUMNS = "account_id string, event_date date, events long, users long, error_events long, duration_sec long"
 
     def __init__(self, folder: str, directory: DataFrame, as_of: date):
         super().__init__(directory.sparkSession, folder)
-        self.directory, self.as_of = directory, as_of
-        self.copies = WinningCopies(self, ["duration_sec"])
+        details = [
+            F.trim("user_id").alias("user_id"),
+            is_error().alias("is_error"),
+            null_if_negative(F.col("duration_sec")).alias("duration_sec"),
+        ]
+        self.copies = WinningCopies(self, directory, as_of, [*BASIC_COLUMNS, *details])
         self.totals = self.table("daily_usage", self._COLUMNS)
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
-        changes = self.copies.changes(batch, silver.usable_events(events, self.directory, self.as_of))
-        day, weight = ["account_id", "event_date"], F.col("weight")
-        # Distinct users cannot be added up, so the days that the batch touches are counted afresh.
-        earlier = matching(self.copies.table.read().where(changes.dates), changes.weighted().select(*day).distinct())
-        sums = {"error_events": F.when(is_error(), weight), "duration_sec": null_if_negative(F.col("duration_sec")) * weight}
-        totals = batch.keep(
-            changes.weighted()
-            .unionByName(earlier.withColumn("weight", F.lit(1)))
-            .groupBy(*day, F.trim("user_id").alias("user_id"))
-            .agg(F.sum(weight).alias("events"), *(F.sum(value).alias(name) for name, value in sums.items()))
-            .groupBy(*day)
+        changes = self.copies.changes(batch, events)
+        day, weight, is_new = ["account_id", "event_date"], F.col("weight"), F.col("is_new")
+        earlier = sieved(self.copies.log.read().where(changes.dates), changes.rows.select(*day, "user_id"))
+        sums = {
+            "events": weight,
+            "error_events": F.when(F.col("is_error"), weight),
+            "duration_sec": weight * F.col("duration_sec"),
+        }
+        per_user = (
+            union_all([changes.rows.withColumn("is_new", F.lit(True)), earlier], fill=True)
+            .groupBy(*day, "user_id")
             .agg(
-                F.sum("events").alias("events"),
-                F.count_if(F.isnotnull("user_id") & (F.col("events") > 0)).alias("users"),
-                *(or_zero(F.sum(name)).alias(name) for name in sums),
+                F.sum(weight).alias("events_now"),
+                F.bool_or(is_new).alias("is_new"),
+                *(or_zero(F.sum(F.when(is_new, value))).alias(name) for name, value in sums.items()),
             )
+            .where(is_new)
+        )
+        joined_or_left = F.signum("events_now") - F.signum(F.col("events_now") - F.col("events"))
+        steps = per_user.withColumn("users", F.when(F.isnull("user_id"), 0).otherwise(joined_or_left.cast("long")))
+        stored = sieved(self.totals.read().where(changes.dates), changes.rows.select(*day))
+        totals = batch.keep(
+            union_all([steps, stored], fill=True)
+            .groupBy(*day)
+            .agg(F.bool_or(is_new).alias("is_new"), *(F.sum(name).alias(name) for name in (*sums, "users")))
+            .where(is_new)
         )
         batch.merge(self.totals, totals.where(F.col("events") > 0), totals.select(*day), changes.dates)
         self.copies.commit(batch, changes)

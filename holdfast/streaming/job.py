@@ -7,7 +7,7 @@ in stored tables instead, and each batch looks only at the dates and keys that i
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.numbers import any_of
 from holdfast.operators.joins import union_all
+from holdfast.schemas import TableSpec
 from holdfast.sources.scratch import Scratch
-from holdfast.sources.table import Table
+from holdfast.sources.table import Staged, Table
 
 MAX_DAY_RANGES = 8
 
@@ -30,6 +31,12 @@ def watch_folder(spark: SparkSession, schema: StructType, folder: str, files_per
     return reader.parquet(folder)
 
 
+def widened(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add as nulls the table's columns that a job does not read, so that the table's cleaning applies."""
+    absent = [field for field in spec.schema if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def day_ranges(rows: DataFrame, day_no: Column) -> list[tuple[int, int]]:
     """A few ranges that cover the rows' day numbers, split at the widest gaps so that a stray date costs little."""
     days = sorted(number for (number,) in rows.select(day_no.alias("day_no")).dropna().distinct().collect())
@@ -64,9 +71,9 @@ class Batch:
     def is_in(self, table: Table) -> bool:
         return table.notes.get("batch", -1) >= self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, *parts: DataFrame | Staged) -> None:
         if not self.is_in(table):
-            table.append(rows, batch=self.number)
+            table.append(*parts, batch=self.number)
 
     def merge(self, table: Table, rows: DataFrame, stale: DataFrame, within: Column | None = None) -> None:
         if not self.is_in(table):
@@ -76,6 +83,9 @@ class Batch:
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie together in ``folder``. Start it on the same folder to resume it."""
 
+    # The columns that the job reads from each of its streams, by the name under which ``apply`` takes the stream.
+    inputs: Mapping[str, Sequence[str]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -105,6 +115,7 @@ class StreamJob(ABC):
         def process(rows: DataFrame, number: int) -> None:
             self.process(number, **{name: rows.where(F.isnotnull(name)).select(f"{name}.*") for name in streams})
 
-        together = union_all((stream.select(F.struct("*").alias(name)) for name, stream in streams.items()), fill=True)
+        tagged = (stream.select(F.struct(*self.inputs[name]).alias(name)) for name, stream in streams.items())
+        together = union_all(tagged, fill=True)
         writer = together.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(process)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

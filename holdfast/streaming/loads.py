@@ -22,6 +22,8 @@ class ContinuousLoad(StreamJob):
     cannot express. So the stream carries the arriving files, and each batch hands them to the ordinary loader.
     """
 
+    inputs = {"files": ["file_path"]}
+
     def __init__(self, lake: Lakehouse, inbox: str, folder: str):
         super().__init__(lake.spark, folder)
         self.lake = lake

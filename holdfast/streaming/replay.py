@@ -28,9 +28,10 @@ def replay_tables(job: StreamJob, tables: Mapping[str, DataFrame], batches: int
         loaded = F.unix_seconds("ingested_at")
         cuts = rows.agg(F.percentile_approx(loaded, [step / batches for step in range(1, batches + 1)], 100)).first()[0]
         batch_no = sum(((loaded > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
-        rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(f"{job.folder}/waiting/{name}")
+        numbered = rows.select(*job.inputs[name], batch_no.alias("batch"))
+        numbered.write.partitionBy("batch").parquet(f"{job.folder}/waiting/{name}")
         files.make_folder(f"{job.folder}/landing/{name}")
-        return watch_folder(job.spark, rows.schema, f"{job.folder}/landing/{name}")
+        return watch_folder(job.spark, numbered.drop("batch").schema, f"{job.folder}/landing/{name}")
 
     streams = dict(zip(tables, concurrently(job.spark, prepare, tables)))
     for number in range(batches):

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from holdfast.cleaning import silver
 from holdfast.functions.numbers import any_of, or_zero
 from holdfast.operators.joins import union_all
+from holdfast.schemas import TICKETS
 from holdfast.scoring import signals
 from holdfast.scoring.gold import with_score
 from holdfast.scoring.rules import DEFAULT_RULES, SIGNALS, ScoringRules
 from holdfast.sources.table import Table
-from holdfast.streaming.events import WinningCopies
-from holdfast.streaming.job import Batch, StreamJob
+from holdfast.streaming.copies import COPY_COLUMNS, WinningCopies
+from holdfast.streaming.job import Batch, StreamJob, widened
 
 
 class LiveScores(StreamJob):
@@ -25,6 +26,8 @@ class LiveScores(StreamJob):
     retries replace, and rescores only the accounts whose counts moved.
     """
 
+    inputs = {"events": COPY_COLUMNS, "tickets": ["requester_email", "priority", "status", "created_date", "reopened"]}
+
     def __init__(
         self,
         folder: str,
@@ -38,7 +41,7 @@ class LiveScores(StreamJob):
         self.directory, self.as_of, self.rules = directory, as_of, rules
         self.usage, self.findings = signals.usage_periods(as_of, rules), signals.ticket_findings(as_of, rules)
         self.counts = [*self.usage, *self.findings]
-        self.copies = WinningCopies(self)
+        self.copies = WinningCopies(self, directory, as_of)
         self.scores = Table(self.spark, f"{folder}/scores")
         if not self.scores.exists:
             before_any_activity = (
@@ -51,12 +54,11 @@ class LiveScores(StreamJob):
             raise ValueError(f"{folder} holds scores as of {self.scores.notes['as_of']}; give each date its own folder")
 
     def apply(self, batch: Batch, events: DataFrame, tickets: DataFrame) -> None:
-        recent = events.where(signals.affects_score(self.as_of, self.rules))
-        changes = self.copies.changes(batch, silver.usable_events(recent, self.directory, self.as_of))
-        new_tickets = silver.clean_tickets(tickets, self.directory).withColumn("weight", F.lit(1))
+        changes = self.copies.changes(batch, events.where(signals.affects_score(self.as_of, self.rules)))
+        new_tickets = silver.clean_tickets(widened(tickets, TICKETS), self.directory).withColumn("weight", F.lit(1))
         counted = [
             rows.select("account_id", *(F.when(applies, F.col("weight")).alias(name) for name, applies in tests.items()))
-            for rows, tests in ((changes.weighted(), self.usage), (new_tickets, self.findings))
+            for rows, tests in ((changes.rows, self.usage), (new_tickets, self.findings))
         ]
         steps = (
             union_all(counted, fill=True)

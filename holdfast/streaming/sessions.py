@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.cleaning.silver import has_happened
+from holdfast.cleaning.silver import RETRY_KEY, has_happened
 from holdfast.functions.dates import SECONDS_PER_DAY, epoch_day, epoch_second
 from holdfast.functions.numbers import any_of
 from holdfast.operators.intervals import merge_intervals
-from holdfast.operators.joins import matching, not_matching
+from holdfast.operators.joins import matching, not_matching, sieved
 from holdfast.streaming.job import Batch, StreamJob, day_ranges
 
 SESSION_GAP_SECONDS = 1800
@@ -24,6 +24,8 @@ class UserSessions(StreamJob):
     Spark's session windows would need a watermark and so lose late events; sessions are merged as intervals instead.
     """
 
+    inputs = {"events": RETRY_KEY}
+
     def __init__(self, spark: SparkSession, folder: str, as_of: date, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.as_of, self.gap = as_of, gap_seconds
@@ -33,17 +35,19 @@ class UserSessions(StreamJob):
         )
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
-        arrivals = batch.keep(
+        staged = self.seen.stage(
             events.where(has_happened(self.as_of))
             .select(*_USER, "event_type", epoch_second("event_date", "event_time").alias("second"))
             .dropna(subset=["user_id", "second"])
             .distinct()
             .sortWithinPartitions("second")
         )
+        arrivals = staged.rows
         days = day_ranges(arrivals, epoch_day(F.col("second")))
         periods = [(first * SECONDS_PER_DAY, (last + 1) * SECONDS_PER_DAY) for first, last in days]
         seen = self.seen.read().where(any_of(F.col("second").between(*period) for period in periods))
-        fresh = not_matching(arrivals, batch.keep(matching(seen, arrivals)))
+        repeats = batch.keep(matching(sieved(seen, arrivals), arrivals))
+        fresh = not_matching(arrivals, repeats)
         moments = fresh.select(
             "org_id",
             F.trim("user_id").alias("user_id"),
@@ -66,7 +70,7 @@ class UserSessions(StreamJob):
         )
         stale = reopened.select(*_USER, F.timestamp_seconds("start").alias("session_start"))
         batch.merge(self.sessions, merged, stale, in_reach)
-        batch.append(self.seen, fresh)
+        batch.append(self.seen, staged)
 
     def _near(self, sessions: DataFrame, moments: DataFrame) -> DataFrame:
         """As intervals, the sessions that come within the gap of a day on which their user has a new moment."""
@@ -77,8 +81,8 @@ class UserSessions(StreamJob):
             F.col("events").alias("weight"),
         )
         days = F.explode(F.sequence(epoch_day(F.col("start") - self.gap), epoch_day(F.col("end") + self.gap)))
-        active = moments.select(*_USER, epoch_day(F.col("start")).alias("day")).distinct()
-        return matching(intervals.withColumn("day", days), active).drop("day").distinct()
+        active = moments.select(*_USER, epoch_day(F.col("start")).alias("day"))
+        return matching(sieved(intervals.withColumn("day", days), active), active.distinct()).drop("day").distinct()
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from holdfast.cleaning import silver
 from holdfast.functions.numbers import or_zero
-from holdfast.operators.joins import lookup, matching
+from holdfast.operators.joins import lookup, sieved
 from holdfast.operators.ranking import top_per_group
+from holdfast.schemas import TICKETS
 from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
 from holdfast.scoring.signals import critical_ticket_points, is_live, is_open_critical
-from holdfast.streaming.events import WinningCopies, is_error
-from holdfast.streaming.job import Batch, StreamJob, on_dates_of
+from holdfast.streaming.copies import COPY_COLUMNS, WinningCopies
+from holdfast.streaming.events import is_error
+from holdfast.streaming.job import Batch, StreamJob, on_dates_of, widened
 
 
 class TicketEscalations(StreamJob):
@@ -23,6 +25,7 @@ class TicketEscalations(StreamJob):
     Batches must come in load order. Counting stops at the highest tier, so an account holds a few rows of state.
     """
 
+    inputs = {"tickets": ["ticket_id", "requester_email", "priority", "status", "ingested_at"]}
     _COLUMNS = (
         "account_id string, open_critical_tickets int, points int, ticket_id string, raised_at timestamp, cs_owner string"
     )
@@ -36,7 +39,7 @@ class TicketEscalations(StreamJob):
 
     def apply(self, batch: Batch, tickets: DataFrame) -> None:
         tiers = [count for count, _ in self.rules.critical_at_least]
-        critical = silver.clean_tickets(tickets, self.directory).where(is_open_critical(self.rules))
+        critical = silver.clean_tickets(widened(tickets, TICKETS), self.directory).where(is_open_critical(self.rules))
         numbered = batch.keep(
             top_per_group(critical, ["account_id"], ["ingested_at", "ticket_id"], max(tiers), "place")
             .join(self.owners, "account_id")
@@ -60,30 +63,30 @@ class ErrorsBeforeTickets(StreamJob):
     a ticket, so tickets and errors are never paired.
     """
 
+    inputs = {"tickets": ["ticket_id", "requester_email", "created_date"], "events": COPY_COLUMNS}
     _TICKET_COLUMNS = "ticket_id string, account_id string, created_date date"
 
     def __init__(self, folder: str, directory: DataFrame, as_of: date, days_before: int = 2):
         super().__init__(directory.sparkSession, folder)
-        self.directory, self.as_of, self.days_before = directory, as_of, days_before
-        self.errors = WinningCopies(self)
+        self.directory, self.days_before = directory, days_before
+        self.errors = WinningCopies(self, directory, as_of)
         self.tickets = self.table("tickets", self._TICKET_COLUMNS)
         self.matches = self.table("matches", f"{self._TICKET_COLUMNS}, error_events long, last_error_date date")
 
     def apply(self, batch: Batch, tickets: DataFrame, events: DataFrame) -> None:
         # Copies of an event share its raw type, so other types can be left out before retries are dropped.
-        changes = self.errors.changes(batch, silver.usable_events(events.where(is_error()), self.directory, self.as_of))
-        dated = silver.clean_tickets(tickets, self.directory).where(F.isnotnull("created_date"))
-        new_tickets = batch.keep(dated.select("ticket_id", "account_id", "created_date"))
+        changes = self.errors.changes(batch, events.where(is_error()))
+        dated = silver.clean_tickets(widened(tickets, TICKETS), self.directory).where(F.isnotnull("created_date"))
+        new_tickets = self.tickets.stage(dated.select("ticket_id", "account_id", "created_date"))
 
         ticket_day = ["account_id", "created_date"]
-        after_errors = changes.weighted().select("account_id", _days("event_date", 0, self.days_before).alias("created_date"))
-        touched = batch.keep(new_tickets.select(*ticket_day).unionByName(after_errors).distinct())
+        after_errors = changes.rows.select("account_id", _days("event_date", 0, self.days_before).alias("created_date"))
+        touched = batch.keep(new_tickets.rows.select(*ticket_day).unionByName(after_errors).distinct())
         looked_at = touched.withColumn("event_date", _days("created_date", -self.days_before, 0))
+        stored = self.errors.log.read().where(on_dates_of(looked_at, "event_date"))
         daily_errors = (
-            self.errors.table.read()
-            .where(on_dates_of(looked_at, "event_date"))
-            .withColumn("weight", F.lit(1))
-            .unionByName(changes.weighted())
+            sieved(stored, looked_at.select("account_id", "event_date"))
+            .unionByName(changes.rows)
             .groupBy("account_id", "event_date")
             .agg(F.sum("weight").alias("errors"))
             .where(F.col("errors") > 0)
@@ -94,7 +97,7 @@ class ErrorsBeforeTickets(StreamJob):
             .agg(F.sum("errors").alias("error_events"), F.max("event_date").alias("last_error_date"))
         )
         ticket_dates = on_dates_of(touched, "created_date")
-        candidates = self.tickets.read().where(ticket_dates).unionByName(new_tickets)
+        candidates = sieved(self.tickets.read().where(ticket_dates), touched).unionByName(new_tickets.rows)
         batch.merge(self.matches, lookup(candidates, totals, ticket_day), touched, ticket_dates)
         batch.append(self.tickets, new_tickets)
         self.errors.commit(batch, changes)

@@ -23,7 +23,7 @@ SPECS = {"events": EVENTS, "tickets": TICKETS}
 
 # For each SQL definition: how to make its job, the streams that it reads, and the table that it writes last.
 JOBS = {
-    "stream_silver_events": (lambda at, data: SilverEvents(at, data.directory, AS_OF), ["events"], "events"),
+    "stream_silver_events": (lambda at, data: SilverEvents(at, data.directory, AS_OF, 2), ["events"], "events"),
     "stream_daily_usage": (lambda at, data: DailyUsage(at, data.directory, AS_OF), ["events"], "events"),
     "stream_user_sessions": (lambda at, data: UserSessions(data.spark, at, AS_OF), ["events"], "seen"),
     "stream_ticket_escalations": (
