@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import or_zero, rounded_ratio
+from holdfast.functions.numbers import clamp, or_zero, rounded_ratio
 from holdfast.operators.joins import lookup, union_all
 from holdfast.operators.ranking import through_current
 from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
@@ -16,22 +16,28 @@ from holdfast.scoring.signals import is_critical
 
 def ticket_backlog_daily(tickets: DataFrame, as_of: date, days: int = 90) -> DataFrame:
     """Tickets opened, resolved and still open on each recent day, by priority. Dates decide, not statuses."""
-    first_day = as_of - timedelta(days)
+    eve = as_of - timedelta(days + 1)
     dated = tickets.where(F.col("created_date") <= F.coalesce("resolved_date", "created_date"))
 
     def mark(day: str, opened: int, resolved: int) -> Column:
-        return F.struct(F.col(day).alias("backlog_date"), F.lit(opened).alias("opened"), F.lit(resolved).alias("resolved"))
-
-    moves = dated.select("priority", F.inline(F.array(mark("created_date", 1, 0), mark("resolved_date", 0, 1))))
-    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(as_of))).alias("backlog_date")
-    every_day = dated.select("priority").distinct().select("priority", calendar)
+        """Days outside the range are gathered on the day before or after it, which bounds each priority's days."""
+        gathered = clamp(F.coalesce(day, F.lit(date.max)), eve, as_of + timedelta(1))
+        return F.struct(gathered.alias("day"), F.lit(opened).alias("opened"), F.lit(resolved).alias("resolved"))
+
+    per_priority = (
+        dated.select("priority", F.inline(F.array(mark("created_date", 1, 0), mark("resolved_date", 0, 1))))
+        .groupBy("priority", "day")
+        .agg(F.struct(F.sum("opened").alias("opened"), F.sum("resolved").alias("resolved")).alias("moves"))
+        .groupBy("priority")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "moves"))).alias("by_day"))
+    )
+    moves = F.try_element_at("by_day", F.col("backlog_date"))
     so_far = through_current(Window.partitionBy("priority").orderBy("backlog_date"))
     return (
-        union_all([moves.where(F.col("backlog_date") <= as_of), every_day], fill=True)
-        .groupBy("backlog_date", "priority")
-        .agg(or_zero(F.sum("opened")).alias("opened"), or_zero(F.sum("resolved")).alias("resolved"))
+        per_priority.withColumn("backlog_date", F.explode(F.sequence(F.lit(eve), F.lit(as_of))))
+        .select("backlog_date", "priority", *(or_zero(moves[name]).alias(name) for name in ("opened", "resolved")))
         .withColumn("backlog", F.sum(F.col("opened") - F.col("resolved")).over(so_far))
-        .where(F.col("backlog_date") >= first_day)
+        .where(F.col("backlog_date") > eve)
     )
 
 

@@ -19,12 +19,14 @@ from holdfast.plans import daily, refresh, rescore
 from holdfast.reports.outbox import Mailing
 from holdfast.reports.recipients import read_address_list
 from holdfast.reports.rows import action_workload
+from holdfast.schemas import TEXT
 from holdfast.scoring.history import backfill_scores, weekly_dates
 from holdfast.session import build_session
 from holdfast.snapshot import Snapshot
 from holdfast.sources.database import Database
 from holdfast.sources.deliveries import find_exports
 from holdfast.sources.lakehouse import GOLD_TABLE, Lakehouse
+from holdfast.sources.literal import literal_table
 from holdfast.streaming.loads import ContinuousLoad
 
 # Passwords stay out of the command line, where other users of the machine could read them.
@@ -50,11 +52,13 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder for the reports"},
     "--addresses": {"help": "text file of name=address lines; without it only the manager gets a message"},
     "--manager": {"help": "address that gets the overall report"},
+    "--sender": {"help": "address to send from; with it, complete e-mails with their PDFs are stored too"},
     "--title": {"default": Mailing.title, "help": "title of reports and messages"},
     "--no-pdf": {"action": "store_true", "help": "write the reports as CSV only"},
     "--weeks": {"type": int, "default": 13, "help": "number of weekly dates, ending with the as-of date"},
     "--resume": {"action": "store_true", "help": "skip the dates that the history already holds"},
     "--url": {"required": True, "help": f"JDBC URL; credentials come from {' and '.join(DATABASE_CREDENTIALS.values())}"},
+    "--keep": {"type": int, "default": 3, "help": "number of versions of each table that readers may still use"},
     "--every": {"help": "interval such as '1 minute'; if left out, load what has arrived and stop"},
 }
 
@@ -123,7 +127,7 @@ def _report(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
 
 def _alert(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """write the reports from the stored gold table and queue the messages"""
-    lines, mailing = read_address_list(lake.spark, args.addresses), Mailing(args.title, args.manager)
+    lines, mailing = read_address_list(lake.spark, args.addresses), Mailing(args.title, args.manager, args.sender)
     return daily.alert(lake, args.output, args.as_of, lines, mailing, pdf=not args.no_pdf).select("recipient", "subject")
 
 
@@ -141,9 +145,15 @@ def _publish(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     return database.read(GOLD_TABLE).groupBy("risk_level").count()
 
 
+def _unused(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    """list the data folders that no recent version of any table needs, for a clean-up job to remove"""
+    unused = ({"folder": folder} for table in lake.tables() for folder in table.unused_folders(args.keep))
+    return literal_table(lake.spark, unused, {"folder": TEXT})
+
+
 _LOAD = ("--inbox", "--single-line")
 _REPORT = ("--output", "--title", "--no-pdf")
-_MAIL = ("--addresses", "--manager")
+_MAIL = ("--addresses", "--manager", "--sender")
 JOBS = {
     "init": (_init, ("--snapshot",)),
     "ingest": (_ingest, _LOAD),
@@ -158,6 +168,7 @@ JOBS = {
     "alert": (_alert, (*_REPORT, *_MAIL)),
     "daily": (_daily, (*_LOAD, *_REPORT, *_MAIL)),
     "publish": (_publish, ("--url",)),
+    "unused": (_unused, ("--keep",)),
 }
 
 
@@ -184,4 +195,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(50, truncate=80)
+        result.show(50, truncate=False)

@@ -14,7 +14,7 @@ MONEY_TOTAL = "decimal(20,2)"
 ONE_DECIMAL = "decimal(18,1)"
 
 
-def clamp(value: Column, low: int, high: int) -> Column:
+def clamp(value: Column, low: object, high: object) -> Column:
     """Pull the value into the range. Unlike ``least`` and ``greatest``, this leaves null as it is."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 

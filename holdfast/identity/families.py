@@ -47,3 +47,9 @@ def recover_domains(sightings: DataFrame, directory: DataFrame) -> DataFrame:
     return unmatched.join(nearest.toDF("email_domain", "account_id", "hops"), "email_domain", "left").select(
         "email_domain", "account_id", "hops", "events", "tickets"
     )
+
+
+def with_recovered_domains(directory: DataFrame, recovered: DataFrame) -> DataFrame:
+    """A directory that also links each recovered domain to its nearest account."""
+    links = ("email_domain", "account_id")
+    return directory.select(*links).unionByName(recovered.select(*links).dropna())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.cleaning.silver import clean_events, clean_tickets
 from holdfast.identity import domains, duplicates, families
 from holdfast.schemas import EVENTS, TICKETS
+from holdfast.scoring.gold import score_changes, score_recent
 from holdfast.session import concurrently
 from holdfast.snapshot import Snapshot
 from holdfast.sources.lakehouse import Lakehouse
@@ -59,6 +61,16 @@ def recover_unmatched_domains(spark: SparkSession, folder: str) -> DataFrame:
     return families.recover_domains(*concurrently(spark, checkpointed, [_sightings(data), data.directory]))
 
 
+def recovery_score_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts whose signals would change if their recovered domains counted: false alarms, and missed ones."""
+    data = Snapshot(spark, folder)
+    wider = checkpointed(families.with_recovered_domains(data.directory, recover_unmatched_domains(spark, folder)))
+    relinked = data.silver._replace(
+        events=clean_events(data.raw(EVENTS), wider, data.as_of), tickets=clean_tickets(data.raw(TICKETS), wider)
+    )
+    return score_changes(data.scores, score_recent(relinked, data.as_of)).drop("change_type")
+
+
 def duplicate_account_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of accounts whose names are nearly equal."""
     return duplicates.duplicate_pairs(Snapshot(spark, folder).accounts)

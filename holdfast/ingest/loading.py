@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ingest.bronze import BronzeTable
@@ -21,6 +21,9 @@ from holdfast.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# Files are loaded together, with one merge per table, as far as that keeps the plans small.
+FILES_PER_PASS = 100
+
 AUDIT_COLUMNS = ("file_id", "table_name", "delivered_at", "status", "rows_loaded", "table_rows", "message")
 
 
@@ -37,15 +40,18 @@ def create_layers(lake: Lakehouse, raw: Layer | None = None) -> None:
 
 
 def load_exports(lake: Lakehouse, exports: Sequence[Export]) -> None:
-    """Validate and upsert those of the exports that no earlier load has met.
-
-    Each file is parsed once, into a staging table, so the rows that are loaded are the rows that were checked.
-    """
-    spark = lake.spark
+    """Validate and upsert those of the exports that no earlier load has met."""
     tables = {spec: BronzeTable(lake, spec) for spec in SOURCE_TABLES}
     met = {(spec, outcome.file_id) for spec, table in tables.items() for outcome in table.outcomes}
     pending = [export for export in exports if (export.spec, export.file_id) not in met]
     pending.sort(key=lambda export: export.load_order)
+    # Even without files there is one pass, which finishes the record of a load that was stopped.
+    for start in range(0, max(len(pending), 1), FILES_PER_PASS):
+        _load_pass(lake.spark, tables, pending[start : start + FILES_PER_PASS])
+
+
+def _load_pass(spark: SparkSession, tables: Mapping[TableSpec, BronzeTable], pending: Sequence[Export]) -> None:
+    """Each file is parsed once, into a staging table, so the rows that are loaded are the rows that were checked."""
     delivered = list(dict.fromkeys(export.spec for export in pending))
 
     with Scratch(spark) as scratch:

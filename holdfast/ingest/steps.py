@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.cells import missing_to_null
 from holdfast.ingest import loading, profiles
-from holdfast.ingest.bronze import BronzeTable
+from holdfast.ingest.queries import load_accounts
 from holdfast.ingest.validation import Validation, fault_counts, lacks_required, typed_records
 from holdfast.operators.joins import union_all
 from holdfast.schemas import ACCOUNTS, CONTRACTS, DATE, FLAG, SOURCE_TABLES, TableSpec
 from holdfast.snapshot import Snapshot
 from holdfast.sources.archive import archived_exports
 from holdfast.sources.deliveries import read_records
-from holdfast.sources.literal import empty_table
 
 
 def _text_records(spark: SparkSession, folder: str) -> dict[TableSpec, DataFrame]:
@@ -88,13 +87,8 @@ def typed_account_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upserted_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts that the delivered files insert or alter, as they stand after the load."""
-    lake = Snapshot(spark, folder).lakehouse()
-    accounts = BronzeTable(lake, ACCOUNTS)
-    before = accounts.position
-    loading.load_exports(lake, archived_exports(spark, folder, [ACCOUNTS]))
-    changes = accounts.changes_since(before)
-    return empty_table(spark, ACCOUNTS.schema) if changes is None else changes.where("is_final").select("after.*")
+    """The accounts that are new or different once the delivered files are loaded."""
+    return load_accounts(spark, folder).subtract(Snapshot(spark, folder).raw(ACCOUNTS))
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -19,6 +20,8 @@ from holdfast.scoring.rules import SIGNALS
 from holdfast.sources.literal import literal_table
 from holdfast.sources.scratch import checkpointed, written
 
+log = logging.getLogger(__name__)
+
 # The ridge penalty as a number of rows, so that it steadies a small sample and fades on a large one.
 PRIOR_ROWS = 40.0
 
@@ -78,7 +81,8 @@ def train_churn_model(scores: DataFrame, outcomes: DataFrame, as_of: date, folde
 
     predicted = _with_probability(examples, folder)
     predictors = {"learned model": F.col("churn_probability"), "rule-based score": F.col("churn_score")}
-    written(roc_areas(predicted.where(in_split(TEST)), "churned", predictors), f"{folder}/quality")
+    quality = written(roc_areas(predicted.where(in_split(TEST)), "churned", predictors), f"{folder}/quality")
+    log.info("area under the ROC curve on held-out accounts: %s", dict(quality.select("predictor", "roc_area").collect()))
     return predicted.select("account_id", "churned", "data_split", "churn_probability")
 
 

@@ -31,22 +31,29 @@ def _total(period: int) -> Column:
 
 
 def _features(period: int) -> list[Column]:
-    """What is known at the end of a period: the level of usage in it and before it, and how long it has been silent."""
-    week, week_before, rest = (F.col(_count_name(period, stretch)) for stretch in range(len(STRETCHES)))
-    level = F.log1p(_total(period) + _total(period + 1))
+    """What is known at the end of a period: how usage was moving, and whether it had stopped.
+
+    An active account is described by ratios, so what is learned from small accounts also holds for the largest.
+    """
+    week, week_before, _ = (F.col(_count_name(period, stretch)) for stretch in range(len(STRETCHES)))
+    level, level_before = F.log1p(_total(period)), F.log1p(_total(period + 1))
     silences = [(count == 0).cast("double") for count in (week, week + week_before, _total(period))]
-    logs = [F.log1p(count) for count in (week, week_before, rest, _total(period), _total(period + 1))]
-    return [level, *logs, *silences, *(silence * level for silence in silences)]
+    return [
+        *(F.log1p(count * (HORIZON_DAYS / 7)) - level for count in (week, week_before)),
+        level_before - level,
+        F.exp(-level / 2),
+        *silences,
+        *(silence * lost for silence, lost in zip(silences, (level, level, level_before))),
+    ]
 
 
 def _prediction_after(history: DataFrame, period: int) -> Column:
-    """The events to expect after a period, by a regression that sees nothing later than the period's end."""
-    examples = history.select(
-        array_to_vector(F.array(*_features(period + 1))).alias("features"), F.log1p(_total(period)).alias("label")
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    """The events to expect after a period, by a regression of growth that sees nothing later than the period's end."""
+    growth = F.log1p(_total(period)) - F.log1p(_total(period + 1))
+    examples = history.select(array_to_vector(F.array(*_features(period + 1))).alias("features"), growth.alias("label"))
+    model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
     terms = (feature * float(weight) for feature, weight in zip(_features(period), model.coefficients))
-    return F.expm1(clamp(sum(terms, F.lit(model.intercept)), 0, _LARGEST_LOG_COUNT))
+    return F.expm1(clamp(sum(terms, F.log1p(_total(period)) + model.intercept), 0, _LARGEST_LOG_COUNT))
 
 
 def usage_forecast(live_accounts: DataFrame, events: DataFrame, as_of: date) -> DataFrame:

@@ -11,6 +11,7 @@ from holdfast.ingest.loading import load_exports, write_audit
 from holdfast.plans.refresh import refresh_layers
 from holdfast.reports.documents import render_documents
 from holdfast.reports.export import export_reports
+from holdfast.reports.mail import package_mails
 from holdfast.reports.outbox import Mailing, queue_alerts
 from holdfast.reports.recipients import recipient_directory
 from holdfast.reports.rows import FEED_COLUMNS
@@ -34,15 +35,15 @@ def ingest(
 class Reports(NamedTuple):
     figures: DataFrame
     listing: DataFrame
+    documents: DataFrame | None
 
 
 def write_reports(lake: Lakehouse, output: str, as_of: date, title: str, pdf: bool = True) -> Reports:
     """Write the overall report and every owner's from the stored gold table, as CSV and optionally as PDF."""
     gold = lake.gold.read().select(*FEED_COLUMNS)
     figures = checkpointed(report_figures(gold))
-    if pdf:
-        render_documents(gold, figures, output, as_of, title)
-    return Reports(figures, export_reports(gold, figures, output, as_of))
+    documents = render_documents(gold, figures, output, as_of, title) if pdf else None
+    return Reports(figures, export_reports(gold, figures, output, as_of), documents)
 
 
 def alert(
@@ -50,7 +51,10 @@ def alert(
 ) -> DataFrame:
     """Write the reports, then queue and return the day's messages, so that none announces a missing report."""
     reports = write_reports(lake, output, as_of, mailing.title, pdf)
-    return queue_alerts(lake, reports.figures, recipient_directory(address_lines), as_of, mailing)
+    messages = queue_alerts(lake, reports.figures, recipient_directory(address_lines), as_of, mailing)
+    if pdf and mailing.sender:
+        package_mails(lake, messages, reports.documents, as_of, mailing.sender)
+    return messages
 
 
 def daily_run(

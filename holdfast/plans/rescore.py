@@ -12,39 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.cleaning import silver
-from holdfast.functions.numbers import first_match
 from holdfast.functions.text import email_domain
 from holdfast.ingest.bronze import BronzeTable
 from holdfast.operators.joins import lookup, matching, not_matching, union_all
 from holdfast.plans.refresh import provenance
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, Layer, TableSpec
-from holdfast.scoring.gold import SCORE_COLUMNS, gold_table, score_accounts
-from holdfast.scoring.rules import DEFAULT_RULES, SIGNALS, ScoringRules
+from holdfast.scoring.gold import SCORE_COLUMNS, gold_table, score_accounts, score_changes
+from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
 from holdfast.session import concurrently
 from holdfast.sources.lakehouse import Lakehouse
 from holdfast.sources.scratch import Scratch
 
 
-def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The accounts that were added or removed, or whose signals differ, between two sets of scores."""
-
-    def side(scores: DataFrame, name: str) -> DataFrame:
-        return scores.select(
-            "account_id",
-            F.col("churn_score").alias(f"{name}_score"),
-            F.col("risk_level").alias(f"{name}_level"),
-            F.array(*SIGNALS).alias(f"{name}_signals"),
-        )
-
-    change = first_match([(F.isnull("old_score"), "added"), (F.isnull("new_score"), "removed")], "changed")
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "account_id", "full")
-        .where(~F.col("old_signals").eqNullSafe(F.col("new_signals")))
-        .select("account_id", change.alias("change_type"), "old_score", "new_score", "old_level", "new_level")
-    )
-
-
 def score_bronze(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Store gold straight from bronze, for a lakehouse that has no use for stored silver tables."""
     built_from = provenance(lake, as_of, rules)

@@ -19,6 +19,7 @@ from holdfast.functions.display import currency_text, date_text, report_folder,
 from holdfast.operators.joins import spread, union_all
 from holdfast.operators.ranking import running_totals
 from holdfast.reports import pdf
+from holdfast.reports.days import replace_day
 from holdfast.reports.export import run_folder
 from holdfast.reports.rows import manager_columns, owner_lines
 from holdfast.reports.summaries import OVERALL, OWNER, level_boxes
@@ -123,6 +124,4 @@ def render_documents(
     with_covers = union_all([in_volumes, _covers(figures, as_of, title, lines_per_volume)], fill=True)
     volume = ("cs_owner", "volume_no")
     documents = spread(with_covers, *volume).groupBy(*volume).applyInArrow(render, _DOCUMENT_SCHEMA)
-    index, that_day = Table(spark, f"{output}/documents"), F.col("as_of_date") == as_of
-    index.replace_where(that_day, documents.select(F.lit(as_of).alias("as_of_date"), "*"))
-    return index.read().where(that_day)
+    return replace_day(Table(spark, f"{output}/documents"), as_of, documents)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.display import report_folder, report_name
 from holdfast.operators.joins import union_all
+from holdfast.reports.days import replace_day
 from holdfast.reports.rows import manager_lines, owner_lines
 from holdfast.reports.summaries import OVERALL, headline, level_totals
 from holdfast.scoring.gold import at_level
@@ -67,7 +68,6 @@ def export_reports(gold: DataFrame, figures: DataFrame, output: str, as_of: date
     parent = F.when(F.col("scope") == OVERALL, f"{folder}/").otherwise(f"{folder}/owners/report=")
     listing = (
         figures.select(
-            F.lit(as_of).alias("as_of_date"),
             "scope",
             "cs_owner",
             report_name(F.col("cs_owner"), F.lit(as_of)).alias("report_name"),
@@ -78,6 +78,4 @@ def export_reports(gold: DataFrame, figures: DataFrame, output: str, as_of: date
         .withColumn("location", F.concat(parent, "report"))
         .drop("report")
     )
-    index, that_day = Table(spark, f"{output}/index"), F.col("as_of_date") == as_of
-    index.replace_where(that_day, listing)
-    return index.read().where(that_day)
+    return replace_day(Table(spark, f"{output}/index"), as_of, listing)

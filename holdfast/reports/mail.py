@@ -1,0 +1,59 @@
+"""Queued messages joined with their PDF reports, as complete e-mails that any SMTP client can hand over as they are."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import date
+from email.message import EmailMessage
+from email.policy import SMTP
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.operators.joins import lookup, spread
+from holdfast.reports.days import replace_day
+from holdfast.sources.lakehouse import Lakehouse
+
+_MAIL_SCHEMA = "message_id string, volume_no bigint, recipient string, subject string, attachment string, content binary"
+
+
+def package_mails(lake: Lakehouse, messages: DataFrame, documents: DataFrame, as_of: date, sender: str) -> DataFrame:
+    """Store the day's e-mails in ``ops/mails`` and return them. Nothing is sent.
+
+    A report of several volumes goes out as one e-mail per volume, so no e-mail grows with the portfolio.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = []
+            for part in batch.to_pylist():
+                mail = EmailMessage(SMTP)
+                for header, value in (("From", sender), ("To", part["recipient"]), ("Subject", part["subject"])):
+                    mail[header] = " ".join(value.split())
+                mail.set_content(part["body"], subtype="html", cte="quoted-printable")
+                mail.add_attachment(part["pdf"], "application", "pdf", filename=part["attachment"])
+                contents.append(mail.as_bytes())
+            yield batch.drop_columns(["body", "pdf"]).append_column("content", pa.array(contents, pa.binary()))
+
+    # One run's volumes all lie in one folder, and the overall report always has at least one.
+    folder = documents.first().location.rpartition("/")[0]
+    files = lake.spark.read.format("binaryFile").load(folder).select("_metadata.file_name", F.col("content").alias("pdf"))
+    volume = F.when(F.col("volumes") > 1, F.format_string("%s-de-%s", "volume_no", "volumes"))
+    safe_name = F.regexp_replace("report_name", r"[^\p{L}\p{Nd}_-]+", "_")
+    parts = (
+        lookup(documents, messages.select("cs_owner", "message_id", "recipient", "subject", "body"), "cs_owner")
+        .withColumn("file_name", F.substring_index("location", "/", -1))
+        .join(files.hint("shuffle_merge"), "file_name")
+        .select(
+            "message_id",
+            "volume_no",
+            "recipient",
+            F.concat_ws(" ", "subject", volume).alias("subject"),
+            F.concat(F.concat_ws("_", safe_name, volume), F.lit(".pdf")).alias("attachment"),
+            "body",
+            "pdf",
+        )
+    )
+    mails = spread(parts, "message_id", "volume_no").mapInArrow(encode, _MAIL_SCHEMA)
+    return replace_day(lake.table("ops", "mails"), as_of, mails)

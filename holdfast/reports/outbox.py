@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.display import currency_text, date_stamp, date_text, html_escaped, report_folder, report_name
+from holdfast.reports.days import replace_day
 from holdfast.reports.recipients import with_address
 from holdfast.reports.summaries import OVERALL, OWNER
 from holdfast.session import concurrently
@@ -47,10 +48,14 @@ _BODY = """\
 
 @dataclass(frozen=True)
 class Mailing:
-    """The title of all messages and reports, and who gets the overall one. Without an address nobody does."""
+    """The title of all messages and reports, who gets the overall one, and whom e-mails come from.
+
+    Without a manager's address there is no overall message, and without a sender no e-mails are packaged.
+    """
 
     title: str = "Risco de Clientes"
     manager_address: str | None = None
+    sender: str | None = None
 
 
 def compose_messages(figures: DataFrame, directory: DataFrame, as_of: date, mailing: Mailing) -> DataFrame:
@@ -66,7 +71,6 @@ def compose_messages(figures: DataFrame, directory: DataFrame, as_of: date, mail
     )
     return with_address(figures, directory).withColumns(
         {
-            "as_of_date": day,
             "message_id": F.concat_ws("-", date_stamp(day), report_folder(owner)),
             "recipient": F.when(overall, F.lit(mailing.manager_address or None)).otherwise(F.col("email")),
             "subject": subject,
@@ -84,12 +88,10 @@ def queue_alerts(lake: Lakehouse, figures: DataFrame, directory: DataFrame, as_o
     the ids that it has sent sends each once.
     """
     messages = checkpointed(compose_messages(figures, directory, as_of, mailing))
-    outputs = {
-        "outbox": messages.where(F.isnotnull("recipient")).select("as_of_date", "message_id", *MESSAGE_COLUMNS),
-        "unrouted": messages.where(F.isnull("recipient") & (F.col("scope") == OWNER)).select(
-            "as_of_date", "cs_owner", "accounts", "n_alto"
-        ),
+    skipped = F.isnull("recipient") & (F.col("scope") == OWNER)
+    rows = {
+        "outbox": messages.where(F.isnotnull("recipient")).select("message_id", *MESSAGE_COLUMNS),
+        "unrouted": messages.where(skipped).select("cs_owner", "accounts", "n_alto"),
     }
-    that_day = F.col("as_of_date") == as_of
-    concurrently(lake.spark, lambda name: lake.table("ops", name).replace_where(that_day, outputs[name]), outputs)
-    return lake.table("ops", "outbox").read().where(that_day)
+    outbox, _ = concurrently(lake.spark, lambda name: replace_day(lake.table("ops", name), as_of, rows[name]), rows)
+    return outbox

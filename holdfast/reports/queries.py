@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.reports import documents, export, recipients, rows, summaries
+from holdfast.reports import documents, export, mail, recipients, rows, summaries
 from holdfast.reports.outbox import MESSAGE_COLUMNS, Mailing, queue_alerts
 from holdfast.snapshot import Snapshot
 from holdfast.sources.database import Database
 from holdfast.sources.lakehouse import GOLD_TABLE, Lakehouse
 from holdfast.sources.scratch import checkpointed, new_folder
 
-SNAPSHOT_MAILING = Mailing(manager_address="manager@success.example")
+SNAPSHOT_MAILING = Mailing(manager_address="manager@success.example", sender="alerts@success.example")
 
 _LINE_COLUMNS = [name for name in rows.FEED_COLUMNS if name not in ("crm_status", "health_score", "nps_score")]
 
@@ -59,7 +59,7 @@ def export_reports(spark: SparkSession, folder: str, output: str | None = None)
     data = Snapshot(spark, folder)
     gold = data.ranked(*_LINE_COLUMNS)
     figures = checkpointed(summaries.report_figures(gold))
-    return export.export_reports(gold, figures, output or new_folder(spark, "reports"), data.as_of).drop("as_of_date")
+    return export.export_reports(gold, figures, output or new_folder(spark, "reports"), data.as_of)
 
 
 def render_report_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def render_report_documents(spark: SparkSession, folder: str, output: str | None
     data, output = Snapshot(spark, folder), output or new_folder(spark, "reports")
     gold = data.ranked(*_LINE_COLUMNS)
     figures = summaries.report_figures(gold)
-    return documents.render_documents(gold, figures, output, data.as_of, SNAPSHOT_MAILING.title).drop("as_of_date")
+    return documents.render_documents(gold, figures, output, data.as_of, SNAPSHOT_MAILING.title)
 
 
 def alert_outbox(
@@ -79,6 +79,16 @@ def alert_outbox(
     return queue_alerts(Lakehouse.fresh(spark), figures, directory, data.as_of, mailing).select(*MESSAGE_COLUMNS)
 
 
+def alert_mails(spark: SparkSession, folder: str, mailing: Mailing = SNAPSHOT_MAILING) -> DataFrame:
+    """Store every alert as a complete e-mail with its PDF report attached, ready for an SMTP client."""
+    data, lake = Snapshot(spark, folder), Lakehouse.fresh(spark)
+    gold = data.ranked(*_LINE_COLUMNS)
+    figures = checkpointed(summaries.report_figures(gold))
+    volumes = documents.render_documents(gold, figures, new_folder(spark, "reports"), data.as_of, mailing.title)
+    messages = queue_alerts(lake, figures, recipient_directory(spark, folder), data.as_of, mailing)
+    return mail.package_mails(lake, messages, volumes, data.as_of, mailing.sender)
+
+
 def database_report_feed(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Publish the gold table to a SQL database, by default the configured one, and read the report feed from there."""
     database = database or Database.configured(spark)

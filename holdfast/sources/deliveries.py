@@ -33,7 +33,6 @@ from holdfast.sources.literal import empty_table
 
 _EXPORT_NAME = re.compile(rf"(?P<table>{'|'.join(SPECS_BY_NAME)})(\.(?P<file_id>-?\d+))?\.csv")
 _DELIVERY_NAME = re.compile(r"\d{8}T\d{6}(\.\d{6})?Z")
-_HEADER_BYTES = 4096
 
 
 class Header(NamedTuple):
@@ -67,7 +66,7 @@ class Export:
         parts: dict[Header, list[str]] = {}
         for entry in files.entries(self.path):
             if entry.size:
-                parts.setdefault(_parse_header(files.read(entry.path, _HEADER_BYTES)), []).append(entry.path)
+                parts.setdefault(_parse_header(files.first_line(entry.path)), []).append(entry.path)
         return parts if len(parts) > 1 else {next(iter(parts), _parse_header(b"")): [self.path]}
 
     @property
@@ -109,9 +108,8 @@ class Export:
         ).withColumn("cells", F.map_from_arrays(text_array(cells), "cells"))
 
 
-def _parse_header(start: bytes) -> Header:
-    line = start.partition(b"\n")[0].decode("utf-8-sig", "replace")
-    first_line, return_found, after_return = line.partition("\r")
+def _parse_header(line: bytes) -> Header:
+    first_line, return_found, after_return = line.decode("utf-8-sig", "replace").removesuffix("\n").partition("\r")
     line_end = "\r" if after_return else return_found + "\n"
     return Header(tuple(next(csv.reader([first_line])) or [""]), line_end)
 

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_USUAL_LINE_BYTES, _LONGEST_LINE_BYTES = 1 << 10, 1 << 16
+
 
 class Entry(NamedTuple):
     name: str
@@ -51,6 +53,12 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """A text file's first line with its line feed. Of a file that has none, as much as a line could be."""
+        start = self.read(path, _USUAL_LINE_BYTES)
+        line, feed, _ = (start if b"\n" in start else self.read(path, _LONGEST_LINE_BYTES)).partition(b"\n")
+        return line + feed
+
     def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"

@@ -81,7 +81,7 @@ class Table:
             else:
                 step //= 2
         if version != self._head.version:
-            self._head = Commit(**json.loads(self._files.read(self._commit_path(version))))
+            self._head = self._read_commit(version)
         return self._head
 
     @property
@@ -111,8 +111,14 @@ class Table:
         return staged.rows
 
     def adopt(self, path: str, schema: T.StructType, **notes) -> None:
-        """Make existing Parquet data the whole table without copying it. The data must stay where it is."""
-        self._commit(Commit(self.head.version + 1, schema.jsonValue(), self._sizes(path), [], notes))
+        """Make existing Parquet data the whole table. It must stay where it is, as it is not copied.
+
+        Data in partition folders is copied, because its files alone do not hold all columns.
+        """
+        if any(entry.is_folder for entry in self._files.entries(path)):
+            self.replace(self.spark.read.schema(schema).parquet(path).select(*schema.names), **notes)
+        else:
+            self._commit(Commit(self.head.version + 1, schema.jsonValue(), self._sizes(path), [], notes))
 
     def annotate(self, **notes) -> None:
         """Commit notes without touching any row."""
@@ -141,6 +147,14 @@ class Table:
         touched = self._files_with(lambda stored: stored.where(condition))
         self._change([rows], notes, touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that the latest versions do not need. While no job is writing, they are safe to remove."""
+        latest, data = self.head.version, f"{self.path}/data"
+        kept = map(self._read_commit, range(latest, max(latest - max(keep_versions, 1), 0), -1))
+        needed = {_folder_of(path) for commit in kept for path in commit.files}
+        folders = self._files.entries(data) if self._files.exists(data) else []
+        return [folder.path for folder in folders if folder.path not in needed]
+
     def _files_with(self, wanted: Filter) -> list[str]:
         """The files that may hold a wanted row. A table no larger than a small file is not worth searching."""
         files = self.head.files
@@ -183,14 +197,14 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def _sizes(self, path: str) -> dict[str, int]:
-        entries = self._files.entries(path)
-        if any(entry.is_folder for entry in entries):
-            raise ValueError(f"{path} has subfolders; read it with Spark and store it with replace()")
-        return {entry.path: entry.size for entry in entries}
+        return {entry.path: entry.size for entry in self._files.entries(path)}
 
     def _commit(self, commit: Commit) -> None:
         self._files.create(self._commit_path(commit.version), json.dumps(asdict(commit)).encode())
         self._head = commit
 
+    def _read_commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self._files.read(self._commit_path(version))))
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import EVENTS, TICKETS
 from holdfast.snapshot import Snapshot
-from holdfast.sources.archive import archived_exports
 from holdfast.sources.scratch import checkpointed, new_folder
 from holdfast.streaming.events import DailyUsage, SilverEvents
 from holdfast.streaming.loads import ContinuousLoad
@@ -20,7 +19,7 @@ def stream_ticket_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze tickets after each delivered ticket file has landed in a watched inbox and been loaded."""
     lake = Snapshot(spark, folder).lakehouse()
     job = ContinuousLoad(lake, new_folder(spark, "inbox"), new_folder(spark, "stream"))
-    replay_exports(job, archived_exports(spark, folder, [TICKETS]))
+    replay_exports(job, folder, [TICKETS])
     return lake.bronze(TICKETS).read()
 
 

@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.schemas import SOURCE_TABLES, TableSpec
 from holdfast.session import concurrently
-from holdfast.sources.deliveries import Export, export_location
+from holdfast.sources.archive import archived_exports
+from holdfast.sources.deliveries import export_location
 from holdfast.sources.files import Files
 from holdfast.streaming.job import StreamJob, watch_folder
 from holdfast.streaming.loads import ContinuousLoad
@@ -43,10 +45,10 @@ def replay_tables(job: StreamJob, tables: Mapping[str, DataFrame], batches: int
     return job.read()
 
 
-def replay_exports(job: ContinuousLoad, exports: Sequence[Export]) -> DataFrame:
-    """Move the exports into the job's inbox one by one, let it load each, and return its result."""
+def replay_exports(job: ContinuousLoad, archive: str, specs: Sequence[TableSpec] = SOURCE_TABLES) -> DataFrame:
+    """Land these tables' archived files in the job's inbox one by one, let it load each, and return its result."""
     files = Files(job.spark, job.inbox)
-    for export in exports:
+    for export in archived_exports(job.spark, archive, specs):
         target = f"{job.inbox}/{export_location(export.spec, export.file_id, export.delivered_at)}"
         files.make_folder(target.rpartition("/")[0])
         files.move(export.path, target)

@@ -1,6 +1,7 @@
 """Each job's result against its independent statement in SQL."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.definitions import DEFINITIONS
@@ -54,19 +55,36 @@ def test_whole_run_equals_sql_on_the_loaded_tables(results, snapshot, loaded, na
     assert_same(results[name].result().drop_columns(free_column), by_sql(definition, snapshot, **loaded))
 
 
-@pytest.mark.parametrize("name", ["incremental_rescore"])
-def test_rescore_lists_the_difference_between_two_full_scorings(results, snapshot, loaded, name):
+def score_differences(snapshot, **changed_tables):
     old, new = (
         {row[0]: row[1:] for row in tuples(gold, "account_id", "churn_score", "risk_level", *SIGNALS)}
-        for gold in (by_sql("gold_scores", snapshot), by_sql("gold_scores", snapshot, **loaded))
+        for gold in (by_sql("gold_scores", snapshot), by_sql("gold_scores", snapshot, **changed_tables))
     )
-    expected = []
-    for key in old.keys() | new.keys():
+    for key in sorted(old.keys() | new.keys()):
         before, after = old.get(key, (None, None)), new.get(key, (None, None))
         if before != after:
             change = "added" if key not in old else "removed" if key not in new else "changed"
-            expected.append((key, change, before[0], after[0], before[1], after[1]))
-    assert sorted(tuples(results[name].result())) == sorted(expected)
+            yield key, change, before[0], after[0], before[1], after[1]
+
+
+@pytest.mark.parametrize("name", ["incremental_rescore"])
+def test_rescore_lists_the_difference_between_two_full_scorings(results, snapshot, loaded, name):
+    assert sorted(tuples(results[name].result())) == list(score_differences(snapshot, **loaded))
+
+
+@pytest.mark.parametrize("name", ["recovery_score_changes"])
+def test_recovered_domains_count_as_if_their_addresses_had_been_corrected(results, snapshot, name):
+    domain_of = dict(tuples(by_sql("known_domains", snapshot), "account_id", "email_domain"))
+    recovered = tuples(by_sql("recover_unmatched_domains", snapshot), "email_domain", "account_id")
+    right_address = {domain: f"x@{domain_of[key]}@" for domain, key in recovered if key}
+    domains = dict(tuples(by_sql("address_domains", snapshot), "raw", "result"))
+    corrected = {}
+    for table, column in (("user_activity_events", "admin_email"), ("support_tickets", "requester_email")):
+        rows = pq.read_table(f"{snapshot}/{table}.parquet")
+        addresses = [right_address.get(domains[address], address) for address in rows[column].to_pylist()]
+        corrected[table] = rows.drop_columns(column).append_column(column, pa.array(addresses))
+    expected = [(key, *sides) for key, _, *sides in score_differences(snapshot, **corrected)]
+    assert sorted(tuples(results[name].result())) == expected
 
 
 @pytest.mark.parametrize("name", ["upserted_accounts"])

@@ -43,7 +43,9 @@ def assert_loaded(lake):
     assert tuples(lake.bronze(CONTRACTS).read(), "contract_id", "ingested_at") == [("k2", hours_later(2))]
 
 
-def test_files_load_whole_or_not_at_all_and_only_once(lake, exports):
+@pytest.mark.parametrize("files_per_pass", [100, 4])
+def test_files_load_whole_or_not_at_all_and_only_once(lake, exports, monkeypatch, files_per_pass):
+    monkeypatch.setattr("holdfast.ingest.loading.FILES_PER_PASS", files_per_pass)
     load_exports(lake, exports)
     versions = [lake.bronze(spec).head.version for spec in SOURCE_TABLES]
     load_exports(lake, exports)

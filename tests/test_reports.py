@@ -1,4 +1,6 @@
 import csv
+import email
+import email.policy
 import re
 import zlib
 from pathlib import Path
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.reports.documents import render_documents
 from holdfast.reports.export import export_reports
+from holdfast.reports.mail import package_mails
 from holdfast.reports.outbox import Mailing, queue_alerts
 from holdfast.reports.pdf import draw_volume
 from holdfast.reports.recipients import recipient_directory
@@ -112,3 +115,22 @@ def test_messages_escape_names_and_are_queued_once_per_day(spark, gold, lake):
     for text in ("Olá, &lt;b&gt;&amp;&#x27;&quot;!", "31/03/2024", message.mrr_risco_text, f">{message.n_medio}<"):
         assert text in message.body
     assert "<b>" not in message.body and "<risco>" not in message.body
+
+
+def test_each_volume_of_a_routed_report_becomes_one_mail(spark, gold, lake, tmp_path):
+    gold = gold.withColumn("cs_owner", F.when(F.col("risk_rank") == 1, "Zé/..").otherwise("no address"))
+    figures, mailing = report_figures(gold), Mailing(manager_address="boss@cs.example")
+    directory = recipient_directory(frame(spark, RECIPIENT_LINES, [(1, "Zé/..=ze@cs.example")]))
+    documents = render_documents(gold, figures, str(tmp_path), AS_OF, mailing.title, lines_per_volume=20)
+    messages = queue_alerts(lake, figures, directory, AS_OF, mailing)
+    rows = package_mails(lake, messages, documents, AS_OF, "Avisos <no-reply@cs.example>").orderBy("recipient", "volume_no")
+    mails = [email.message_from_bytes(content, policy=email.policy.default) for (content,) in tuples(rows, "content")]
+    attachments = [next(mail.iter_attachments()) for mail in mails]
+    assert [(mail["To"], part.get_filename()) for mail, part in zip(mails, attachments)] == [
+        ("boss@cs.example", "churn_resumo_geral_20240331_1-de-2.pdf"),
+        ("boss@cs.example", "churn_resumo_geral_20240331_2-de-2.pdf"),
+        ("ze@cs.example", "churn_zé__20240331.pdf"),
+    ]
+    assert mails[0]["Subject"] == "Risco de Clientes — Resumo Geral 31/03/2024 1-de-2"
+    assert "Olá, Zé/..!" in mails[2].get_body().get_content()
+    assert attachments[2].get_content() == local(documents.where("cs_owner = 'Zé/..'").first().location).read_bytes()

@@ -70,6 +70,24 @@ def test_adopted_files_are_never_changed(spark, table, tmp_path, monkeypatch):
     assert source.read_bytes() == content
 
 
+def test_partitioned_data_is_adopted_with_its_partition_column(spark, table, tmp_path):
+    rows = pairs(spark, ("a", 1), ("b", 2))
+    rows.write.partitionBy("key").parquet(str(tmp_path / "raw"))
+    table.adopt(str(tmp_path / "raw"), rows.schema)
+    assert_same(table.read(), rows)
+
+
+def test_only_folders_that_recent_versions_do_not_need_are_listed_as_unused(spark, lake):
+    table, folders = lake.table("ops", "log"), []
+    for number in range(3):
+        table.replace(pairs(spark, ("k", number)))
+        folders += table.head.paths
+    abandoned = table.stage(pairs(spark, ("never", 0))).folder
+    (found,) = lake.tables()
+    assert set(found.unused_folders(2)) == {folders[0], abandoned}
+    assert set(found.unused_folders(0)) == {*folders[:2], abandoned}
+
+
 def test_the_catalog_follows_the_tables_and_a_second_setup_changes_nothing(spark, lake):
     create_layers(lake, layer(spark, accounts=[account("a")]))
     create_layers(lake, layer(spark, accounts=[account("other")]))
