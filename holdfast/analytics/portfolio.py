@@ -145,7 +145,8 @@ def signal_what_if(
     ]
     return (
         combinations.select("old_level", "accounts", "mrr", F.inline(F.array(*scenarios)))
-        .groupBy("signal_name", "factor", "old_level", level_of(capped(F.col("points"), rules), rules).alias("new_level"))
+        .withColumn("new_level", level_of(capped(F.col("points"), rules), rules))
+        .groupBy("signal_name", "factor", "old_level", "new_level")
         .agg(F.sum("accounts").alias("accounts"), money_total("mrr").alias("mrr_total"))
     )
 

@@ -13,7 +13,8 @@ WITH starts AS (
     FROM starts JOIN ends USING (account_id)
     GROUP BY account_id, cover_start
 )
-SELECT account_id, cover_start, cover_end, count(*) AS contracts, (cover_start - previous_end - 1)::INTEGER AS lapse_days
+SELECT account_id, cover_start, cover_end, count(*) AS contracts,
+       (cover_start - previous_end - 1)::INTEGER AS lapse_days
 FROM runs JOIN silver_contracts USING (account_id)
 WHERE start_date BETWEEN cover_start AND cover_end
 GROUP BY account_id, cover_start, cover_end, previous_end

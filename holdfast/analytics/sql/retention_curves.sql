@@ -1,5 +1,6 @@
 WITH followed AS (
-    SELECT risk_level, churned, (outcome_date - DATE '2024-03-31')::INTEGER AS day_no FROM known_outcomes WHERE day_no > 0
+    SELECT risk_level, churned, (outcome_date - DATE '2024-03-31')::INTEGER AS day_no
+    FROM known_outcomes WHERE day_no > 0
 )
 SELECT *, product(1 - cancelled / exposed) OVER (PARTITION BY risk_level ORDER BY day_no) AS survival
 FROM (

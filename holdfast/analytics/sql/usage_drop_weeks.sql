@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT unnest(generate_series(date_trunc('week', min(event_date)), DATE '2024-03-25', INTERVAL 7 DAY))::DATE AS week_start
+    SELECT unnest(generate_series(date_trunc('week', min(event_date)), DATE '2024-03-25', INTERVAL 7 DAY))::DATE
+        AS week_start
     FROM silver_events
 )
 SELECT *, ((8 * events - baseline_events) * 2000 // baseline_events * 0.05)::DECIMAL(18, 1) AS change_pct

@@ -1,4 +1,5 @@
-SELECT account_id, count(*) AS events, count(uncovered) AS uncovered_events, count(DISTINCT uncovered) AS uncovered_days,
+SELECT account_id, count(*) AS events, count(uncovered) AS uncovered_events,
+       count(DISTINCT uncovered) AS uncovered_days,
        min(uncovered) AS first_uncovered, max(uncovered) AS last_uncovered
 FROM (
     SELECT account_id, if(

@@ -47,7 +47,8 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         move(F.date_add("event_date", span), F.lit(0), **{name: -quiet("until_next", span)})
         for name, span in ACTIVE_USER_SPANS.items()
     ]
-    moves = activity.select("account_id", F.inline(F.array(move(F.col("event_date"), F.col("events"), **joins), *leaves)))
+    on_the_day = move(F.col("event_date"), F.col("events"), **joins)
+    moves = activity.select("account_id", F.inline(F.array(on_the_day, *leaves)))
     so_far = through_current(Window.partitionBy("account_id").orderBy("event_date"))
     return (
         moves.where((F.col("events") > 0) | (F.least(*ACTIVE_USER_SPANS) < 0))

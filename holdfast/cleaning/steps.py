@@ -29,7 +29,11 @@ def _effect(data: Snapshot, rule: Callable[[Column], Column], columns: Mapping[T
 
 def cleaned_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names and subjects, before and after trimming and turning placeholders into null."""
-    columns = {ACCOUNTS: ["company_name", "cs_owner"], CONTRACTS: ["contract_owner"], TICKETS: ["subject", "assigned_agent"]}
+    columns = {
+        ACCOUNTS: ["company_name", "cs_owner"],
+        CONTRACTS: ["contract_owner"],
+        TICKETS: ["subject", "assigned_agent"],
+    }
     return _effect(Snapshot(spark, folder), text.clean_name, columns)
 
 

@@ -57,7 +57,7 @@ OPTIONS = {
     "--no-pdf": {"action": "store_true", "help": "write the reports as CSV only"},
     "--weeks": {"type": int, "default": 13, "help": "number of weekly dates, ending with the as-of date"},
     "--resume": {"action": "store_true", "help": "skip the dates that the history already holds"},
-    "--url": {"required": True, "help": f"JDBC URL; credentials come from {' and '.join(DATABASE_CREDENTIALS.values())}"},
+    "--url": {"required": True, "help": f"JDBC URL; credentials are in {' and '.join(DATABASE_CREDENTIALS.values())}"},
     "--keep": {"type": int, "default": 3, "help": "number of versions of each table that readers may still use"},
     "--every": {"help": "interval such as '1 minute'; if left out, load what has arrived and stop"},
 }
@@ -128,7 +128,8 @@ def _report(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
 def _alert(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """write the reports from the stored gold table and queue the messages"""
     lines, mailing = read_address_list(lake.spark, args.addresses), Mailing(args.title, args.manager, args.sender)
-    return daily.alert(lake, args.output, args.as_of, lines, mailing, pdf=not args.no_pdf).select("recipient", "subject")
+    messages = daily.alert(lake, args.output, args.as_of, lines, mailing, pdf=not args.no_pdf)
+    return messages.select("recipient", "subject")
 
 
 def _daily(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:

@@ -63,7 +63,11 @@ def typo_matches(unmatched: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def shared_domains(
-    accounts: DataFrame, directory: DataFrame, events: DataFrame, tickets: DataFrame, rules: ScoringRules = DEFAULT_RULES
+    accounts: DataFrame,
+    directory: DataFrame,
+    events: DataFrame,
+    tickets: DataFrame,
+    rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Accounts that share a domain. A live one is ``starved`` if the domain's usage is credited to another."""
     shared = directory.where(F.col("accounts") > 1).withColumnsRenamed({"accounts": "domain_accounts"})

@@ -67,6 +67,7 @@ def duplicate_groups(accounts: DataFrame, threshold: Fraction = NAME_SIMILARITY)
         F.concat("id_a", "id_b").alias("group"), F.explode(F.array("id_a", "id_b")).alias("node")
     )
     components = connected_components(checkpointed(links)).withColumnRenamed("node", "id")
-    grouped = lookup(members, components, "id", "left").select("account_id", F.coalesce("component", "id").alias("group"))
+    group = F.coalesce("component", "id").alias("group")
+    grouped = lookup(members, components, "id", "left").select("account_id", group)
     groups = grouped.groupBy("group").agg(F.min("account_id").alias("keep_account_id"), F.count("*").alias("accounts"))
     return lookup(grouped, groups.where(F.col("accounts") > 1), "group").drop("group")

@@ -1,4 +1,5 @@
-SELECT *, (status IN ('Active', 'At Risk') AND account_id <> credited_account_id AND domain_events > 0) IS TRUE AS starved
+SELECT *, (status IN ('Active', 'At Risk') AND account_id <> credited_account_id AND domain_events > 0) IS TRUE
+    AS starved
 FROM (
     SELECT
         a.account_id, email_domain, status, accounts AS domain_accounts, d.account_id AS credited_account_id,

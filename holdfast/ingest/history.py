@@ -33,7 +33,11 @@ def first_versions(accounts: DataFrame) -> DataFrame:
 def next_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions that bronze changes add to the history, and the open versions that they close."""
     added = changes.where(F.isnull("before") | ~_tracked("after").eqNullSafe(_tracked("before"))).select(
-        "account_id", *(f"after.{name}" for name in TRACKED), F.col("delivered_at").alias("valid_from"), "load_no", "step"
+        "account_id",
+        *(f"after.{name}" for name in TRACKED),
+        F.col("delivered_at").alias("valid_from"),
+        "load_no",
+        "step",
     )
     still_open = history.where(F.isnull("valid_to")).join(added, "account_id", "left_semi")
     in_load_order = Window.partitionBy("account_id").orderBy(F.asc_nulls_first("load_no"), "step")

@@ -28,7 +28,7 @@ AUDIT_COLUMNS = ("file_id", "table_name", "delivered_at", "status", "rows_loaded
 
 
 def create_layers(lake: Lakehouse, raw: Layer | None = None) -> None:
-    """Set up the layers in the catalog, with ``raw`` or else empty tables in bronze. Existing tables stay as they are."""
+    """Set up the layers in the catalog, with ``raw`` or else empty tables in bronze. Existing tables are kept."""
 
     def create(spec: TableSpec) -> None:
         if raw is not None and not lake.bronze(spec).exists:
@@ -114,7 +114,8 @@ def quarantine_exports(lake: Lakehouse, exports: Sequence[Export]) -> DataFrame:
     A file's earlier findings are replaced, and bronze is left as it is.
     """
     spark = lake.spark
-    faulty = Validation(exports, typed_records(spark, exports), BronzeTable(lake, ACCOUNTS).table.read()).faulty_records()
+    accounts = BronzeTable(lake, ACCOUNTS).table.read()
+    faulty = Validation(exports, typed_records(spark, exports), accounts).faulty_records()
     checked = ({"file_id": export.file_id, "table_name": export.spec.name} for export in exports)
     quarantine = lake.table("ops", "export_quarantine")
     quarantine.merge(faulty, stale=literal_table(spark, checked, {"file_id": LONG, "table_name": TEXT}))

@@ -43,7 +43,7 @@ def reading_profile(spark: SparkSession, exports: Sequence[Export]) -> DataFrame
 
 
 def converted_cells(records: DataFrame, spec: TableSpec, columns: Collection[str]) -> DataFrame:
-    """One row per non-missing cell of these typed columns: its text, its value as text and as a number, its validity."""
+    """Each non-missing cell of these typed columns: its text, its value as text and as a number, and its validity."""
     outcomes = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -9,7 +9,8 @@ SELECT table_name, column_name, column_no, CASE
     WHEN column_name = 'org_id' AND table_name = 'support_tickets' THEN 'bigint'
     ELSE 'text' END AS kind,
     kind IN ('digits', 'money', 'int', 'bigint') AS is_number,
-    column_no > 1 AND (column_name IN ('company_name', 'account_id', 'org_id') OR ends_with(column_name, '_email')) AS required
+    column_no > 1 AND (column_name IN ('company_name', 'account_id', 'org_id') OR ends_with(column_name, '_email'))
+        AS required
 FROM (
     SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_no
     FROM (VALUES

@@ -11,6 +11,7 @@ FROM (
            COLUMNS(* EXCLUDE (ingested_at))::VARCHAR FROM support_tickets
 ) UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (table_name, record_key, written_at))))
 UNION ALL
-SELECT table_name, record_key, column_name, value, dense_rank() OVER (ORDER BY delivered_at, file_id), file_id, delivered_at
+SELECT table_name, record_key, column_name, value, dense_rank() OVER (ORDER BY delivered_at, file_id), file_id,
+       delivered_at
 FROM record_values
 WHERE supplied AND file_id IN (SELECT file_id FROM validate_exports WHERE accepted)

@@ -26,7 +26,8 @@ def _text_records(spark: SparkSession, folder: str) -> dict[TableSpec, DataFrame
 def _spellings(spark: SparkSession, folder: str, columns: Callable[[TableSpec], list[str]]) -> DataFrame:
     specs = [spec for spec in SOURCE_TABLES if columns(spec)]
     exports = archived_exports(spark, folder, specs)
-    cells = union_all(profiles.converted_cells(read_records(spark, spec, exports), spec, columns(spec)) for spec in specs)
+    records = {spec: read_records(spark, spec, exports) for spec in specs}
+    cells = union_all(profiles.converted_cells(rows, spec, columns(spec)) for spec, rows in records.items())
     return cells.groupBy("column_name", "cell", "value", "invalid").agg(F.count("*").alias("cells"))
 
 
@@ -103,6 +104,6 @@ def registered_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     lake = Snapshot(spark, folder).lakehouse()
     lake.publish()
     return union_all(
-        lake.published("bronze", spec.name).agg(F.lit(f"bronze.{spec.name}").alias("name"), F.count("*").alias("row_count"))
-        for spec in SOURCE_TABLES
+        spark.table(name).agg(F.lit(name).alias("name"), F.count("*").alias("row_count"))
+        for name in (f"bronze.{spec.name}" for spec in SOURCE_TABLES)
     )

@@ -109,7 +109,8 @@ class Validation:
             sightings.append(delivered.select("account_id", F.unix_micros("delivered_at").alias("known_since")))
         known = union_all(sightings).groupBy(F.col("account_id").alias(column)).agg(F.min("known_since").alias("since"))
         in_time = (F.col("since") <= F.unix_micros("delivered_at")).eqNullSafe(True)
-        return lookup(records, known, column, "left").withColumn("is_orphan", F.isnotnull(column) & ~in_time).drop("since")
+        flagged = lookup(records, known, column, "left").withColumn("is_orphan", F.isnotnull(column) & ~in_time)
+        return flagged.drop("since")
 
     def faulty_records(self) -> DataFrame:
         """One row for each record and each reason for which it gets its file rejected, with all its raw cells."""

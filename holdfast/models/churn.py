@@ -64,7 +64,7 @@ def _with_probability(examples: DataFrame, folder: str) -> DataFrame:
 def train_churn_model(scores: DataFrame, outcomes: DataFrame, as_of: date, folder: str) -> DataFrame:
     """Fit a logistic regression, store it in the new ``<folder>/model``, and score all accounts with what is stored.
 
-    ``<folder>/quality`` gets its area under the ROC curve on the held-out accounts, beside that of the rule-based score.
+    ``<folder>/quality`` gets its area under the ROC curve on held-out accounts, beside that of the rule-based score.
     """
     spark = scores.sparkSession
     labelled = scores.join(outcomes, "account_id", "left").select(
@@ -82,7 +82,7 @@ def train_churn_model(scores: DataFrame, outcomes: DataFrame, as_of: date, folde
     predicted = _with_probability(examples, folder)
     predictors = {"learned model": F.col("churn_probability"), "rule-based score": F.col("churn_score")}
     quality = written(roc_areas(predicted.where(in_split(TEST)), "churned", predictors), f"{folder}/quality")
-    log.info("area under the ROC curve on held-out accounts: %s", dict(quality.select("predictor", "roc_area").collect()))
+    log.info("ROC area on held-out accounts: %s", dict(quality.select("predictor", "roc_area").collect()))
     return predicted.select("account_id", "churned", "data_split", "churn_probability")
 
 

@@ -26,7 +26,8 @@ def with_split(rows: DataFrame, key: str, label: str) -> DataFrame:
     sizes = dict(rows.where(F.isnotnull(label)).groupBy(bucket).count().collect())
     below = list(accumulate((sizes.get(number, 0) for number in range(_BUCKETS)), initial=0))
     usual = int(TEST_SHARE * _BUCKETS)
-    fitting = [cut for cut, held in enumerate(below) if abs(held - TEST_SHARE * below[-1]) <= SHARE_TOLERANCE * below[-1]]
+    labelled = below[-1]
+    fitting = [cut for cut, held in enumerate(below) if abs(held - TEST_SHARE * labelled) <= SHARE_TOLERANCE * labelled]
     cut = min(fitting, key=lambda cut: abs(cut - usual), default=usual)
     return rows.withColumn("data_split", first_match([(F.isnull(label), UNLABELLED), (bucket < cut, TEST)], TRAIN))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -65,12 +66,13 @@ def usage_forecast(live_accounts: DataFrame, events: DataFrame, as_of: date) ->
         for period in range(PERIODS)
         for stretch, ages in enumerate(STRETCHES)
     ]
-    usage = events.where(aged_between("event_date", as_of, 0, PERIODS * HORIZON_DAYS - 1)).groupBy("account_id").agg(*counts)
+    counted = events.where(aged_between("event_date", as_of, 0, PERIODS * HORIZON_DAYS - 1))
+    usage = counted.groupBy("account_id").agg(*counts)
     history = checkpointed(live_accounts.select("account_id").join(usage, "account_id", "left").fillna(0))
     if history.isEmpty():
         backtest = forecast = F.lit(0.0)
     else:
-        backtest, forecast = concurrently(history.sparkSession, lambda period: _prediction_after(history, period), (1, 0))
+        backtest, forecast = concurrently(history.sparkSession, partial(_prediction_after, history), (1, 0))
     return history.select(
         "account_id",
         _total(1).alias("prior_events"),

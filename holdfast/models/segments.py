@@ -18,11 +18,11 @@ RESTARTS = 3
 
 
 def usage_segments(events: DataFrame, centres: Table, segments: int = 5) -> DataFrame:
-    """Each account's segment, by k-means on its modules' shares of its events, and its distance from the segment's mean.
+    """Each account's segment, by k-means on its modules' shares of its events, and its distance from that one's mean.
 
     The segments' mean shares are stored in ``centres``.
     """
-    per_module = checkpointed(events.where(F.isnotnull("feature_module")).groupBy("account_id", "feature_module").count())
+    per_module = checkpointed(events.dropna(subset="feature_module").groupBy("account_id", "feature_module").count())
     totals = per_module.groupBy("account_id").agg(F.sum("count").alias("events"))
     shares = lookup(per_module, totals, "account_id").withColumn("share", F.col("count") / F.col("events"))
     assigned = _assign(shares, segments)
@@ -46,7 +46,8 @@ def usage_segments(events: DataFrame, centres: Table, segments: int = 5) -> Data
     )
     unused = F.col("all_squares") - F.col("used_squares")
     distance = F.sqrt(F.col("used") + F.when(unused > 1e-15, unused).otherwise(0.0))
-    return lookup(per_account, lengths, "segment_no").select("account_id", "events", "segment_no", distance.alias("distance"))
+    measured = lookup(per_account, lengths, "segment_no")
+    return measured.select("account_id", "events", "segment_no", distance.alias("distance"))
 
 
 def _assign(shares: DataFrame, segments: int) -> DataFrame:
@@ -77,4 +78,5 @@ def _assign(shares: DataFrame, segments: int) -> DataFrame:
             return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
         best = max(concurrently(spark, fit, range(RESTARTS)), key=merit)
-        return checkpointed(best.transform(profiles).select("account_id", (F.col("prediction") + 1).alias("segment_no")))
+        segment_no = (F.col("prediction") + 1).alias("segment_no")
+        return checkpointed(best.transform(profiles).select("account_id", segment_no))

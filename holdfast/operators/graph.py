@@ -24,9 +24,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     with Scratch(memberships.sparkSession) as scratch:
         merges = []
         for seed in count():
+            ticket = F.xxhash64("node", F.lit(seed))
             leaders = (
                 memberships.groupBy("group")
-                .agg(F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node")).alias("leader"), F.count("*").alias("size"))
+                .agg(F.min(F.struct(ticket, "node")).alias("leader"), F.count("*").alias("size"))
                 .where(F.col("size") > 1)
             )
             merge = scratch.keep(

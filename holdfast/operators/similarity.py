@@ -37,7 +37,7 @@ def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All ``(id_a, id_b, similarity)`` among distinct ``(id, tokens)`` sets whose Jaccard similarity reaches the threshold.
+    """All ``(id_a, id_b, similarity)`` among distinct ``(id, tokens)`` sets that reach a Jaccard similarity.
 
     With tokens ordered rarest first, the first few tokens that two similar sets share lie near the front of both.
     Each set is signed with every choice of a few tokens from its front, so only sets with several rare tokens in
@@ -67,7 +67,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = lookup(lookup(candidates, ordered.toDF("id_a", "a"), "id_a"), ordered.toDF("id_b", "b"), "id_b")
     shared = F.size(F.array_intersect("a", "b"))
     united = F.size("a") + F.size("b") - shared
-    return pairs.where(shared >= _at_least(united, threshold)).select("id_a", "id_b", (shared / united).alias("similarity"))
+    similar = pairs.where(shared >= _at_least(united, threshold))
+    return similar.select("id_a", "id_b", (shared / united).alias("similarity"))
 
 
 def _at_least(count: Column, share: Fraction) -> Column:
@@ -107,7 +108,8 @@ def _signatures(ordered: DataFrame, class_counts: Column, least_shared: Column,
         ordered.select("*", F.size("tokens").alias("size"), F.explode(F.array_distinct(class_counts)).alias("classes"))
         .withColumn("front", front)
         .withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
-        .select("id", "size", "classes", members.alias("members"), F.lit(-1).alias("at"), F.xxhash64(classes).alias("signature"))
+        .select("id", "size", "classes", members.alias("members"))
+        .withColumns({"at": F.lit(-1), "signature": F.xxhash64(classes)})
         .where(F.size("members") >= width)
     )
     chosen = F.col("members")[F.col("at")]

@@ -11,7 +11,9 @@ from holdfast.operators.joins import sieved
 from holdfast.operators.ranking import through_current
 
 
-def upsert_changes(stored: DataFrame, incoming: DataFrame, key: str, overwrites: Sequence[Collection[str]]) -> DataFrame:
+def upsert_changes(
+    stored: DataFrame, incoming: DataFrame, key: str, overwrites: Sequence[Collection[str]]
+) -> DataFrame:
     """One row for each incoming row that inserts a key or alters a stored value.
 
     ``incoming`` has the stored columns and ``step``, the number of its batch from 1; a key occurs at most once

@@ -40,7 +40,8 @@ def exports_to_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exports_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: load the delivered files, rescore, write every report, and return the queued messages."""
     data, inbox, output = Snapshot(spark, folder), unpack_archive(spark, folder), new_folder(spark, "reports")
-    outbox = daily.daily_run(data.lakehouse(), inbox, output, data.as_of, data.recipient_lines, SNAPSHOT_MAILING, pdf=False)
+    lake, addresses = data.lakehouse(), data.recipient_lines
+    outbox = daily.daily_run(lake, inbox, output, data.as_of, addresses, SNAPSHOT_MAILING, pdf=False)
     return outbox.select(*MESSAGE_COLUMNS)
 
 

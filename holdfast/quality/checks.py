@@ -115,7 +115,8 @@ def reconcile(bronze: Layer, as_of: date, quarantine: Table) -> DataFrame:
 def event_arrivals(events: DataFrame) -> DataFrame:
     """Per load day, the raw events that came undated, ahead of their date, late, or as repeats of earlier ones."""
     loaded = events.withColumn("load_date", utc_date("ingested_at"))
-    first_seen = loaded.groupBy(*silver.RETRY_KEY).agg(F.min("load_date").alias("load_date")).groupBy("load_date").count()
+    first_copies = loaded.groupBy(*silver.RETRY_KEY).agg(F.min("load_date").alias("load_date"))
+    first_seen = first_copies.groupBy("load_date").count()
     delay = F.datediff("load_date", "event_date")
     per_day = loaded.groupBy("load_date").agg(
         F.count("*").alias("events"),

@@ -44,7 +44,12 @@ _SCORE_LAYOUT = {
     "sinal_crm": ("CRM", 28),
 }
 LAYOUTS = {
-    OVERALL: {"risk_rank": ("#", 50), "company_name": ("Empresa", 235), "cs_owner": ("Responsável", 146), **_SCORE_LAYOUT},
+    OVERALL: {
+        "risk_rank": ("#", 50),
+        "company_name": ("Empresa", 235),
+        "cs_owner": ("Responsável", 146),
+        **_SCORE_LAYOUT,
+    },
     OWNER: {"risk_rank": ("#", 50), "company_name": ("Empresa", 211), **_SCORE_LAYOUT, "actions": ("Ações", 170)},
 }
 

@@ -15,7 +15,7 @@ from holdfast.operators.joins import lookup, spread
 from holdfast.reports.days import replace_day
 from holdfast.sources.lakehouse import Lakehouse
 
-_MAIL_SCHEMA = "message_id string, volume_no bigint, recipient string, subject string, attachment string, content binary"
+_MAIL_SCHEMA = "message_id string, volume_no long, recipient string, subject string, attachment string, content binary"
 
 
 def package_mails(lake: Lakehouse, messages: DataFrame, documents: DataFrame, as_of: date, sender: str) -> DataFrame:
@@ -38,7 +38,7 @@ def package_mails(lake: Lakehouse, messages: DataFrame, documents: DataFrame, as
 
     # One run's volumes all lie in one folder, and the overall report always has at least one.
     folder = documents.first().location.rpartition("/")[0]
-    files = lake.spark.read.format("binaryFile").load(folder).select("_metadata.file_name", F.col("content").alias("pdf"))
+    files = lake.spark.read.load(folder, "binaryFile").select("_metadata.file_name", F.col("content").alias("pdf"))
     volume = F.when(F.col("volumes") > 1, F.format_string("%s-de-%s", "volume_no", "volumes"))
     safe_name = F.regexp_replace("report_name", r"[^\p{L}\p{Nd}_-]+", "_")
     parts = (

@@ -4,7 +4,8 @@ FROM (
         account_id,
         account_id IN (SELECT account_id FROM silver_contracts WHERE payment_status = 'Overdue') AS has_overdue,
         account_id IN (
-            SELECT account_id FROM silver_contracts WHERE days_until_expiry BETWEEN 0 AND 30 AND renewal_status <> 'Renewed'
+            SELECT account_id
+            FROM silver_contracts WHERE days_until_expiry BETWEEN 0 AND 30 AND renewal_status <> 'Renewed'
         ) AS contract_expiring_soon,
         account_id IN (SELECT account_id FROM silver_contracts WHERE renewal_status = 'Not Renewed') AS has_not_renewed
     FROM silver_contracts

@@ -2,7 +2,8 @@
 SELECT
     risk_rank, account_id, company_name, segment, plan, mrr, status AS crm_status, cs_owner, risk_level, churn_score,
     points.* EXCLUDE (account_id),
-    ifnull(events_last_30d, 0) AS events_last_30d, engagement_change_pct, ifnull(active_users_30d, 0) AS active_users_30d,
+    ifnull(events_last_30d, 0) AS events_last_30d, engagement_change_pct,
+    ifnull(active_users_30d, 0) AS active_users_30d,
     ifnull(open_critical_tickets, 0) AS open_critical_tickets, avg_csat_90d,
     has_overdue IS TRUE AS has_overdue, contract_expiring_soon IS TRUE AS contract_expiring_soon,
     health_score, nps_score

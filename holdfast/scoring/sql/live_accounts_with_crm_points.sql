@@ -1,6 +1,13 @@
 -- Five points for each limit that a rating falls under, and five for a missing NPS.
 SELECT *, 5 * len([
-    hit FOR hit IN [health_score < 70, health_score < 50, health_score < 30, nps_score <= 6, nps_score <= 3, nps_score IS NULL]
+    hit FOR hit IN [
+        health_score < 70,
+        health_score < 50,
+        health_score < 30,
+        nps_score <= 6,
+        nps_score <= 3,
+        nps_score IS NULL,
+    ]
     IF hit
 ])::INTEGER AS sinal_crm
 FROM live_accounts

@@ -12,7 +12,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.cleaning import silver
-from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, OUTCOMES, RECIPIENT_LINES, SOURCE_TABLES, TICKETS, Layer, TableSpec
+from holdfast.schemas import (
+    ACCOUNTS,
+    CONTRACTS,
+    EVENTS,
+    OUTCOMES,
+    RECIPIENT_LINES,
+    SOURCE_TABLES,
+    TICKETS,
+    Layer,
+    TableSpec,
+)
 from holdfast.scoring import gold
 from holdfast.sources.lakehouse import Lakehouse
 

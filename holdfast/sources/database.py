@@ -65,7 +65,8 @@ class Database:
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             self._write(rows, staging, "append")
-            staged = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {staging}) t", properties=self._options())
+            counted = f"(SELECT COUNT(*) AS n FROM {staging}) counted"
+            staged = self.spark.read.jdbc(self.url, counted, properties=self._options())
             if staged.first()[0] == expected:
                 return
             self._transact(f"DELETE FROM {staging}")

@@ -42,7 +42,8 @@ class Files:
             full_path = status.getPath().toString()
             name = full_path.rpartition("/")[2]
             if not name.startswith(("_", ".")):
-                found.append(Entry(name, full_path, status.getLen(), status.getModificationTime(), status.isDirectory()))
+                size, modified = status.getLen(), status.getModificationTime()
+                found.append(Entry(name, full_path, size, modified, status.isDirectory()))
         return sorted(found)
 
     def read(self, path: str, size: int | None = None) -> bytes:

@@ -37,7 +37,8 @@ class Lakehouse:
     def tables(self) -> list[Table]:
         """Every table that has been stored, in any layer."""
         files = Files(self.spark, self.root)
-        folders = (entry for layer in files.entries(self.root) if layer.is_folder for entry in files.entries(layer.path))
+        layers = (entry for entry in files.entries(self.root) if entry.is_folder)
+        folders = (entry for layer in layers for entry in files.entries(layer.path))
         return [table for folder in folders if (table := Table(self.spark, folder.path)).exists]
 
     def bronze(self, spec: TableSpec) -> Table:

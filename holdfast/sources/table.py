@@ -165,7 +165,11 @@ class Table:
         return [path for path in files if path.rpartition("/")[2] in names]
 
     def _change(
-        self, parts: Sequence[DataFrame | Staged], notes: dict, touched: Collection[str] = (), kept: Filter | None = None
+        self,
+        parts: Sequence[DataFrame | Staged],
+        notes: dict,
+        touched: Collection[str] = (),
+        kept: Filter | None = None,
     ) -> None:
         added = [part for part in parts if isinstance(part, Staged)]
         to_write = [part for part in parts if not isinstance(part, Staged)]

@@ -45,7 +45,9 @@ class CopyChanges(NamedTuple):
 class WinningCopies:
     """A job's log of copies. ``columns`` select from a raw event with its account, and include ``BASIC_COLUMNS``."""
 
-    def __init__(self, job: StreamJob, directory: DataFrame, as_of: date, columns: Sequence[Column | str] = BASIC_COLUMNS):
+    def __init__(
+        self, job: StreamJob, directory: DataFrame, as_of: date, columns: Sequence[Column | str] = BASIC_COLUMNS
+    ):
         self._directory, self._as_of, self._columns = directory, as_of, columns
         self.log = job.table("events", self._winners(empty_table(job.spark, EVENTS.schema)).schema)
 

@@ -47,7 +47,7 @@ def day_ranges(rows: DataFrame, day_no: Column) -> list[tuple[int, int]]:
 
 
 def on_dates_of(rows: DataFrame, day: str) -> Column:
-    """A condition on the column ``day`` that holds for all the rows' dates, and lets a Parquet scan skip most others."""
+    """A condition on the column ``day`` that holds for all the rows' dates, and lets a scan skip most others."""
     return any_of(
         F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
         for first, last in day_ranges(rows, F.unix_date(day))

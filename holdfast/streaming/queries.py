@@ -60,5 +60,6 @@ def stream_errors_before_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every live account's score as kept from the event and ticket streams."""
     data = Snapshot(spark, folder)
-    job = LiveScores(new_folder(spark, "stream"), data.accounts, checkpointed(data.directory), data.contracts, data.as_of)
+    directory = checkpointed(data.directory)
+    job = LiveScores(new_folder(spark, "stream"), data.accounts, directory, data.contracts, data.as_of)
     return replay_tables(job, {"events": data.raw(EVENTS), "tickets": data.raw(TICKETS)})

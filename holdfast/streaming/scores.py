@@ -57,7 +57,7 @@ class LiveScores(StreamJob):
         changes = self.copies.changes(batch, events.where(signals.affects_score(self.as_of, self.rules)))
         new_tickets = silver.clean_tickets(widened(tickets, TICKETS), self.directory).withColumn("weight", F.lit(1))
         counted = [
-            rows.select("account_id", *(F.when(applies, F.col("weight")).alias(name) for name, applies in tests.items()))
+            rows.select("account_id", *(F.when(test, F.col("weight")).alias(name) for name, test in tests.items()))
             for rows, tests in ((changes.rows, self.usage), (new_tickets, self.findings))
         ]
         steps = (

@@ -8,5 +8,7 @@ WITH moments AS (
 )
 SELECT org_id, user_id, to_timestamp(min(moment)) AS session_start, to_timestamp(max(moment)) AS session_end,
        sum(events)::BIGINT AS events
-FROM (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY org_id, user_id ORDER BY moment) AS session_no FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY org_id, user_id ORDER BY moment) AS session_no FROM gaps
+)
 GROUP BY org_id, user_id, session_no

@@ -27,7 +27,8 @@ class TicketEscalations(StreamJob):
 
     inputs = {"tickets": ["ticket_id", "requester_email", "priority", "status", "ingested_at"]}
     _COLUMNS = (
-        "account_id string, open_critical_tickets int, points int, ticket_id string, raised_at timestamp, cs_owner string"
+        "account_id string, open_critical_tickets int, points int, "
+        "ticket_id string, raised_at timestamp, cs_owner string"
     )
 
     def __init__(self, folder: str, accounts: DataFrame, directory: DataFrame, rules: ScoringRules = DEFAULT_RULES):
@@ -46,7 +47,8 @@ class TicketEscalations(StreamJob):
             .join(self.counted.read().groupBy("account_id").count(), "account_id", "left")
             .withColumn("open_critical_tickets", (F.col("place") + or_zero("count")).cast("int"))
             .where(F.col("open_critical_tickets") <= max(tiers))
-            .select("account_id", "open_critical_tickets", "ticket_id", F.col("ingested_at").alias("raised_at"), "cs_owner")
+            .withColumnRenamed("ingested_at", "raised_at")
+            .select("account_id", "open_critical_tickets", "ticket_id", "raised_at", "cs_owner")
         )
         raised = numbered.where(F.col("open_critical_tickets").isin(tiers))
         batch.append(self.escalations, raised.withColumn("points", critical_ticket_points(self.rules)))

@@ -11,6 +11,7 @@ from tests.support import write_snapshot
 
 def pytest_addoption(parser):
     parser.addoption("--snapshot", help="compare with SQL on this folder of TEST_DATA_DIR, such as sf0.01")
+    parser.addoption("--seed", type=int, default=0, help="draw other odd rows")
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +35,9 @@ def data_dir():
 def snapshot(request, data_dir, tmp_path_factory):
     """The smallest given tables with odd rows mixed in, unless ``--snapshot`` names another folder."""
     chosen = request.config.getoption("--snapshot")
-    return str(data_dir / chosen) if chosen else write_odd_snapshot(tmp_path_factory.mktemp("odd"), data_dir / "sf0.001")
+    if chosen:
+        return str(data_dir / chosen)
+    return write_odd_snapshot(tmp_path_factory.mktemp("odd"), data_dir / "sf0.001", request.config.getoption("--seed"))
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,30 @@ from holdfast.sources.archive import RECORD_TABLES
 from tests.support import account, ago, contract, event, hours_later, ticket, write_snapshot
 
 DOMAINS = [f"odd{number}.example" for number in range(25)] + ["açaí.example", "x"]
-UNKNOWN_DOMAINS = ["odd.example", "od1.example", "odd111.example", "acaí.example", "dod1.example", "xy", "y", "none", ""]
+UNKNOWN_DOMAINS = [
+    "odd.example",
+    "od1.example",
+    "odd111.example",
+    "acaí.example",
+    "dod1.example",
+    "xy",
+    "y",
+    "none",
+    "",
+]
 OWNERS = [None, "", " - ", "Kim Ode", "kim ode", "Kim_Ode", "Resumo Geral", "../..", "<b>&'\"", "李", "a\nb", "100%"]
-NAMES = ["N/a", "ab", "abc", "ABC", "aaaa", "aaa", "Oddity Works Ltda", "oddity works ltd", "Oddity Works Ltda.", "😀😀😀x"]
+NAMES = [
+    "N/a",
+    "ab",
+    "abc",
+    "ABC",
+    "aaaa",
+    "aaa",
+    "Oddity Works Ltda",
+    "oddity works ltd",
+    "Oddity Works Ltda.",
+    "😀😀😀x",
+]
 LABELS = [None, "", "(Blank)", " mid-SIZE b2b", "a- b", "x--y", "d'ávila\t", "3d/VR", "\xa0web"]
 AGES = [None, -400, -1, 0, 1, 2, 3, 6, 7, 14, 15, 29, 30, 31, 32, 60, 61, 90, 91, 19813]
 AMOUNTS = [None, *map(Decimal, ["0", "-0.50", "-1299.50", "100", "100", "99999999.99"])]
@@ -18,7 +39,22 @@ TIMES = [None, "00:00:00", "00:30:00", "01:00:01", "23:30:00", "23:59:59", "24:0
 
 SOUND_CELLS = {
     "text": [None, "", "NA", " NA", "none", ' say "hi", \\', "two\r\nlines", "\n", "#note", "\t", "é😀", "Active"],
-    "number": [None, "nan", "7.0", "1e2", " 4 ", "+3", "2.5", "-2.5", "199.995", ".5", "5.", "1.234,56", "\t4", "1e-30"],
+    "number": [
+        None,
+        "nan",
+        "7.0",
+        "1e2",
+        " 4 ",
+        "+3",
+        "2.5",
+        "-2.5",
+        "199.995",
+        ".5",
+        "5.",
+        "1.234,56",
+        "\t4",
+        "1e-30",
+    ],
     "date": [None, "2024-02-29", "2024-03-30", "2024-04-15", "2023-02-29", "2024-3-1", "31/03/2024", " 2024-01-01"],
     "flag": [None, "True", "false", "TRUE", "yes", " True"],
     "time": [None, "N/A", "00:00:00", "23:59:59.125"],
@@ -122,7 +158,8 @@ def _stored_rows(generator):
         TICKETS.name: tickets,
         "recipient_lines": [{"line_no": 9000 + number, "line_text": line} for number, line in enumerate(lines)],
         "account_outcomes": [
-            {"account_id": key, "churned": pick([None, True, False]), "outcome_date": day()} for key in [*ids[10:], "nobody"]
+            {"account_id": key, "churned": pick([None, True, False]), "outcome_date": day()}
+            for key in [*ids[10:], "nobody"]
         ],
     }
 
@@ -147,7 +184,9 @@ def _record(generator, spec, key, faulty):
 
 def _deliveries(generator):
     tables = {name: [{"file_id": 777}] for name in RECORD_TABLES.values()}
-    files = [{"file_id": 777, "table_name": "CRM_ACCOUNTS", "delivered_at": hours_later(1), "header_line": "account_id"}]
+    files = [
+        {"file_id": 777, "table_name": "CRM_ACCOUNTS", "delivered_at": hours_later(1), "header_line": "account_id"}
+    ]
     styles = {
         ACCOUNTS: ["whole", "partial", "faulty", "foreign"],
         CONTRACTS: ["whole", "partial", "faulty"],
@@ -164,8 +203,15 @@ def _deliveries(generator):
             }.get(style, list(spec.columns))
             file_id, delivered_at = 500 - len(files), hours_later(generator.choice([1, 1.0000001, 9]))
             files.append(
-                {"file_id": file_id, "table_name": spec.name, "delivered_at": delivered_at, "header_line": ",".join(header)}
+                {
+                    "file_id": file_id,
+                    "table_name": spec.name,
+                    "delivered_at": delivered_at,
+                    "header_line": ",".join(header),
+                }
             )
             keys = [] if style == "empty" else generator.sample([*range(70), 5000, 5001, "1 "], 40)
-            tables[records] += [{"file_id": file_id, **_record(generator, spec, key, style == "faulty")} for key in keys]
+            tables[records] += [
+                {"file_id": file_id, **_record(generator, spec, key, style == "faulty")} for key in keys
+            ]
     return {**tables, "export_files": files}

@@ -24,7 +24,10 @@ def results(spark, function, data_type, inputs):
     "function, expected",
     [
         (text.clean_name, {" Ana ": "Ana", " N/A ": None, "(Blank)": None, "": None, "\tna": "\tna", None: None}),
-        (text.clean_label, {"mid-MARKET": "Mid-Market", " SaaS": "Saas", "b2b": "B2b", "d'ÁVILA": "D'Ávila", "--": None}),
+        (
+            text.clean_label,
+            {"mid-MARKET": "Mid-Market", " SaaS": "Saas", "b2b": "B2b", "d'ÁVILA": "D'Ávila", "--": None},
+        ),
         (text.email_domain, {" A@X.Example ": "x.example", "a@b@c": "b", "a@": "", "nobody": "", None: None}),
         (text.usable_domain, {"a@none": None, "a@": None, "a@ none": " none", "a@b": "b"}),
         (text.strip_whitespace, {"\xa0\t a b \n": "a b", "": ""}),
@@ -52,7 +55,10 @@ UNPARSED, INVALID = (None, False), (None, True)
         (cells.to_boolean, {"True": (True, False), "false": (False, False), "TRUE": UNPARSED, "1": UNPARSED}),
         (
             cells.to_date,
-            {"2024-02-29": (date(2024, 2, 29), False), **dict.fromkeys(["2024-02-30", "2024", "2024-01-01\n"], UNPARSED)},
+            {
+                "2024-02-29": (date(2024, 2, 29), False),
+                **dict.fromkeys(["2024-02-30", "2024", "2024-01-01\n"], UNPARSED),
+            },
         ),
         (
             lambda cell: cells.to_number(cell, INT),
@@ -99,7 +105,12 @@ def test_percentages_are_exact(spark, pairs):
 
 
 def test_currency_cuts_cents_towards_zero(spark):
-    expected = {Decimal("1234567.99"): "R$ 1.234.567", Decimal("-1299.50"): "R$ -1.299", Decimal("-0.50"): "R$ 0", None: None}
+    expected = {
+        Decimal("1234567.99"): "R$ 1.234.567",
+        Decimal("-1299.50"): "R$ -1.299",
+        Decimal("-0.50"): "R$ 0",
+        None: None,
+    }
     assert results(spark, display.currency_text, "decimal(20,2)", expected) == expected
 
 
@@ -116,5 +127,10 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "America/Sao_Paulo"})
     moment = datetime(2024, 3, 31, 0, 30, tzinfo=timezone.utc)
     rows = frame(spark, "at timestamp, day date, time string", [(moment, AS_OF, "00:30:00")])
-    derived = [dates.utc_date("at"), dates.epoch_second("day", "time"), dates.week_start("day"), display.date_text("day")]
+    derived = [
+        dates.utc_date("at"),
+        dates.epoch_second("day", "time"),
+        dates.week_start("day"),
+        display.date_text("day"),
+    ]
     assert tuples(rows.select(*derived)) == [(AS_OF, moment.timestamp(), date(2024, 3, 25), "31/03/2024")]

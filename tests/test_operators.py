@@ -40,7 +40,9 @@ def test_running_totals_across_slices_equal_a_window(skewed, settings, group):
 
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_rank_from_a_histogram_equals_sql_rank(skewed, group):
-    expected = skewed.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("score"))).cast("long"))
+    expected = skewed.withColumn(
+        "rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("score"))).cast("long")
+    )
     assert_same(rank_by_score(skewed, "score", "rank", group), expected)
 
 
@@ -73,7 +75,13 @@ def test_upserts_overwrite_only_their_columns_even_with_null(spark):
     incoming = frame(
         spark,
         "key string, a int, b int, step int",
-        [("old", None, None, 1), ("same", 2, None, 1), ("new", 4, None, 1), ("old", None, 9, 2), ("new", None, None, 2)],
+        [
+            ("old", None, None, 1),
+            ("same", 2, None, 1),
+            ("new", 4, None, 1),
+            ("old", None, 9, 2),
+            ("new", None, None, 2),
+        ],
     )
     changes = upsert_changes(stored, incoming, "key", [{"key", "a"}, {"key", "b"}])
     found = changes.select("key", "step", "after.a", "after.b", F.isnull("before").alias("inserted"), "is_final")
@@ -99,7 +107,12 @@ def test_nearest_source_wins_and_the_lowest_label_breaks_ties(spark):
     groups = ["Sa", "ab", "bc", "cT", "bd", "xy"]
     rows = frame(spark, "group string, node string", [(group, node) for group in groups for node in group])
     sources = frame(spark, "node string, label string", [("S", "2"), ("T", "1"), ("U", "0")])
-    assert sorted(tuples(nearest_sources(rows, sources))) == [("a", "2", 1), ("b", "1", 2), ("c", "1", 1), ("d", "1", 3)]
+    assert sorted(tuples(nearest_sources(rows, sources))) == [
+        ("a", "2", 1),
+        ("b", "1", 2),
+        ("c", "1", 1),
+        ("d", "1", 3),
+    ]
 
 
 def test_one_edit_pairs_are_all_found(spark):
@@ -130,6 +143,8 @@ def test_similar_sets_of_every_size_are_all_found(spark, threshold):
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if Fraction(len(one & other), len(one | other)) >= threshold
     }
-    rows = frame(spark, "id int, tokens array<string>", [(at, list(map(str, tokens))) for at, tokens in enumerate(sets)])
+    rows = frame(
+        spark, "id int, tokens array<string>", [(at, list(map(str, tokens))) for at, tokens in enumerate(sets)]
+    )
     found = [(tuple(sorted((a, b))), similarity) for a, b, similarity in tuples(similar_sets(rows, threshold))]
     assert sorted(found) == sorted(expected.items())

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from holdfast.cleaning.silver import clean_layer
 from holdfast.cli import main
 from holdfast.ingest.loading import create_layers, load_exports
@@ -15,7 +13,21 @@ from holdfast.schemas import ACCOUNTS, RECIPIENT_LINES
 from holdfast.scoring.gold import gold_table, score_accounts
 from holdfast.sources.deliveries import find_exports
 from holdfast.sources.table import Table
-from tests.support import AS_OF, account, ago, assert_same, contract, deliver, event, frame, hours_later, layer, stopping_at, ticket, tuples
+from tests.support import (
+    AS_OF,
+    account,
+    ago,
+    assert_same,
+    contract,
+    deliver,
+    event,
+    frame,
+    hours_later,
+    layer,
+    stopping_at,
+    ticket,
+    tuples,
+)
 
 ACCOUNT_HEADER = "account_id,company_name,billing_email,status"
 
@@ -59,7 +71,13 @@ def test_rescoring_reaches_accounts_that_no_file_names(spark, lake, tmp_path):
     deliver(inbox, 19, "crm_contracts.csv", "contract_id,account_id", "k,leaver")
     deliver(inbox, 19, "support_tickets.csv", "ticket_id,org_id,requester_email", "t,1,x@unknown.example")
     event_header = "event_id,org_id,admin_email,user_id,event_type,event_date,event_time"
-    deliver(inbox, 19, "user_activity_events.csv", event_header, "r,org-outbid,x@leaver.example,outbid,login,2024-03-31,12:00:00")
+    deliver(
+        inbox,
+        19,
+        "user_activity_events.csv",
+        event_header,
+        "r,org-outbid,x@leaver.example,outbid,login,2024-03-31,12:00:00",
+    )
     load_exports(lake, find_exports(spark, str(inbox)))
 
     with stopping_at("gold/churn_score"):
@@ -98,7 +116,8 @@ def test_a_daily_run_that_keeps_stopping_leaves_each_message_once(spark, lake, t
     with stopping_at("ops/unrouted"):
         run()
     run()
-    assert sorted(tuples(lake.table("ops", "outbox").read(), "recipient")) == [("boss@cs.example",), ("kim@cs.example",)]
+    recipients = sorted(tuples(lake.table("ops", "outbox").read(), "recipient"))
+    assert recipients == [("boss@cs.example",), ("kim@cs.example",)]
     assert tuples(lake.table("ops", "unrouted").read(), "cs_owner") == [("Lee",)]
     assert Table(spark, f"{output}/index").read().count() == 3
 

@@ -49,7 +49,7 @@ def local(location):
 
 
 def page_texts(content):
-    """The (x position, text) pairs of each page, after checking that the file's cross-reference table is right."""
+    """The (x position, text) pairs of each page, after checking that the file's table of offsets is right."""
     table = content[int(re.search(rb"startxref\n(\d+)\n%%EOF\n\Z", content)[1]) :]
     assert content.startswith(b"%PDF-") and table.startswith(b"xref")
     for number, offset in enumerate(re.findall(rb"(\d{10}) 00000 n", table), 1):
@@ -67,7 +67,9 @@ def test_every_report_is_written_apart_and_in_rank_order(gold, expected_lines, s
         assert local(location).resolve().is_relative_to(tmp_path)
         for part in sorted(local(location).glob("part-*")):
             with part.open(newline="", encoding="utf-8") as lines:
-                written.setdefault(owner, []).extend((row["account_id"], int(row["risk_rank"])) for row in csv.DictReader(lines))
+                written.setdefault(owner, []).extend(
+                    (row["account_id"], int(row["risk_rank"])) for row in csv.DictReader(lines)
+                )
     assert written == expected_lines
     assert {path.name for path in tmp_path.glob("2024-03-31/*/*")} == {"overall", "owners", "headline", "level_totals"}
 
@@ -81,7 +83,9 @@ def test_a_repeated_export_replaces_only_that_days_reports(spark, gold, expected
 
 
 def test_pdf_volumes_hold_every_line_once_and_in_order(gold, expected_lines, tmp_path):
-    documents = render_documents(gold, report_figures(gold), str(tmp_path / "a b"), AS_OF, "Título", lines_per_volume=20)
+    documents = render_documents(
+        gold, report_figures(gold), str(tmp_path / "a b"), AS_OF, "Título", lines_per_volume=20
+    )
     ranks = {}
     for row in documents.orderBy("volume_no").collect():
         pages = page_texts(local(row.location).read_bytes())
@@ -96,7 +100,9 @@ def test_pdf_volumes_hold_every_line_once_and_in_order(gold, expected_lines, tmp
 def test_a_cell_longer_than_a_page_is_printed_whole():
     words = [f"w{number}" for number in range(900)]
     cover = {"title": "a (b) \\", "headline": "h", "boxes": [{"risk_level": "Alto", "accounts": 1, "mrr_text": "R$ 0"}]}
-    content, page_count = draw_volume(cover, {"Empresa": 100}, [{"cells": [" ".join(words)], "risk_level": "Alto"}], "f")
+    content, page_count = draw_volume(
+        cover, {"Empresa": 100}, [{"cells": [" ".join(words)], "risk_level": "Alto"}], "f"
+    )
     pages = page_texts(content)
     assert page_count == len(pages) > 3 and pages[0][0][1] == r"a \(b\) \\"
     assert all(("39.0", "Empresa") in page for page in pages)
@@ -123,7 +129,8 @@ def test_each_volume_of_a_routed_report_becomes_one_mail(spark, gold, lake, tmp_
     directory = recipient_directory(frame(spark, RECIPIENT_LINES, [(1, "Zé/..=ze@cs.example")]))
     documents = render_documents(gold, figures, str(tmp_path), AS_OF, mailing.title, lines_per_volume=20)
     messages = queue_alerts(lake, figures, directory, AS_OF, mailing)
-    rows = package_mails(lake, messages, documents, AS_OF, "Avisos <no-reply@cs.example>").orderBy("recipient", "volume_no")
+    packaged = package_mails(lake, messages, documents, AS_OF, "Avisos <no-reply@cs.example>")
+    rows = packaged.orderBy("recipient", "volume_no")
     mails = [email.message_from_bytes(content, policy=email.policy.default) for (content,) in tuples(rows, "content")]
     attachments = [next(mail.iter_attachments()) for mail in mails]
     assert [(mail["To"], part.get_filename()) for mail, part in zip(mails, attachments)] == [

@@ -43,7 +43,9 @@ def test_a_hot_domain_is_split_when_the_directory_is_too_large_to_broadcast(spar
         silver.clean_accounts(frame(spark, ACCOUNTS.schema, [account(str(number)) for number in range(1000)]))
     )
     owner = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    events = spark.range(0, 90_000, 1, 8).select(F.xxhash64("id"), F.format_string("a@%s.example", owner).alias("address"))
+    events = spark.range(0, 90_000, 1, 8).select(
+        F.xxhash64("id"), F.format_string("a@%s.example", owner).alias("address")
+    )
     per_account = silver.link_accounts(events, "address", directory).groupBy("account_id").agg(F.max(events[0]))
     assert "SortMergeJoin(skew=true)" in final_plan(per_account)
 

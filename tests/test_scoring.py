@@ -69,9 +69,16 @@ def test_scores_levels_and_ranks(gold):
 
 
 def test_analyses_of_the_scores(gold):
-    assert tuples(portfolio.revenue_at_risk(gold)) == [("Alto", 2, 1500, 75), ("Medio", 2, 450, 22.5), ("Baixo", 1, 50, 2.5)]
-    assert tuples(portfolio.owner_ranking(gold), "cs_owner", "mrr_em_risco") == [(None, None), ("Lee", None), ("Kim", 1500)]
-    high, _, low = tuples(portfolio.signal_contribution(gold), "pct_engajamento", "pct_suporte", "pct_contrato", "pct_crm")
+    assert tuples(portfolio.revenue_at_risk(gold)) == [
+        ("Alto", 2, 1500, 75),
+        ("Medio", 2, 450, 22.5),
+        ("Baixo", 1, 50, 2.5),
+    ]
+    ranking = tuples(portfolio.owner_ranking(gold), "cs_owner", "mrr_em_risco")
+    assert ranking == [(None, None), ("Lee", None), ("Kim", 1500)]
+    high, _, low = tuples(
+        portfolio.signal_contribution(gold), "pct_engajamento", "pct_suporte", "pct_contrato", "pct_crm"
+    )
     assert (list(map(str, high)), set(low)) == (["33.3", "27.3", "27.3", "24.2"], {None})
     assert dict(tuples(report_figures(gold), "cs_owner", "mrr_risco")) == {None: 1950, "Kim": 1500, "Lee": 450}
 

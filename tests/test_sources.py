@@ -152,7 +152,11 @@ def test_a_single_line_export_is_split_among_tasks(spark, settings, tmp_path):
 
 @pytest.fixture
 def database_rows(spark):
-    rows = [("a", " é😀\t" + "x" * 5000, Decimal("-0.50"), True), ("b", "", None, False), ("c", None, Decimal("1.01"), None)]
+    rows = [
+        ("a", " é😀\t" + "x" * 5000, Decimal("-0.50"), True),
+        ("b", "", None, False),
+        ("c", None, Decimal("1.01"), None),
+    ]
     return frame(spark, "id string, name string, amount decimal(10,2), flag boolean", rows)
 
 

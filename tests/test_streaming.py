@@ -17,7 +17,19 @@ from holdfast.streaming.scores import LiveScores
 from holdfast.streaming.sessions import UserSessions
 from holdfast.streaming.tickets import ErrorsBeforeTickets, TicketEscalations
 from tests.odd_rows import write_odd_snapshot
-from tests.support import AS_OF, ago, assert_same, by_sql, deliver, event, frame, hours_later, stopping_at, ticket, tuples
+from tests.support import (
+    AS_OF,
+    ago,
+    assert_same,
+    by_sql,
+    deliver,
+    event,
+    frame,
+    hours_later,
+    stopping_at,
+    ticket,
+    tuples,
+)
 
 SPECS = {"events": EVENTS, "tickets": TICKETS}
 
@@ -87,7 +99,9 @@ def test_a_retry_for_another_account_empties_the_first_accounts_day(spark, direc
     errors = ErrorsBeforeTickets(str(tmp_path / "errors"), directory, AS_OF)
     for number, (events, tickets) in enumerate(zip(batches, [[ticket("ta", "a"), ticket("tb", "b")], [], []])):
         usage.process(number, events=frame(spark, EVENTS.schema, events))
-        errors.process(number, events=frame(spark, EVENTS.schema, events), tickets=frame(spark, TICKETS.schema, tickets))
+        errors.process(
+            number, events=frame(spark, EVENTS.schema, events), tickets=frame(spark, TICKETS.schema, tickets)
+        )
     assert tuples(usage.read()) == [("b", AS_OF, 1, 1, 1, 0)]
     assert tuples(errors.read(), "ticket_id", "error_events") == [("tb", 1)]
 
@@ -122,7 +136,8 @@ def test_landed_files_load_in_delivery_order_however_they_are_picked_up(spark, l
     for _ in range(2):
         job.start({"files": job.watch_inbox(files_per_batch)}).awaitTermination()
     assert sorted(tuples(job.read(), "file_id", "status")) == [(1, "ok"), (2, "erro"), (3, "ok")]
-    assert tuples(lake.bronze(TICKETS).read(), "subject", "status", "ingested_at") == [("Help", "Resolved", hours_later(1))]
+    stored = tuples(lake.bronze(TICKETS).read(), "subject", "status", "ingested_at")
+    assert stored == [("Help", "Resolved", hours_later(1))]
 
 
 def test_day_ranges_leave_out_the_widest_gaps(spark):
