@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import aged_between, week_start
@@ -35,10 +35,10 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         .withColumn("until_next", F.datediff(F.lead("event_date").over(user_days), "event_date"))
     )
 
-    def quiet(gap: str, span: int):
+    def quiet(gap: str, span: int) -> Column:
         return (F.isnotnull("user_id") & (F.isnull(gap) | (F.col(gap) > span))).cast("int")
 
-    def move(day, events_that_day, **steps):
+    def move(day: Column, events_that_day: Column, **steps: Column) -> Column:
         counts = (steps.get(name, F.lit(0)).alias(name) for name in ACTIVE_USER_SPANS)
         return F.struct(day.alias("event_date"), events_that_day.cast("long").alias("events"), *counts)
 

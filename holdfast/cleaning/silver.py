@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import days_until
 from holdfast.functions.numbers import clamp, null_if_negative, null_outside
 from holdfast.functions.text import clean_label, clean_name, email_domain, is_address, normalized, usable_domain
-from holdfast.operators.joins import lookup, union_all
+from holdfast.operators.joins import fits_broadcast, lookup, union_all
 from holdfast.operators.ranking import first_per_key
 from holdfast.schemas import SOURCE_TABLES, Layer
 
@@ -89,9 +89,15 @@ def domain_directory(accounts: DataFrame) -> DataFrame:
 
 
 def link_accounts(rows: DataFrame, address: str, directory: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``account_id`` that the domain of the column ``address`` leads to."""
+    """Add the ``account_id`` that the domain of the column ``address`` leads to.
+
+    The directory grows with the accounts. It is broadcast while it is small, and otherwise joined by a shuffle in
+    which a hot domain is split.
+    """
+    links = directory.select("email_domain", "account_id").where(F.isnotnull("account_id"))
     with_domain = rows.withColumn("email_domain", email_domain(address))
-    return lookup(with_domain, directory.select("email_domain", "account_id"), "email_domain", how).drop("email_domain")
+    linked = lookup(with_domain, F.broadcast(links) if fits_broadcast(links) else links, "email_domain", how)
+    return linked.drop("email_domain")
 
 
 def has_happened(as_of: date) -> Column:
@@ -108,9 +114,22 @@ def newest_copy_first() -> list[Column]:
     return [F.desc("ingested_at"), F.asc("event_id")]
 
 
+@cache
+def sort_prefix() -> Column:
+    """A number that all copies of an event share. Ahead of the retry key, it spares sorts from comparing texts.
+
+    From its high bits down it holds the date's 32-day block, a hash of the organisation and a hash of the whole
+    key. Stored events so come out in date blocks, which scans can skip, and in runs that compress well.
+    """
+    block = F.shiftright(F.unix_date("event_date"), 5).cast("long")
+    org = F.shiftrightunsigned(F.xxhash64("org_id"), 64 - 26)
+    event = F.shiftrightunsigned(F.xxhash64(*RETRY_KEY), 64 - 26)
+    return F.shiftleft(block, 52).bitwiseOR(F.shiftleft(org, 26)).bitwiseOR(event)
+
+
 def drop_retries(events: DataFrame) -> DataFrame:
     """Of each raw event's copies, the one loaded last, and of those the one with the lowest id."""
-    return first_per_key(events, RETRY_KEY, newest_copy_first())
+    return first_per_key(events, [sort_prefix(), *RETRY_KEY], newest_copy_first())
 
 
 def silver_event_columns() -> list[Column | str]:

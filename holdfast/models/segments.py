@@ -72,7 +72,7 @@ def _assign(shares: DataFrame, segments: int) -> DataFrame:
         )
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, maxIter=50, tol=1e-4).fit(profiles)
+            return KMeans(k=segments, seed=seed, initSteps=4, maxIter=50).fit(profiles)
 
         def merit(model: KMeansModel) -> tuple[int, float]:
             return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

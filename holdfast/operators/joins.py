@@ -45,9 +45,7 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     shuffled for the batch's sake. The keys are folded into a Bloom filter of bounded size, which is broadcast
     instead. Where that would not pay, ``rows`` is returned as it is. ``keys`` should be cheap to read.
     """
-    key_bytes = estimated_bytes(keys)
-    broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if key_bytes <= broadcast_limit or estimated_bytes(rows) < key_bytes * SIEVE_SIZE_RATIO:
+    if fits_broadcast(keys) or estimated_bytes(rows) < estimated_bytes(keys) * SIEVE_SIZE_RATIO:
         return rows
     key_count = keys.count()
     if key_count > MAX_SIEVE_WORDS * MAX_KEYS_PER_WORD:
@@ -66,6 +64,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share the rows among all cores ahead of costly work per row, which adaptive execution sizes by bytes alone."""
     spark = rows.sparkSession

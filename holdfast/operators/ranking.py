@@ -31,19 +31,9 @@ def top_per_group(
     return numbered.where(F.col(place) <= count)
 
 
-def sort_prefix(key: Sequence[str]) -> Column:
-    """A number to sort by ahead of a composite key, so that sorts compare one integer instead of several texts.
-
-    Its upper half comes from the key's first column alone. Rows that share that column so stay together, which
-    makes shuffles and stored files compress much better.
-    """
-    upper = F.shiftleft(F.hash(key[0]).cast("long"), 32)
-    return upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*key), 32))
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """One row of each key: the first in ``order``. Null key parts are equal."""
-    return top_per_group(rows, [sort_prefix(key), *key], order, 1, "_place").drop("_place")
+    return top_per_group(rows, key, order, 1, "_place").drop("_place")
 
 
 def rank_by_score(rows: DataFrame, score: str, rank: str, within: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.cleaning import silver
 from holdfast.functions.text import email_domain
 from holdfast.ingest.bronze import BronzeTable
-from holdfast.operators.joins import lookup, matching, not_matching, union_all
+from holdfast.operators.joins import lookup, matching, not_matching, sieved, union_all
 from holdfast.plans.refresh import provenance
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, Layer, TableSpec
 from holdfast.scoring.gold import SCORE_COLUMNS, gold_table, score_accounts, score_changes
@@ -108,6 +108,6 @@ def _affected_inputs(
     return affected, Layer(
         matching(accounts, affected),
         matching(silver.clean_contracts(bronze.contracts, as_of), affected),
-        silver.clean_events(matching(bronze.events, their_orgs), directory, as_of),
+        silver.clean_events(matching(sieved(bronze.events, their_orgs), their_orgs), directory, as_of),
         silver.clean_tickets(bronze.tickets, matching(directory, affected)),
     )

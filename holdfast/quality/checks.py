@@ -12,7 +12,6 @@ from holdfast.functions.dates import utc_date
 from holdfast.functions.numbers import first_match, or_zero
 from holdfast.functions.text import JUNK_WORDS, is_address, normalized
 from holdfast.operators.joins import lookup, union_all
-from holdfast.operators.ranking import sort_prefix
 from holdfast.schemas import SOURCE_TABLES, TEXT, Layer
 from holdfast.sources.literal import literal_table
 from holdfast.sources.table import Table
@@ -61,7 +60,7 @@ def _with_winning_copy(events: DataFrame, directory: DataFrame, as_of: date) ->
     newest_first = F.struct(-F.unix_micros("ingested_at"), "event_id")
     contested = (
         silver.usable_events(events, directory, as_of)
-        .groupBy(sort_prefix(silver.RETRY_KEY), *silver.RETRY_KEY)
+        .groupBy(silver.sort_prefix(), *silver.RETRY_KEY)
         .agg(F.count("*").alias("copies"), F.min(newest_first)["event_id"].alias("winner"))
         .where(F.col("copies") > 1)
     )

@@ -14,6 +14,7 @@ from itertools import accumulate, zip_longest
 PAGE_WIDTH, PAGE_HEIGHT, MARGIN = 842, 595, 36
 TEXT_WIDTH = PAGE_WIDTH - 2 * MARGIN
 TABLE_FONT, LINE_HEIGHT, CHARACTER_WIDTH = 8, 12, 4.7
+ROWS_KEPT_TOGETHER = 5
 
 BLACK, WHITE, GREY, SLATE = "0 0 0", "1 1 1", "0.4 0.4 0.4", "0.2 0.25 0.33"
 LEVEL_TINTS = {"Alto": "1 0.85 0.83", "Medio": "1 0.95 0.78", "Baixo": "0.87 0.95 0.87"}
@@ -105,8 +106,10 @@ def draw_volume(cover: Mapping, columns: Mapping[str, int], lines: Sequence[Mapp
     for line in lines:
         wrapped = [_wrapped(cell or "", width) for cell, width in zip(line["cells"], columns.values())]
         pages.y -= 1
-        for texts in zip_longest(*wrapped, fillvalue=""):
-            if pages.y - LINE_HEIGHT < MARGIN:
+        rows = list(zip_longest(*wrapped, fillvalue=""))
+        for place, texts in enumerate(rows):
+            needed = 1 if place else min(len(rows), ROWS_KEPT_TOGETHER)
+            if pages.y - needed * LINE_HEIGHT < MARGIN:
                 pages.add_page()
                 draw_row(list(columns), SLATE, WHITE, bold=True)
             draw_row(texts, LEVEL_TINTS[line["risk_level"]])

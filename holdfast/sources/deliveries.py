@@ -15,6 +15,7 @@ import csv
 import hashlib
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
@@ -63,10 +64,11 @@ class Export:
     def parts(self) -> dict[Header, list[str]]:
         """The export's files by their first line. Nearly always they all have the same."""
         files = Files(self.spark, self.path)
+        paths = [entry.path for entry in files.entries(self.path) if entry.size]
         parts: dict[Header, list[str]] = {}
-        for entry in files.entries(self.path):
-            if entry.size:
-                parts.setdefault(_parse_header(files.first_line(entry.path)), []).append(entry.path)
+        with ThreadPoolExecutor() as pool:
+            for path, line in zip(paths, pool.map(files.first_line, paths)):
+                parts.setdefault(_parse_header(line), []).append(path)
         return parts if len(parts) > 1 else {next(iter(parts), _parse_header(b"")): [self.path]}
 
     @property
@@ -87,8 +89,9 @@ class Export:
         return union_all(self._read(header, paths) for header, paths in self.parts.items())
 
     def _read(self, header: Header, paths: list[str]) -> DataFrame:
-        # Cells are read by position, since a header may hold names that Spark would mangle or refuse.
-        positions = [f"_c{index}" for index in range(len(header.names))]
+        # A name that cannot be loaded may be one that Spark would refuse too, so it is read under its position.
+        unknown = set(self.unknown_columns)
+        fields = [f"_c{index}" if name in unknown else name for index, name in enumerate(header.names)]
         line_options = {"multiLine": True, "lineSep": header.line_end} if self.multiline else {}
         text = self.spark.read.options(
             header=True,
@@ -96,15 +99,15 @@ class Export:
             **line_options,
             columnPruning=False,
             columnNameOfCorruptRecord="_ragged",
-        ).csv(paths, struct_of(dict.fromkeys([*positions, "_ragged"], TEXT)))
-        cells = {name: positions[header.names.index(name)] for name in header.names}
+        ).csv(paths, struct_of(dict.fromkeys([*fields, "_ragged"], TEXT)))
+        cells = {name: fields[header.names.index(name)] for name in header.names}
         return text.selectExpr(
             f"{self.file_id}L AS file_id",
             f"TIMESTAMP '{self.delivered_at.isoformat()}' AS delivered_at",
             *(f"{cells.get(name, 'string(NULL)')} AS {name}" for name in self.spec.columns),
             f"array({', '.join(cells.values())}) AS cells",
             # Spark refuses a scan of the ragged text alone, so it is made to depend on a cell.
-            "concat(_ragged, left(ifnull(_c0, ''), 0)) AS ragged_text",
+            f"concat(_ragged, left(ifnull({fields[0]}, ''), 0)) AS ragged_text",
         ).withColumn("cells", F.map_from_arrays(text_array(cells), "cells"))
 
 

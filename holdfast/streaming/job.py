@@ -25,10 +25,10 @@ from holdfast.sources.table import Staged, Table
 MAX_DAY_RANGES = 8
 
 
-def watch_folder(spark: SparkSession, schema: StructType, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The raw rows of one table, as Parquet files land in a folder or below it."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(folder)
+def watch_folder(spark: SparkSession, schema: StructType, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they land in a folder or below it. By default a batch takes all new files."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
 def widened(rows: DataFrame, spec: TableSpec) -> DataFrame:

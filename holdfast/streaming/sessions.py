@@ -35,26 +35,10 @@ class UserSessions(StreamJob):
         )
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
-        staged = self.seen.stage(
-            events.where(has_happened(self.as_of))
-            .select(*_USER, "event_type", epoch_second("event_date", "event_time").alias("second"))
-            .dropna(subset=["user_id", "second"])
-            .distinct()
-            .sortWithinPartitions("second")
-        )
-        arrivals = staged.rows
-        days = day_ranges(arrivals, epoch_day(F.col("second")))
+        arrivals = self.seen.stage(self._timed(events))
+        days = day_ranges(arrivals.rows, epoch_day(F.col("second")))
         periods = [(first * SECONDS_PER_DAY, (last + 1) * SECONDS_PER_DAY) for first, last in days]
-        seen = self.seen.read().where(any_of(F.col("second").between(*period) for period in periods))
-        repeats = batch.keep(matching(sieved(seen, arrivals), arrivals))
-        fresh = not_matching(arrivals, repeats)
-        moments = fresh.select(
-            "org_id",
-            F.trim("user_id").alias("user_id"),
-            F.col("second").alias("start"),
-            F.col("second").alias("end"),
-            F.lit(1).alias("weight"),
-        )
+        moments = self._new_moments(batch, arrivals.rows, periods)
 
         in_reach = any_of(
             (F.col("session_end") >= F.timestamp_seconds(F.lit(start - self.gap)))
@@ -70,7 +54,29 @@ class UserSessions(StreamJob):
         )
         stale = reopened.select(*_USER, F.timestamp_seconds("start").alias("session_start"))
         batch.merge(self.sessions, merged, stale, in_reach)
-        batch.append(self.seen, staged)
+        batch.append(self.seen, arrivals)
+
+    def _timed(self, events: DataFrame) -> DataFrame:
+        """The distinct events that have a user and a valid time, with that time in seconds."""
+        return (
+            events.where(has_happened(self.as_of))
+            .select(*_USER, "event_type", epoch_second("event_date", "event_time").alias("second"))
+            .dropna(subset=["user_id", "second"])
+            .distinct()
+            .sortWithinPartitions("second")
+        )
+
+    def _new_moments(self, batch: Batch, arrivals: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+        """The arrivals that no earlier batch brought, each as an interval of no length."""
+        seen = self.seen.read().where(any_of(F.col("second").between(*period) for period in periods))
+        repeats = batch.keep(matching(sieved(seen, arrivals), arrivals))
+        return not_matching(arrivals, repeats).select(
+            "org_id",
+            F.trim("user_id").alias("user_id"),
+            F.col("second").alias("start"),
+            F.col("second").alias("end"),
+            F.lit(1).alias("weight"),
+        )
 
     def _near(self, sessions: DataFrame, moments: DataFrame) -> DataFrame:
         """As intervals, the sessions that come within the gap of a day on which their user has a new moment."""

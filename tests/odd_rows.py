@@ -31,6 +31,8 @@ NAMES = [
     "oddity works ltd",
     "Oddity Works Ltda.",
     "😀😀😀x",
+    "Oddity 😀 Works Ltda",
+    "Oddity 😀 Works Ltd",
 ]
 LABELS = [None, "", "(Blank)", " mid-SIZE b2b", "a- b", "x--y", "d'ávila\t", "3d/VR", "\xa0web"]
 AGES = [None, -400, -1, 0, 1, 2, 3, 6, 7, 14, 15, 29, 30, 31, 32, 60, 61, 90, 91, 19813]
