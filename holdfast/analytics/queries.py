@@ -14,47 +14,47 @@ from holdfast.sources.lakehouse import Lakehouse
 
 
 def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts, monthly revenue and share of all revenue at each risk level."""
+    """How much is at stake: the customer base and its monthly revenue, split by level of risk."""
     return portfolio.revenue_at_risk(Snapshot(spark, folder).scores)
 
 
 def owner_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer-success owners by the revenue of their high-risk accounts."""
+    """Whose portfolio needs help first, judged by the money in its high-risk accounts."""
     return portfolio.owner_ranking(Snapshot(spark, folder).scores)
 
 
 def segment_plan_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Where risk concentrates, by customer segment and plan."""
+    """Which kinds of customer, on which plans, have the largest share at high risk."""
     return portfolio.segment_plan_risk(Snapshot(spark, folder).scores)
 
 
 def signal_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of the mean score at each risk level comes from each signal."""
+    """What drives the score in each of the three levels: usage, support, contracts or the CRM's ratings."""
     return portfolio.signal_contribution(Snapshot(spark, folder).scores)
 
 
 def high_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every high-risk account with the signals behind its score."""
+    """The accounts that need attention now, each with the points that put it there."""
     return portfolio.high_risk_accounts(Snapshot(spark, folder).ranked("account_id", *portfolio.HIGH_RISK_COLUMNS))
 
 
 def priority_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """All scored accounts in calling order, with the revenue covered down to each place."""
+    """One queue for the whole team. Its running revenue tells how far down it is worth working."""
     return portfolio.priority_worklist(Snapshot(spark, folder).ranked("account_id", "risk_rank", "churn_score", "mrr"))
 
 
 def owner_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each owner's ten endangered accounts with the most revenue at stake."""
+    """A short list for each owner: their ten largest paying accounts at high or medium risk."""
     return portfolio.owner_top_accounts(Snapshot(spark, folder).scores)
 
 
 def risk_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Risk and revenue for every combination of segment, plan, industry and country."""
+    """Precomputed totals that let a dashboard slice risk by any mix of four account attributes."""
     return portfolio.risk_cube(Snapshot(spark, folder).scores)
 
 
 def signal_what_if(spark: SparkSession, folder: str) -> DataFrame:
-    """How risk levels would shift if one signal were dropped or counted double."""
+    """How sensitive the levels are to each signal, found by setting its weight to zero and to two."""
     return portfolio.signal_what_if(Snapshot(spark, folder).scores)
 
 
@@ -65,70 +65,70 @@ def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision, recall and revenue caught at every alert threshold, against later cancellations."""
+    """Where to set the alarm: for each possible cut-off, how many real cancellations it would have caught."""
     data = Snapshot(spark, folder)
     return outcomes.score_backtest(data.scores, data.outcomes)
 
 
 def signal_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """How the signals and the score move with each other and with later cancellation."""
+    """Whether the signals repeat one another, and which of them goes with actually cancelling."""
     data = Snapshot(spark, folder)
     return outcomes.signal_correlation(data.scores, data.outcomes)
 
 
 def retention_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """How long the accounts at each risk level stay."""
+    """Survival over time for each level, which tells how soon a warning has to be acted on."""
     data = Snapshot(spark, folder)
     return outcomes.retention_curves(data.scores, data.outcomes, data.as_of)
 
 
 def renewal_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Contract value up for renewal in the next year, by month and risk level."""
+    """The coming twelve months of renewals, to show when the risky money falls due."""
     data = Snapshot(spark, folder)
     return contracts.renewal_calendar(data.contracts, data.scores)
 
 
 def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's unbroken periods of cover and the lapses between them."""
+    """When each account was under contract without a break, and for how long it was not."""
     return contracts.contract_coverage(Snapshot(spark, folder).contracts)
 
 
 def usage_outside_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts that use the product on days that no contract covers."""
+    """Unbilled use: customers with activity on dates outside all of their contracts."""
     data = Snapshot(spark, folder)
     return contracts.usage_outside_contract(data.events, data.contracts)
 
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's daily, weekly and monthly active users over time."""
+    """How many people use the product at each customer, over trailing windows of a day, a week and a month."""
     return usage.rolling_active_users(Snapshot(spark, folder).events)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of users who are active in each week after their first."""
+    """How well new users stick, as a table of starting weeks against weeks elapsed."""
     return usage.cohort_retention(Snapshot(spark, folder).events)
 
 
 def feature_adoption(spark: SparkSession, folder: str) -> DataFrame:
-    """Which product modules the accounts at each risk level still use."""
+    """The parts of the product that risky customers have let go, compared with healthy ones."""
     data = Snapshot(spark, folder)
     return usage.feature_adoption(data.events, data.scores, data.as_of)
 
 
 def usage_drop_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """The weeks in which an account's usage collapsed against its own recent norm."""
+    """Sudden falls in an account's weekly activity, which the 30-day signal would notice only later."""
     data = Snapshot(spark, folder)
     return usage.usage_drop_weeks(data.events, data.as_of)
 
 
 def ticket_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily support backlog of the last 90 days, by priority."""
+    """Whether the help desk is keeping up: its inflow, outflow and open pile for each day and priority."""
     data = Snapshot(spark, folder)
     return support.ticket_backlog_daily(data.tickets, data.as_of)
 
 
 def support_resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolution time, reopening and satisfaction by ticket category and priority."""
+    """Which kinds of ticket take long, come back, or leave customers unhappy."""
     return support.resolution_stats(Snapshot(spark, folder).tickets)
 
 

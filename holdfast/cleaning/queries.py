@@ -11,22 +11,22 @@ from holdfast.sources.lakehouse import Lakehouse
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned CRM accounts, with the e-mail domain that links them to the other systems."""
+    """The account list that everything else hangs on: tidy labels, ratings in range, and a domain to link by."""
     return Lakehouse.fresh(spark).silver(ACCOUNTS).replace(Snapshot(spark, folder).accounts)
 
 
 def silver_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned contracts with a possible period, and their days to expiry."""
+    """Contracts fit for scoring: those whose dates make sense, with tidy statuses and a countdown to their end."""
     return Lakehouse.fresh(spark).silver(CONTRACTS).replace(Snapshot(spark, folder).contracts)
 
 
 def silver_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned usage events with their account, without future events and retries."""
+    """Product usage that can be counted: each real event once, under the account that its address leads to."""
     return Lakehouse.fresh(spark).silver(EVENTS).replace(Snapshot(spark, folder).events)
 
 
 def silver_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned support tickets with their account."""
+    """Help-desk tickets under the account that the requester's address leads to, with tidy labels and ratings."""
     return Lakehouse.fresh(spark).silver(TICKETS).replace(Snapshot(spark, folder).tickets)
 
 

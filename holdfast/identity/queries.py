@@ -19,44 +19,44 @@ def _sightings(data: Snapshot) -> DataFrame:
 
 
 def unmatched_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """The e-mail domains whose events and tickets reach no account, and how much is lost with each."""
+    """Activity that the score never sees, because no account bills from its domain."""
     data = Snapshot(spark, folder)
     return domains.unmatched_domains(_sightings(data), data.directory)
 
 
 def shared_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts that share a domain, where one gets all the usage and the others look inactive."""
+    """Accounts whose score may mislead, because their domain's activity is all credited to one of them."""
     data = Snapshot(spark, folder)
     return domains.shared_domains(data.accounts, data.directory, data.events, data.tickets)
 
 
 def org_account_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the map from product and help-desk organisation ids to CRM accounts, and return it."""
+    """A stored lookup from the other systems' customer ids to accounts, with the evidence for each entry."""
     data = Snapshot(spark, folder)
     table = Lakehouse.fresh(spark).table("silver", "org_account_crosswalk")
     return table.replace(domains.org_crosswalk(data.events, data.tickets))
 
 
 def domain_typo_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The account behind each unmatched domain that is one typing error away from a known one."""
+    """Likely slips of the keyboard: unknown domains that a single edit turns into a customer's."""
     data = Snapshot(spark, folder)
     return domains.typo_matches(domains.unmatched_domains(_sightings(data), data.directory), data.directory)
 
 
 def approx_heavy_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """The domains that send 0.2% of all events or more, such as giant customers and public mail hosts."""
+    """The senders of 0.2% of all events or more. These are the hot keys of every join on a domain."""
     data = Snapshot(spark, folder)
     return domains.heavy_domains(data.raw(EVENTS), data.directory)
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """E-mail domains grouped into customer families through the organisation ids that use them."""
+    """Which domains belong to one customer, judging by the tracker and help-desk ids that they share."""
     data = Snapshot(spark, folder)
     return families.domain_families(*concurrently(spark, checkpointed, [_sightings(data), data.directory]))
 
 
 def recover_unmatched_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest known account of each unmatched domain, along shared organisation ids."""
+    """A best guess at the owner of each unknown domain: the account that is fewest shared ids away."""
     data = Snapshot(spark, folder)
     return families.recover_domains(*concurrently(spark, checkpointed, [_sightings(data), data.directory]))
 

@@ -49,7 +49,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_export_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivered file and typed column, what parses, what is lost and what cannot be stored."""
+    """The damage that typing does to each column of each file: cells kept, cells nulled and cells out of range."""
     return profiles.typing_profile(spark, archived_exports(spark, folder))
 
 
@@ -61,7 +61,7 @@ def validate_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_export_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside the records that get files rejected, and list them with the reason and the column at fault."""
+    """The records to send back to their source system, each with what is wrong and in which column."""
     quarantine = loading.quarantine_exports(Snapshot(spark, folder).lakehouse(), archived_exports(spark, folder))
     return quarantine.drop("cells", "ragged_text")
 
@@ -87,7 +87,7 @@ def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """For each accepted file, its new, changed and merely resent rows, and the stored values that it wipes out."""
+    """How much news each loaded file carried, and how many stored values it blanked."""
     outcomes = loading.file_outcomes(_loaded(spark, folder, *SOURCE_TABLES))
     return outcomes.where(F.isnull("message")).select(
         "file_id", "table_name", "inserted", "updated", "unchanged", "nulled_cells"

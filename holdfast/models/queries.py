@@ -18,23 +18,23 @@ def churn_model(spark: SparkSession, folder: str, model_folder: str | None = Non
 
 
 def learned_signal_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Weights for the four signals, fitted to real cancellations, to show which deserve more points."""
+    """What a point of each signal is really worth, as a guide for revising the scoring rules."""
     data = Snapshot(spark, folder)
     return churn.signal_weights(data.scores, data.outcomes)
 
 
 def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Five groups of accounts by the mix of product modules that they use. The groups' mean mixes are stored."""
+    """Five usage styles and the accounts that have each, for tailoring outreach. The styles themselves are stored."""
     centres = Lakehouse.fresh(spark).table("gold", "usage_segment_means")
     return segments.usage_segments(Snapshot(spark, folder).events, centres)
 
 
 def ticket_category_model(spark: SparkSession, folder: str) -> DataFrame:
-    """A category for each ticket, learned from subjects; a suggestion where cleaning left none."""
+    """A category for every ticket, guessed from its subject, to fill in those that agents left blank."""
     return tickets.suggest_categories(Snapshot(spark, folder).tickets)
 
 
 def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each live account's expected events in the next 30 days, with a back-test on the last 30."""
+    """How busy each live account is likely to be next month, and how the method would have done last month."""
     data = Snapshot(spark, folder)
     return forecast.usage_forecast(data.accounts.where(is_live()), data.events, data.as_of)

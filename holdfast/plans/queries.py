@@ -16,7 +16,7 @@ from holdfast.sources.scratch import new_folder
 
 
 def refresh_layers(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
-    """Store the silver tables and gold in dependency order, and count the rows and accounts of each."""
+    """Rebuild everything downstream of bronze, and return the size of each table as a check."""
     data = Snapshot(spark, folder, as_of)
     lake = data.lakehouse()
     refresh.refresh_layers(lake, data.as_of)
@@ -24,7 +24,7 @@ def refresh_layers(spark: SparkSession, folder: str, as_of: date | None = None)
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered files, refresh silver and gold, and report what became of each file."""
+    """Run the load and the refresh that follows it, and return the audit."""
     data = Snapshot(spark, folder)
     return daily.ingest(data.lakehouse(), unpack_archive(spark, folder), data.as_of).select(*AUDIT_COLUMNS)
 

@@ -11,7 +11,7 @@ from holdfast.sources.lakehouse import Lakehouse
 
 
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing values, placeholders and spelling variants in every raw text column."""
+    """How dirty each raw text column is, and how many of its distinct values are only other spellings."""
     return checks.text_profile(Snapshot(spark, folder).bronze)
 
 
@@ -22,5 +22,5 @@ def silver_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_arrival_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Late arrivals, wrong clocks and retries in the event feed, per load day."""
+    """A daily health check of the tracker: what share of a day's load was delayed, misdated or sent twice."""
     return checks.event_arrivals(Snapshot(spark, folder).raw(EVENTS))

@@ -19,27 +19,27 @@ _LINE_COLUMNS = [name for name in rows.FEED_COLUMNS if name not in ("crm_status"
 
 
 def manager_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the overall report: all scored accounts in rank order, with formatted revenue."""
+    """What the manager reads: one printable line for every live account, the most urgent on top."""
     return rows.manager_lines(Snapshot(spark, folder).ranked(*_LINE_COLUMNS))
 
 
 def owner_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every owner's report, with the actions suggested for each account."""
+    """What the owners read: numbered lines for their own accounts, each saying what to do next."""
     return rows.owner_lines(Snapshot(spark, folder).ranked(*_LINE_COLUMNS))
 
 
 def action_workload(spark: SparkSession, folder: str) -> DataFrame:
-    """How many accounts call for each action, per owner, and the revenue behind them."""
+    """The size of each owner's to-do list, by kind of action, for planning the team's week."""
     return rows.action_workload(Snapshot(spark, folder).ranked(*_LINE_COLUMNS))
 
 
 def report_headline(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts by level and revenue at risk, overall and per owner."""
+    """The one-line summary that opens each report and each message."""
     return summaries.headline(summaries.report_figures(Snapshot(spark, folder).scores))
 
 
 def report_level_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts and revenue at each of the three risk levels, overall and per owner."""
+    """The contents of the three coloured boxes at the top of each report."""
     return summaries.level_totals(summaries.report_figures(Snapshot(spark, folder).scores))
 
 
@@ -49,13 +49,13 @@ def recipient_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def owner_routing(spark: SparkSession, folder: str) -> DataFrame:
-    """Each owner's address, with a flag for the portfolios that no alert will reach."""
+    """Who will get an alert and who will not, with the size of the portfolios that go unwarned."""
     figures = summaries.report_figures(Snapshot(spark, folder).scores)
     return recipients.owner_routing(figures, recipient_directory(spark, folder))
 
 
 def export_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the overall report and one per owner as CSV, and list them."""
+    """Save the day's reports as CSV folders, and return an index of what was written where."""
     data = Snapshot(spark, folder)
     gold = data.ranked(*_LINE_COLUMNS)
     figures = checkpointed(summaries.report_figures(gold))
@@ -63,7 +63,7 @@ def export_reports(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def render_report_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the overall report and one per owner as paged PDF files, and list them."""
+    """Save the day's reports as PDF files fit for attaching, and return an index of the volumes."""
     data, output = Snapshot(spark, folder), output or new_folder(spark, "reports")
     gold = data.ranked(*_LINE_COLUMNS)
     figures = summaries.report_figures(gold)
@@ -73,7 +73,7 @@ def render_report_documents(spark: SparkSession, folder: str, output: str | None
 def alert_outbox(
     spark: SparkSession, folder: str, as_of: date | None = None, mailing: Mailing = SNAPSHOT_MAILING
 ) -> DataFrame:
-    """Store one message for the manager and one for each owner with an address, and return them."""
+    """Queue the day's messages, for the manager and for all owners whose address is known, and return them."""
     data = Snapshot(spark, folder, as_of)
     figures, directory = summaries.report_figures(data.scores), recipient_directory(spark, folder)
     return queue_alerts(Lakehouse.fresh(spark), figures, directory, data.as_of, mailing).select(*MESSAGE_COLUMNS)
@@ -90,7 +90,7 @@ def alert_mails(spark: SparkSession, folder: str, mailing: Mailing = SNAPSHOT_MA
 
 
 def database_report_feed(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Publish the gold table to a SQL database, by default the configured one, and read the report feed from there."""
+    """Copy gold over JDBC, for tools that only speak SQL, and return the report columns as the database serves them."""
     database = database or Database.configured(spark)
     database.replace(GOLD_TABLE, Snapshot(spark, folder).gold, key="account_id")
     return rows.report_feed(checkpointed(database.read(GOLD_TABLE).select(*rows.FEED_COLUMNS)))

@@ -18,19 +18,19 @@ def churn_score(spark: SparkSession, folder: str, as_of: date | None = None) ->
 
 
 def engagement_signal(spark: SparkSession, folder: str) -> DataFrame:
-    """Points for a drop in product usage: the last 30 days against the 30 before."""
+    """Points for customers who are drifting away from the product, as their event counts show."""
     data = Snapshot(spark, folder)
     return signals.engagement_signal(data.events, data.as_of)
 
 
 def support_signal(spark: SparkSession, folder: str) -> DataFrame:
-    """Points for open critical and reopened tickets, with the recent satisfaction."""
+    """Points for customers whom the help desk is letting down, with their mean rating for context."""
     data = Snapshot(spark, folder)
     return signals.support_signal(data.tickets, data.as_of)
 
 
 def contract_signal(spark: SparkSession, folder: str) -> DataFrame:
-    """Points for overdue, expiring and unrenewed contracts."""
+    """Points for trouble on the commercial side: debts, endings that are near, and refused renewals."""
     data = Snapshot(spark, folder)
     return signals.contract_signal(data.contracts, data.as_of)
 
@@ -41,13 +41,13 @@ def crm_signal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Every live account's score and rank for each week of the last quarter, stored by date."""
+    """A quarter of weekly scores and ranks, so that trends can be drawn before any history has been collected."""
     data = Snapshot(spark, folder)
     table = Lakehouse.fresh(spark).table("gold", "score_history")
     return history.backfill_scores(table, data.silver, history.weekly_dates(data.as_of))
 
 
 def risk_level_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts and revenue that moved between risk levels from week to week in the last quarter."""
+    """Week-to-week flows between the three levels, which show whether the customer base is getting riskier."""
     data = Snapshot(spark, folder)
     return history.level_transitions(history.score_dates(data.silver, history.weekly_dates(data.as_of)))

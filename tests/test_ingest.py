@@ -1,3 +1,5 @@
+"""Loads of small CSV deliveries, whose records and faults are made up for the tests."""
+
 import pytest
 
 from holdfast.ingest.history import update_account_history

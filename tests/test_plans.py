@@ -1,4 +1,4 @@
-"""Whole jobs: their order, their restarts, and the command line."""
+"""Whole jobs: their order, their restarts, and the command line. All addresses are made up for the tests."""
 
 from pathlib import Path
 

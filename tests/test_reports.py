@@ -1,3 +1,5 @@
+"""Report files, PDF volumes and e-mails. All names and addresses are made up for the tests."""
+
 import csv
 import email
 import email.policy

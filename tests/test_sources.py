@@ -130,7 +130,15 @@ def test_exports_directly_in_the_inbox_form_one_delivery(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_cells_are_read_by_header_name_and_keep_their_text(spark, tmp_path, line_end):
-    lines = ['﻿"subject",ticket_id', '" say ""hi"", \\\r\nnext\nline ",a', "N/A,b", "", "#é\\,c", "short", "x,d,extra"]
+    lines = [
+        '\ufeff"subject",ticket_id',
+        '" say ""hi"", \\\r\nnext\nline ",a',
+        "N/A,b",
+        "",
+        "#é\\,c",
+        "short",
+        "x,d,extra",
+    ]
     deliver(tmp_path, 19, "support_tickets.csv", *lines, line_end=line_end)
     records = read_records(spark, TICKETS, find_exports(spark, str(tmp_path)))
     assert tuples(records, "ticket_id", "subject", "status", "ragged_text") == [
