@@ -52,18 +52,20 @@ class BronzeTable:
 
     @property
     def position(self) -> list[int]:
-        """A mark of the table's present contents, for a later call of ``changes_since``."""
+        """A mark for ``changes_since``: the last version that no load wrote, and the number of loads so far."""
         head = self.table.head
-        return [head.notes.get("origin", head.version), len(head.notes.get("changes", ()))]
+        origin = head.notes["origin"] if head.notes.get("loaded_version") == head.version else head.version
+        return [origin, len(head.notes.get("changes", ()))]
 
     def changes_since(self, position: Sequence[int]) -> DataFrame | None:
         """The rows that loads have changed since the mark, or None if there was no such load.
 
         They are rows of ``upsert_changes`` with their ``delivered_at``, ordered by ``load_no`` and ``step``.
+        Raises ``LookupError`` if loads do not account for all that has changed.
         """
         origin, seen = position
         if origin != self.position[0]:
-            raise LookupError(f"bronze table {self.spec.name} has been replaced since")
+            raise LookupError(f"bronze table {self.spec.name} has since been changed by something other than a load")
         folders = self.table.notes.get("changes", [])[seen:]
         loads = [
             self.table.spark.read.parquet(folder).withColumn("load_no", F.lit(number))
@@ -117,7 +119,7 @@ class BronzeTable:
         """All outcomes, with the table's size after each of the files that this load has met."""
         finished = [outcome for outcome in self.outcomes if outcome.table_rows is not None]
         unfinished = [outcome for outcome in self.outcomes if outcome.table_rows is None]
-        rows = finished[-1].table_rows if finished else self.table.read().count()
+        rows = self.table.read().count()
         for outcome in sorted([*unfinished, *loaded], key=lambda outcome: (outcome.delivered_at, outcome.file_id)):
             rows += outcome.inserted
             finished.append(replace(outcome, table_rows=rows))
@@ -126,6 +128,7 @@ class BronzeTable:
     def _notes(self, outcomes: Sequence[FileOutcome], new_changes: Sequence[str] = ()) -> dict:
         return {
             "origin": self.position[0],
+            "loaded_version": self.table.head.version + 1,
             "files": [asdict(outcome) for outcome in outcomes],
             "changes": [*self.table.notes.get("changes", ()), *new_changes],
         }

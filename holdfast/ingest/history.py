@@ -50,16 +50,28 @@ def next_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _differences(history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every account against its open version, in the form of changes that are delivered now."""
+    before = history.where(F.isnull("valid_to")).select("account_id", F.struct(*TRACKED).alias("before"))
+    after = accounts.select("account_id", F.struct(*TRACKED).alias("after"))
+    stamps = {"delivered_at": F.current_timestamp(), "load_no": F.lit(0), "step": F.lit(1)}
+    return after.join(before, "account_id", "left").withColumns(stamps)
+
+
 def update_account_history(lake: Lakehouse) -> DataFrame:
     """Merge the loads since the last call into ``ops/account_history``, and return that table.
 
-    The first call starts the history from the bronze accounts as they then are.
+    The first call starts the history from the bronze accounts as they then are. If something other than a load has
+    written to bronze, the steps are unknown, and each account that differs gets one new version from now on.
     """
     accounts, history = BronzeTable(lake, ACCOUNTS), lake.table("ops", "account_history")
     position = accounts.position
     if not history.exists:
         return history.replace(first_versions(accounts.table.read()), position=position)
-    changes = accounts.changes_since(history.notes["position"])
+    try:
+        changes = accounts.changes_since(history.notes["position"])
+    except LookupError:
+        changes = _differences(history.read(), accounts.table.read())
     if changes is not None:
         with Scratch(lake.spark) as scratch:
             versions = scratch.keep(next_versions(history.read(), changes))

@@ -35,7 +35,7 @@ def rescore(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -
     """Merge the loads since gold was stored into it, and return the accounts whose signals this call changed.
 
     These are also logged in ``ops/score_changes``, under the gold version that they led to. If the date or the
-    rules differ from gold's, or a bronze table was replaced, every account is rescored.
+    rules differ from gold's, or something other than a load has written to bronze, every account is rescored.
     """
     old, built_from = lake.gold.read(), provenance(lake, as_of, rules)
     if built_from == lake.gold.notes:

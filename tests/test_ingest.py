@@ -79,6 +79,13 @@ def test_history_keeps_each_version_once_however_the_files_are_batched(lake, exp
     assert_loaded(lake)
 
 
+def test_history_catches_up_after_bronze_is_replaced(spark, lake, exports):
+    update_account_history(lake)
+    lake.bronze(ACCOUNTS).replace(layer(spark, [account("a", plan="Pro"), account("z")]).accounts)
+    versions = tuples(update_account_history(lake), "account_id", "version_no", "plan")
+    assert sorted(versions) == [("a", 1, "Team"), ("a", 2, "Pro"), ("z", 1, None)]
+
+
 def test_quarantine_holds_the_raw_cells_and_leaves_bronze_alone(lake, exports):
     quarantine_exports(lake, exports)
     quarantine = quarantine_exports(lake, exports)

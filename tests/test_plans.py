@@ -1,5 +1,6 @@
 """Whole jobs: their order, their restarts, and the command line. All addresses are made up for the tests."""
 
+from itertools import count
 from pathlib import Path
 
 from holdfast.cleaning.silver import clean_layer
@@ -11,6 +12,7 @@ from holdfast.plans.rescore import rescore, score_bronze
 from holdfast.reports.outbox import Mailing
 from holdfast.schemas import ACCOUNTS, RECIPIENT_LINES
 from holdfast.scoring.gold import gold_table, score_accounts
+from holdfast.sources.database import Database
 from holdfast.sources.deliveries import find_exports
 from holdfast.sources.table import Table
 from tests.support import (
@@ -27,6 +29,7 @@ from tests.support import (
     stopping_at,
     ticket,
     tuples,
+    write_snapshot,
 )
 
 ACCOUNT_HEADER = "account_id,company_name,billing_email,status"
@@ -92,12 +95,16 @@ def test_rescoring_reaches_accounts_that_no_file_names(spark, lake, tmp_path):
     assert rescore(lake, AS_OF).isEmpty() and lake.gold.head.version == version
 
 
-def test_rescoring_starts_over_for_a_new_date_or_a_replaced_table(spark, lake):
+def test_rescoring_starts_over_for_a_new_date_or_a_change_by_hand(spark, lake, tmp_path):
     create_layers(lake, layer(spark, [account("a")], events=[event("1", "a")]))
     score_bronze(lake, AS_OF)
     assert tuples(rescore(lake, ago(-40)), "account_id", "old_score", "new_score") == [("a", 5, 35)]
     lake.bronze(ACCOUNTS).replace(frame(spark, ACCOUNTS.schema, [account("b")]))
     assert dict(tuples(rescore(lake, ago(-40)), "account_id", "change_type")) == {"a": "removed", "b": "added"}
+    deliver(tmp_path / "inbox", 19, "crm_accounts.csv", ACCOUNT_HEADER, "c,C,x@c,Active")
+    load_exports(lake, find_exports(spark, str(tmp_path / "inbox")))
+    lake.bronze(ACCOUNTS).append(frame(spark, ACCOUNTS.schema, [account("by-hand")]))
+    assert dict(tuples(rescore(lake, ago(-40)), "account_id", "change_type")) == {"c": "added", "by-hand": "added"}
     assert_gold_is_current(lake, ago(-40))
 
 
@@ -136,3 +143,25 @@ def test_the_command_line_takes_a_plain_folder_of_exports_to_reports(spark, lake
     assert len(list(Path(tmp_path / "out").rglob("*.pdf"))) == 2
     assert "1200.00" in run("analyze", "revenue-at-risk")
     assert tuples(spark.sql("SELECT account_id, risk_level FROM gold.churn_score")) == [("a", "Medio")]
+
+
+def test_the_command_line_runs_the_upkeep_jobs(spark, lake, tmp_path):
+    inbox, results = tmp_path / "inbox", count()
+
+    def run(*arguments):
+        saved = str(tmp_path / f"result-{next(results)}")
+        main([*map(str, arguments), "--lake", lake.root, "--as-of", "2024-03-31", "--save", saved])
+        return sorted(tuples(spark.read.parquet(saved)))
+
+    snapshot = write_snapshot(tmp_path / "snapshot", crm_accounts=[account("a")])
+    assert run("init", "--snapshot", snapshot)[0] == ("crm_accounts", 1)
+    assert run("refresh")[-1] == (5, "gold", "churn_score", 1, 1)
+    assert run("history") == [(1, 1)]
+    deliver(inbox, 19, "crm_accounts.1.csv", ACCOUNT_HEADER, "b,B,x@b,Active")
+    deliver(inbox, 19, "crm_contracts.2.csv", "contract_id,account_id", "k,nobody")
+    assert run("check", "--inbox", inbox) == [("crm_contracts", 2, "unknown_account", "account_id", 1)]
+    assert [row[3] for row in run("watch", "--inbox", inbox)] == ["ok", "erro"]
+    assert run("rescore") == [("b", "added", None, 35, None, "Medio")]
+    assert run("backfill", "--weeks", 2) == [(ago(7), 0, 2, 0), (AS_OF, 0, 2, 0)]
+    assert run("publish", "--url", Database.in_process(spark, "published").url) == [("Medio", 2)]
+    assert any("/gold/churn_score/data/" in folder for (folder,) in run("unused", "--keep", 1))
