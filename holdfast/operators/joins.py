@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import task_count
+
 # A sieve has at most so many 64-bit words, which bounds its broadcast, and is of use up to so many keys per word.
 MAX_SIEVE_WORDS = 1 << 22
 MAX_KEYS_PER_WORD = 16
@@ -71,9 +73,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share the rows among all cores ahead of costly work per row, which adaptive execution sizes by bytes alone."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def union_all(parts: Iterable[DataFrame], fill: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from holdfast.reports.rows import manager_lines, owner_lines
 from holdfast.reports.summaries import OVERALL, headline, level_totals
 from holdfast.scoring.gold import at_level
 from holdfast.scoring.rules import HIGH
-from holdfast.session import concurrently
+from holdfast.session import concurrently, task_count
 from holdfast.sources.deliveries import read_csv, write_csv
 from holdfast.sources.table import Table
 
@@ -40,7 +40,7 @@ def export_reports(gold: DataFrame, figures: DataFrame, output: str, as_of: date
     owners = (
         owner_lines(gold)
         .withColumn("report", report_folder(F.col("cs_owner")))
-        .repartitionByRange("report", "line_no")
+        .repartitionByRange(task_count(spark), "report", "line_no")
         .sortWithinPartitions("report", "line_no")
     )
     writes = [

@@ -51,10 +51,11 @@ def unpack_archive(spark: SparkSession, archive: str, specs: Sequence[TableSpec]
         schema = struct_of({"file_id": LONG, **dict.fromkeys(spec.columns, TEXT)})
         records = spark.read.schema(schema).parquet(f"{archive}/{RECORD_TABLES[spec]}.parquet")
         header = dict.fromkeys(file.header_line.split(","))
-        cells = [(F.col(name) if name in spec.columns else F.lit("")).alias(name) for name in header]
+        cells = (name if name in spec.columns else "''" for name in header)
+        rows = records.where(F.col("file_id") == file.file_id).selectExpr(*cells).toDF(*header)
         location = export_location(spec, file.file_id, _EPOCH + timedelta(microseconds=file.delivered_at))
         # Unquoted, a record of one empty cell would be a blank line, which readers skip.
-        write_csv(records.where(F.col("file_id") == file.file_id).select(*cells), f"{inbox}/{location}", quote_all=True)
+        write_csv(rows, f"{inbox}/{location}", quote_all=True)
 
     files = (
         spark.read.schema(FILE_LIST)
