@@ -19,10 +19,13 @@ from holdfast.plans.refresh import provenance
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, Layer, TableSpec
 from holdfast.scoring.gold import SCORE_COLUMNS, gold_table, score_accounts, score_changes
 from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
+from holdfast.scoring.signals import affects_score
 from holdfast.session import concurrently
 from holdfast.sources.lakehouse import Lakehouse
 from holdfast.sources.scratch import Scratch
 
+Changes = dict[TableSpec, DataFrame]
+
 
 def score_bronze(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Store gold straight from bronze, for a lakehouse that has no use for stored silver tables."""
@@ -31,11 +34,14 @@ def score_bronze(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RUL
     return lake.gold.replace(gold_table(scores), **built_from)
 
 
-def rescore(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+def rescore(
+    lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES, max_changes_per_account: float = 1.0
+) -> DataFrame:
     """Merge the loads since gold was stored into it, and return the accounts whose signals this call changed.
 
-    These are also logged in ``ops/score_changes``, under the gold version that they led to. If the date or the
-    rules differ from gold's, or something other than a load has written to bronze, every account is rescored.
+    These are also logged in ``ops/score_changes``, under the gold version that they led to. Every account is
+    rescored if the date or the rules differ from gold's, if something other than a load has written to bronze, or
+    if so many rows changed that tracing them would cost more than it saves.
     """
     old, built_from = lake.gold.read(), provenance(lake, as_of, rules)
     if built_from == lake.gold.notes:
@@ -44,10 +50,10 @@ def rescore(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -
     bronze, log = lake.read_layer("bronze"), lake.table("ops", "score_changes")
     version = lake.gold.head.version + 1
     with Scratch(lake.spark) as scratch:
-        if changes is None:
+        if changes is None or sum(rows.count() for rows in changes.values()) > max_changes_per_account * old.count():
             stale, standing, inputs = old, old.limit(0), silver.clean_layer(bronze, as_of)
         else:
-            affected, inputs = _affected_inputs(bronze, changes, as_of, scratch)
+            affected, inputs = _affected_inputs(bronze, changes, as_of, rules, scratch)
             stale, standing = matching(old, affected), not_matching(old, affected)
         rescored = scratch.keep(score_accounts(inputs, as_of, rules).select(*SCORE_COLUMNS))
         # The log is written first. After a stop between the two commits, the next run replaces this entry.
@@ -57,7 +63,7 @@ def rescore(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -
     return log.read().where(F.col("gold_version") == version).drop("gold_version")
 
 
-def _bronze_changes(lake: Lakehouse, then: dict, now: dict) -> dict[TableSpec, DataFrame] | None:
+def _bronze_changes(lake: Lakehouse, then: dict, now: dict) -> Changes | None:
     """The changed rows of each bronze table that has any, or None if these do not explain all that differs."""
     if any(then.get(name) != now[name] for name in ("as_of", "rules")):
         return None
@@ -74,26 +80,45 @@ def _both_images(changes: DataFrame) -> DataFrame:
 
 
 def _affected_inputs(
-    bronze: Layer, changes: dict[TableSpec, DataFrame], as_of: date, scratch: Scratch
+    bronze: Layer, changes: Changes, as_of: date, rules: ScoringRules, scratch: Scratch
 ) -> tuple[DataFrame, Layer]:
-    """The ids of the accounts whose gold row may have changed, and silver tables that are complete for them.
+    """The ids of the accounts whose gold row may have changed, and silver tables that suffice to score them.
 
     Copies of an event can carry different domains and so compete for different accounts. They always share an
     ``org_id``, which is why events are followed, and selected, by organisation.
     """
-    accounts = silver.clean_accounts(bronze.accounts)
-    used_domains = bronze.events.select("org_id", email_domain("admin_email").alias("email_domain")).distinct()
-    directory, used_domains = concurrently(
-        accounts.sparkSession, scratch.keep, [silver.domain_directory(accounts), used_domains]
+    accounts, recent = silver.clean_accounts(bronze.accounts), affects_score(as_of, rules)
+    org_domains = (
+        bronze.events.groupBy("org_id", "admin_email")
+        .agg(F.bool_or(recent).alias("is_recent"))
+        .withColumn("email_domain", email_domain("admin_email"))
+        .drop("admin_email")
+    )
+    directory, org_domains = concurrently(
+        accounts.sparkSession, scratch.keep, [silver.domain_directory(accounts), org_domains]
+    )
+    affected = scratch.keep(_affected_accounts(changes, accounts, directory, org_domains))
+    orgs = scratch.keep(_orgs_to_read(affected, lookup(org_domains, directory, "email_domain")))
+    events = lookup(sieved(bronze.events, orgs.select("org_id")), orgs, "org_id").where(recent | F.col("whole_history"))
+    return affected, Layer(
+        matching(accounts, affected),
+        matching(silver.clean_contracts(bronze.contracts, as_of), affected),
+        silver.clean_events(events, directory, as_of),
+        silver.clean_tickets(bronze.tickets, matching(directory, affected)),
     )
-    org_accounts = lookup(used_domains, directory, "email_domain")
 
+
+def _affected_accounts(
+    changes: Changes, accounts: DataFrame, directory: DataFrame, org_domains: DataFrame
+) -> DataFrame:
+    """The accounts of changed rows, those that share a domain that changed hands, and their rivals for events."""
     touched, orgs = [], []
     if ACCOUNTS in changes:
         domain_moved = ~email_domain("after.billing_email").eqNullSafe(email_domain("before.billing_email"))
-        contested = silver.clean_accounts(_both_images(changes[ACCOUNTS].where(domain_moved))).select("email_domain")
-        touched += [changes[ACCOUNTS], matching(accounts, contested.dropna().distinct())]
-        orgs.append(matching(used_domains, contested.distinct()))
+        moved = silver.clean_accounts(_both_images(changes[ACCOUNTS].where(domain_moved)))
+        contested = moved.select("email_domain").dropna().distinct()
+        touched += [changes[ACCOUNTS], matching(accounts, contested)]
+        orgs.append(matching(org_domains, contested))
     if CONTRACTS in changes:
         touched.append(_both_images(changes[CONTRACTS]))
     if TICKETS in changes:
@@ -101,13 +126,24 @@ def _affected_inputs(
     if EVENTS in changes:
         orgs.append(_both_images(changes[EVENTS]))
     if orgs:
-        touched.append(matching(org_accounts, union_all(rows.select("org_id") for rows in orgs).distinct()))
-    affected = scratch.keep(union_all(rows.select("account_id") for rows in touched).distinct())
+        their_domains = matching(org_domains, union_all(rows.select("org_id") for rows in orgs).distinct())
+        touched.append(lookup(their_domains, directory, "email_domain"))
+    return union_all(rows.select("account_id") for rows in touched).distinct()
 
-    their_orgs = scratch.keep(matching(org_accounts, affected).select("org_id").distinct())
-    return affected, Layer(
-        matching(accounts, affected),
-        matching(silver.clean_contracts(bronze.contracts, as_of), affected),
-        silver.clean_events(matching(sieved(bronze.events, their_orgs), their_orgs), directory, as_of),
-        silver.clean_tickets(bronze.tickets, matching(directory, affected)),
+
+def _orgs_to_read(affected: DataFrame, org_accounts: DataFrame) -> DataFrame:
+    """The affected accounts' organisations, with ``whole_history`` where recent events may not be enough.
+
+    Old events matter only to an account without recent ones. It surely has some if it is the only account that
+    one of its organisations has recently sent events for, since no other can then win them.
+    """
+    surely_active = (
+        org_accounts.where("is_recent")
+        .groupBy("org_id")
+        .agg(F.min("account_id").alias("account_id"), F.max("account_id").alias("rival"))
+        .where(F.col("account_id") == F.col("rival"))
+        .select("account_id", F.lit(True).alias("is_active"))
+        .distinct()
     )
+    wanted = lookup(org_accounts, affected.join(surely_active, "account_id", "left"), "account_id")
+    return wanted.groupBy("org_id").agg(F.bool_or(F.isnull("is_active")).alias("whole_history"))

@@ -1,5 +1,6 @@
 """Whole jobs: their order, their restarts, and the command line. All addresses are made up for the tests."""
 
+import math
 from itertools import count
 from pathlib import Path
 
@@ -11,10 +12,13 @@ from holdfast.plans.refresh import refresh_layers
 from holdfast.plans.rescore import rescore, score_bronze
 from holdfast.reports.outbox import Mailing
 from holdfast.schemas import ACCOUNTS, RECIPIENT_LINES
-from holdfast.scoring.gold import gold_table, score_accounts
+from holdfast.scoring.gold import gold_table, score_accounts, score_changes
+from holdfast.snapshot import Snapshot
+from holdfast.sources.archive import archived_exports
 from holdfast.sources.database import Database
 from holdfast.sources.deliveries import find_exports
 from holdfast.sources.table import Table
+from tests.odd_rows import write_odd_snapshot
 from tests.support import (
     AS_OF,
     account,
@@ -40,6 +44,11 @@ def assert_gold_is_current(lake, as_of=AS_OF):
     assert_same(lake.gold.read().drop("scored_at"), full.drop("scored_at"))
 
 
+def traced_rescore(lake):
+    """Rescore by tracing the changes, which tables this small would not otherwise be worth."""
+    return rescore(lake, AS_OF, max_changes_per_account=math.inf)
+
+
 def test_gold_is_not_built_when_a_silver_step_fails(spark, lake):
     create_layers(lake, layer(spark, [account("a")], events=[event("1", "a")]))
     with stopping_at("silver/user_activity_events"):
@@ -84,15 +93,46 @@ def test_rescoring_reaches_accounts_that_no_file_names(spark, lake, tmp_path):
     load_exports(lake, find_exports(spark, str(inbox)))
 
     with stopping_at("gold/churn_score"):
-        rescore(lake, AS_OF)
+        traced_rescore(lake)
     changed = dict.fromkeys(["robbed", "outbid", "beaten", "debtor", "complainer", "a-mover", "heir"], "changed")
     expected = {**changed, "newcomer": "added", "leaver": "removed"}
-    assert sorted(tuples(rescore(lake, AS_OF), "account_id", "change_type")) == sorted(expected.items())
+    assert sorted(tuples(traced_rescore(lake), "account_id", "change_type")) == sorted(expected.items())
     assert_gold_is_current(lake)
 
     version = lake.gold.head.version
     load_exports(lake, find_exports(spark, str(inbox)))
-    assert rescore(lake, AS_OF).isEmpty() and lake.gold.head.version == version
+    assert traced_rescore(lake).isEmpty() and lake.gold.head.version == version
+
+
+def test_rescoring_reads_old_events_where_an_account_may_have_no_recent_ones(spark, lake, tmp_path):
+    same = {"org_id": "shared", "user_id": "u"}
+    events = [
+        *(event(f"old-{owner}", owner, event_date=ago(100)) for owner in ["silent", "outbid"]),
+        event("lost", "outbid", **same),
+        event("won", "winner", **same, ingested_at=hours_later(0.5)),
+    ]
+    create_layers(lake, layer(spark, map(account, ["silent", "outbid", "winner", "never"]), events=events))
+    score_bronze(lake, AS_OF)
+    renamed = [f"{key},New name,pay@{key}.example,Active" for key in ["silent", "outbid", "never"]]
+    deliver(tmp_path / "inbox", 19, "crm_accounts.csv", ACCOUNT_HEADER, *renamed)
+    load_exports(lake, find_exports(spark, str(tmp_path / "inbox")))
+    assert traced_rescore(lake).isEmpty()
+    assert sorted(tuples(lake.gold.read(), "account_id", "company_name", "engagement_change_pct")) == [
+        ("never", "New name", None),
+        ("outbid", "New name", -100),
+        ("silent", "New name", -100),
+        ("winner", "Firm winner", 0),
+    ]
+
+
+def test_traced_rescoring_of_odd_deliveries_equals_a_full_refresh(spark, tmp_path):
+    folder = write_odd_snapshot(tmp_path, seed=7)
+    lake = Snapshot(spark, folder).lakehouse()
+    old = score_bronze(lake, AS_OF)
+    load_exports(lake, archived_exports(spark, folder))
+    changes = traced_rescore(lake)
+    assert_gold_is_current(lake)
+    assert_same(changes, score_changes(old, lake.gold.read()))
 
 
 def test_rescoring_starts_over_for_a_new_date_or_a_change_by_hand(spark, lake, tmp_path):
