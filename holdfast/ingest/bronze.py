@@ -36,6 +36,11 @@ class FileOutcome:
     nulled_cells: int = 0
     table_rows: int | None = None
 
+    @classmethod
+    def of(cls, export: Export, verdict: Verdict, **counts: int) -> FileOutcome:
+        rows_loaded = verdict.row_count if verdict.accepted else 0
+        return cls(export.file_id, export.delivered_at.isoformat(), verdict.message, rows_loaded, **counts)
+
 
 class BronzeTable:
     """One of the four raw tables. It is created empty if the lakehouse lacks it."""
@@ -75,10 +80,7 @@ class BronzeTable:
 
     def reject(self, verdicts: Mapping[Export, Verdict]) -> None:
         """Record that these files were refused."""
-        refused = [
-            FileOutcome(export.file_id, export.delivered_at.isoformat(), verdict.message)
-            for export, verdict in verdicts.items()
-        ]
+        refused = [FileOutcome.of(export, verdict) for export, verdict in verdicts.items()]
         if refused:
             self.table.annotate(**self._notes([*self.outcomes, *refused]))
 
@@ -90,9 +92,9 @@ class BronzeTable:
             return
         folder = f"{self.table.path}/changes/{uuid4().hex}"
         changes = written(self._changes(list(verdicts), records), folder)
-        counts = {row.step: row[1:] for row in _change_counts(changes, self.spec).collect()}
+        counts = {row.step: row.counts.asDict() for row in _change_counts(changes, self.spec).collect()}
         loaded = [
-            FileOutcome(export.file_id, export.delivered_at.isoformat(), None, verdict.row_count, *counts.get(step, ()))
+            FileOutcome.of(export, verdict, **counts.get(step, {}))
             for step, (export, verdict) in enumerate(verdicts.items(), 1)
         ]
         notes = self._notes(self._with_table_rows(loaded), [folder] if counts else [])
@@ -135,9 +137,11 @@ class BronzeTable:
 
 
 def _change_counts(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row for each file that changed anything."""
     wiped = [(F.isnotnull(f"before.{name}") & F.isnull(f"after.{name}")).cast("int") for name in spec.columns]
-    return changes.groupBy("step").agg(
+    counts = F.struct(
         F.count_if(F.isnull("before")).alias("inserted"),
         F.count("before").alias("updated"),
         F.sum(sum(wiped)).alias("nulled_cells"),
     )
+    return changes.groupBy("step").agg(counts.alias("counts"))

@@ -20,7 +20,7 @@ def with_split(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Add ``data_split``, holding out a fifth of the labelled rows by a hash of their key.
 
     A row so keeps its side from run to run. Only where a small table strays from a fifth is the cut moved, and
-    no further than needed.
+    no further than needed; a histogram of the hash's 1,000 buckets shows how far that is.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
     sizes = dict(rows.where(F.isnotnull(label)).groupBy(bucket).count().collect())

@@ -57,7 +57,15 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table that ``replace`` wrote, read in parallel. Filters and column choices reach the database."""
-        shards = self.spark.read.jdbc(self.url, table, SHARD_COLUMN, 0, SHARDS, self.connections, None, self._options())
+        shards = self.spark.read.jdbc(
+            self.url,
+            table,
+            column=SHARD_COLUMN,
+            lowerBound=0,
+            upperBound=SHARDS,
+            numPartitions=self.connections,
+            properties=self._options(),
+        )
         return shards.drop(SHARD_COLUMN)
 
     def _fill(self, staging: str, rows: DataFrame) -> None:

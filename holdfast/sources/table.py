@@ -156,7 +156,10 @@ class Table:
         return [folder.path for folder in folders if folder.path not in needed]
 
     def _files_with(self, wanted: Filter) -> list[str]:
-        """The files that may hold a wanted row. A table no larger than a small file is not worth searching."""
+        """The files that may hold a wanted row. A table no larger than a small file is not worth searching.
+
+        The search collects at most one name per file.
+        """
         files = self.head.files
         if sum(files.values()) <= SMALL_BYTES:
             return list(files)

@@ -38,7 +38,10 @@ def widened(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def day_ranges(rows: DataFrame, day_no: Column) -> list[tuple[int, int]]:
-    """A few ranges that cover the rows' day numbers, split at the widest gaps so that a stray date costs little."""
+    """A few ranges that cover the rows' day numbers, split at the widest gaps so that a stray date costs little.
+
+    Only the distinct days are collected, and the calendar bounds those.
+    """
     days = sorted(number for (number,) in rows.select(day_no.alias("day_no")).dropna().distinct().collect())
     gaps = [(one, other) for one, other in pairwise(days) if other - one > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1])
