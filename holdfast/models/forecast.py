@@ -34,7 +34,7 @@ def _total(period: int) -> Column:
 def _features(period: int) -> list[Column]:
     """What is known at the end of a period: how usage was moving, and whether it had stopped.
 
-    An active account is described by ratios, so what is learned from small accounts also holds for the largest.
+    An active account is described by ratios, so the error does not keep growing with its size.
     """
     week, week_before, _ = (F.col(_count_name(period, stretch)) for stretch in range(len(STRETCHES)))
     level, level_before = F.log1p(_total(period)), F.log1p(_total(period + 1))
