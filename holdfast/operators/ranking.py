@@ -33,7 +33,8 @@ def top_per_group(
 
 def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """One row of each key: the first in ``order``. Null key parts are equal."""
-    return top_per_group(rows, key, order, 1, "_place").drop("_place")
+    place = "place".rjust(max(map(len, rows.columns)) + 1, "_")  # No column has so long a name.
+    return top_per_group(rows, key, order, 1, place).drop(place)
 
 
 def rank_by_score(rows: DataFrame, score: str, rank: str, within: Sequence[str] = ()) -> DataFrame:

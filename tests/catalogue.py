@@ -1,18 +1,18 @@
-"""Every function of a snapshot folder that the library offers, and a way to run many of them side by side."""
+"""Every retention query of a snapshot folder, and a way to run many of them side by side."""
 
 import importlib
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from pathlib import Path
+from importlib.util import find_spec
 
-import holdfast
+PACKAGES = "analytics cleaning identity ingest models plans quality reports scoring streaming".split()
 
 
 def _functions(module_name):
     found = {}
-    for path in sorted(Path(holdfast.__file__).parent.glob(f"*/{module_name}.py")):
-        module = importlib.import_module(f"holdfast.{path.parent.name}.{module_name}")
+    for path in filter(find_spec, (f"holdfast.{package}.{module_name}" for package in PACKAGES)):
+        module = importlib.import_module(path)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
