@@ -4,8 +4,8 @@ When attention stops at document borders, a piece of ``n`` tokens costs ``a * n
 length can therefore differ much in cost, and a training step waits for the dearest. Pieces are dealt out in
 descending order, each to the cheapest sequence that still has room for it.
 
-Pieces are hashed into pools of bounded size that are packed independently, so the ids are shuffled once, sources
-are mixed, and the result does not depend on how the input is partitioned.
+Pieces are hashed into pools of bounded size, which mixes the sources, and each pool is packed on its lengths alone.
+The ids stay out of that step and meet their places in one join.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import bounds_of
 from holdfast.llm.fragments import CHUNK_BYTES, FragmentMemo
-from holdfast.llm.tasks import map_batches, text_chunks
+from holdfast.llm.tasks import map_batches, ship_library, text_chunks
 from holdfast.llm.text import strings
+from holdfast.sources.scratch import new_folder, written
 
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 128
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PLACE = ("sequence_id", "offset", "sequence_cost")
 
 
 @dataclass(frozen=True)
@@ -46,47 +48,67 @@ class AttentionCost:
         return self.linear * length + self.quadratic * length * length
 
 
-def pack_documents(
-    docs: DataFrame,
-    tokenizer_file: str,
-    end_id: int,
-    capacity: int = 4096,
-    cost: AttentionCost = AttentionCost(),
-    pool_pieces: int = 4096,
-    by_word: bool = False,
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, by_word: bool = False
 ) -> DataFrame:
-    """One row per piece of the ``(doc_id, text)`` documents, with its place in a sequence of ``capacity`` tokens.
+    """Tokenise the ``(doc_id, text)`` documents, end each with ``end_id``, and cut those that exceed ``capacity``.
 
-    A document is its ids and then ``end_id``, and is cut only if it exceeds ``capacity``. The columns are ``doc_id``,
-    ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned
-    32-bit), ``sequence_id`` (unique, with gaps), ``offset`` (gapless from 0) and ``sequence_cost``.
+    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``, which are
+    little-endian unsigned 32-bit numbers. ``by_word`` encodes each distinct word once. That is far faster, and gives
+    the same ids for tokenizers that drop white space and split punctuation from letters.
 
-    ``by_word`` encodes each distinct word once. That is far faster, and gives the same ids for tokenizers that drop
-    white space and split punctuation from letters.
+    A null or empty text is ``end_id`` alone. Every row is a document, also a repeated one or one with a null id.
+    Other columns are ignored.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    schema = pa.schema({**dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()), "ids": pa.binary()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(definition.value, by_word)
+        for rows, texts in text_chunks(batches, CHUNK_BYTES):
+            pieces = []
+            for body, doc_id in zip(encode(strings(texts)), rows["doc_id"].to_pylist()):
+                ids = body + end
+                total = len(ids) // width
+                for start in range(0, total, capacity):
+                    piece = ids[start * width : (start + capacity) * width]
+                    pieces.append((doc_id, start, len(piece) // width, total, piece))
+            yield pa.record_batch(list(map(list, zip(*pieces))), schema)
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 4096, cost: AttentionCost = AttentionCost(), pool_pieces: int = 1 << 15
+) -> DataFrame:
+    """Add ``sequence_id`` (unique, with gaps), ``offset`` (gapless from 0) and ``sequence_cost`` to every piece.
 
-    A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one with a null id. Equal
-    lengths are taken by id and start, and equal costs by sequence. Other columns are ignored; no rows give no rows.
+    These replace any columns of the same names, and all others are carried along. Pieces of equal length are taken by
+    ``doc_id`` and ``start``, and of equally cheap sequences the first is chosen. No rows give no rows.
     """
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("capacity and pool_pieces must be positive")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    # No token is shorter than a byte, which bounds the pieces without tokenising twice.
-    most_pieces = docs.agg(F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity) + 1)).first()[0]
-    pools = (most_pieces or 0) // pool_pieces + 1
+    ship_library()
+    whole = F.struct("*").alias("piece")
+    numbered = pieces.drop(*PLACE).select(F.monotonically_increasing_id().alias("number"), whole)
+    # Storing the pieces fixes their numbers, and spares tokenising again after the loss of an executor.
+    stored = written(numbered, new_folder(pieces.sparkSession, "pieces"))
+    pools = stored.count() // pool_pieces + 1
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids", "doc_tokens"))]
-        pool = pool.drop_columns("pool").sort_by(order)
+        ties = [(name, "ascending") for name in ("doc_id", "start", "number")]
+        pool = pool.sort_by([("length", "descending"), *ties])
         sequences, offsets, costs = balance(pool["length"].to_pylist(), capacity, cost)
-        placed = {"sequence_id": sequences * pools + key[0].as_py(), "offset": offsets, "sequence_cost": costs}
-        return pa.table(dict(zip(pool.column_names, pool.columns)) | placed)
+        return pa.table([pool["number"], sequences * pools + key[0].as_py(), offsets, costs], ["number", *PLACE])
 
-    return (
-        _cut_pieces(docs, tokenizer_file, end_id, capacity, by_word)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+    places = (
+        stored.select("number", "piece.doc_id", "piece.start", "piece.length")
+        .withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
         .groupBy("pool")
-        .applyInArrow(pack_pool, f"{PIECES}, sequence_id long, offset long, sequence_cost double")
+        .applyInArrow(pack_pool, "number long, sequence_id long, offset long, sequence_cost double")
     )
+    return stored.join(places, "number").select("piece.*", *PLACE)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -104,6 +126,8 @@ def balance(lengths: list[int], capacity: int, cost: AttentionCost) -> tuple[np.
     It starts with the fewest sequences that could hold all tokens and opens another only when a piece fits nowhere.
     A sequence without room is set aside until the pieces have become small enough for it.
     """
+    if lengths and lengths[0] > capacity:
+        raise ValueError(f"a piece of {lengths[0]} tokens fits no sequence of {capacity}")
     count = -(-sum(lengths) // capacity)
     filled, costs = [0] * count, [0.0] * count
     by_cost, set_aside = [(0.0, sequence) for sequence in range(count)], []
@@ -128,26 +152,6 @@ def balance(lengths: list[int], capacity: int, cost: AttentionCost) -> tuple[np.
     return np.array(sequences, np.int64), np.array(offsets, np.int64), np.array(costs)[sequences]
 
 
-def _cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, by_word: bool) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-    schema = pa.schema({**dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()), "ids": pa.binary()})
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value, by_word)
-        for rows, texts in text_chunks(batches, CHUNK_BYTES):
-            pieces = []
-            for body, doc_id in zip(encode(strings(texts)), rows["doc_id"].to_pylist()):
-                ids = body + end
-                total = len(ids) // width
-                for start in range(0, total, capacity):
-                    piece = ids[start * width : (start + capacity) * width]
-                    pieces.append((doc_id, start, len(piece) // width, total, piece))
-            yield pa.record_batch(list(map(list, zip(*pieces))), schema)
-
-    return map_batches(docs, cut, PIECES)
-
-
 @cache
 def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their packed ids. It lives as long as the Python worker, and its memo with it."""
@@ -161,8 +165,9 @@ def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], list[bytes
     def encode_words(words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            edges = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
+            encoded = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            token_starts = [start for start, _ in encoded.offsets]
+            edges = np.searchsorted(token_starts, bounds_of([len(word) + 1 for word in some])) * ID_TYPE.itemsize
             packed = np.array(encoded.ids, ID_TYPE).tobytes()
             yield from (packed[start:end] for start, end in pairwise(edges.tolist()))
 

@@ -49,19 +49,20 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 4096 tokens, each with its ids and their checksum."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, by_word=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents packed into sequences of 4096 tokens: one row per piece, with its ids and their checksum."""
-    tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "sequence_cost", "ids"
-    )
+    """The documents packed into sequences of 4096 tokens: one row per piece, with its ids and its place."""
+    return packing.pack_pieces(document_pieces(docs, tokenizer_dir))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in cost-balanced training sequences."""
-    return training_pieces(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids")
+    return packing.pack_pieces(document_pieces(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

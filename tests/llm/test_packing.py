@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdfast.llm import queries
-from holdfast.llm.packing import AttentionCost, assemble_sequences, balance, pack_documents
+from holdfast.llm.packing import AttentionCost, assemble_sequences, balance, cut_pieces, pack_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, texts_of, tokenizer_file
 from tests.support import assert_same, frame, tuples
 
@@ -54,8 +54,10 @@ def test_costs_are_more_even_than_when_sequences_are_filled_in_turn():
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_sequences_give_back_every_documents_ids(spark, name, by_word):
     texts = [*ODD_TEXTS, *texts_of(60, 30), *texts_of(1, 30_000, seed=1)]
-    docs = documents(spark, texts).withColumns({"start": F.lit("x"), "pool": F.lit(0), "ids": F.lit(1)})
-    pieces = pack_documents(docs, tokenizer_file(name), 2, capacity=128, pool_pieces=500, by_word=by_word).toArrow()
+    docs = documents(spark, texts).withColumns({"start": F.lit("x"), "ids": F.lit(1)})
+    cut = cut_pieces(docs, tokenizer_file(name), 2, 128, by_word)
+    clashing = cut.withColumns(dict.fromkeys(["number", "pool", "piece", "offset"], F.lit("x")))
+    pieces = pack_pieces(clashing, 128, pool_pieces=500).toArrow()
     filled = assert_gapless(pieces, 128)
     sequences = {}
     for sequence, ids, lengths in tuples(assemble_sequences(spark.createDataFrame(pieces), 128, pad_id=7)):
@@ -70,10 +72,11 @@ def test_sequences_give_back_every_documents_ids(spark, name, by_word):
 
 def test_repeated_and_nameless_rows_are_packed_whatever_the_partitions(spark):
     docs = frame(spark, "doc_id long, text string", [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, "d e")])
-    packed = [pack_documents(docs.repartition(parts), tokenizer_file(WORD_TOKENIZER), 2, 4) for parts in (1, 3)]
+    cut = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), 2, 4)
+    packed = [pack_pieces(cut.repartition(parts), 4) for parts in (1, 3)]
     assert_same(*packed)
     assert sum(assert_gapless(packed[0], 4).values()) == 12
-    assert pack_documents(docs.limit(0), tokenizer_file(WORD_TOKENIZER), 2).count() == 0
+    assert pack_pieces(cut_pieces(docs.limit(0), tokenizer_file(WORD_TOKENIZER), 2)).count() == 0
 
 
 def test_the_query_wastes_little_and_its_checksums_are_of_the_real_ids(spark, data_dir):
