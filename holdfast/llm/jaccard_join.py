@@ -97,7 +97,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             .toDF("node", "n_shingles", "point", "first_id", "checksum", "copies")
         )
         survivors = _join_blocks(scratch.keep(_blocks(profiles, nodes)), nodes, similarity)
-        neighbours = linkage.forest_components(survivors, scratch).withColumn("group", F.xxhash64("component"))
+        neighbours = linkage.united(survivors, scratch).select("node", F.col("least_id").alias("group"))
         links = _verify(scratch.keep(neighbours.join(nodes.drop("point"), "node")), docs, similarity)
         return linkage.with_classes(profiles.select("doc_id", "n_shingles", "node"), "doc_id", nodes, links, scratch)
 

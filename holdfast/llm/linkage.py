@@ -24,7 +24,7 @@ from holdfast.sources.scratch import Scratch, checkpointed
 
 CELL = ("group", "low_part", "high_part")
 BATCH_BYTES = 1 << 20
-FINDINGS = "node binary, root binary, first_id long, links long"
+FINDINGS = "node binary, root long, links long"
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -97,9 +97,9 @@ class Sets:
 
 
 def findings(rows: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
-    """For each linked node: the ``root`` of its tree in a spanning forest, and the copies of its partners."""
+    """For each linked node: the least id in its tree of a spanning forest, and the copies of its partners."""
     coded = rows["node"].dictionary_encode()
-    nodes, copies = coded.indices.to_numpy(), rows["copies"].to_numpy()
+    nodes, copies = coded.indices.to_numpy().astype(np.intp), rows["copies"].to_numpy()
     parents, counts = np.arange(len(coded.dictionary)), np.zeros(len(coded.dictionary), np.int64)
 
     def roots(members: np.ndarray) -> np.ndarray:
@@ -117,26 +117,28 @@ def findings(rows: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
             ones, others = ones[apart], others[apart]
             np.minimum.at(parents, np.maximum(ones, others), np.minimum(ones, others))
 
-    linked, first_ids = np.flatnonzero(counts), np.zeros(len(counts), np.int64)
-    first_ids[nodes] = rows["first_id"].to_numpy()
-    names = coded.dictionary
-    columns = [names.take(linked), names.take(roots(linked)), first_ids[linked], counts[linked]]
-    return pa.record_batch(columns, ["node", "root", "first_id", "links"])
+    linked, least_ids = np.flatnonzero(counts), np.full(len(counts), np.iinfo(np.int64).max)
+    np.minimum.at(least_ids, roots(nodes), rows["first_id"].to_numpy())
+    columns = [coded.dictionary.take(linked), least_ids[roots(linked)], counts[linked]]
+    return pa.record_batch(columns, ["node", "root", "links"])
 
 
-def forest_components(found: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(node, component)``, from the spanning forests of all tasks."""
-    return connected_components(scratch.keep(found.select(F.col("root").alias("group"), "node").distinct()))
+def united(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """From the findings of all tasks, each linked ``node`` with its ``links`` and the ``least_id`` of its component.
+
+    Only trees that share a node are left to unite, so the search runs on a far smaller graph than that of the links.
+    """
+    trees = scratch.keep(found.groupBy("node", "root").agg(F.sum("links").alias("links")))
+    joined = connected_components(trees.select("node", "root").toDF("group", "node")).toDF("root", "component")
+    named = lookup(joined, joined.groupBy("component").agg(F.min("root").alias("least_id")), "component")
+    per_node = trees.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    least_id = F.coalesce("least_id", "root").alias("least_id")
+    return lookup(per_node, named, "root", "left").select("node", "links", least_id)
 
 
 def with_classes(items: DataFrame, key: str, nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace the ``node`` of each item by ``n_links`` and ``component_id``. An item without a node stands alone."""
-    found = scratch.keep(found)
-    counted = found.groupBy("node", "first_id").agg(F.sum("links").alias("links"))
-    linked = counted.join(forest_components(found, scratch), "node")
-    names = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    named = lookup(linked, names, "component").select("node", "links", "least_id")
-    classes = nodes.select("node", "first_id", "copies").join(named, "node", "left")
+    classes = nodes.select("node", "first_id", "copies").join(united(found, scratch), "node", "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     return checkpointed(
         lookup(items, classes, "node", "left").select(
