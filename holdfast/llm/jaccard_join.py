@@ -37,6 +37,7 @@ from holdfast.sources.scratch import Scratch
 
 # A shingle's rank holds, from the top bit down: how common it is, how common its words are, and most of its hash.
 COMMON_SHIFT, WORDS_SHIFT = 57, 49
+BITMAP_WORDS = 1 << 22
 PROFILES = "doc_id long, checksum long, n_shingles long, node binary, point binary, prefix array<long>"
 
 
@@ -213,6 +214,18 @@ def _verify(neighbours: DataFrame, docs: DataFrame, similarity: Similarity) -> D
     share = F.least(F.col("n_shingles") / similarity.part_shingles, F.lit(1.0))
     load = F.sum(F.greatest(share, F.lit(1 / similarity.part_nodes)))
     cells = linkage.into_cells(neighbours, neighbours.groupBy("group").agg(F.ceil(load).alias("parts")))
-    texts = lookup(docs.withColumnRenamed("doc_id", "first_id"), neighbours, ["first_id", "checksum"])
+    likely = _marked(docs.withColumnRenamed("doc_id", "first_id"), neighbours)
+    texts = lookup(likely, neighbours, ["first_id", "checksum"])
     payload = first_per_key(texts.select("node", "first_id", "copies", "text"), ["node"], ["first_id"])
     return linkage.map_cells(cells, payload, lambda some: linkage.findings(some.rows, links(some)), linkage.FINDINGS)
+
+
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``first_id`` is in a bitmap of the wanted ones, so that other texts are not shuffled.
+
+    Ids wrap around the bitmap, which bounds its broadcast. That may let more documents through, but never fewer.
+    """
+    word, bit = F.pmod(F.shiftright("first_id", 6), F.lit(BITMAP_WORDS)), F.pmod("first_id", F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(bits.alias("bits")))
+    return docs.join(bitmap, [word == F.col("word"), F.bit_get("bits", bit) == 1], "left_semi")

@@ -71,7 +71,7 @@ def map_cells(cells: DataFrame, payload: DataFrame, work: Callable[[Cells], pa.R
             waiting = [rows[cuts[-1] :]]
         yield from (work(Cells.of(rows)) for rows in waiting)
 
-    return map_batches(spread(lookup(cells, payload, "node"), *CELL).sortWithinPartitions(*CELL, "part"), run, schema)
+    return map_batches(spread(cells.join(payload, "node"), *CELL).sortWithinPartitions(*CELL, "part"), run, schema)
 
 
 class Sets:
