@@ -1,15 +1,18 @@
-"""Renewals, periods of cover, and usage that no contract covers."""
+"""Renewals, periods of cover, revenue won and lost, and usage that no contract covers."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import money_total, or_zero
+from holdfast.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from holdfast.operators.intervals import merge_intervals
 from holdfast.operators.joins import union_all
-from holdfast.operators.ranking import through_current
+from holdfast.operators.ranking import before_current, through_current
 from holdfast.scoring.signals import awaits_renewal, is_overdue
+from holdfast.sources.scratch import checkpointed
 
 
 def renewal_calendar(contracts: DataFrame, scores: DataFrame, horizon_days: int = 365) -> DataFrame:
@@ -81,3 +84,58 @@ def usage_outside_contract(events: DataFrame, contracts: DataFrame) -> DataFrame
         )
         .where(F.col("uncovered_days") > 0)
     )
+
+
+def revenue_movements(contracts: DataFrame, as_of: date) -> DataFrame:
+    """Per month up to that of ``as_of``, the contracted annual revenue won, won back, expanded, reduced and lost.
+
+    An account's revenue in a month is the positive ``arr`` of the silver contracts that cover the month's last day.
+    A contract is only a step up and a step down, however long it runs, and the windows see one row per month.
+    """
+    last_month = F.lit(as_of.replace(day=1))
+    steps = F.array(
+        F.struct(F.trunc("start_date", "month").alias("month_start"), F.col("arr").alias("step")),
+        F.struct(F.trunc(F.date_add("end_date", 1), "month").alias("month_start"), (-F.col("arr")).alias("step")),
+    )
+    earlier = F.sum("step").over(before_current(Window.partitionBy("account_id").orderBy("month_start")))
+    step, before = F.col("step"), F.col("before")
+    arrives, leaves = or_zero(before) == 0, before + step == 0
+    kinds = {
+        "arr_new": before.isNull(),
+        "arr_returned": before == 0,
+        "arr_expansion": (before > 0) & (step > 0),
+        "arr_contraction": (step < 0) & ~leaves,
+        "arr_lost": leaves,
+    }
+    moved = checkpointed(
+        contracts.where(F.col("arr") > 0)
+        .select("account_id", F.inline(steps))
+        .where(F.col("month_start") <= last_month)
+        .groupBy("account_id", "month_start")
+        .agg(F.sum("step").alias("step"))
+        .where(step != 0)
+        .withColumns({"before": earlier, "amount": F.abs(step)})
+        .groupBy("month_start")
+        .agg(
+            *(money_total("amount", applies).alias(kind) for kind, applies in kinds.items()),
+            money_total("step").alias("step"),
+            F.count_if(arrives).alias("accounts_won"),
+            F.count_if(leaves).alias("accounts_lost"),
+        )
+    )
+    months = moved.select(F.explode(F.sequence(F.min("month_start"), last_month, F.expr("INTERVAL 1 MONTH"))))
+    so_far = before_current(Window.orderBy("month_start"))
+    opening = or_zero(F.sum("step").over(so_far))
+    return (
+        months.toDF("month_start")
+        .join(moved, "month_start", "left")
+        .fillna(0)
+        .select(
+            "month_start",
+            opening.cast(MONEY_TOTAL).alias("arr_opening"),
+            *kinds,
+            (opening + step).cast(MONEY_TOTAL).alias("arr_closing"),
+            or_zero(F.sum(F.col("accounts_won") - F.col("accounts_lost")).over(so_far)).alias("accounts_opening"),
+            "accounts_lost",
+        )
+    )

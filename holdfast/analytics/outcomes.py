@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_until
-from holdfast.functions.numbers import MONEY_TOTAL, money_total, percent
+from holdfast.functions.numbers import MONEY_TOTAL, clamp, money_total, percent
 from holdfast.operators.joins import union_all
 from holdfast.operators.ranking import through_current
 from holdfast.scoring.rules import SIGNALS
@@ -52,12 +52,15 @@ def signal_correlation(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.struct(F.lit(a).alias("variable_a"), F.lit(b).alias("variable_b"), F.col(a).alias("a"), F.col(b).alias("b"))
         for a, b in combinations(variables, 2)
     ]
-    spread = F.sqrt(F.regr_sxx("a", "b") * F.regr_syy("a", "b"))
+    # Merging partitions can leave a constant with a tiny variance, so constants are told by their range.
+    a, b = (F.when(F.isnotnull(other), F.col(name)) for name, other in (("a", "b"), ("b", "a")))
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    pearson = F.try_divide(F.regr_sxy("a", "b"), F.sqrt(F.regr_sxx("a", "b") * F.regr_syy("a", "b")))
     return (
         union_all([values, blank], fill=True)
         .select(F.inline(F.array(*pairs)))
         .groupBy("variable_a", "variable_b")
-        .agg(F.regr_count("a", "b").alias("accounts"), F.try_divide(F.regr_sxy("a", "b"), spread).alias("correlation"))
+        .agg(F.regr_count("a", "b").alias("accounts"), F.when(both_vary, clamp(pearson, -1, 1)).alias("correlation"))
     )
 
 

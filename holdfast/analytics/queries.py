@@ -8,6 +8,8 @@ from holdfast.analytics import contracts, outcomes, portfolio, sketches, support
 from holdfast.cleaning.silver import clean_accounts
 from holdfast.functions.dates import aged_at_most
 from holdfast.ingest.queries import load_accounts
+from holdfast.scoring.gold import at_level, with_rank
+from holdfast.scoring.rules import HIGH
 from holdfast.scoring.signals import is_live
 from holdfast.snapshot import Snapshot
 from holdfast.sources.lakehouse import Lakehouse
@@ -35,7 +37,10 @@ def signal_contribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that need attention now, each with the points that put it there."""
-    return portfolio.high_risk_accounts(Snapshot(spark, folder).ranked("account_id", *portfolio.HIGH_RISK_COLUMNS))
+    # Only higher scores count towards a rank, so the other levels are dropped first.
+    columns = (name for name in portfolio.HIGH_RISK_COLUMNS if name != "risk_rank")
+    high = Snapshot(spark, folder).scores.where(at_level(HIGH)).select("account_id", *columns)
+    return portfolio.high_risk_accounts(with_rank(high))
 
 
 def priority_worklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +98,12 @@ def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.contract_coverage(Snapshot(spark, folder).contracts)
 
 
+def revenue_retention_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn that really happened: a monthly bridge from opening to closing contracted revenue."""
+    data = Snapshot(spark, folder)
+    return contracts.revenue_movements(data.contracts, data.as_of)
+
+
 def usage_outside_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Unbilled use: customers with activity on dates outside all of their contracts."""
     data = Snapshot(spark, folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,24 +11,16 @@ from holdfast.functions.numbers import first_match, or_zero
 from holdfast.operators.ranking import before_current
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
-TEST_SHARE, SHARE_TOLERANCE = 0.2, 0.03
-_BUCKETS = 1000
+TEST_PER_MILLE = 200
 
 
 def with_split(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Add ``data_split``, holding out a fifth of the labelled rows by a hash of their key.
 
-    A row so keeps its side from run to run. Only where a small table strays from a fifth is the cut moved, and
-    no further than needed; a histogram of the hash's 1,000 buckets shows how far that is.
+    A row's side depends on its key alone, so it stays the same from run to run and as the table grows.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-    sizes = dict(rows.where(F.isnotnull(label)).groupBy(bucket).count().collect())
-    below = list(accumulate((sizes.get(number, 0) for number in range(_BUCKETS)), initial=0))
-    usual = int(TEST_SHARE * _BUCKETS)
-    labelled = below[-1]
-    fitting = [cut for cut, held in enumerate(below) if abs(held - TEST_SHARE * labelled) <= SHARE_TOLERANCE * labelled]
-    cut = min(fitting, key=lambda cut: abs(cut - usual), default=usual)
-    return rows.withColumn("data_split", first_match([(F.isnull(label), UNLABELLED), (bucket < cut, TEST)], TRAIN))
+    held_out = F.pmod(F.xxhash64(key), F.lit(1000)) < TEST_PER_MILLE
+    return rows.withColumn("data_split", first_match([(F.isnull(label), UNLABELLED), (held_out, TEST)], TRAIN))
 
 
 def in_split(name: str) -> Column:

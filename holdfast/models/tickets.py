@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +12,14 @@ from holdfast.models.evaluation import TRAIN, in_split, with_split
 from holdfast.operators.joins import spread
 from holdfast.sources.scratch import checkpointed
 
-VOCABULARY_SIZE = 1 << 17
+# Words are hashed to so many features. Most stay unused, so each gets only a small share of the smoothing.
+FEATURES, SMOOTHING = 1 << 18, 0.01
 
 
 def subject_words(subject: str) -> Column:
-    """The distinct words of the whole subject, whatever their case or script, and a mark that every subject has.
-
-    Going through upper case first makes ``ß`` and ``SS`` the same. The mark keeps the vocabulary from being empty.
-    """
-    words = F.regexp_extract_all(F.lower(F.upper(subject)), F.lit(r"\p{L}[\p{L}\p{M}\p{Nd}]*"), 0)
-    return F.array_append(F.array_distinct(words), "<subject>")
+    """The distinct words and numbers of the whole subject in upper case, in which ``ß`` and ``SS`` are the same."""
+    shouted = F.replace(F.upper(subject), F.lit("ẞ"), F.lit("SS"))
+    return F.array_distinct(F.regexp_extract_all(shouted, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def suggest_categories(tickets: DataFrame) -> DataFrame:
@@ -34,8 +32,8 @@ def suggest_categories(tickets: DataFrame) -> DataFrame:
         predicted = examples.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
         labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        model = Pipeline(stages=[counter, NaiveBayes()]).fit(labels.transform(training))
+        counter = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
+        model = Pipeline(stages=[counter, NaiveBayes(smoothing=SMOOTHING)]).fit(labels.transform(training))
         names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
         predicted = names.transform(model.transform(examples))
     return predicted.select("ticket_id", "category", "data_split", "predicted_category")

@@ -6,7 +6,7 @@ SELECT
     users AS active_users_30d,
     coalesce((recent - earlier) * 2000 // nullif(earlier, 0) * 0.05, if(recent > 0, 0, -100))::DECIMAL(18, 1)
         AS engagement_change_pct,
-    greatest(30 * (recent = 0)::INTEGER, 25 * (2 * recent < earlier)::INTEGER, 15 * (4 * recent < 3 * earlier)::INTEGER)
+    CASE WHEN recent = 0 THEN 30 WHEN recent < 0.5 * earlier THEN 25 WHEN recent < 0.75 * earlier THEN 15 ELSE 0 END
         AS sinal_engajamento
 FROM (
     SELECT

@@ -67,10 +67,13 @@ def test_signal_weights_leave_no_gradient(data, scores, separable):
     np.testing.assert_allclose(gradient, 0, atol=1e-6)
 
 
-def test_the_split_stays_near_a_fifth_even_for_unlucky_keys(spark):
-    unlucky = spark.range(900).where(F.pmod(F.xxhash64("id"), F.lit(1000)) < 500).withColumn("label", F.lit(True))
-    sides = dict(tuples(with_split(unlucky, "id", "label").groupBy("data_split").count()))
-    assert 0.15 <= sides["test"] / sum(sides.values()) <= 0.25
+def test_a_fifth_is_held_out_and_no_row_changes_sides_as_the_table_grows(spark):
+    small, large = (
+        dict(tuples(with_split(spark.range(size).withColumn("label", F.lit(True)), "id", "label"), "id", "data_split"))
+        for size in (400, 20_000)
+    )
+    assert small.items() <= large.items()
+    assert all(0.15 <= list(sides.values()).count("test") / len(sides) <= 0.25 for sides in (small, large))
 
 
 def test_segments_are_tight_and_distances_are_to_the_stored_means(data, lake):
@@ -104,9 +107,15 @@ def test_ticket_categories_are_mostly_right_whatever_the_case(data):
     assert rows.groupby(rows.ticket_id.str.rstrip("!")).predicted_category.nunique().max() == 1
 
 
+def test_numbers_are_words_and_sharp_s_equals_its_capitals(spark):
+    subjects = frame(spark, "subject string", [("Error 500 on 2FA",), ("Straße STRASSE STRAẞE",)])
+    words = subjects.select(tickets.subject_words("subject"))
+    assert tuples(words) == [(["ERROR", "500", "ON", "2FA"],), (["STRASSE"],)]
+
+
 @pytest.mark.parametrize("category", [None, "Bug"])
 def test_subjects_without_words_still_get_the_only_known_category(spark, category):
-    rows = [(str(number), category, "#123") for number in range(9)] + [("new", None, "unseen"), ("blank", None, None)]
+    rows = [(str(number), category, "#?!") for number in range(9)] + [("new", None, "unseen"), ("blank", None, None)]
     suggested = tickets.suggest_categories(frame(spark, "ticket_id string, category string, subject string", rows))
     assert tuples(suggested, "predicted_category") == [(category,)] * 10
 
