@@ -6,7 +6,7 @@ domain of an e-mail address.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
 
@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_until
-from holdfast.functions.numbers import clamp, null_if_negative, null_outside
+from holdfast.functions.numbers import any_of, clamp, null_if_negative, null_outside
 from holdfast.functions.text import clean_label, clean_name, email_domain, is_address, normalized, usable_domain
-from holdfast.operators.joins import fits_broadcast, lookup, union_all
+from holdfast.operators.joins import lookup, matching, not_matching, union_all
 from holdfast.operators.ranking import first_per_key
-from holdfast.schemas import SOURCE_TABLES, Layer
+from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, Layer
+from holdfast.sources.scratch import Scratch
 
 HEALTH_RANGE = (0, 100)
 NPS_RANGE = (0, 10)
@@ -34,9 +35,18 @@ def _cleaned(rule: Callable[[str], Column], *columns: str) -> tuple[Column, ...]
     return tuple(rule(column).alias(column) for column in columns)
 
 
+def lacks_any(columns: Iterable[str]) -> Column:
+    return any_of(map(F.isnull, columns))
+
+
+def drop_incomplete(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that have a value in all of these columns."""
+    return table.where(~lacks_any(columns))
+
+
 def clean_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts with a billing address, cleaned, and with that address's domain."""
-    return accounts.where(is_address("billing_email")).select(
+    return drop_incomplete(accounts.where(is_address("billing_email")), ACCOUNTS.needed).select(
         "account_id",
         *_cleaned(clean_name, "company_name"),
         *_cleaned(normalized, "billing_email"),
@@ -60,7 +70,7 @@ def has_valid_period() -> Column:
 
 def clean_contracts(contracts: DataFrame, as_of: date) -> DataFrame:
     """Contracts with a possible period, cleaned, and with the days left to their end."""
-    return contracts.where(has_valid_period()).select(
+    return drop_incomplete(contracts.where(has_valid_period()), CONTRACTS.needed).select(
         "contract_id",
         "account_id",
         *_cleaned(clean_label, "plan"),
@@ -91,13 +101,11 @@ def domain_directory(accounts: DataFrame) -> DataFrame:
 def link_accounts(rows: DataFrame, address: str, directory: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``account_id`` that the domain of the column ``address`` leads to.
 
-    The directory grows with the accounts. It is broadcast while it is small, and otherwise joined by a shuffle in
-    which a hot domain is split.
+    The directory grows with the accounts, so it is left to Spark to broadcast it or to split a hot domain.
     """
     links = directory.select("email_domain", "account_id").where(F.isnotnull("account_id"))
     with_domain = rows.withColumn("email_domain", email_domain(address))
-    linked = lookup(with_domain, F.broadcast(links) if fits_broadcast(links) else links, "email_domain", how)
-    return linked.drop("email_domain")
+    return lookup(with_domain, links, "email_domain", how).drop("email_domain")
 
 
 def has_happened(as_of: date) -> Column:
@@ -105,9 +113,13 @@ def has_happened(as_of: date) -> Column:
     return F.col("event_date") <= as_of
 
 
+def _past_events(events: DataFrame, as_of: date) -> DataFrame:
+    return drop_incomplete(events.where(has_happened(as_of)), EVENTS.needed)
+
+
 def usable_events(events: DataFrame, directory: DataFrame, as_of: date) -> DataFrame:
     """Raw events that have happened and belong to an account, retries included."""
-    return link_accounts(events.where(has_happened(as_of)), "admin_email", directory)
+    return link_accounts(_past_events(events, as_of), "admin_email", directory)
 
 
 def newest_copy_first() -> list[Column]:
@@ -156,9 +168,28 @@ def clean_events(events: DataFrame, directory: DataFrame, as_of: date) -> DataFr
     return drop_retries(usable_events(events, directory, as_of)).select(*silver_event_columns())
 
 
+def accounts_with_events(events: DataFrame, directory: DataFrame, as_of: date, scratch: Scratch) -> DataFrame:
+    """The accounts that have a row in ``clean_events``, found without sorting the event history.
+
+    Copies of an event share their organisation, so an account that has an organisation to itself cannot lose all its
+    events to retries. Retries are dropped only in the organisations of the few other accounts.
+    """
+    senders = _past_events(events, as_of).select("org_id", "admin_email").distinct()
+    claims = scratch.keep(link_accounts(senders, "admin_email", directory).select("org_id", "account_id"))
+    unrivalled = (
+        claims.groupBy("org_id")
+        .agg(F.min("account_id").alias("account_id"), F.max("account_id").alias("rival"))
+        .where(F.col("account_id") == F.col("rival"))
+        .select("account_id")
+    )
+    contested = scratch.keep(not_matching(claims, unrivalled).select("org_id").distinct())
+    winners = drop_retries(usable_events(matching(events, contested), directory, as_of))
+    return unrivalled.union(winners.select("account_id")).distinct()
+
+
 def clean_tickets(tickets: DataFrame, directory: DataFrame) -> DataFrame:
     """One cleaned row per ticket that belongs to an account."""
-    return link_accounts(tickets, "requester_email", directory).select(
+    return link_accounts(drop_incomplete(tickets, TICKETS.needed), "requester_email", directory).select(
         "ticket_id",
         "account_id",
         F.col("org_id").alias("source_org_id"),

@@ -11,7 +11,7 @@ from holdfast.cleaning import silver
 from holdfast.functions import numbers, text
 from holdfast.functions.dates import days_until
 from holdfast.operators.joins import lookup, union_all
-from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, TICKETS, TableSpec
+from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, TableSpec
 from holdfast.snapshot import Snapshot
 
 _ADDRESSES = {ACCOUNTS: ["billing_email"], EVENTS: ["admin_email"], TICKETS: ["requester_email"]}
@@ -85,9 +85,12 @@ def checked_durations(spark: SparkSession, folder: str) -> DataFrame:
     return _effect(Snapshot(spark, folder), numbers.null_if_negative, columns)
 
 
-def dated_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw contracts that have both of the dates that silver requires."""
-    return Snapshot(spark, folder).raw(CONTRACTS).where(silver.has_valid_period().isNotNull())
+def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The table and key of every raw row that has all the values that silver needs."""
+    return union_all(
+        silver.drop_incomplete(table, spec.needed).select(F.lit(spec.name), spec.key).toDF("table_name", "record_key")
+        for spec, table in zip(SOURCE_TABLES, Snapshot(spark, folder).bronze)
+    )
 
 
 def possible_contracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from holdfast.analytics import portfolio
 from holdfast.cleaning.silver import clean_layer, row_counts
 from holdfast.ingest import loading
+from holdfast.ingest.bronze import BronzeTable
 from holdfast.ingest.history import update_account_history
-from holdfast.plans import daily, refresh, rescore
+from holdfast.plans import daily, erasure, refresh, rescore
+from holdfast.reports.days import ReportShelf
 from holdfast.reports.outbox import Mailing
 from holdfast.reports.recipients import read_address_list
 from holdfast.reports.rows import action_workload
-from holdfast.schemas import TEXT
+from holdfast.schemas import LONG, SOURCE_TABLES, SPECS_BY_NAME, TEXT
 from holdfast.scoring.history import backfill_scores, weekly_dates
 from holdfast.session import build_session
 from holdfast.snapshot import Snapshot
@@ -48,11 +50,17 @@ OPTIONS = {
     "analysis": {"choices": GOLD_ANALYSES},
     "--snapshot": {"help": "folder of <table>.parquet files to start bronze from; empty tables if left out"},
     "--inbox": {"required": True, "help": "folder of CSV deliveries"},
-    "--single-line": {"action": "store_true", "help": "no cell holds a line break, so large files can be split"},
+    "--single-line": {
+        "nargs": "+",
+        "choices": SPECS_BY_NAME,
+        "default": (),
+        "metavar": "TABLE",
+        "help": "tables in which no cell holds a line break, so that their large files can be split",
+    },
+    "--reports": {"help": "folder of reports, whose replaced sets are then listed too"},
     "--output": {"required": True, "help": "folder for the reports"},
     "--addresses": {"help": "text file of name=address lines; without it only the manager gets a message"},
     "--manager": {"help": "address that gets the overall report"},
-    "--sender": {"help": "address to send from; with it, complete e-mails with their PDFs are stored too"},
     "--title": {"default": Mailing.title, "help": "title of reports and messages"},
     "--no-pdf": {"action": "store_true", "help": "write the reports as CSV only"},
     "--weeks": {"type": int, "default": 13, "help": "number of weekly dates, ending with the as-of date"},
@@ -71,20 +79,20 @@ def _init(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """load new CSV exports, then refresh silver and gold"""
-    audit = daily.ingest(lake, args.inbox, args.as_of, multiline=not args.single_line)
+    audit = daily.ingest(lake, args.inbox, args.as_of, single_line=args.single_line)
     lake.publish()
     return audit.select(*loading.AUDIT_COLUMNS).orderBy(F.desc("delivered_at"), "table_name")
 
 
 def _check(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """quarantine the records that get exports rejected, loading nothing"""
-    faulty = loading.quarantine_exports(lake, find_exports(lake.spark, args.inbox, not args.single_line))
+    faulty = loading.quarantine_exports(lake, find_exports(lake.spark, args.inbox, single_line=args.single_line))
     return faulty.groupBy("table_name", "file_id", "reason", "column_name").count().orderBy("table_name", "file_id")
 
 
 def _watch(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """load CSV exports into bronze as they land"""
-    job = ContinuousLoad(lake, args.inbox, f"{lake.root}/ops/inbox_stream")
+    job = ContinuousLoad(lake, args.inbox, f"{lake.root}/ops/inbox_stream", args.single_line, publish=True)
     job.start({"files": job.watch_inbox()}, args.every).awaitTermination()
     return job.read().select(*loading.AUDIT_COLUMNS)
 
@@ -127,7 +135,7 @@ def _report(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
 
 def _alert(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """write the reports from the stored gold table and queue the messages"""
-    lines, mailing = read_address_list(lake.spark, args.addresses), Mailing(args.title, args.manager, args.sender)
+    lines, mailing = read_address_list(lake.spark, args.addresses), Mailing(args.title, args.manager)
     messages = daily.alert(lake, args.output, args.as_of, lines, mailing, pdf=not args.no_pdf)
     return messages.select("recipient", "subject")
 
@@ -146,20 +154,36 @@ def _publish(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     return database.read(GOLD_TABLE).groupBy("risk_level").count()
 
 
+def _fold(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    """write the loads so far into new bronze snapshots, which read faster"""
+    folded = [{"table_name": spec.name, "loads": BronzeTable(lake, spec).fold()} for spec in SOURCE_TABLES]
+    lake.publish()
+    return literal_table(lake.spark, folded, {"table_name": TEXT, "loads": LONG})
+
+
+def _erase(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    """erase churned customers, with their contracts, events and tickets, from bronze, silver and gold"""
+    counts = erasure.erase_former_customers(lake, args.as_of)
+    lake.publish()
+    return counts
+
+
 def _unused(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """list the data folders that no recent version of any table needs, for a clean-up job to remove"""
-    unused = ({"folder": folder} for table in lake.tables() for folder in table.unused_folders(args.keep))
-    return literal_table(lake.spark, unused, {"folder": TEXT})
+    unused = [folder for table in lake.tables() for folder in table.unused_folders(args.keep)]
+    for form in ReportShelf.INDEXES if args.reports else ():
+        unused += ReportShelf(lake.spark, args.reports, form).replaced_sets()
+    return literal_table(lake.spark, ({"folder": folder} for folder in unused), {"folder": TEXT})
 
 
 _LOAD = ("--inbox", "--single-line")
 _REPORT = ("--output", "--title", "--no-pdf")
-_MAIL = ("--addresses", "--manager", "--sender")
+_MAIL = ("--addresses", "--manager")
 JOBS = {
     "init": (_init, ("--snapshot",)),
     "ingest": (_ingest, _LOAD),
     "check": (_check, _LOAD),
-    "watch": (_watch, ("--inbox", "--every")),
+    "watch": (_watch, (*_LOAD, "--every")),
     "refresh": (_refresh, ()),
     "rescore": (_rescore, ()),
     "history": (_history, ()),
@@ -169,7 +193,9 @@ JOBS = {
     "alert": (_alert, (*_REPORT, *_MAIL)),
     "daily": (_daily, (*_LOAD, *_REPORT, *_MAIL)),
     "publish": (_publish, ("--url",)),
-    "unused": (_unused, ("--keep",)),
+    "fold": (_fold, ()),
+    "erase": (_erase, ()),
+    "unused": (_unused, ("--keep", "--reports")),
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.text import is_one_of
-from holdfast.schemas import DATE, FLAG, TEXT, TableSpec
+from holdfast.schemas import DATE, FLAG, ISO_DATE_FORMAT, TEXT, TableSpec
 
 # How spreadsheets and data frames spell a missing value in an export. Case and spaces count.
 MISSING_TOKENS = (
@@ -41,7 +41,10 @@ def to_boolean(text: Column) -> TypedCell:
     return TypedCell(value, F.lit(False))
 
 
-def to_date(text: Column) -> TypedCell:
+def to_date(text: Column, date_format: str = ISO_DATE_FORMAT) -> TypedCell:
+    """A date in one of Spark's datetime patterns. For the ISO pattern a cast does the same, and faster."""
+    if date_format != ISO_DATE_FORMAT:
+        return TypedCell(F.try_to_date(text, date_format), F.lit(False))
     return TypedCell(F.when(text.rlike(_ISO_DATE), text.try_cast("date")), F.lit(False))
 
 
@@ -79,7 +82,7 @@ def typed_cells(spec: TableSpec) -> Mapping[str, TypedCell]:
         elif data_type == FLAG:
             cells[name] = to_boolean(F.col(name))
         elif data_type == DATE:
-            cells[name] = to_date(F.col(name))
+            cells[name] = to_date(F.col(name), spec.date_format)
         elif data_type != TEXT:
             cells[name] = to_number(F.col(name), data_type)
     return cells

@@ -1,20 +1,19 @@
-"""A bronze table, together with the record of which files it has seen and what they changed.
+"""A bronze table, together with the record of the files that its latest load met and of what they changed.
 
-That record travels in the notes of the table's commits. Rows and record therefore change in one step, and a
-load that is started again after a stop can neither skip a file nor apply it twice.
+That record travels in the notes of the table's commits until the audit has it. Rows and record therefore change in
+one step, and a load that is started again after a stop can neither skip a file nor apply it twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from uuid import uuid4
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.ingest.validation import Verdict
-from holdfast.operators.joins import union_all
 from holdfast.operators.upsert import upsert_changes
 from holdfast.schemas import TableSpec
 from holdfast.sources.deliveries import Export
@@ -43,7 +42,7 @@ class FileOutcome:
 
 
 class BronzeTable:
-    """One of the four raw tables. It is created empty if the lakehouse lacks it."""
+    """One of the raw tables. It is created empty if the lakehouse lacks it."""
 
     def __init__(self, lake: Lakehouse, spec: TableSpec):
         self.spec = spec
@@ -55,12 +54,16 @@ class BronzeTable:
     def outcomes(self) -> list[FileOutcome]:
         return [FileOutcome(**entry) for entry in self.table.notes.get("files", ())]
 
+    @property
+    def loaded_version(self) -> int:
+        """The version that ``outcomes`` were committed with."""
+        return self.table.notes.get("loaded_version", 0)
+
     @property
     def position(self) -> list[int]:
         """A mark for ``changes_since``: the last version that no load wrote, and the number of loads so far."""
         head = self.table.head
-        origin = head.notes["origin"] if head.notes.get("loaded_version") == head.version else head.version
-        return [origin, len(head.notes.get("changes", ()))]
+        return [head.notes["origin"] if self._is_as_noted else head.version, len(head.notes.get("changes", ()))]
 
     def changes_since(self, position: Sequence[int]) -> DataFrame | None:
         """The rows that loads have changed since the mark, or None if there was no such load.
@@ -72,39 +75,47 @@ class BronzeTable:
         if origin != self.position[0]:
             raise LookupError(f"bronze table {self.spec.name} has since been changed by something other than a load")
         folders = self.table.notes.get("changes", [])[seen:]
-        loads = [
-            self.table.spark.read.parquet(folder).withColumn("load_no", F.lit(number))
-            for number, folder in enumerate(folders)
-        ]
-        return union_all(loads) if loads else None
+        return self.table.spark.read.parquet(*folders) if folders else None
 
     def reject(self, verdicts: Mapping[Export, Verdict]) -> None:
-        """Record that these files were refused."""
+        """Record that these files were refused. The audit must have the outcomes of all finished loads."""
         refused = [FileOutcome.of(export, verdict) for export, verdict in verdicts.items()]
         if refused:
-            self.table.annotate(**self._notes([*self.outcomes, *refused]))
+            self._record([*self._unfinished, *refused], self._noted_rows)
 
     def upsert(self, verdicts: Mapping[Export, Verdict], records: DataFrame | None) -> None:
-        """Apply these accepted files, in their order, as a single commit that rewrites only altered data files."""
-        if not verdicts:
-            if any(outcome.table_rows is None for outcome in self.outcomes):
-                self.table.annotate(**self._notes(self._with_table_rows([])))
-            return
-        folder = f"{self.table.path}/changes/{uuid4().hex}"
-        changes = written(self._changes(list(verdicts), records), folder)
-        counts = {row.step: row.counts.asDict() for row in _change_counts(changes, self.spec).collect()}
-        loaded = [
-            FileOutcome.of(export, verdict, **counts.get(step, {}))
-            for step, (export, verdict) in enumerate(verdicts.items(), 1)
-        ]
-        notes = self._notes(self._with_table_rows(loaded), [folder] if counts else [])
-        final = changes.where("is_final").select("after.*")
-        if any(outcome.updated for outcome in loaded):
-            self.table.merge(final, stale=changes.where(F.isnotnull("before")).select(self.spec.key), **notes)
-        elif counts:
-            self.table.append(final, **notes)
-        else:
-            self.table.annotate(**notes)
+        """Apply these accepted files, in their order, as one commit that adds only the rows that they change."""
+        loaded, folders = [], []
+        if verdicts:
+            folder = self.table.new_folder()
+            changes = written(self._changes(list(verdicts), records), folder)
+            counts = {row.step: row.counts.asDict() for row in _change_counts(changes, self.spec).collect()}
+            for step, (export, verdict) in enumerate(verdicts.items(), 1):
+                loaded.append(FileOutcome.of(export, verdict, **counts.get(step, {})))
+            folders = [folder] if counts else []
+        met = sorted([*self._unfinished, *loaded], key=lambda outcome: (outcome.delivered_at, outcome.file_id))
+        if met:
+            before = self.table.read().count() if self._noted_rows is None else self._noted_rows
+            _, *sizes = accumulate((outcome.inserted for outcome in met), initial=before)
+            self._record([replace(outcome, table_rows=rows) for outcome, rows in zip(met, sizes)], sizes[-1], folders)
+
+    def fold(self) -> int:
+        """Write the loads so far into a new snapshot, which reads faster; return their number. Marks stay valid."""
+        return self.table.fold(**self._continuity(self._noted_rows))
+
+    @property
+    def _is_as_noted(self) -> bool:
+        """Whether nothing but loads and folds has written to the table since its notes were made."""
+        head = self.table.head
+        return head.notes.get("noted_version") == head.version
+
+    @property
+    def _noted_rows(self) -> int | None:
+        return self.table.notes["row_count"] if self._is_as_noted else None
+
+    @property
+    def _unfinished(self) -> list[FileOutcome]:
+        return [outcome for outcome in self.outcomes if outcome.table_rows is None]
 
     def _changes(self, exports: Sequence[Export], records: DataFrame) -> DataFrame:
         file_ids = [export.file_id for export in exports]
@@ -115,25 +126,25 @@ class BronzeTable:
         )
         changes = upsert_changes(self.table.read(), incoming, self.spec.key, [export.columns for export in exports])
         delivery_times = F.lit([export.delivered_at for export in exports])
-        return changes.withColumn("delivered_at", F.element_at(delivery_times, F.col("step")))
-
-    def _with_table_rows(self, loaded: Sequence[FileOutcome]) -> list[FileOutcome]:
-        """All outcomes, with the table's size after each of the files that this load has met."""
-        finished = [outcome for outcome in self.outcomes if outcome.table_rows is not None]
-        unfinished = [outcome for outcome in self.outcomes if outcome.table_rows is None]
-        rows = self.table.read().count()
-        for outcome in sorted([*unfinished, *loaded], key=lambda outcome: (outcome.delivered_at, outcome.file_id)):
-            rows += outcome.inserted
-            finished.append(replace(outcome, table_rows=rows))
-        return finished
-
-    def _notes(self, outcomes: Sequence[FileOutcome], new_changes: Sequence[str] = ()) -> dict:
-        return {
-            "origin": self.position[0],
-            "loaded_version": self.table.head.version + 1,
-            "files": [asdict(outcome) for outcome in outcomes],
-            "changes": [*self.table.notes.get("changes", ()), *new_changes],
-        }
+        return changes.withColumns(
+            {
+                "delivered_at": F.element_at(delivery_times, F.col("step")),
+                "load_no": F.lit(self.position[1] + 1),
+                "is_update": F.isnotnull("before"),
+            }
+        )
+
+    def _record(self, outcomes: Sequence[FileOutcome], row_count: int | None, folders: Sequence[str] = ()) -> None:
+        self.table.annotate(
+            **self._continuity(row_count),
+            loaded_version=self.table.head.version + 1,
+            files=[asdict(outcome) for outcome in outcomes],
+            key=self.spec.key,
+            changes=[*self.table.notes.get("changes", ()), *folders],
+        )
+
+    def _continuity(self, row_count: int | None) -> dict:
+        return {"origin": self.position[0], "noted_version": self.table.head.version + 1, "row_count": row_count}
 
 
 def _change_counts(changes: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,24 +7,29 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.ingest.bronze import BronzeTable
 from holdfast.ingest.validation import Validation, Verdict, type_records, typed_records
-from holdfast.schemas import ACCOUNTS, INSTANT, LOAD_LANES, LONG, SOURCE_TABLES, TEXT, Layer, TableSpec
+from holdfast.operators.joins import matching
+from holdfast.schemas import ACCOUNTS, INSTANT, LONG, SOURCE_TABLES, TEXT, Layer, TableSpec, load_lanes, struct_of
 from holdfast.session import concurrently
 from holdfast.sources.deliveries import Export, read_records
 from holdfast.sources.lakehouse import Lakehouse
-from holdfast.sources.literal import literal_table
+from holdfast.sources.literal import empty_table, literal_table
 from holdfast.sources.scratch import Scratch
+from holdfast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# Files are loaded together, with one merge per table, as far as that keeps the plans small.
+# Files are loaded together, with one upsert per table, as far as that keeps the plans small.
 FILES_PER_PASS = 100
 
 AUDIT_COLUMNS = ("file_id", "table_name", "delivered_at", "status", "rows_loaded", "table_rows", "message")
+_FILE_COLUMNS = {"file_id": LONG, "table_name": TEXT}
+_COUNT_COLUMNS = dict.fromkeys(("rows_loaded", "table_rows", "inserted", "updated", "nulled_cells"), LONG)
+_OUTCOME_COLUMNS = {**_FILE_COLUMNS, "delivered_at": INSTANT, **_COUNT_COLUMNS, "message": TEXT}
 
 
 def create_layers(lake: Lakehouse, raw: Layer | None = None) -> None:
@@ -39,20 +44,25 @@ def create_layers(lake: Lakehouse, raw: Layer | None = None) -> None:
     lake.publish()
 
 
-def load_exports(lake: Lakehouse, exports: Sequence[Export]) -> None:
-    """Validate and upsert those of the exports that no earlier load has met."""
-    tables = {spec: BronzeTable(lake, spec) for spec in SOURCE_TABLES}
-    met = {(spec, outcome.file_id) for spec, table in tables.items() for outcome in table.outcomes}
-    pending = [export for export in exports if (export.spec, export.file_id) not in met]
+def load_exports(lake: Lakehouse, exports: Sequence[Export], specs: Sequence[TableSpec] = SOURCE_TABLES) -> None:
+    """Validate, upsert and audit those of the exports that no earlier load has met. ``specs`` has their tables."""
+    tables, audit = {spec: BronzeTable(lake, spec) for spec in specs}, _audit_table(lake)
+    met = {(outcome.file_id, spec.name) for spec, table in tables.items() for outcome in table.outcomes}
+    if audit.notes:
+        met.update(matching(audit.read().select(*_FILE_COLUMNS), _file_list(lake, exports)).collect())
+    pending = [export for export in exports if (export.file_id, export.spec.name) not in met]
     pending.sort(key=lambda export: export.load_order)
+    _update_audit(audit, tables)
     # Even without files there is one pass, which finishes the record of a load that was stopped.
     for start in range(0, max(len(pending), 1), FILES_PER_PASS):
-        _load_pass(lake.spark, tables, pending[start : start + FILES_PER_PASS])
+        _load_pass(lake, tables, pending[start : start + FILES_PER_PASS])
+        _update_audit(audit, tables)
 
 
-def _load_pass(spark: SparkSession, tables: Mapping[TableSpec, BronzeTable], pending: Sequence[Export]) -> None:
+def _load_pass(lake: Lakehouse, tables: Mapping[TableSpec, BronzeTable], pending: Sequence[Export]) -> None:
     """Each file is parsed once, into a staging table, so the rows that are loaded are the rows that were checked."""
-    delivered = list(dict.fromkeys(export.spec for export in pending))
+    spark, delivered = lake.spark, list(dict.fromkeys(export.spec for export in pending))
+    accounts = lake.bronze(ACCOUNTS).read() if lake.bronze(ACCOUNTS).exists else empty_table(spark, ACCOUNTS.schema)
 
     with Scratch(spark) as scratch:
 
@@ -60,7 +70,7 @@ def _load_pass(spark: SparkSession, tables: Mapping[TableSpec, BronzeTable], pen
             return scratch.keep(type_records(read_records(spark, spec, pending), spec).drop("cells", "ragged_text"))
 
         staged = dict(zip(delivered, concurrently(spark, stage, delivered)))
-        verdicts = Validation(pending, staged, tables[ACCOUNTS].table.read()).verdicts()
+        verdicts = Validation(pending, staged, accounts).verdicts()
 
         def judged(spec: TableSpec, accepted: bool) -> dict[Export, Verdict]:
             return {
@@ -77,7 +87,7 @@ def _load_pass(spark: SparkSession, tables: Mapping[TableSpec, BronzeTable], pen
         # the strength of accounts that were delivered after it.
         for spec, table in tables.items():
             table.reject(judged(spec, accepted=False))
-        concurrently(spark, upsert, LOAD_LANES)
+        concurrently(spark, upsert, load_lanes(list(tables)))
 
     for export, verdict in verdicts.items():
         if verdict.accepted:
@@ -86,16 +96,35 @@ def _load_pass(spark: SparkSession, tables: Mapping[TableSpec, BronzeTable], pen
             log.warning("rejected %s (%s)", export.path, verdict.message)
 
 
-def file_outcomes(lake: Lakehouse) -> DataFrame:
-    """One row per file that a load has met: its status, and what it changed in its table."""
-    rows = (
-        asdict(outcome) | {"table_name": spec.name, "delivered_at": datetime.fromisoformat(outcome.delivered_at)}
-        for spec in SOURCE_TABLES
-        for outcome in BronzeTable(lake, spec).outcomes
-    )
-    counts = dict.fromkeys(("rows_loaded", "table_rows", "inserted", "updated", "nulled_cells"), LONG)
-    columns = {"file_id": LONG, "table_name": TEXT, "delivered_at": INSTANT, **counts, "message": TEXT}
-    return literal_table(lake.spark, rows, columns).withColumns(
+def _audit_table(lake: Lakehouse) -> Table:
+    audit = lake.table("ops", "load_audit")
+    audit.create(struct_of(_OUTCOME_COLUMNS))
+    return audit
+
+
+def _update_audit(audit: Table, tables: Mapping[TableSpec, BronzeTable]) -> None:
+    """Append the outcomes of each table's latest load, if it has finished and the audit does not have them yet."""
+    audited = audit.notes.get("versions", {})
+    versions, rows = dict(audited), []
+    for spec, table in tables.items():
+        for outcome in table.outcomes if table.loaded_version > audited.get(spec.name, 0) else ():
+            if outcome.table_rows is not None:
+                delivered_at = datetime.fromisoformat(outcome.delivered_at)
+                rows.append(asdict(outcome) | {"table_name": spec.name, "delivered_at": delivered_at})
+                versions[spec.name] = table.loaded_version
+    if rows:
+        audit.append(literal_table(audit.spark, rows, _OUTCOME_COLUMNS).coalesce(1), versions=versions)
+
+
+def _file_list(lake: Lakehouse, exports: Sequence[Export]) -> DataFrame:
+    files = ({"file_id": export.file_id, "table_name": export.spec.name} for export in exports)
+    return literal_table(lake.spark, files, _FILE_COLUMNS)
+
+
+def read_audit(lake: Lakehouse) -> DataFrame:
+    """From ``ops/load_audit``, one row per file that a load has met: its status, and what it changed in its table."""
+    outcomes = _audit_table(lake).read()
+    return outcomes.withColumns(
         {
             "unchanged": F.col("rows_loaded") - F.col("inserted") - F.col("updated"),
             "status": F.when(F.isnull("message"), "ok").otherwise("erro"),
@@ -103,11 +132,6 @@ def file_outcomes(lake: Lakehouse) -> DataFrame:
     )
 
 
-def write_audit(lake: Lakehouse) -> DataFrame:
-    """Store the outcome of every file as ``ops/load_audit``, and return it."""
-    return lake.table("ops", "load_audit").replace(file_outcomes(lake).coalesce(1))
-
-
 def quarantine_exports(lake: Lakehouse, exports: Sequence[Export]) -> DataFrame:
     """Store the records that get these files rejected in ``ops/export_quarantine``, and return that table.
 
@@ -116,7 +140,6 @@ def quarantine_exports(lake: Lakehouse, exports: Sequence[Export]) -> DataFrame:
     spark = lake.spark
     accounts = BronzeTable(lake, ACCOUNTS).table.read()
     faulty = Validation(exports, typed_records(spark, exports), accounts).faulty_records()
-    checked = ({"file_id": export.file_id, "table_name": export.spec.name} for export in exports)
     quarantine = lake.table("ops", "export_quarantine")
-    quarantine.merge(faulty, stale=literal_table(spark, checked, {"file_id": LONG, "table_name": TEXT}))
+    quarantine.merge(faulty, stale=_file_list(lake, exports))
     return quarantine.read()

@@ -88,7 +88,7 @@ def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How much news each loaded file carried, and how many stored values it blanked."""
-    outcomes = loading.file_outcomes(_loaded(spark, folder, *SOURCE_TABLES))
+    outcomes = loading.read_audit(_loaded(spark, folder, *SOURCE_TABLES))
     return outcomes.where(F.isnull("message")).select(
         "file_id", "table_name", "inserted", "updated", "unchanged", "nulled_cells"
     )

@@ -96,7 +96,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored audit of a load into bronze alone, without the refresh that usually follows."""
     lake = Snapshot(spark, folder).lakehouse()
     loading.load_exports(lake, archived_exports(spark, folder))
-    return loading.write_audit(lake).select(*loading.AUDIT_COLUMNS).drop("message")
+    return loading.read_audit(lake).select(*loading.AUDIT_COLUMNS).drop("message")
 
 
 def registered_raw_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.cells import typed_cells
 from holdfast.functions.numbers import first_match
 from holdfast.operators.joins import lookup, union_all
-from holdfast.schemas import ACCOUNTS, FLAG, LOAD_LANES, LONG, SOURCE_TABLES, TEXT, TableSpec
+from holdfast.schemas import ACCOUNTS, FLAG, LONG, SOURCE_TABLES, TEXT, TableSpec, load_lanes
 from holdfast.session import concurrently
 from holdfast.sources.deliveries import Export, read_records
 from holdfast.sources.literal import literal_table
 
-# Stands in for the column at fault when a record has more or fewer cells than its header.
+# Stands in for the column at fault when a record has more cells than its header.
 WHOLE_RECORD = "*"
 
 FAULTS = {
@@ -94,7 +94,8 @@ class Validation:
 
     def verdicts(self) -> dict[Export, Verdict]:
         """The verdict on every export, in the order given. Contracts wait for the verdicts on accounts."""
-        concurrently(self._accounts.sparkSession, lambda lane: [self._verdicts_on(spec) for spec in lane], LOAD_LANES)
+        lanes = load_lanes(list(self._records))
+        concurrently(self._accounts.sparkSession, lambda lane: [self._verdicts_on(spec) for spec in lane], lanes)
         return {export: self._verdicts[export.spec][export] for export in self._exports}
 
     def with_orphan_flag(self, spec: TableSpec) -> DataFrame:

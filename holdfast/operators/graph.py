@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup, not_matching, union_all
-from holdfast.sources.scratch import Scratch, checkpointed
+from holdfast.operators.joins import lookup
+from holdfast.sources.scratch import Scratch, checkpointed, written
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -50,15 +50,17 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, label, hops)`` for every other node that can be reached from the ``(node, label)`` sources.
 
     ``hops`` is the distance to the nearest sources, and ``label`` the lowest of their labels. The search advances
-    from all sources at once, a hop per pass, until it finds nothing new. ``memberships`` is read in every pass.
+    from all sources at once, a hop per pass, until it finds nothing new. A group is left out once it is reached.
     """
     with Scratch(memberships.sparkSession) as scratch:
-        rings = [sources.select("node", "label")]
-        while True:
-            offers = lookup(memberships, rings[-1], "node").groupBy("group").agg(F.min("label").alias("label"))
-            reached = lookup(memberships, offers, "group").groupBy("node").agg(F.min("label").alias("label"))
-            # A neighbour of the outermost ring is new unless it lies in that ring or in the one inside it.
-            rings.append(scratch.keep(not_matching(reached, union_all(rings[-2:]).select("node"))))
-            if rings[-1].isEmpty():
+        rings, ring = scratch.new_path(), sources.select("node", "label")
+        for hops in count(1):
+            labelled = lookup(memberships, ring.select("node", "label"), "node", "left")
+            offers = labelled.dropna(subset="label").groupBy("group").agg(F.min("label").alias("label"))
+            offered = scratch.keep(lookup(labelled.where(F.isnull("label")).drop("label"), offers, "group", "left"))
+            reached = offered.dropna(subset="label").groupBy("node").agg(F.min("label").alias("label"))
+            ring = written(reached.withColumn("hops", F.lit(hops)), f"{rings}/{hops}")
+            if ring.isEmpty():
                 break
-        return checkpointed(union_all(ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings[1:], 1)))
+            memberships = offered.where(F.isnull("label")).drop("label")
+        return checkpointed(ring.sparkSession.read.schema(ring.schema).parquet(rings, recursiveFileLookup=True))

@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 
 from holdfast.session import task_count
 
-# A sieve has at most so many 64-bit words, which bounds its broadcast, and is of use up to so many keys per word.
-MAX_SIEVE_WORDS = 1 << 22
-MAX_KEYS_PER_WORD = 16
-# Sieving pays when the rows are this many times larger than the keys.
-SIEVE_SIZE_RATIO = 4
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Add to each row the columns of the one row of ``table`` with its key. Null keys are equal.
@@ -40,37 +34,6 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
-def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` without most of those that match no row of ``keys``, and without a shuffle; no match is lost.
-
-    This comes before a join of a huge table with a batch that is too large to broadcast, so that the table is not
-    shuffled for the batch's sake. The keys are folded into a Bloom filter of bounded size, which is broadcast
-    instead. Where that would not pay, ``rows`` is returned as it is. ``keys`` should be cheap to read.
-    """
-    if fits_broadcast(keys) or estimated_bytes(rows) < estimated_bytes(keys) * SIEVE_SIZE_RATIO:
-        return rows
-    key_count = keys.count()
-    if key_count > MAX_SIEVE_WORDS * MAX_KEYS_PER_WORD:
-        return rows
-    code = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.shiftrightunsigned(code, 24) % min(key_count // 4 + 1, MAX_SIEVE_WORDS)
-    places = (F.shiftright(code, 6 * part).bitwiseAND(63).cast("int") for part in range(4))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
-    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(sieve), [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask], "left_semi")
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the rows' size. It is close for stored rows, and far too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share the rows among all cores ahead of costly work per row, which adaptive execution sizes by bytes alone."""
     return rows.repartition(task_count(rows.sparkSession), *key)

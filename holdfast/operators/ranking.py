@@ -56,7 +56,7 @@ def running_totals(
 
     The ordered rows are cut into slices of similar size. Each slice is summed on its own and shifted by the
     totals of the slices before it. The checkpoint fixes the cuts, which come from a sample and would move if
-    the slices were computed again. ``order`` must leave no ties.
+    the slices were computed again. ``order`` must leave no ties. Partition *n* of the result is slice *n*.
     """
     sliced = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     key = [*group, "_slice"]
@@ -69,6 +69,7 @@ def running_totals(
     in_slice = through_current(Window.partitionBy(*key).orderBy(*order))
     return (
         lookup(sliced, offsets, key)
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
         .withColumns({name: F.col(name) + or_zero(F.sum(value).over(in_slice)) for name, value in totals.items()})
         .drop("_slice")
     )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from holdfast.ingest.loading import load_exports, write_audit
+from holdfast.ingest.loading import load_exports, read_audit
 from holdfast.plans.refresh import refresh_layers
 from holdfast.reports.documents import render_documents
 from holdfast.reports.export import export_reports
-from holdfast.reports.mail import package_mails
 from holdfast.reports.outbox import Mailing, queue_alerts
 from holdfast.reports.recipients import recipient_directory
 from holdfast.reports.rows import FEED_COLUMNS
@@ -23,13 +23,12 @@ from holdfast.sources.scratch import checkpointed
 
 
 def ingest(
-    lake: Lakehouse, inbox: str, as_of: date, rules: ScoringRules = DEFAULT_RULES, multiline: bool = True
+    lake: Lakehouse, inbox: str, as_of: date, rules: ScoringRules = DEFAULT_RULES, single_line: Collection[str] = ()
 ) -> DataFrame:
     """Load the inbox's new files into bronze and refresh silver and gold, also after rejections; return the audit."""
-    load_exports(lake, find_exports(lake.spark, inbox, multiline))
-    audit = write_audit(lake)
+    load_exports(lake, find_exports(lake.spark, inbox, single_line=single_line))
     refresh_layers(lake, as_of, rules)
-    return audit
+    return read_audit(lake)
 
 
 class Reports(NamedTuple):
@@ -51,10 +50,7 @@ def alert(
 ) -> DataFrame:
     """Write the reports, then queue and return the day's messages, so that none announces a missing report."""
     reports = write_reports(lake, output, as_of, mailing.title, pdf)
-    messages = queue_alerts(lake, reports.figures, recipient_directory(address_lines), as_of, mailing)
-    if pdf and mailing.sender:
-        package_mails(lake, messages, reports.documents, as_of, mailing.sender)
-    return messages
+    return queue_alerts(lake, reports.figures, recipient_directory(address_lines), as_of, mailing)
 
 
 def daily_run(

@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.ingest.loading import AUDIT_COLUMNS, load_exports
-from holdfast.plans import daily, refresh, rescore
+from holdfast.plans import daily, erasure, refresh, rescore
 from holdfast.reports.outbox import MESSAGE_COLUMNS
 from holdfast.reports.queries import SNAPSHOT_MAILING
+from holdfast.schemas import SOURCE_TABLES
+from holdfast.session import concurrently
 from holdfast.snapshot import Snapshot
 from holdfast.sources.archive import archived_exports, unpack_archive
+from holdfast.sources.lakehouse import Lakehouse
 from holdfast.sources.scratch import new_folder
 
 
@@ -52,3 +55,10 @@ def incremental_rescore(spark: SparkSession, folder: str) -> DataFrame:
     rescore.score_bronze(lake, data.as_of)
     load_exports(lake, archived_exports(spark, folder))
     return rescore.rescore(lake, data.as_of)
+
+
+def erase_former_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase churned customers from every layer of a copy of the tables, and account for the rows that went."""
+    data, lake = Snapshot(spark, folder), Lakehouse.fresh(spark)
+    concurrently(spark, lambda spec: lake.bronze(spec).replace(data.raw(spec)), SOURCE_TABLES)
+    return erasure.erase_former_customers(lake, data.as_of)

@@ -1,6 +1,6 @@
 """Bringing a stored gold table up to date by rescoring only the accounts that new loads can have affected.
 
-The events are still scanned, but only those of affected customers are shuffled and sorted. Ranks are relative,
+The events are still scanned, but only those of affected customers are cleaned and sorted. Ranks are relative,
 so they are recomputed for all accounts.
 """
 
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from holdfast.cleaning import silver
 from holdfast.functions.text import email_domain
 from holdfast.ingest.bronze import BronzeTable
-from holdfast.operators.joins import lookup, matching, not_matching, sieved, union_all
+from holdfast.operators.joins import lookup, matching, not_matching, union_all
 from holdfast.plans.refresh import provenance
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, Layer, TableSpec
-from holdfast.scoring.gold import SCORE_COLUMNS, gold_table, score_accounts, score_changes
+from holdfast.scoring.gold import SCORE_COLUMNS, gold_from_bronze, gold_table, score_accounts, score_changes
 from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
 from holdfast.scoring.signals import affects_score
 from holdfast.session import concurrently
@@ -30,18 +30,14 @@ Changes = dict[TableSpec, DataFrame]
 def score_bronze(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Store gold straight from bronze, for a lakehouse that has no use for stored silver tables."""
     built_from = provenance(lake, as_of, rules)
-    scores = score_accounts(silver.clean_layer(lake.read_layer("bronze"), as_of), as_of, rules)
-    return lake.gold.replace(gold_table(scores), **built_from)
+    return lake.gold.replace(gold_from_bronze(lake.read_layer("bronze"), as_of, rules), **built_from)
 
 
-def rescore(
-    lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES, max_changes_per_account: float = 1.0
-) -> DataFrame:
+def rescore(lake: Lakehouse, as_of: date, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Merge the loads since gold was stored into it, and return the accounts whose signals this call changed.
 
     These are also logged in ``ops/score_changes``, under the gold version that they led to. Every account is
-    rescored if the date or the rules differ from gold's, if something other than a load has written to bronze, or
-    if so many rows changed that tracing them would cost more than it saves.
+    rescored if the date or the rules differ from gold's, or if something other than a load has written to bronze.
     """
     old, built_from = lake.gold.read(), provenance(lake, as_of, rules)
     if built_from == lake.gold.notes:
@@ -50,7 +46,7 @@ def rescore(
     bronze, log = lake.read_layer("bronze"), lake.table("ops", "score_changes")
     version = lake.gold.head.version + 1
     with Scratch(lake.spark) as scratch:
-        if changes is None or sum(rows.count() for rows in changes.values()) > max_changes_per_account * old.count():
+        if changes is None:
             stale, standing, inputs = old, old.limit(0), silver.clean_layer(bronze, as_of)
         else:
             affected, inputs = _affected_inputs(bronze, changes, as_of, rules, scratch)
@@ -58,9 +54,9 @@ def rescore(
         rescored = scratch.keep(score_accounts(inputs, as_of, rules).select(*SCORE_COLUMNS))
         # The log is written first. After a stop between the two commits, the next run replaces this entry.
         logged = score_changes(stale, rescored).withColumn("gold_version", F.lit(version))
-        log.replace_where(F.col("gold_version") == version, logged)
+        logged = log.replace_partition(str(version), logged)
         lake.gold.replace(gold_table(standing.select(*SCORE_COLUMNS).unionByName(rescored)), **built_from)
-    return log.read().where(F.col("gold_version") == version).drop("gold_version")
+    return logged.drop("gold_version")
 
 
 def _bronze_changes(lake: Lakehouse, then: dict, now: dict) -> Changes | None:
@@ -99,7 +95,7 @@ def _affected_inputs(
     )
     affected = scratch.keep(_affected_accounts(changes, accounts, directory, org_domains))
     orgs = scratch.keep(_orgs_to_read(affected, lookup(org_domains, directory, "email_domain")))
-    events = lookup(sieved(bronze.events, orgs.select("org_id")), orgs, "org_id").where(recent | F.col("whole_history"))
+    events = lookup(bronze.events, orgs, "org_id").where(recent | F.col("whole_history"))
     return affected, Layer(
         matching(accounts, affected),
         matching(silver.clean_contracts(bronze.contracts, as_of), affected),

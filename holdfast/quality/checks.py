@@ -11,9 +11,10 @@ from holdfast.cleaning import silver
 from holdfast.functions.dates import utc_date
 from holdfast.functions.numbers import first_match, or_zero
 from holdfast.functions.text import JUNK_WORDS, is_address, normalized
-from holdfast.operators.joins import lookup, union_all
-from holdfast.schemas import SOURCE_TABLES, TEXT, Layer
+from holdfast.operators.joins import not_matching, union_all
+from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TEXT, TICKETS, Layer, TableSpec
 from holdfast.sources.literal import literal_table
+from holdfast.sources.scratch import checkpointed
 from holdfast.sources.table import Table
 
 KEPT = "kept"
@@ -55,47 +56,39 @@ def text_profile(bronze: Layer) -> DataFrame:
     )
 
 
-def _with_winning_copy(events: DataFrame, directory: DataFrame, as_of: date) -> DataFrame:
-    """Add ``winner``, the id that silver keeps, to the events that have more than one usable copy."""
-    newest_first = F.struct(-F.unix_micros("ingested_at"), "event_id")
-    contested = (
-        silver.usable_events(events, directory, as_of)
-        .groupBy(silver.sort_prefix(), *silver.RETRY_KEY)
-        .agg(F.count("*").alias("copies"), F.min(newest_first)["event_id"].alias("winner"))
-        .where(F.col("copies") > 1)
+def _with_reason(rows: DataFrame, spec: TableSpec, **reasons: Column) -> DataFrame:
+    reasons["incomplete"] = silver.lacks_any(spec.needed)
+    return rows.withColumn("reason", first_match((applies, reason) for reason, applies in reasons.items()))
+
+
+def _dropped_events(events: DataFrame, directory: DataFrame, as_of: date) -> DataFrame:
+    """Events are read and linked once. Retries are what the winners leave, so no task meets all copies of one."""
+    judged = _with_reason(
+        silver.link_accounts(events, "admin_email", directory, "left"),
+        EVENTS,
+        bad_email=~is_address("admin_email"),
+        no_date=F.isnull("event_date"),
+        future_date=~silver.has_happened(as_of),
+        no_account=F.isnull("account_id"),
     )
-    return lookup(events, contested.select(*silver.RETRY_KEY, "winner"), silver.RETRY_KEY, "left")
+    judged = checkpointed(judged.select("event_id", "ingested_at", *silver.RETRY_KEY, "reason"))
+    winners = silver.drop_retries(judged.where(F.isnull("reason"))).select("event_id")
+    return not_matching(judged, winners).fillna({"reason": "retry"})
 
 
 def dropped_rows(bronze: Layer, as_of: date) -> DataFrame:
     """The table and key of every raw row that does not reach silver, with the first reason that applies."""
-    directory = silver.domain_directory(silver.clean_accounts(bronze.accounts))
-    events = _with_winning_copy(bronze.events, directory, as_of)
-    judged = [
-        (bronze.accounts, {"bad_email": ~is_address("billing_email")}),
-        (bronze.contracts, {"no_date": silver.has_valid_period().isNull(), "bad_period": ~silver.has_valid_period()}),
-        (
-            silver.link_accounts(events, "admin_email", directory, "left"),
-            {
-                "bad_email": ~is_address("admin_email"),
-                "no_date": F.isnull("event_date"),
-                "future_date": ~silver.has_happened(as_of),
-                "no_account": F.isnull("account_id"),
-                "retry": F.col("winner") != F.col("event_id"),
-            },
-        ),
-        (
-            silver.link_accounts(bronze.tickets, "requester_email", directory, "left"),
-            {"bad_email": ~is_address("requester_email"), "no_account": F.isnull("account_id")},
-        ),
-    ]
+    directory, possible = silver.domain_directory(silver.clean_accounts(bronze.accounts)), silver.has_valid_period()
+    tickets = silver.link_accounts(bronze.tickets, "requester_email", directory, "left")
+    judged = Layer(
+        _with_reason(bronze.accounts, ACCOUNTS, bad_email=~is_address("billing_email")),
+        _with_reason(bronze.contracts, CONTRACTS, no_date=possible.isNull(), bad_period=~possible),
+        _dropped_events(bronze.events, directory, as_of),
+        _with_reason(tickets, TICKETS, bad_email=~is_address("requester_email"), no_account=F.isnull("account_id")),
+    )
     return union_all(
-        rows.select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.key).alias("record_key"),
-            first_match((applies, reason) for reason, applies in reasons.items()).alias("reason"),
-        )
-        for spec, (rows, reasons) in zip(SOURCE_TABLES, judged)
+        rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("record_key"), "reason")
+        for spec, rows in zip(SOURCE_TABLES, judged)
     ).where(F.isnotnull("reason"))
 
 

@@ -1,17 +1,48 @@
-"""Tables that hold one set of rows for each day's run."""
+"""Tables and folders that hold one set of results for each day's run."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.sources.files import Files
 from holdfast.sources.table import Table
 
 
-def replace_day(table: Table, as_of: date, rows: DataFrame) -> DataFrame:
+def replace_day(table: Table, as_of: date, rows: DataFrame, **notes) -> DataFrame:
     """Store the rows under ``as_of_date``, in place of those of an earlier run that day, and return them as stored."""
-    that_day = F.col("as_of_date") == as_of
-    table.replace_where(that_day, rows.select(F.lit(as_of).alias("as_of_date"), "*"))
-    return table.read().where(that_day).drop("as_of_date")
+    dated = rows.select(F.lit(as_of).alias("as_of_date"), "*")
+    return table.replace_partition(as_of.isoformat(), dated, **notes).drop("as_of_date")
+
+
+class ReportShelf:
+    """Reports of one ``form``, in ``<output>/<date>/<form>/<run>``, and a table that lists each day's current set.
+
+    A run writes to a folder of its own and switches the table last, so readers never see a half-written set.
+    """
+
+    INDEXES = {"csv": "index", "pdf": "documents"}
+
+    def __init__(self, spark: SparkSession, output: str, form: str):
+        self._files, self._output, self._form = Files(spark, output), output.rstrip("/"), form
+        self.index = Table(spark, f"{self._output}/{self.INDEXES[form]}")
+
+    def new_set(self, as_of: date) -> str:
+        """A folder for one run's reports. Later runs sort after earlier ones."""
+        return self._files.new_folder(self._day_folder(as_of), f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-")
+
+    def switch_to(self, folder: str, as_of: date, listing: DataFrame) -> DataFrame:
+        """Make this the day's set, and return its stored listing. Sets that this process wrote before are removed."""
+        stored = replace_day(self.index, as_of, listing, **{as_of.isoformat(): folder})
+        self._files.discard_own(self._day_folder(as_of), [folder])
+        return stored
+
+    def replaced_sets(self) -> list[str]:
+        """The folders that other processes wrote and the index no longer names, for a clean-up job to remove."""
+        current = self.index.notes.items()
+        return [old for day, folder in current for old in self._files.other_folders(self._day_folder(day), [folder])]
+
+    def _day_folder(self, day: date | str) -> str:
+        return f"{self._output}/{day}/{self._form}"

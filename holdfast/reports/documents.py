@@ -19,13 +19,11 @@ from holdfast.functions.display import currency_text, date_text, report_folder,
 from holdfast.operators.joins import spread, union_all
 from holdfast.operators.ranking import running_totals
 from holdfast.reports import pdf
-from holdfast.reports.days import replace_day
-from holdfast.reports.export import run_folder
+from holdfast.reports.days import ReportShelf
 from holdfast.reports.rows import manager_columns, owner_lines
 from holdfast.reports.summaries import OVERALL, OWNER, level_boxes
 from holdfast.scoring.gold import priority_order
 from holdfast.sources.files import Files
-from holdfast.sources.table import Table
 
 # The drawing code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(pdf)
@@ -55,7 +53,7 @@ LAYOUTS = {
 
 _DOCUMENT_SCHEMA = (
     "scope string, cs_owner string, report_name string, volume_no bigint, volumes bigint, "
-    "row_count bigint, page_count bigint, size_bytes bigint, location string"
+    "row_count bigint, page_count bigint, size_bytes bigint, unprintable_chars bigint, location string"
 )
 
 
@@ -90,10 +88,11 @@ def render_documents(
 ) -> DataFrame:
     """Write every report as PDF files under ``output``, and list them in ``<output>/documents``, one row per volume.
 
+    ``unprintable_chars`` counts the characters of a volume's title and lines that the standard fonts show as ``?``.
     File names are unique to a task attempt, so a retried task cannot damage a file that is listed.
     """
-    spark, folder = gold.sparkSession, f"{run_folder(output, as_of)}/pdf"
-    files = Files(spark, folder)
+    shelf, files = ReportShelf(gold.sparkSession, output, "pdf"), Files(gold.sparkSession, output)
+    folder = shelf.new_set(as_of)
     files.make_folder(folder)
     folder_uri = files.uri(folder).replace("s3a://", "s3://", 1)
 
@@ -106,6 +105,7 @@ def render_documents(
         file_system, path = FileSystem.from_uri(folder_uri)
         with file_system.open_output_stream(f"{path}/{name}") as stream:
             stream.write(content)
+        texts = [cover["title"], *(cell or "" for line in lines for cell in line["cells"])]
         return pa.table(
             {
                 "scope": [cover["scope"]],
@@ -116,6 +116,7 @@ def render_documents(
                 "row_count": [len(lines)],
                 "page_count": [page_count],
                 "size_bytes": [len(content)],
+                "unprintable_chars": [sum(map(pdf.unprintable, texts))],
                 "location": [f"{folder}/{name}"],
             }
         )
@@ -129,4 +130,4 @@ def render_documents(
     with_covers = union_all([in_volumes, _covers(figures, as_of, title, lines_per_volume)], fill=True)
     volume = ("cs_owner", "volume_no")
     documents = spread(with_covers, *volume).groupBy(*volume).applyInArrow(render, _DOCUMENT_SCHEMA)
-    return replace_day(Table(spark, f"{output}/documents"), as_of, documents)
+    return shelf.switch_to(folder, as_of, documents)

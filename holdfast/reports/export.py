@@ -1,32 +1,21 @@
-"""Writing of the overall report and of one report per owner as CSV.
-
-Each run writes to a folder of its own, ``<output>/<date>/<run>``. The table ``<output>/index`` says where each
-day's current reports lie, and is switched last, so readers never see a half-written set.
-"""
+"""Writing of the overall report and of one report per owner as CSV."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
-from uuid import uuid4
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.display import report_folder, report_name
 from holdfast.operators.joins import union_all
-from holdfast.reports.days import replace_day
+from holdfast.reports.days import ReportShelf
 from holdfast.reports.rows import manager_lines, owner_lines
 from holdfast.reports.summaries import OVERALL, headline, level_totals
 from holdfast.scoring.gold import at_level
 from holdfast.scoring.rules import HIGH
-from holdfast.session import concurrently, task_count
+from holdfast.session import concurrently
 from holdfast.sources.deliveries import read_csv, write_csv
-from holdfast.sources.table import Table
-
-
-def run_folder(output: str, as_of: date) -> str:
-    """A new folder for one run's reports. Later runs sort after earlier ones."""
-    return f"{output.rstrip('/')}/{as_of}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
 
 
 def export_reports(gold: DataFrame, figures: DataFrame, output: str, as_of: date) -> DataFrame:
@@ -35,16 +24,13 @@ def export_reports(gold: DataFrame, figures: DataFrame, output: str, as_of: date
     A report is a folder whose parts, taken by name, hold its lines in rank order; a large one has many parts,
     written by as many tasks. ``gold`` and its ``report_figures`` are read several times.
     """
-    spark, folder = gold.sparkSession, run_folder(output, as_of)
-    overall = manager_lines(gold)
-    owners = (
-        owner_lines(gold)
-        .withColumn("report", report_folder(F.col("cs_owner")))
-        .repartitionByRange(task_count(spark), "report", "line_no")
-        .sortWithinPartitions("report", "line_no")
-    )
+    spark = gold.sparkSession
+    shelf = ReportShelf(spark, output, "csv")
+    folder, overall = shelf.new_set(as_of), manager_lines(gold)
+    # The lines come in the slices in which they were numbered, so they need no further shuffle.
+    owners = owner_lines(gold).withColumn("report", report_folder(F.col("cs_owner")))
     writes = [
-        (owners, f"{folder}/owners", "report"),
+        (owners.sortWithinPartitions("report", "line_no"), f"{folder}/owners", "report"),
         (overall, f"{folder}/{OVERALL}"),
         (headline(figures), f"{folder}/headline"),
         (level_totals(figures), f"{folder}/level_totals"),
@@ -78,4 +64,4 @@ def export_reports(gold: DataFrame, figures: DataFrame, output: str, as_of: date
         .withColumn("location", F.concat(parent, "report"))
         .drop("report")
     )
-    return replace_day(Table(spark, f"{output}/index"), as_of, listing)
+    return shelf.switch_to(folder, as_of, listing)

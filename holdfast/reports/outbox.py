@@ -48,14 +48,10 @@ _BODY = """\
 
 @dataclass(frozen=True)
 class Mailing:
-    """The title of all messages and reports, who gets the overall one, and whom e-mails come from.
-
-    Without a manager's address there is no overall message, and without a sender no e-mails are packaged.
-    """
+    """The title of all messages and reports, and who gets the overall one, if anybody does."""
 
     title: str = "Risco de Clientes"
     manager_address: str | None = None
-    sender: str | None = None
 
 
 def compose_messages(figures: DataFrame, directory: DataFrame, as_of: date, mailing: Mailing) -> DataFrame:

@@ -61,6 +61,12 @@ class Pages:
         return b"".join(parts)
 
 
+def unprintable(text: str) -> int:
+    """The number of characters that the standard fonts lack."""
+    visible = "".join(text.split())
+    return len(visible) - len(visible.encode("cp1252", "ignore"))
+
+
 def _text_command(x: float, y: float, text: str, size: int, colour: str, bold: bool = False) -> str:
     escaped = " ".join(text.split()).replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)")
     return f"BT {colour} rg /{'Bold' if bold else 'Plain'} {size} Tf {x:.1f} {y:.1f} Td ({escaped}) Tj ET"

@@ -1,8 +1,8 @@
-"""The four bronze tables: their columns, keys and load constraints."""
+"""Descriptions of the bronze tables: their columns, keys and load constraints."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ FLAG = T.BooleanType()
 MONEY = T.DecimalType(10, 2)
 INSTANT = T.TimestampType()
 
+ISO_DATE_FORMAT = "yyyy-MM-dd"
+
 
 def struct_of(columns: Mapping[str, T.DataType]) -> T.StructType:
     """A schema of nullable columns, in the mapping's order."""
@@ -28,20 +30,28 @@ def struct_of(columns: Mapping[str, T.DataType]) -> T.StructType:
 class TableSpec:
     """What an export of one source table may contain.
 
-    The first column is the key. ``digit_columns`` and ``time_columns`` are stored as text but checked as whole
-    numbers and as times of day. ``account_column``, if set, must name an account that is already loaded.
+    A null in a ``required`` column gets a file rejected; one in a ``needed`` column only keeps the row out of silver.
+    ``digit_columns`` and ``time_columns`` are stored as text but checked as whole numbers and as times of day.
+    ``account_column``, if set, must name an account that is already loaded. By default the ``key`` is the first
+    column, and the ``file`` is named after the table.
     """
 
     name: str
     columns: Mapping[str, T.DataType]
-    required: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    needed: tuple[str, ...] = ()
     digit_columns: tuple[str, ...] = ()
     time_columns: tuple[str, ...] = ()
     account_column: str | None = None
+    date_format: str = ISO_DATE_FORMAT
+    key: str = ""
+    file: str = ""
 
-    @property
-    def key(self) -> str:
-        return next(iter(self.columns))
+    def __post_init__(self):
+        object.__setattr__(self, "key", self.key or next(iter(self.columns)))
+        object.__setattr__(self, "file", self.file or f"{self.name}.csv")
+        if unknown := {self.key, *self.required, *self.needed} - self.columns.keys():
+            raise ValueError(f"table {self.name} has no column {min(unknown)}")
 
     @property
     def schema(self) -> T.StructType:
@@ -77,6 +87,7 @@ ACCOUNTS = TableSpec(
         "last_qbr_date": DATE,
     },
     required=("company_name", "billing_email"),
+    needed=("account_id",),
     digit_columns=("employee_count",),
 )
 
@@ -95,6 +106,7 @@ CONTRACTS = TableSpec(
         "contract_owner": TEXT,
     },
     required=("account_id",),
+    needed=("contract_id", "start_date", "end_date"),
     account_column="account_id",
 )
 
@@ -114,6 +126,7 @@ EVENTS = TableSpec(
         "duration_sec": INT,
     },
     required=("org_id", "admin_email"),
+    needed=("event_id", "org_id", "event_date"),
     time_columns=("event_time",),
 )
 
@@ -135,20 +148,24 @@ TICKETS = TableSpec(
         "reopened": FLAG,
     },
     required=("org_id", "requester_email"),
+    needed=("ticket_id",),
 )
 
 # In load order: contracts name accounts, so accounts come first.
 SOURCE_TABLES = (ACCOUNTS, CONTRACTS, EVENTS, TICKETS)
 SPECS_BY_NAME = {spec.name: spec for spec in SOURCE_TABLES}
 
-# Tables in different lanes do not depend on each other, and load side by side.
-LOAD_LANES = ((ACCOUNTS, CONTRACTS), (EVENTS,), (TICKETS,))
-
 # Inputs that are not loaded from exports: what became of each account, and the owners' address list.
 OUTCOMES = struct_of({"account_id": TEXT, "churned": FLAG, "outcome_date": DATE})
 RECIPIENT_LINES = struct_of({"line_no": LONG, "line_text": TEXT})
 
 
+def load_lanes(specs: Sequence[TableSpec]) -> list[list[TableSpec]]:
+    """The tables in lanes that do not depend on each other, and so can load side by side."""
+    linked = [spec for spec in specs if spec is ACCOUNTS or spec.account_column]
+    return [linked, *([spec] for spec in specs if spec not in linked)]
+
+
 class Layer(NamedTuple):
     """The four source tables at one stage, bronze or silver, in the order of ``SOURCE_TABLES``."""
 

@@ -7,12 +7,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.cleaning.silver import accounts_with_events, clean_layer, domain_directory
 from holdfast.functions.numbers import first_match
 from holdfast.operators.ranking import rank_by_score
 from holdfast.schemas import Layer
 from holdfast.scoring import signals
 from holdfast.scoring.rules import DEFAULT_RULES, HIGH, LOW, MEDIUM, SIGNALS, ScoringRules
-from holdfast.sources.scratch import checkpointed
+from holdfast.sources.scratch import Scratch, checkpointed
 
 SCORE_COLUMNS = (
     "account_id",
@@ -127,6 +128,18 @@ def gold_table(scores: DataFrame, scored_at: datetime | None = None) -> DataFram
     return with_rank(scores.select(*SCORE_COLUMNS)).select("risk_rank", *SCORE_COLUMNS, stamp.alias("scored_at"))
 
 
+def gold_from_bronze(bronze: Layer, as_of: date, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """The gold table without stored silver tables. Only recent events are cleaned and sorted."""
+    silver = clean_layer(bronze, as_of)
+    with Scratch(bronze.events.sparkSession) as scratch:
+        ever_active = accounts_with_events(bronze.events, domain_directory(silver.accounts), as_of, scratch)
+        return gold_table(
+            score_recent(silver, as_of, rules)
+            .join(ever_active.withColumn("has_events", F.lit(True)), "account_id", "left")
+            .withColumn("engagement_change_pct", F.when(F.col("has_events"), signals.engagement_change()))
+        )
+
+
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The accounts that were added or removed, or whose signals differ, between two sets of scores."""
 

@@ -59,6 +59,7 @@ def backfill_scores(
 
     Dates are committed a pass at a time. With ``resume``, those that the table already holds are not scored again.
     """
+    history = Table(history.spark, history.path, by="as_of_date")
     stored = set(history.notes.get("dates", ()))
     wanted = sorted({day for day in dates if not (resume and day.isoformat() in stored)})
     for start in range(0, len(wanted), DATES_PER_PASS):
@@ -67,10 +68,8 @@ def backfill_scores(
         with Scratch(history.spark) as scratch:
             scores = scratch.keep(score_dates(silver, days, rules).drop("mrr"))
             ranked = rank_by_score(scores, "churn_score", "risk_rank", within=["as_of_date"])
-            by_date = ranked.select("as_of_date", "account_id", "risk_rank", *_SCORE_COLUMNS).repartitionByRange(
-                "as_of_date", "account_id"
-            )
-            history.replace_where(F.col("as_of_date").isin(days), by_date, dates=sorted(stored))
+            rows = ranked.select("as_of_date", "account_id", "risk_rank", *_SCORE_COLUMNS)
+            history.append(rows, replacing=list(map(date.isoformat, days)), dates=sorted(stored))
     return history.read()
 
 

@@ -93,7 +93,7 @@ class Snapshot:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return gold.gold_table(gold.score_accounts(self.silver, self.as_of))
+        return gold.gold_from_bronze(self.bronze, self.as_of)
 
     def lakehouse(self) -> Lakehouse:
         """A fresh lakehouse whose bronze layer starts as this snapshot. No file is copied or changed."""

@@ -6,7 +6,8 @@ An inbox holds one folder per delivery, named for its UTC time, with one export
     inbox/20240331T190000Z/user_activity_events.17.csv
 
 The number is an optional file id. An export is a file, or a folder of parts that each start with the header.
-Exports that lie directly in the inbox form one delivery, timed by the newest of them.
+Exports that lie directly in the inbox form one delivery, timed by the newest of them. Such an export counts as
+new whenever its own size or modification time has changed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -28,12 +29,13 @@ from pyspark.sql.types import MapType, StructType
 from holdfast.functions.cells import missing_to_null
 from holdfast.functions.text import text_array
 from holdfast.operators.joins import union_all
-from holdfast.schemas import INSTANT, LONG, SOURCE_TABLES, SPECS_BY_NAME, TEXT, TableSpec, struct_of
+from holdfast.schemas import INSTANT, LONG, SOURCE_TABLES, TEXT, TableSpec, struct_of
 from holdfast.sources.files import Entry, Files
 from holdfast.sources.literal import empty_table
 
-_EXPORT_NAME = re.compile(rf"(?P<table>{'|'.join(SPECS_BY_NAME)})(\.(?P<file_id>-?\d+))?\.csv")
+_FILE_ID = re.compile(r"\.(-?\d+)(?=\.[^.]+\Z)")
 _DELIVERY_NAME = re.compile(r"\d{8}T\d{6}(\.\d{6})?Z")
+_QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
 class Header(NamedTuple):
@@ -55,10 +57,11 @@ class Export:
     delivered_at: datetime
     path: str
     multiline: bool = True
+    table_no: int = 0
 
     @property
     def load_order(self) -> tuple[datetime, int, int]:
-        return self.delivered_at, SOURCE_TABLES.index(self.spec), self.file_id
+        return self.delivered_at, self.table_no, self.file_id
 
     @cached_property
     def parts(self) -> dict[Header, list[str]]:
@@ -100,65 +103,87 @@ class Export:
             columnPruning=False,
             columnNameOfCorruptRecord="_ragged",
         ).csv(paths, struct_of(dict.fromkeys([*fields, "_ragged"], TEXT)))
-        cells = {name: fields[header.names.index(name)] for name in header.names}
+        cells = {name: f"`{fields[header.names.index(name)]}`" for name in header.names}
+        # Spark pads a short record with nulls, but flags it just as it does a long one.
+        too_long = F.regexp_count(F.regexp_replace("ragged_text", _QUOTED_CELL, ""), F.lit(",")) >= len(fields)
         return text.selectExpr(
             f"{self.file_id}L AS file_id",
             f"TIMESTAMP '{self.delivered_at.isoformat()}' AS delivered_at",
-            *(f"{cells.get(name, 'string(NULL)')} AS {name}" for name in self.spec.columns),
+            *(f"{cells.get(name, 'string(NULL)')} AS `{name}`" for name in self.spec.columns),
             f"array({', '.join(cells.values())}) AS cells",
             # Spark refuses a scan of the ragged text alone, so it is made to depend on a cell.
             f"concat(_ragged, left(ifnull({fields[0]}, ''), 0)) AS ragged_text",
-        ).withColumn("cells", F.map_from_arrays(text_array(cells), "cells"))
+        ).withColumns(
+            {
+                "cells": F.map_from_arrays(text_array(cells), "cells"),
+                "ragged_text": F.when(too_long, F.col("ragged_text")),
+            }
+        )
 
 
 def _parse_header(line: bytes) -> Header:
-    first_line, return_found, after_return = line.decode("utf-8-sig", "replace").removesuffix("\n").partition("\r")
-    line_end = "\r" if after_return else return_found + "\n"
-    return Header(tuple(next(csv.reader([first_line])) or [""]), line_end)
+    text = line.decode("utf-8-sig", "replace")
+    names = text.rstrip("\r\n")
+    # The csv module refuses very long cells. No table has such a column, so the file is then rejected anyway.
+    cells = next(csv.reader([names])) if len(names) < csv.field_size_limit() else names.split(",")
+    return Header(tuple(cells or [""]), text[len(names) :] or "\n")
 
 
 def export_location(spec: TableSpec, file_id: int, delivered_at: datetime) -> str:
     """Where an export belongs, relative to the inbox."""
     moment = delivered_at.astimezone(timezone.utc).replace(tzinfo=None).isoformat()
-    return f"{re.sub('[-:]', '', moment)}Z/{spec.name}.{file_id}.csv"
-
-
-def find_exports(spark: SparkSession, inbox: str, multiline: bool = True) -> list[Export]:
-    """The exports in the inbox, in load order. Files with other names are left alone."""
-    files = Files(spark, inbox)
-    entries = files.entries(inbox)
-    deliveries = [
-        (datetime.fromisoformat(entry.name), files.entries(entry.path))
-        for entry in entries
-        if entry.is_folder and _DELIVERY_NAME.fullmatch(entry.name)
-    ]
-    loose = [entry for entry in entries if _EXPORT_NAME.fullmatch(entry.name)]
-    if loose:
-        newest = max(entry.modified_ms for entry in loose)
-        deliveries.append((datetime.fromtimestamp(newest / 1000, timezone.utc), loose))
-    exports = [
-        Export(spark, SPECS_BY_NAME[name["table"]], _file_id(name, entry, moment), moment, entry.path, multiline)
-        for moment, delivered in deliveries
-        for entry in delivered
-        if (name := _EXPORT_NAME.fullmatch(entry.name))
-    ]
-    if len({(export.spec.name, export.file_id) for export in exports}) < len(exports):
-        raise ValueError(f"two exports of one table in {inbox} have the same file id")
-    return sorted(exports, key=lambda export: export.load_order)
+    stem, _, suffix = spec.file.rpartition(".")
+    return f"{re.sub('[-:]', '', moment)}Z/{stem}.{file_id}.{suffix}"
+
+
+def delivery_time(folder_name: str) -> datetime | None:
+    return datetime.fromisoformat(folder_name) if _DELIVERY_NAME.fullmatch(folder_name) else None
 
 
-def _file_id(name: re.Match, entry: Entry, delivered_at: datetime) -> int:
-    if name["file_id"]:
-        return int(name["file_id"])
-    return int.from_bytes(hashlib.sha256(f"{entry.name} {delivered_at.isoformat()}".encode()).digest()[:7])
+def find_exports(
+    spark: SparkSession,
+    inbox: str,
+    specs: Sequence[TableSpec] = SOURCE_TABLES,
+    single_line: Collection[str] = (),
+    since: datetime | None = None,
+) -> list[Export]:
+    """The inbox's exports for these tables, in load order. Files with other names are left alone.
+
+    ``single_line`` names the tables whose cells hold no line breaks. Folders from before ``since`` are not opened.
+    """
+    files, by_file = Files(spark, inbox), {spec.file: spec for spec in specs}
+
+    def spec_of(entry: Entry) -> TableSpec | None:
+        return by_file.get(entry.name) or by_file.get(_FILE_ID.sub("", entry.name))
+
+    def export(entry: Entry, moment: datetime, identity: object) -> Export:
+        spec, digest = spec_of(entry), hashlib.sha256(f"{entry.name} {identity}".encode()).digest()
+        file_id = int.from_bytes(digest[:7]) if entry.name == spec.file else int(_FILE_ID.search(entry.name)[1])
+        return Export(spark, spec, file_id, moment, entry.path, spec.name not in single_line, specs.index(spec))
+
+    entries, exports = files.entries(inbox), []
+    for folder in entries:
+        if folder.is_folder and (moment := delivery_time(folder.name)) and moment >= (since or moment):
+            delivered = filter(spec_of, files.entries(folder.path))
+            exports += (export(entry, moment, moment.isoformat()) for entry in delivered)
+
+    loose = {entry: files.entries(entry.path) for entry in filter(spec_of, entries)}
+    newest_ms = max((part.modified_ms for entry, parts in loose.items() for part in parts or [entry]), default=0)
+    for entry, parts in loose.items():
+        state = [(part.name, part.size, part.modified_ms) for part in parts]
+        exports.append(export(entry, datetime.fromtimestamp(newest_ms / 1000, timezone.utc), state))
+
+    if len({(found.spec.name, found.file_id) for found in exports}) < len(exports):
+        raise ValueError(f"two exports of one table in {inbox} have the same file id")
+    return sorted(exports, key=lambda found: found.load_order)
 
 
 def read_records(spark: SparkSession, spec: TableSpec, exports: Iterable[Export]) -> DataFrame:
     """The records of those exports that are for one table.
 
-    Besides ``file_id`` and ``delivered_at``, each has the table's columns as text, null where a cell is missing
-    or outside the header; ``cells``, which maps every header name to its raw text; and ``ragged_text``, the
-    record's whole text if it has more or fewer cells than the header.
+    Besides ``file_id`` and ``delivered_at``, each has the table's columns as text, null where a cell is missing,
+    absent or outside the header; ``cells``, which maps every header name to its raw text; and ``ragged_text``, the
+    record's whole text if it has more cells than the header.
     """
     parts = [export.raw_records() for export in exports if export.spec is spec]
     if parts:

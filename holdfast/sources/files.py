@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Collection
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_USUAL_LINE_BYTES, _LONGEST_LINE_BYTES = 1 << 10, 1 << 16
+_READ_BYTES = 1 << 12
+_LINE_END = re.compile(rb"\n|\r(\n|(?=.))")
+
+# The folders that this run has made, by parent. No others are ever removed.
+_own_folders: defaultdict[str, set[str]] = defaultdict(set)
 
 
 class Entry(NamedTuple):
@@ -46,19 +53,30 @@ class Files:
                 found.append(Entry(name, full_path, size, modified, status.isDirectory()))
         return sorted(found)
 
-    def read(self, path: str, size: int | None = None) -> bytes:
-        """A small file whole, or the first ``size`` bytes of any file."""
+    def has_subfolders(self, path: str) -> bool:
+        return self._system.getContentSummary(self._path(path)).getDirectoryCount() > 1
+
+    def other_folders(self, parent: str, known: Collection[str]) -> list[str]:
+        entries = self.entries(parent) if self.exists(parent) else []
+        return [entry.path for entry in entries if entry.is_folder and entry.path not in known]
+
+    def read(self, path: str) -> bytes:
+        """A small file, whole."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def first_line(self, path: str) -> bytes:
-        """A text file's first line with its line feed. Of a file that has none, as much as a line could be."""
-        start = self.read(path, _USUAL_LINE_BYTES)
-        line, feed, _ = (start if b"\n" in start else self.read(path, _LONGEST_LINE_BYTES)).partition(b"\n")
-        return line + feed
+        """A text file's first line, however long, with its line end if it has one."""
+        stream, start = self._system.open(self._path(path)), b""
+        try:
+            while not (end := _LINE_END.search(start)) and (more := stream.readNBytes(len(start) + _READ_BYTES)):
+                start += more
+        finally:
+            stream.close()
+        return start[: end.end()] if end else start
 
     def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
@@ -80,5 +98,19 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
+    def new_folder(self, parent: str, prefix: str = "") -> str:
+        """The absolute path for a folder of this run, under a name that no other run uses."""
+        parent = self.absolute(parent)
+        folder = f"{parent}/{prefix}{uuid4().hex}"
+        _own_folders[parent].add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that ``new_folder`` gave. Raises ``KeyError`` for any other."""
+        _own_folders[folder.rpartition("/")[0]].remove(folder)
         self._system.delete(self._path(folder), True)
+
+    def discard_own(self, parent: str, needed: Collection[str]) -> None:
+        """Remove the folders that this run has made in ``parent`` and no longer needs."""
+        for folder in _own_folders[self.absolute(parent)].difference(needed):
+            self.discard(folder)

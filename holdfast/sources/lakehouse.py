@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from holdfast.schemas import SOURCE_TABLES, Layer, TableSpec
 from holdfast.sources.files import Files
 from holdfast.sources.scratch import new_folder
 from holdfast.sources.table import Table
+from holdfast.sources.upserted import UpsertedTable
 
 GOLD_TABLE = "churn_score"
 LAYER_TABLES = {
@@ -32,16 +33,16 @@ class Lakehouse:
         return cls(spark, new_folder(spark, "lakehouse"))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return (UpsertedTable if layer == "bronze" else Table)(self.spark, f"{self.root}/{layer}/{name}")
 
     def tables(self) -> list[Table]:
         """Every table that has been stored, in any layer."""
         files = Files(self.spark, self.root)
         layers = (entry for entry in files.entries(self.root) if entry.is_folder)
-        folders = (entry for layer in layers for entry in files.entries(layer.path))
-        return [table for folder in folders if (table := Table(self.spark, folder.path)).exists]
+        tables = (self.table(layer.name, entry.name) for layer in layers for entry in files.entries(layer.path))
+        return [table for table in tables if table.exists]
 
-    def bronze(self, spec: TableSpec) -> Table:
+    def bronze(self, spec: TableSpec) -> UpsertedTable:
         return self.table("bronze", spec.name)
 
     def silver(self, spec: TableSpec) -> Table:
@@ -54,25 +55,17 @@ class Lakehouse:
     def read_layer(self, layer: str) -> Layer:
         return Layer(*(self.table(layer, spec.name).read() for spec in SOURCE_TABLES))
 
-    def publish(self) -> None:
+    def publish(self, specs: Sequence[TableSpec] = SOURCE_TABLES) -> None:
         """Create the layers in the catalog if absent, and point ``<layer>.<name>`` at each table's current files.
 
         The entries are views, so SQL users can read a table but cannot overwrite files that a commit lists.
         """
-        for layer, names in LAYER_TABLES.items():
+        for layer in LAYER_TABLES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}", folder=f"{self.root}/{layer}")
-            for name in names:
-                paths = self.table(layer, name).head.paths
-                if paths:
-                    files = _glob_of(paths).replace("`", "``")
-                    self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{files}`")
+            for name in [GOLD_TABLE] if layer == "gold" else [spec.name for spec in specs]:
+                table = self.table(layer, name)
+                if table.head.folders():
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS {table.as_sql()}")
 
     def published(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{layer}.{name}")
-
-
-def _glob_of(paths: list[str]) -> str:
-    if len(paths) == 1:
-        return paths[0]
-    parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"

@@ -47,14 +47,17 @@ class Scratch:
     """Intermediate tables that are needed only inside a ``with`` block, in a folder made for that block."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = new_folder(spark, "scratch")
-        self._files = Files(spark, self._folder)
+        self._files = Files(spark, shared_folder(spark))
+        self._folder = self._files.new_folder(shared_folder(spark), "holdfast-scratch-")
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid4().hex}"
 
     def keep(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-        return written(rows, f"{self._folder}/{uuid4().hex}", read_as)
+        return written(rows, self.new_path(), read_as)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.remove(self._folder)
+        self._files.discard(self._folder)

@@ -1,74 +1,52 @@
 """A Parquet table that changes all at once or not at all.
 
-Plain Parquet has no ``MERGE``, and an overwrite that stops halfway loses the table. So every write goes to a
-new folder, and a small JSON commit then lists the files that make up the table. Readers keep the version that
-they opened, and no file is ever changed or removed. Each table has one writer at a time.
+An overwrite that stops halfway loses the table. So every write goes to a new folder, and a small pointer file then
+names the folders that make up the table. Readers keep the version that they opened. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
-from urllib.parse import unquote
-from uuid import uuid4
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdfast.operators.joins import matching, not_matching, sieved, union_all
+from holdfast.operators.joins import not_matching
 from holdfast.sources.files import Files
 from holdfast.sources.literal import empty_table
-from holdfast.sources.scratch import written
 
-# A file below SMALL_BYTES is small. Once a table has more than MAX_SMALL_FILES of them, the next change
-# packs them into files of about PACKED_BYTES.
-SMALL_BYTES = 16 << 20
-MAX_SMALL_FILES = 30
-PACKED_BYTES = 128 << 20
-
-Filter = Callable[[DataFrame], DataFrame]
-
-
-def _folder_of(path: str) -> str:
-    return path.rpartition("/")[0]
+# The name of the only partition of a table that is not partitioned.
+WHOLE = ""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its files with their sizes, and what its writer wants to remember with them."""
+    """One version of a table: the folders of each partition, and what its writer wants to remember with them."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
-    files: dict[str, int] = field(default_factory=dict)
-    whole_folders: list[str] = field(default_factory=list)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    @property
-    def paths(self) -> list[str]:
-        """The shortest list of paths that covers the files."""
-        whole = set(self.whole_folders)
-        return self.whole_folders + [path for path in self.files if _folder_of(path) not in whole]
-
-
-class Staged(NamedTuple):
-    """Rows that lie in a table's folder but are not part of the table until a write takes them in."""
-
-    rows: DataFrame
-    folder: str
-    files: dict[str, int]
+    def folders(self, names: Collection[str] | None = None) -> list[str]:
+        return [folder for name, held in self.partitions.items() if names is None or name in names for folder in held]
 
 
 class Table:
-    """The table at ``path``. Keyword arguments of a write are notes, committed together with its rows."""
+    """The table at ``path``. Keyword arguments of a write are notes, committed together with its rows.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``by`` partitions what is written. It must be a date, or another value of which there are few, and not null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by: Column | str | None = None):
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
+        self._by = None if by is None else F.concat_ws("", by)
         self._head = Commit()
 
     @property
@@ -81,7 +59,7 @@ class Table:
             else:
                 step //= 2
         if version != self._head.version:
-            self._head = self._read_commit(version)
+            self._head = self.version(version)
         return self._head
 
     @property
@@ -92,11 +70,24 @@ class Table:
     def notes(self) -> dict:
         return self.head.notes
 
-    def read(self) -> DataFrame:
-        head = self.head
-        if not head.version:
+    def version(self, number: int) -> Commit:
+        return Commit(**json.loads(self._files.read(self._commit_path(number))))
+
+    def read(self, partitions: Collection[str] | None = None, at: Commit | None = None) -> DataFrame:
+        """All rows or those of some partitions, by default as of the latest commit."""
+        commit = at or self.head
+        if not commit.version:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._scan(head, head.paths)
+        schema, folders = T.StructType.fromJson(commit.schema), commit.folders(partitions)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+
+    def as_sql(self) -> str:
+        """A query for the rows of the latest commit, which must have a folder."""
+        return f"SELECT * FROM {parquet_relation(self.head.folders())}"
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that these rows belong in."""
+        return [WHOLE] if self._by is None else [name for (name,) in rows.select(self._by).distinct().collect()]
 
     def create(self, schema: T.StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -105,113 +96,86 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, forgetting earlier notes, and return them as stored."""
-        version = self.head.version + 1
-        staged = self.stage(rows)
-        self._commit(Commit(version, rows.schema.jsonValue(), staged.files, [staged.folder], notes))
-        return staged.rows
+        self._commit(Commit(self.head.version + 1, rows.schema.jsonValue(), self._write(rows), notes))
+        return self.read(at=self._head)
 
     def adopt(self, path: str, schema: T.StructType, **notes) -> None:
         """Make existing Parquet data the whole table. It must stay where it is, as it is not copied.
 
         Data in partition folders is copied, because its files alone do not hold all columns.
         """
-        if any(entry.is_folder for entry in self._files.entries(path)):
+        source = Files(self.spark, path)
+        if source.has_subfolders(path):
             self.replace(self.spark.read.schema(schema).parquet(path).select(*schema.names), **notes)
         else:
-            self._commit(Commit(self.head.version + 1, schema.jsonValue(), self._sizes(path), [], notes))
+            self._commit(Commit(self.head.version + 1, schema.jsonValue(), {WHOLE: [source.absolute(path)]}, notes))
 
     def annotate(self, **notes) -> None:
         """Commit notes without touching any row."""
-        head = self.head
-        self._commit(Commit(head.version + 1, head.schema, head.files, head.whole_folders, head.notes | notes))
-
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows that must be looked at before they are appended, so that they are written only once."""
-        folder = f"{self.path}/data/{uuid4().hex}"
-        return Staged(written(rows, folder), folder, self._sizes(folder))
-
-    def append(self, *parts: DataFrame | Staged, **notes) -> None:
-        self._change(parts, notes)
-
-    def merge(self, rows: DataFrame, stale: DataFrame, within: Column | None = None, **notes) -> None:
-        """Drop the rows whose key is in ``stale`` and add ``rows``, rewriting only files that lose a row.
-
-        ``within`` is a condition that all stale rows meet; it lets the search for them skip most of the table.
-        """
-        scope = F.lit(True) if within is None else within
-        touched = self._files_with(lambda stored: matching(sieved(stored.where(scope), stale), stale))
-        self._change([rows], notes, touched, lambda stored: not_matching(stored, stale))
-
-    def replace_where(self, condition: Column, rows: DataFrame, **notes) -> None:
-        """Put ``rows`` in place of the rows that meet the condition, such as those of one day."""
-        touched = self._files_with(lambda stored: stored.where(condition))
-        self._change([rows], notes, touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        self._extend(self.head.schema, {}, (), notes)
+
+    def append(self, rows: DataFrame, replacing: Collection[str] = (), **notes) -> None:
+        """Add the rows, and drop what the partitions ``replacing`` held before."""
+        schema = self.head.schema or rows.schema.jsonValue()
+        self._extend(schema, self._write(rows.to(T.StructType.fromJson(schema).toNullable())), replacing, notes)
+
+    def replace_partition(self, name: str, rows: DataFrame, **notes) -> DataFrame:
+        """Make ``rows`` the whole of one partition, and return them as stored."""
+        folder = self.new_folder()
+        rows.write.parquet(folder)
+        self._extend(rows.schema.jsonValue(), {name: [folder]}, [name], notes)
+        return self.read([name], self._head)
+
+    def merge(self, rows: DataFrame, stale: DataFrame, **notes) -> None:
+        """Drop the rows that agree with one of ``stale``, rewriting only their partitions, and add ``rows``."""
+        self.create(rows.schema)
+        touched = self.partitions_of(stale)
+        kept = not_matching(self.read(touched), stale)
+        self.append(kept.unionByName(rows.select(*kept.columns)), touched, **notes)
+
+    def new_folder(self) -> str:
+        return self._files.new_folder(f"{self.path}/data")
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that the latest versions do not need. While no job is writing, they are safe to remove."""
-        latest, data = self.head.version, f"{self.path}/data"
-        kept = map(self._read_commit, range(latest, max(latest - max(keep_versions, 1), 0), -1))
-        needed = {_folder_of(path) for commit in kept for path in commit.files}
-        folders = self._files.entries(data) if self._files.exists(data) else []
-        return [folder.path for folder in folders if folder.path not in needed]
-
-    def _files_with(self, wanted: Filter) -> list[str]:
-        """The files that may hold a wanted row. A table no larger than a small file is not worth searching.
-
-        The search collects at most one name per file.
-        """
-        files = self.head.files
-        if sum(files.values()) <= SMALL_BYTES:
-            return list(files)
-        located = self.read().withColumn("_file", F.col("_metadata.file_name"))
-        names = {unquote(row["_file"]) for row in wanted(located).select("_file").distinct().collect()}
-        return [path for path in files if path.rpartition("/")[2] in names]
-
-    def _change(
-        self,
-        parts: Sequence[DataFrame | Staged],
-        notes: dict,
-        touched: Collection[str] = (),
-        kept: Filter | None = None,
-    ) -> None:
-        added = [part for part in parts if isinstance(part, Staged)]
-        to_write = [part for part in parts if not isinstance(part, Staged)]
+        latest = self.head.version
+        kept = map(self.version, range(latest, max(latest - max(keep_versions, 1), 0), -1))
+        return self._files.other_folders(f"{self.path}/data", set().union(*map(self._needed, kept)))
+
+    def forget_earlier_versions(self) -> list[str]:
+        """Remove the unused folders that this run has made, and return those that earlier runs left."""
+        self._files.discard_own(f"{self.path}/data", self._needed(self.head))
+        return self.unused_folders()
+
+    def _needed(self, commit: Commit) -> set[str]:
+        return {folder.partition("/partition=")[0] for folder in commit.folders()}
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        folder = self.new_folder()
+        if self._by is None:
+            rows.write.parquet(folder)
+            return {WHOLE: [folder]}
+        grouped = rows.withColumn("partition", self._by).hint("rebalance", "partition")
+        grouped.write.partitionBy("partition").parquet(folder)
+        return {entry.name.removeprefix("partition="): [entry.path] for entry in self._files.entries(folder)}
+
+    def _extend(self, schema: dict, added: dict[str, list[str]], dropped: Collection[str], notes: dict) -> None:
         head = self.head
-        schema = head.schema or (added[0].rows if added else to_write[0]).schema.jsonValue()
-        to_write = [rows.to(T.StructType.fromJson(schema).toNullable()) for rows in to_write]
-        if touched:
-            to_write.append(kept(self._scan(head, touched)))
-
-        untouched = head.files.keys() - touched
-        small = [path for path in untouched if head.files[path] < SMALL_BYTES]
-        if len(small) > MAX_SMALL_FILES:
-            untouched.difference_update(small)
-            packed_files = math.ceil(sum(head.files[path] for path in small) / PACKED_BYTES)
-            to_write.append(self._scan(head, small).coalesce(packed_files))
-        if to_write:
-            added.append(self.stage(union_all(to_write)))
-
-        files = {path: size for path, size in head.files.items() if path in untouched}
-        broken = {_folder_of(path) for path in head.files.keys() - untouched}
-        folders = [folder for folder in head.whole_folders if folder not in broken]
-        for staged in added:
-            files |= staged.files
-            folders.append(staged.folder)
-        self._commit(Commit(head.version + 1, schema, files, folders, head.notes | notes))
-
-    def _scan(self, commit: Commit, paths: Collection[str]) -> DataFrame:
-        schema = T.StructType.fromJson(commit.schema)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
-
-    def _sizes(self, path: str) -> dict[str, int]:
-        return {entry.path: entry.size for entry in self._files.entries(path)}
+        kept = {name: folders for name, folders in head.partitions.items() if name not in dropped}
+        grown = {name: kept.get(name, []) + folders for name, folders in added.items()}
+        self._commit(Commit(head.version + 1, schema, kept | grown, head.notes | notes))
 
     def _commit(self, commit: Commit) -> None:
         self._files.create(self._commit_path(commit.version), json.dumps(asdict(commit)).encode())
         self._head = commit
 
-    def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._files.read(self._commit_path(version))))
-
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
+
+
+def parquet_relation(folders: list[str]) -> str:
+    """The folders as one relation in Spark SQL."""
+    parent = commonprefix(folders).rpartition("/")[0] + "/"
+    names = ",".join(folder.removeprefix(parent) for folder in folders)
+    pattern = f"{parent}{{{names}}}" if len(folders) > 1 else folders[0]
+    return f"parquet.`{pattern.replace('`', '``')}`"

@@ -1,9 +1,8 @@
 """Dropping retries from the event stream.
 
 A retry can come weeks late and even belong to another account, so it must be able to take back the copy that
-it beats. Rewriting stored files for a few such rows would make every batch as costly as days of data. Instead
-copies go into a log that only grows: with a ``weight`` of 1 when they win, and of -1 when they are beaten. Any
-count or sum over the log, taken with the weights, is then a count or sum over the silver events.
+it beats. The keys of all copies go into a log that only grows: with a ``weight`` of 1 when they win, and of -1 when
+they are beaten. Any count or sum over the log, taken with the weights, is a count or sum over the silver events.
 """
 
 from __future__ import annotations
@@ -16,17 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.cleaning.silver import RETRY_KEY, drop_retries, newest_copy_first, usable_events
-from holdfast.operators.joins import lookup, not_matching, sieved
+from holdfast.operators.joins import lookup, not_matching
 from holdfast.operators.ranking import first_per_key
 from holdfast.schemas import EVENTS
 from holdfast.sources.literal import empty_table
-from holdfast.sources.table import Staged
-from holdfast.streaming.job import Batch, StreamJob, on_dates_of
+from holdfast.streaming.job import Batch, StreamJob
 
 # The raw columns that decide which copy of an event wins, and for which account.
 COPY_COLUMNS = ("event_id", "ingested_at", "admin_email", *RETRY_KEY)
-# What every log keeps of a copy.
-BASIC_COLUMNS = ("event_id", "account_id", "event_date", "ingested_at")
 
 _IDENTITY = ("event_id", "ingested_at")
 # Retries are recognised by raw values, which the log keeps under these names beside any cleaned ones.
@@ -35,57 +31,41 @@ _KEY = (*_RAW_NAMES.values(), "event_date")
 
 
 class CopyChanges(NamedTuple):
-    """A batch's new log rows, the same in the form in which they are appended, and a condition on their dates."""
+    """A batch's raw events that now stand, with their accounts; its new log rows; and the dates of both."""
 
+    winners: DataFrame
     rows: DataFrame
-    parts: tuple[DataFrame | Staged, ...]
-    dates: Column
+    dates: list[str]
 
 
 class WinningCopies:
-    """A job's log of copies. ``columns`` select from a raw event with its account, and include ``BASIC_COLUMNS``."""
+    """A job's log of copies. Besides their keys it keeps the ``details``, which select from a raw event."""
 
-    def __init__(
-        self, job: StreamJob, directory: DataFrame, as_of: date, columns: Sequence[Column | str] = BASIC_COLUMNS
-    ):
-        self._directory, self._as_of, self._columns = directory, as_of, columns
-        self.log = job.table("events", self._winners(empty_table(job.spark, EVENTS.schema)).schema)
-
-    def _winners(self, events: DataFrame) -> DataFrame:
+    def __init__(self, job: StreamJob, directory: DataFrame, as_of: date, details: Sequence[Column] = ()):
+        self._directory, self._as_of = directory, as_of
         raw = (F.col(name).alias(alias) for name, alias in _RAW_NAMES.items())
-        winners = drop_retries(usable_events(events, self._directory, self._as_of))
-        return winners.select(*self._columns, *raw, F.lit(1).alias("weight"))
+        self._columns = [*_IDENTITY, "account_id", "event_date", *raw, *details, F.lit(1).alias("weight")]
+        schema = self._newest(empty_table(job.spark, EVENTS.schema)).select(*self._columns).schema
+        self.log = job.table("copies", schema, by="event_date")
+
+    def _newest(self, events: DataFrame) -> DataFrame:
+        return drop_retries(usable_events(events, self._directory, self._as_of))
 
     def changes(self, batch: Batch, events: DataFrame) -> CopyChanges:
         """What these raw events add to the log. Nothing takes effect until ``commit``."""
-        staged = self.log.stage(self._winners(events).sortWithinPartitions("event_date"))
-        dates = on_dates_of(staged.rows, "event_date")
+        arrivals = batch.keep(self._newest(events))
+        dates = self.log.partitions_of(arrivals)
 
         # A logged copy was beaten only by a newer one, so the newest with a key is the one that stands.
-        challengers = staged.rows.select(*_KEY, F.struct(*_IDENTITY).alias("new"))
-        candidates = sieved(self.log.read().where(dates & (F.col("weight") > 0)), challengers.drop("new"))
+        challengers = arrivals.select(*self._columns).select(*_KEY, F.struct(*_IDENTITY).alias("new"))
+        candidates = self.log.read(dates).where(F.col("weight") > 0)
         rivals = batch.keep(first_per_key(lookup(candidates, challengers, _KEY), _KEY, newest_copy_first()))
         tie_won = (F.col("new.ingested_at") == F.col("ingested_at")) & (F.col("new.event_id") < F.col("event_id"))
         beaten = (F.col("new.ingested_at") > F.col("ingested_at")) | tie_won
         taken_back = rivals.where(beaten).drop("new").withColumn("weight", F.lit(-1))
 
-        losers = rivals.where(~beaten).select("new.*")
-        if losers.isEmpty():
-            return CopyChanges(staged.rows.unionByName(taken_back), (staged, taken_back), dates)
-        rows = not_matching(staged.rows, losers).unionByName(taken_back)
-        return CopyChanges(rows, (rows,), dates)
+        winners = not_matching(arrivals, rivals.where(~beaten).select("new.*"))
+        return CopyChanges(winners, winners.select(*self._columns).unionByName(taken_back), dates)
 
     def commit(self, batch: Batch, changes: CopyChanges) -> None:
-        batch.append(self.log, *changes.parts)
-
-    def standing(self) -> DataFrame:
-        """The one copy of each event that has not been beaten."""
-        log = self.log.read()
-        standing = not_matching(log.where(F.col("weight") > 0), log.where(F.col("weight") < 0).select(*_IDENTITY))
-        return standing.drop("weight", *_RAW_NAMES.values())
-
-    def settle(self, batch: Batch) -> None:
-        """Drop beaten copies, and the rows that take them back, from the stored files."""
-        log = self.log.read()
-        beaten = batch.keep(log.where(F.col("weight") < 0).select(*_IDENTITY, "event_date"))
-        self.log.merge(log.limit(0), beaten, on_dates_of(beaten, "event_date"))
+        batch.append(self.log, changes.rows)

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.cleaning.silver import silver_event_columns
+from holdfast.cleaning.silver import clean_events, silver_event_columns
 from holdfast.functions.numbers import null_if_negative, or_zero
 from holdfast.functions.text import normalized
-from holdfast.operators.joins import sieved, union_all
+from holdfast.operators.joins import union_all
 from holdfast.schemas import EVENTS
-from holdfast.streaming.copies import BASIC_COLUMNS, COPY_COLUMNS, WinningCopies
+from holdfast.sources.literal import empty_table
+from holdfast.streaming.copies import COPY_COLUMNS, WinningCopies
 from holdfast.streaming.job import Batch, StreamJob
 
 
@@ -25,22 +26,24 @@ def is_error() -> Column:
 
 
 class SilverEvents(StreamJob):
-    """Keeps the silver events current. Copies that retries replace leave the files every ``settle_every`` batches."""
+    """Keeps the stored silver events current. A batch rewrites only the dates on which a retry replaces a row."""
 
     inputs = {"events": EVENTS.schema.names}
 
-    def __init__(self, folder: str, directory: DataFrame, as_of: date, settle_every: int = 24):
+    def __init__(self, folder: str, directory: DataFrame, as_of: date):
         super().__init__(directory.sparkSession, folder)
-        self.copies = WinningCopies(self, directory, as_of, silver_event_columns())
-        self.settle_every = settle_every
+        self.copies = WinningCopies(self, directory, as_of)
+        schema = clean_events(empty_table(self.spark, EVENTS.schema), directory, as_of).schema
+        self.silver = self.table("silver_events", schema, by="event_date")
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
-        self.copies.commit(batch, self.copies.changes(batch, events))
-        if (batch.number + 1) % self.settle_every == 0:
-            self.copies.settle(batch)
+        changes = self.copies.changes(batch, events)
+        beaten = changes.rows.where(F.col("weight") < 0).select("event_id", "ingested_at", "event_date")
+        batch.merge(self.silver, changes.winners.select(*silver_event_columns()), beaten)
+        self.copies.commit(batch, changes)
 
     def read(self) -> DataFrame:
-        return self.copies.standing()
+        return self.silver.read()
 
 
 class DailyUsage(StreamJob):
@@ -60,13 +63,13 @@ class DailyUsage(StreamJob):
             is_error().alias("is_error"),
             null_if_negative(F.col("duration_sec")).alias("duration_sec"),
         ]
-        self.copies = WinningCopies(self, directory, as_of, [*BASIC_COLUMNS, *details])
-        self.totals = self.table("daily_usage", self._COLUMNS)
+        self.copies = WinningCopies(self, directory, as_of, details)
+        self.totals = self.table("daily_usage", self._COLUMNS, by="event_date")
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
         changes = self.copies.changes(batch, events)
         day, weight, is_new = ["account_id", "event_date"], F.col("weight"), F.col("is_new")
-        earlier = sieved(self.copies.log.read().where(changes.dates), changes.rows.select(*day, "user_id"))
+        earlier = self.copies.log.read(changes.dates)
         sums = {
             "events": weight,
             "error_events": F.when(F.col("is_error"), weight),
@@ -84,14 +87,12 @@ class DailyUsage(StreamJob):
         )
         joined_or_left = F.signum("events_now") - F.signum(F.col("events_now") - F.col("events"))
         steps = per_user.withColumn("users", F.when(F.isnull("user_id"), 0).otherwise(joined_or_left.cast("long")))
-        stored = sieved(self.totals.read().where(changes.dates), changes.rows.select(*day))
-        totals = batch.keep(
-            union_all([steps, stored], fill=True)
+        totals = (
+            union_all([steps, self.totals.read(changes.dates)], fill=True)
             .groupBy(*day)
-            .agg(F.bool_or(is_new).alias("is_new"), *(F.sum(name).alias(name) for name in (*sums, "users")))
-            .where(is_new)
+            .agg(*(F.sum(name).alias(name) for name in (*sums, "users")))
         )
-        batch.merge(self.totals, totals.where(F.col("events") > 0), totals.select(*day), changes.dates)
+        batch.append(self.totals, totals.where(F.col("events") > 0), replacing=changes.dates)
         self.copies.commit(batch, changes)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder of tables, and batches that take effect exactly once.
 
 No row may be dropped for lateness, so no watermark could ever bound a state store. The jobs keep their state
-in stored tables instead, and each batch looks only at the dates and keys that it brings.
+in stored tables instead, partitioned by date, and a batch reads and writes only the dates that it brings.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.functions.numbers import any_of
 from holdfast.operators.joins import union_all
 from holdfast.schemas import TableSpec
 from holdfast.sources.scratch import Scratch
-from holdfast.sources.table import Staged, Table
+from holdfast.sources.table import Table
 
 MAX_DAY_RANGES = 8
 
@@ -49,14 +48,6 @@ def day_ranges(rows: DataFrame, day_no: Column) -> list[tuple[int, int]]:
     return list(zip(ends[::2], ends[1::2]))
 
 
-def on_dates_of(rows: DataFrame, day: str) -> Column:
-    """A condition on the column ``day`` that holds for all the rows' dates, and lets a scan skip most others."""
-    return any_of(
-        F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
-        for first, last in day_ranges(rows, F.unix_date(day))
-    )
-
-
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. Its writes carry its number, and are skipped on a table that already has them.
@@ -74,13 +65,13 @@ class Batch:
     def is_in(self, table: Table) -> bool:
         return table.notes.get("batch", -1) >= self.number
 
-    def append(self, table: Table, *parts: DataFrame | Staged) -> None:
+    def append(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
         if not self.is_in(table):
-            table.append(*parts, batch=self.number)
+            table.append(rows, replacing, batch=self.number)
 
-    def merge(self, table: Table, rows: DataFrame, stale: DataFrame, within: Column | None = None) -> None:
+    def merge(self, table: Table, rows: DataFrame, stale: DataFrame) -> None:
         if not self.is_in(table):
-            table.merge(rows, stale, within, batch=self.number)
+            table.merge(rows, stale, batch=self.number)
 
 
 class StreamJob(ABC):
@@ -93,9 +84,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, columns: str | StructType) -> Table:
+    def table(self, name: str, columns: str | StructType, by: Column | str | None = None) -> Table:
         """One of the job's tables, created empty with these columns if it is not there yet."""
-        table = Table(self.spark, f"{self.folder}/{name}")
+        table = Table(self.spark, f"{self.folder}/{name}", by)
         table.create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
         return table
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
-from holdfast.ingest.loading import file_outcomes, load_exports, write_audit
-from holdfast.sources.deliveries import find_exports
+from holdfast.ingest.loading import load_exports, read_audit
+from holdfast.sources.deliveries import delivery_time, find_exports
 from holdfast.sources.files import Files
 from holdfast.sources.lakehouse import Lakehouse
 from holdfast.streaming.job import Batch, StreamJob
@@ -20,14 +22,17 @@ class ContinuousLoad(StreamJob):
 
     Headers differ from file to file and a file loads whole or not at all, which a stream of rows with one schema
     cannot express. So the stream carries the arriving files, and each batch hands them to the ordinary loader.
+    ``single_line`` is as in ``find_exports``. With ``publish``, the catalog follows every batch.
     """
 
     inputs = {"files": ["file_path"]}
 
-    def __init__(self, lake: Lakehouse, inbox: str, folder: str):
+    def __init__(
+        self, lake: Lakehouse, inbox: str, folder: str, single_line: Collection[str] = (), publish: bool = False
+    ):
         super().__init__(lake.spark, folder)
-        self.lake = lake
-        self.inbox = inbox
+        self.lake, self.inbox, self.single_line, self.publish = lake, inbox, single_line, publish
+        self._loaded_until: datetime | None = None
 
     def watch_inbox(self, files_per_batch: int = 10_000) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
@@ -37,12 +42,18 @@ class ContinuousLoad(StreamJob):
     def apply(self, batch: Batch, files: DataFrame) -> None:
         arrived = {unquote(urlsplit(row.file_path).path) for row in files.collect()}
         arrived |= {path.rpartition("/")[0] for path in arrived}
-        exports, inbox = find_exports(self.spark, self.inbox), Files(self.spark, self.inbox)
+        # Deliveries that are done with are opened again only if a file has come late into one.
+        times = [moment for path in arrived for moment in map(delivery_time, path.split("/")) if moment]
+        since = self._loaded_until and min([self._loaded_until, *times])
+        exports = find_exports(self.spark, self.inbox, single_line=self.single_line, since=since)
+        inbox = Files(self.spark, self.inbox)
         places = [at for at, export in enumerate(exports) if unquote(urlsplit(inbox.uri(export.path)).path) in arrived]
         if places:
             # Earlier exports come along, in case the stream has not shown them yet. Those already met are skipped.
             load_exports(self.lake, exports[: places[-1] + 1])
-            write_audit(self.lake)
+            self._loaded_until = max(times, default=self._loaded_until)
+            if self.publish:
+                self.lake.publish()
 
     def read(self) -> DataFrame:
-        return file_outcomes(self.lake)
+        return read_audit(self.lake)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.cleaning.silver import RETRY_KEY, has_happened
-from holdfast.functions.dates import SECONDS_PER_DAY, epoch_day, epoch_second
+from holdfast.functions.dates import SECONDS_PER_DAY, epoch_day, epoch_second, utc_date
 from holdfast.functions.numbers import any_of
 from holdfast.operators.intervals import merge_intervals
-from holdfast.operators.joins import matching, not_matching, sieved
+from holdfast.operators.joins import matching, not_matching
 from holdfast.streaming.job import Batch, StreamJob, day_ranges
 
 SESSION_GAP_SECONDS = 1800
@@ -25,20 +25,21 @@ class UserSessions(StreamJob):
     """
 
     inputs = {"events": RETRY_KEY}
+    _SEEN = "org_id string, user_id string, event_type string, second long"
+    _SESSIONS = "org_id string, user_id string, session_start timestamp, session_end timestamp, events long"
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.as_of, self.gap = as_of, gap_seconds
-        self.seen = self.table("seen", "org_id string, user_id string, event_type string, second long")
-        self.sessions = self.table(
-            "sessions", "org_id string, user_id string, session_start timestamp, session_end timestamp, events long"
-        )
+        self.seen = self.table("seen", self._SEEN, by=F.date_from_unix_date(epoch_day(F.col("second"))))
+        self.sessions = self.table("sessions", self._SESSIONS, by=utc_date("session_start"))
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
-        arrivals = self.seen.stage(self._timed(events))
-        days = day_ranges(arrivals.rows, epoch_day(F.col("second")))
+        arrivals = batch.keep(self._timed(events))
+        days = day_ranges(arrivals, epoch_day(F.col("second")))
         periods = [(first * SECONDS_PER_DAY, (last + 1) * SECONDS_PER_DAY) for first, last in days]
-        moments = self._new_moments(batch, arrivals.rows, periods)
+        unseen = batch.keep(not_matching(arrivals, self.seen.read(self.seen.partitions_of(arrivals))))
+        moments = self._moments(unseen)
 
         in_reach = any_of(
             (F.col("session_end") >= F.timestamp_seconds(F.lit(start - self.gap)))
@@ -53,8 +54,8 @@ class UserSessions(StreamJob):
             F.col("weight").alias("events"),
         )
         stale = reopened.select(*_USER, F.timestamp_seconds("start").alias("session_start"))
-        batch.merge(self.sessions, merged, stale, in_reach)
-        batch.append(self.seen, arrivals)
+        batch.merge(self.sessions, merged, stale)
+        batch.append(self.seen, unseen)
 
     def _timed(self, events: DataFrame) -> DataFrame:
         """The distinct events that have a user and a valid time, with that time in seconds."""
@@ -63,14 +64,11 @@ class UserSessions(StreamJob):
             .select(*_USER, "event_type", epoch_second("event_date", "event_time").alias("second"))
             .dropna(subset=["user_id", "second"])
             .distinct()
-            .sortWithinPartitions("second")
         )
 
-    def _new_moments(self, batch: Batch, arrivals: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
-        """The arrivals that no earlier batch brought, each as an interval of no length."""
-        seen = self.seen.read().where(any_of(F.col("second").between(*period) for period in periods))
-        repeats = batch.keep(matching(sieved(seen, arrivals), arrivals))
-        return not_matching(arrivals, repeats).select(
+    def _moments(self, events: DataFrame) -> DataFrame:
+        """Each event as an interval of no length."""
+        return events.select(
             "org_id",
             F.trim("user_id").alias("user_id"),
             F.col("second").alias("start"),
@@ -88,7 +86,7 @@ class UserSessions(StreamJob):
         )
         days = F.explode(F.sequence(epoch_day(F.col("start") - self.gap), epoch_day(F.col("end") + self.gap)))
         active = moments.select(*_USER, epoch_day(F.col("start")).alias("day"))
-        return matching(sieved(intervals.withColumn("day", days), active), active.distinct()).drop("day").distinct()
+        return matching(intervals.withColumn("day", days), active.distinct()).drop("day").distinct()
 
     def read(self) -> DataFrame:
         return self.sessions.read()

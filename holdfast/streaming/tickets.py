@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from holdfast.cleaning import silver
 from holdfast.functions.numbers import or_zero
-from holdfast.operators.joins import lookup, sieved
+from holdfast.operators.joins import lookup
 from holdfast.operators.ranking import top_per_group
 from holdfast.schemas import TICKETS
 from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
 from holdfast.scoring.signals import critical_ticket_points, is_live, is_open_critical
 from holdfast.streaming.copies import COPY_COLUMNS, WinningCopies
 from holdfast.streaming.events import is_error
-from holdfast.streaming.job import Batch, StreamJob, on_dates_of, widened
+from holdfast.streaming.job import Batch, StreamJob, widened
 
 
 class TicketEscalations(StreamJob):
@@ -67,27 +67,27 @@ class ErrorsBeforeTickets(StreamJob):
 
     inputs = {"tickets": ["ticket_id", "requester_email", "created_date"], "events": COPY_COLUMNS}
     _TICKET_COLUMNS = "ticket_id string, account_id string, created_date date"
+    _MATCH_COLUMNS = f"{_TICKET_COLUMNS}, error_events long, last_error_date date"
 
     def __init__(self, folder: str, directory: DataFrame, as_of: date, days_before: int = 2):
         super().__init__(directory.sparkSession, folder)
         self.directory, self.days_before = directory, days_before
         self.errors = WinningCopies(self, directory, as_of)
-        self.tickets = self.table("tickets", self._TICKET_COLUMNS)
-        self.matches = self.table("matches", f"{self._TICKET_COLUMNS}, error_events long, last_error_date date")
+        self.tickets = self.table("tickets", self._TICKET_COLUMNS, by="created_date")
+        self.matches = self.table("matches", self._MATCH_COLUMNS, by="created_date")
 
     def apply(self, batch: Batch, tickets: DataFrame, events: DataFrame) -> None:
         # Copies of an event share its raw type, so other types can be left out before retries are dropped.
         changes = self.errors.changes(batch, events.where(is_error()))
         dated = silver.clean_tickets(widened(tickets, TICKETS), self.directory).where(F.isnotnull("created_date"))
-        new_tickets = self.tickets.stage(dated.select("ticket_id", "account_id", "created_date"))
+        new_tickets = batch.keep(dated.select("ticket_id", "account_id", "created_date"))
 
         ticket_day = ["account_id", "created_date"]
         after_errors = changes.rows.select("account_id", _days("event_date", 0, self.days_before).alias("created_date"))
-        touched = batch.keep(new_tickets.rows.select(*ticket_day).unionByName(after_errors).distinct())
+        touched = batch.keep(new_tickets.select(*ticket_day).unionByName(after_errors).distinct())
         looked_at = touched.withColumn("event_date", _days("created_date", -self.days_before, 0))
-        stored = self.errors.log.read().where(on_dates_of(looked_at, "event_date"))
         daily_errors = (
-            sieved(stored, looked_at.select("account_id", "event_date"))
+            self.errors.log.read(self.errors.log.partitions_of(looked_at))
             .unionByName(changes.rows)
             .groupBy("account_id", "event_date")
             .agg(F.sum("weight").alias("errors"))
@@ -98,9 +98,8 @@ class ErrorsBeforeTickets(StreamJob):
             .groupBy(*ticket_day)
             .agg(F.sum("errors").alias("error_events"), F.max("event_date").alias("last_error_date"))
         )
-        ticket_dates = on_dates_of(touched, "created_date")
-        candidates = sieved(self.tickets.read().where(ticket_dates), touched).unionByName(new_tickets.rows)
-        batch.merge(self.matches, lookup(candidates, totals, ticket_day), touched, ticket_dates)
+        candidates = self.tickets.read(self.tickets.partitions_of(touched)).unionByName(new_tickets)
+        batch.merge(self.matches, lookup(candidates, totals, ticket_day), touched)
         batch.append(self.tickets, new_tickets)
         self.errors.commit(batch, changes)
 

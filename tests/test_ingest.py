@@ -1,13 +1,20 @@
 """Loads of small CSV deliveries, whose records and faults are made up for the tests."""
 
+import os
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
+from holdfast.cleaning.silver import clean_layer
+from holdfast.ingest.bronze import BronzeTable
 from holdfast.ingest.history import update_account_history
-from holdfast.ingest.loading import create_layers, load_exports, quarantine_exports, write_audit
-from holdfast.schemas import ACCOUNTS, CONTRACTS, SOURCE_TABLES
+from holdfast.ingest.loading import create_layers, load_exports, quarantine_exports, read_audit
+from holdfast.plans.described import ingest_described
+from holdfast.schemas import ACCOUNTS, CONTRACTS, DATE, EVENTS, INT, SOURCE_TABLES, TEXT, TableSpec
 from holdfast.sources.deliveries import find_exports
 from tests.catalogue import EVERYTHING
-from tests.support import LOADED, account, deliver, hours_later, layer, stopping_at, tuples
+from tests.support import LOADED, account, contract, deliver, event, hours_later, layer, stopping_at, ticket, tuples
 
 ACCOUNT_HEADER = "account_id,company_name,billing_email"
 
@@ -36,7 +43,7 @@ def exports(spark, lake, tmp_path):
 
 
 def assert_loaded(lake):
-    assert sorted(tuples(write_audit(lake), "file_id", "status", "rows_loaded", "table_rows")) == AUDIT
+    assert sorted(tuples(read_audit(lake), "file_id", "status", "rows_loaded", "table_rows")) == AUDIT
     assert sorted(tuples(lake.bronze(ACCOUNTS).read(), "account_id", "plan", "health_score", "ingested_at")) == [
         ("a", "Team", None, LOADED),
         ("b", "Pro", 7, hours_later(1)),
@@ -101,16 +108,74 @@ def test_damaged_files_are_rejected_and_parts_are_read_by_their_own_headers(spar
     # The damage is made up for the test.
     inbox = tmp_path / "inbox"
     deliver(inbox, 19, "crm_accounts.1.csv")
-    deliver(inbox, 19, "crm_accounts.2.csv", f"{ACCOUNT_HEADER},plan", "a,A,x@a,Team", "b,B,x@")
+    deliver(inbox, 19, "crm_accounts.2.csv", f"{ACCOUNT_HEADER},plan", "a,A,x@a,Team", "b,B,x@b,Team,")
     deliver(inbox, 19, "crm_accounts.3.csv", f"{ACCOUNT_HEADER},plan,plan", "a,A,x@a,Team,Pro")
     deliver(inbox, 19, "crm_accounts.4.csv").write_bytes(bytes(range(256)) * 40)
     deliver(inbox, 19, "crm_accounts.5.csv/part-1", ACCOUNT_HEADER, "a,A,x@a")
     deliver(inbox, 19, "crm_accounts.5.csv/part-2", "billing_email,company_name,account_id", "x@b,B,b")
     load_exports(lake, find_exports(spark, str(inbox)))
-    assert dict(tuples(write_audit(lake), "file_id", "status")) == {1: "erro", 2: "erro", 3: "erro", 4: "erro", 5: "ok"}
+    assert dict(tuples(read_audit(lake), "file_id", "status")) == {1: "erro", 2: "erro", 3: "erro", 4: "erro", 5: "ok"}
     assert sorted(tuples(lake.bronze(ACCOUNTS).read(), "account_id", "billing_email")) == [("a", "x@a"), ("b", "x@b")]
 
 
+def test_a_replaced_file_loads_even_if_it_is_older_than_its_neighbours(spark, lake, tmp_path):
+    def put(name, modified, *lines):
+        (tmp_path / name).write_text("\n".join(lines))
+        os.utime(tmp_path / name, (modified, modified))
+
+    put("support_tickets.csv", 9000, "ticket_id,org_id,requester_email", "t,1,x@a")
+    for modified, name in [(1000, "Old"), (2000, "New")]:
+        put("crm_accounts.csv", modified, ACCOUNT_HEADER, f"a,{name},x@a")
+        load_exports(lake, find_exports(spark, str(tmp_path)))
+    assert tuples(lake.bronze(ACCOUNTS).read(), "company_name") == [("New",)]
+    assert sorted(tuples(read_audit(lake), "table_name")) == [("crm_accounts",)] * 2 + [("support_tickets",)]
+
+
+def test_scattered_updates_write_only_themselves_until_they_are_folded(spark, lake, tmp_path):
+    create_layers(lake, layer(spark, events=[event(str(number), "a", duration_sec=0) for number in range(5000)]))
+    for hour, step in [(19, 100), (20, 1000)]:
+        updates = (f"{number},org-a,it@a.example,{hour}" for number in range(0, 5001, step))
+        deliver(tmp_path / "inbox", hour, EVENTS.file, "event_id,org_id,admin_email,duration_sec", *updates)
+        load_exports(lake, find_exports(spark, str(tmp_path / "inbox")))
+    files = tmp_path.glob("lake/bronze/user_activity_events/data/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 5000 + 51 + 6
+
+    events, expected = BronzeTable(lake, EVENTS), [(0, 4950), (19, 45), (20, 6)]
+    position = events.position
+    for loads_to_fold in (2, 0):
+        lake.publish()
+        for rows in (events.table.read(), lake.published("bronze", EVENTS.name)):
+            assert rows.schema == EVENTS.schema and sorted(tuples(rows.groupBy("duration_sec").count())) == expected
+        assert (events.fold(), events.position) == (loads_to_fold, position)
+
+
+def test_a_further_table_loads_from_its_description(spark, lake, tmp_path):
+    columns = {"held_on": DATE, "call_id": TEXT, "minutes": INT}
+    calls = TableSpec("calls", columns, needed=("minutes",), date_format="dd/MM/yyyy", key="call_id", file="phone.csv")
+    header = "call_id,held_on,minutes"
+    records = ["a,01/02/2024,5", "b,29/02/2024", "c", "d,2024-02-01,7", "e,30/02/2024"]
+    deliver(tmp_path, 19, "phone.1.csv", header, *records)
+    deliver(tmp_path, 20, "phone.2.csv", header, "a,01/01/2000,9,")
+    deliver(tmp_path, 20, "crm_accounts.3.csv", ACCOUNT_HEADER, "a,A,x@a")
+    audit = ingest_described(lake, str(tmp_path), [calls])
+    assert sorted(tuples(audit, "file_id", "status", "table_rows")) == [(1, "ok", 5), (2, "erro", 5)]
+    held = dict(tuples(lake.bronze(calls).read(), "call_id", "held_on"))
+    assert held == {"a": date(2024, 2, 1), "b": date(2024, 2, 29), "c": None, "d": None, "e": None}
+    assert sorted(tuples(lake.silver(calls).read(), "call_id", "minutes")) == [("a", 5), ("d", 7)]
+
+
+def test_silver_drops_unchecked_rows_that_lack_a_needed_value(spark):
+    bronze = layer(
+        spark,
+        [account("a"), account(None, billing_email="pay@b.example")],
+        [contract("k", "a"), contract(None, "a"), contract("open", "a", end_date=None)],
+        [event("e", "a"), event(None, "a"), event("f", "a", org_id=None), event("g", "a", event_date=None)],
+        [ticket("t", "a"), ticket(None, "a")],
+    )
+    kept = [tuples(rows, spec.key) for spec, rows in zip(SOURCE_TABLES, clean_layer(bronze, LOADED.date()))]
+    assert kept == [[("a",)], [("k",)], [("e",)], [("t",)]]
+
+
 def test_layers_hold_the_raw_tables_unchanged(spark, snapshot):
     raw = {spec.name: spark.read.parquet(f"{snapshot}/{spec.name}.parquet") for spec in SOURCE_TABLES}
     expected = [

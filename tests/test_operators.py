@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.graph import connected_components, nearest_sources
 from holdfast.operators.intervals import merge_intervals
-from holdfast.operators.joins import matching, sieved
 from holdfast.operators.ranking import rank_by_score, running_totals
 from holdfast.operators.similarity import one_edit_pairs, similar_sets
 from holdfast.operators.upsert import upsert_changes
@@ -46,15 +45,6 @@ def test_rank_from_a_histogram_equals_sql_rank(skewed, group):
     assert_same(rank_by_score(skewed, "score", "rank", group), expected)
 
 
-def test_a_sieve_keeps_every_match_and_few_other_rows(spark, settings):
-    rows = spark.range(200_000).select(F.col("id").cast("string"), F.when(F.col("id") % 3 > 0, 1).alias("maybe"))
-    keys = frame(spark, "id string, maybe int", [(str(number), 1 if number % 3 else None) for number in range(2000)])
-    assert sieved(rows, keys) is rows
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert matching(sieved(rows, keys), keys).count() == 2000
-    assert sieved(rows, keys).count() < 4000
-
-
 @pytest.mark.parametrize("reach", [1, 7])
 def test_merged_intervals_equal_a_sweep(spark, reach):
     generator = random.Random(reach)

@@ -1,13 +1,15 @@
 """Whole jobs: their order, their restarts, and the command line. All addresses are made up for the tests."""
 
-import math
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from holdfast.cleaning.silver import clean_layer
 from holdfast.cli import main
 from holdfast.ingest.loading import create_layers, load_exports
 from holdfast.plans.daily import daily_run
+from holdfast.plans.erasure import erase_former_customers
 from holdfast.plans.refresh import refresh_layers
 from holdfast.plans.rescore import rescore, score_bronze
 from holdfast.reports.outbox import Mailing
@@ -44,11 +46,6 @@ def assert_gold_is_current(lake, as_of=AS_OF):
     assert_same(lake.gold.read().drop("scored_at"), full.drop("scored_at"))
 
 
-def traced_rescore(lake):
-    """Rescore by tracing the changes, which tables this small would not otherwise be worth."""
-    return rescore(lake, AS_OF, max_changes_per_account=math.inf)
-
-
 def test_gold_is_not_built_when_a_silver_step_fails(spark, lake):
     create_layers(lake, layer(spark, [account("a")], events=[event("1", "a")]))
     with stopping_at("silver/user_activity_events"):
@@ -93,15 +90,15 @@ def test_rescoring_reaches_accounts_that_no_file_names(spark, lake, tmp_path):
     load_exports(lake, find_exports(spark, str(inbox)))
 
     with stopping_at("gold/churn_score"):
-        traced_rescore(lake)
+        rescore(lake, AS_OF)
     changed = dict.fromkeys(["robbed", "outbid", "beaten", "debtor", "complainer", "a-mover", "heir"], "changed")
     expected = {**changed, "newcomer": "added", "leaver": "removed"}
-    assert sorted(tuples(traced_rescore(lake), "account_id", "change_type")) == sorted(expected.items())
+    assert sorted(tuples(rescore(lake, AS_OF), "account_id", "change_type")) == sorted(expected.items())
     assert_gold_is_current(lake)
 
     version = lake.gold.head.version
     load_exports(lake, find_exports(spark, str(inbox)))
-    assert traced_rescore(lake).isEmpty() and lake.gold.head.version == version
+    assert rescore(lake, AS_OF).isEmpty() and lake.gold.head.version == version
 
 
 def test_rescoring_reads_old_events_where_an_account_may_have_no_recent_ones(spark, lake, tmp_path):
@@ -116,7 +113,7 @@ def test_rescoring_reads_old_events_where_an_account_may_have_no_recent_ones(spa
     renamed = [f"{key},New name,pay@{key}.example,Active" for key in ["silent", "outbid", "never"]]
     deliver(tmp_path / "inbox", 19, "crm_accounts.csv", ACCOUNT_HEADER, *renamed)
     load_exports(lake, find_exports(spark, str(tmp_path / "inbox")))
-    assert traced_rescore(lake).isEmpty()
+    assert rescore(lake, AS_OF).isEmpty()
     assert sorted(tuples(lake.gold.read(), "account_id", "company_name", "engagement_change_pct")) == [
         ("never", "New name", None),
         ("outbid", "New name", -100),
@@ -125,12 +122,12 @@ def test_rescoring_reads_old_events_where_an_account_may_have_no_recent_ones(spa
     ]
 
 
-def test_traced_rescoring_of_odd_deliveries_equals_a_full_refresh(spark, tmp_path):
+def test_rescoring_of_odd_deliveries_equals_a_full_refresh(spark, tmp_path):
     folder = write_odd_snapshot(tmp_path, seed=7)
     lake = Snapshot(spark, folder).lakehouse()
     old = score_bronze(lake, AS_OF)
     load_exports(lake, archived_exports(spark, folder))
-    changes = traced_rescore(lake)
+    changes = rescore(lake, AS_OF)
     assert_gold_is_current(lake)
     assert_same(changes, score_changes(old, lake.gold.read()))
 
@@ -148,6 +145,43 @@ def test_rescoring_starts_over_for_a_new_date_or_a_change_by_hand(spark, lake, t
     assert_gold_is_current(lake, ago(-40))
 
 
+def test_a_stopped_erasure_leaves_no_trace_of_former_customers(spark, lake, tmp_path):
+    same = {"org_id": "shared", "user_id": "u"}
+    accounts = [
+        account("gone", status=" churned "),
+        account("gone-too", status="Churned", billing_email="gone@stays.example"),
+        account("gone-unknown", status="CHURNED", billing_email="none"),
+        account("stays"),
+        account("unsure", status=None),
+    ]
+    events = [
+        event("beaten", "stays", **same),
+        event("retry", "gone", **same, ingested_at=hours_later(1)),
+        event("undated", "gone", event_date=None),
+    ]
+    tickets = [ticket("t", "gone"), ticket("u", "stays")]
+    contracts = [contract("k", "gone-unknown"), contract("l", "stays")]
+    create_layers(lake, layer(spark, accounts, contracts, events, tickets))
+    deliver(tmp_path / "inbox", 19, "support_tickets.csv", "ticket_id,org_id,requester_email", "v,1,X@Gone.example ")
+    load_exports(lake, find_exports(spark, str(tmp_path / "inbox")))
+    with stopping_at("bronze/crm_accounts"):
+        erase_former_customers(lake, AS_OF)
+    assert sorted(tuples(erase_former_customers(lake, AS_OF))) == [
+        ("bronze", "crm_accounts", 5, 3, 2),
+        ("bronze", "crm_contracts", 2, 1, 1),
+        ("bronze", "support_tickets", 3, 2, 1),
+        ("bronze", "user_activity_events", 3, 2, 1),
+        ("gold", "churn_score", 1, 0, 1),
+        ("silver", "crm_accounts", 4, 2, 2),
+        ("silver", "crm_contracts", 2, 1, 1),
+        ("silver", "support_tickets", 3, 2, 1),
+        ("silver", "user_activity_events", 1, 1, 1),
+    ]
+    load_exports(lake, find_exports(spark, str(tmp_path / "inbox")))
+    assert not any("gone" in str(pq.read_table(file).to_pylist()).lower() for file in tmp_path.rglob("*.parquet"))
+    assert_gold_is_current(lake)
+
+
 def test_a_daily_run_that_keeps_stopping_leaves_each_message_once(spark, lake, tmp_path):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "reports")
     deliver(inbox, 19, "crm_accounts.csv", f"{ACCOUNT_HEADER},cs_owner", "a,A,x@a,Active,Kim", "b,B,x@b,Active,Lee")
@@ -200,7 +234,9 @@ def test_the_command_line_runs_the_upkeep_jobs(spark, lake, tmp_path):
     deliver(inbox, 19, "crm_accounts.1.csv", ACCOUNT_HEADER, "b,B,x@b,Active")
     deliver(inbox, 19, "crm_contracts.2.csv", "contract_id,account_id", "k,nobody")
     assert run("check", "--inbox", inbox) == [("crm_contracts", 2, "unknown_account", "account_id", 1)]
-    assert [row[3] for row in run("watch", "--inbox", inbox)] == ["ok", "erro"]
+    assert [row[3] for row in run("watch", "--inbox", inbox, "--single-line", "crm_accounts")] == ["ok", "erro"]
+    assert spark.table("bronze.crm_accounts").count() == 2
+    assert run("fold")[0] == ("crm_accounts", 1)
     assert run("rescore") == [("b", "added", None, 35, None, "Medio")]
     assert run("backfill", "--weeks", 2) == [(ago(7), 0, 2, 0), (AS_OF, 0, 2, 0)]
     assert run("publish", "--url", Database.in_process(spark, "published").url) == [("Medio", 2)]

@@ -1,8 +1,6 @@
-"""Report files, PDF volumes and e-mails. All names and addresses are made up for the tests."""
+"""Report files, PDF volumes and messages. All names and addresses are made up for the tests."""
 
 import csv
-import email
-import email.policy
 import re
 import zlib
 from pathlib import Path
@@ -10,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.reports.days import ReportShelf
 from holdfast.reports.documents import render_documents
 from holdfast.reports.export import export_reports
-from holdfast.reports.mail import package_mails
 from holdfast.reports.outbox import Mailing, queue_alerts
 from holdfast.reports.pdf import draw_volume
 from holdfast.reports.recipients import recipient_directory
@@ -20,6 +18,7 @@ from holdfast.reports.rows import FEED_COLUMNS
 from holdfast.reports.summaries import report_figures
 from holdfast.schemas import RECIPIENT_LINES
 from holdfast.snapshot import Snapshot
+from holdfast.sources.scratch import checkpointed
 from holdfast.sources.table import Table
 from tests.odd_rows import write_odd_snapshot
 from tests.support import AS_OF, ago, by_sql, frame, tuples
@@ -73,7 +72,7 @@ def test_every_report_is_written_apart_and_in_rank_order(gold, expected_lines, s
                     (row["account_id"], int(row["risk_rank"])) for row in csv.DictReader(lines)
                 )
     assert written == expected_lines
-    assert {path.name for path in tmp_path.glob("2024-03-31/*/*")} == {"overall", "owners", "headline", "level_totals"}
+    assert {path.name for path in tmp_path.glob("*/csv/*/*")} == {"overall", "owners", "headline", "level_totals"}
 
 
 def test_a_repeated_export_replaces_only_that_days_reports(spark, gold, expected_lines, tmp_path):
@@ -82,6 +81,17 @@ def test_a_repeated_export_replaces_only_that_days_reports(spark, gold, expected
         export_reports(rows, report_figures(rows), str(tmp_path), day)
     index = Table(spark, f"{tmp_path}/index").read()
     assert dict(tuples(index.groupBy("as_of_date").count())) == {ago(1): len(expected_lines), AS_OF: 1}
+    (only_set,) = tmp_path.glob("2024-03-31/csv/*")
+    assert not list(only_set.glob("owners/report=*")) and list(tmp_path.glob("2024-03-30/csv/*/owners/report=*"))
+    (only_set.parent / "of-another-process").mkdir()
+    assert ReportShelf(spark, str(tmp_path), "csv").replaced_sets() == [f"file:{only_set.parent}/of-another-process"]
+
+
+def test_characters_that_the_fonts_lack_are_counted(gold, tmp_path):
+    rows = gold.limit(1).withColumns({"company_name": F.lit("Café\u2003Москва"), "plan": F.lit("€")})
+    rows = checkpointed(rows.withColumn("cs_owner", F.lit(None).cast("string")))
+    documents = render_documents(rows, report_figures(rows), str(tmp_path), AS_OF, "T")
+    assert tuples(documents, "unprintable_chars") == [(6,)]
 
 
 def test_pdf_volumes_hold_every_line_once_and_in_order(gold, expected_lines, tmp_path):
@@ -123,23 +133,3 @@ def test_messages_escape_names_and_are_queued_once_per_day(spark, gold, lake):
     for text in ("Olá, &lt;b&gt;&amp;&#x27;&quot;!", "31/03/2024", message.mrr_risco_text, f">{message.n_medio}<"):
         assert text in message.body
     assert "<b>" not in message.body and "<risco>" not in message.body
-
-
-def test_each_volume_of_a_routed_report_becomes_one_mail(spark, gold, lake, tmp_path):
-    gold = gold.withColumn("cs_owner", F.when(F.col("risk_rank") == 1, "Zé/..").otherwise("no address"))
-    figures, mailing = report_figures(gold), Mailing(manager_address="boss@cs.example")
-    directory = recipient_directory(frame(spark, RECIPIENT_LINES, [(1, "Zé/..=ze@cs.example")]))
-    documents = render_documents(gold, figures, str(tmp_path), AS_OF, mailing.title, lines_per_volume=20)
-    messages = queue_alerts(lake, figures, directory, AS_OF, mailing)
-    packaged = package_mails(lake, messages, documents, AS_OF, "Avisos <no-reply@cs.example>")
-    rows = packaged.orderBy("recipient", "volume_no")
-    mails = [email.message_from_bytes(content, policy=email.policy.default) for (content,) in tuples(rows, "content")]
-    attachments = [next(mail.iter_attachments()) for mail in mails]
-    assert [(mail["To"], part.get_filename()) for mail, part in zip(mails, attachments)] == [
-        ("boss@cs.example", "churn_resumo_geral_20240331_1-de-2.pdf"),
-        ("boss@cs.example", "churn_resumo_geral_20240331_2-de-2.pdf"),
-        ("ze@cs.example", "churn_zé__20240331.pdf"),
-    ]
-    assert mails[0]["Subject"] == "Risco de Clientes — Resumo Geral 31/03/2024 1-de-2"
-    assert "Olá, Zé/..!" in mails[2].get_body().get_content()
-    assert attachments[2].get_content() == local(documents.where("cs_owner = 'Zé/..'").first().location).read_bytes()

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from holdfast.cleaning import silver
 from holdfast.identity import duplicates
+from holdfast.operators import graph, similarity
+from holdfast.quality import checks
 from holdfast.schemas import ACCOUNTS, EVENTS
+from holdfast.scoring import gold
 from holdfast.snapshot import Snapshot
+from holdfast.sources.scratch import Scratch, checkpointed, written
+from holdfast.streaming.job import widened
 from tests.catalogue import QUERIES
-from tests.support import account, event, final_plan, frame, tuples
+from tests.support import AS_OF, account, event, final_plan, frame, tuples
 
 
 def planned(rows):
@@ -29,25 +34,91 @@ def test_copies_of_an_event_are_thinned_out_before_the_shuffle(spark, snapshot):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_hot_domain_is_split_when_the_directory_is_too_large_to_broadcast(spark, settings):
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan and the number of rows of each intermediate result, in the order in which they are stored."""
+    plans, keep = [], Scratch.keep
+
+    def noting(store):
+        def stored(*arguments):
+            plans.append((final_plan(arguments[-1]), arguments[-1].count()))
+            return store(*arguments)
+
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", noting(keep))
+    for module in (gold, checks):
+        monkeypatch.setattr(module, "checkpointed", noting(checkpointed))
+    return plans
+
+
+def test_the_gold_table_sorts_only_recent_events_and_those_of_contested_customers(
+    spark, snapshot, settings, stored_plans
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    QUERIES["churn_score"](spark, snapshot)
+    sorted_scans = re.findall(r"(?s)WindowGroupLimit[^\n]*Partial.*?FileScan[^\n]*", stored_plans[-1][0])
+    limits = [("GreaterThanOrEqual(event_date,2024-01-31)" in scan, "LeftSemi" in scan) for scan in sorted_scans]
+    assert limits == [(True, False), (False, True)]
+
+
+def test_only_high_risk_accounts_are_stored_for_their_ranks(spark, snapshot, stored_plans):
+    listed = QUERIES["high_risk_accounts"](spark, snapshot).count()
+    assert [rows for _, rows in stored_plans] == [listed]
+
+
+def test_drop_reasons_read_and_link_the_events_once(spark, snapshot, stored_plans):
+    dropped = checks.dropped_rows(Snapshot(spark, snapshot).bronze, AS_OF)
+    assert (stored_plans[0][0] + planned(dropped)).count("FileScan parquet [event_id") == 1
+
+
+def test_the_search_for_the_nearest_account_drops_settled_groups(spark, stored_plans):
+    chain = frame(spark, "group int, node int", [(link, link + end) for link in range(4) for end in (0, 1)])
+    graph.nearest_sources(chain, frame(spark, "node int, label string", [(0, "a")]))
+    assert [rows for _, rows in stored_plans] == [7, 5, 3, 1, 0]
+
+
+@pytest.fixture
+def hot_rows(spark, settings):
+    """Rows of which a third have key 0, under Spark's default treatment of skew, scaled down to their size."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.shuffle.partitions": "40",
         }
     )
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    return spark.range(0, 60_000, 1, 8).select(F.xxhash64("id").alias("id"), key.alias("key"))
+
+
+def test_a_hot_domain_is_split_when_the_directory_is_too_large_to_broadcast(spark, hot_rows):
     directory = silver.domain_directory(
         silver.clean_accounts(frame(spark, ACCOUNTS.schema, [account(str(number)) for number in range(1000)]))
     )
-    owner = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    events = spark.range(0, 90_000, 1, 8).select(
-        F.xxhash64("id"), F.format_string("a@%s.example", owner).alias("address")
+    events = hot_rows.select(
+        *(F.col("id").cast("string").alias(name) for name in ("event_id", "org_id")),
+        F.format_string("a@%s.example", "key").alias("admin_email"),
+        F.lit(AS_OF).alias("event_date"),
     )
-    per_account = silver.link_accounts(events, "address", directory).groupBy("account_id").agg(F.max(events[0]))
+    per_account = silver.link_accounts(events, "admin_email", directory).groupBy("account_id").agg(F.max("event_id"))
     assert "SortMergeJoin(skew=true)" in final_plan(per_account)
+    assert "SortMergeJoin(skew=true)" in final_plan(silver.clean_events(widened(events, EVENTS), directory, AS_OF))
+
+
+@pytest.mark.parametrize("columns", [("node", "group"), ("group", "node")])
+def test_a_hot_group_or_node_is_split_in_graph_searches(hot_rows, stored_plans, columns, tmp_path):
+    memberships = written(hot_rows.toDF(*columns), str(tmp_path / "memberships"))
+    graph.nearest_sources(memberships, checkpointed(memberships.limit(2).select("node", F.lit("a").alias("label"))))
+    assert "skew=true" in stored_plans[0][0]
+
+
+def test_a_common_token_is_split_when_sets_are_ordered(hot_rows):
+    sets = hot_rows.select("id", F.array("key").alias("tokens"))
+    assert "skew=true" in final_plan(similarity._rarest_first(sets))
 
 
 def test_a_domain_shared_by_many_accounts_does_not_multiply_events(spark):

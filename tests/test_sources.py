@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from holdfast.ingest.loading import create_layers
 from holdfast.schemas import ACCOUNTS, CONTRACTS, TICKETS
-from holdfast.sources import table as table_module
 from holdfast.sources.database import Database
 from holdfast.sources.deliveries import find_exports, read_records
+from holdfast.sources.files import Files
 from holdfast.sources.scratch import Scratch, shared_folder
 from holdfast.sources.table import Table
 from tests.support import account, assert_same, deliver, frame, layer, tuples
@@ -38,29 +38,29 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_it(spark, t
     assert (tuples(old), tuples(table.read())) == ([("a", 1)], [("a", 2)])
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_that_lose_a_row(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_BYTES", 0)
-    table.replace(pairs(spark, ("a", 1), ("b", 2)))
-    untouched = set(table.head.files)
-    table.append(pairs(spark, (None, 3), ("d", 4)))
-    touched = table.head.files.keys() - untouched
-    table.merge(pairs(spark, (None, 30), ("e", 5)), stale=pairs(spark, (None, 0)).select("key"))
-    table.replace_where(F.col("key") == "d", pairs(spark, ("d", 40)))
-    assert untouched <= table.head.files.keys() and not touched & table.head.files.keys()
-    assert dict(tuples(table.read())) == {"a": 1, "b": 2, None: 30, "d": 40, "e": 5}
-    assert table.read().count() == 5
+def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path):
+    table = Table(spark, str(tmp_path), by="value")
+    table.replace(pairs(spark, ("a", 1), ("b", 2), (None, 2), ("d", 3)))
+    before = table.head
+    table.merge(pairs(spark, ("e", 1), ("f", 4)), stale=pairs(spark, (None, 2), ("d", 3)))
+    assert set(before.folders()) & set(table.head.folders()) == set(before.folders(["1"]))
+    assert sorted(tuples(table.read())) == [("a", 1), ("b", 2), ("e", 1), ("f", 4)]
+    table.replace_partition("1", pairs(spark, ("g", 1)))
+    assert sorted(tuples(table.read(["1", "2", "3"]))) == [("b", 2), ("g", 1)]
 
 
-def test_small_files_are_packed_as_they_pile_up(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_FILES", 3)
-    for number in range(9):
-        table.append(pairs(spark, ("k", number)))
-    assert len(table.head.files) <= 4
-    assert sorted(tuples(Table(spark, table.path).read(), "value")) == [(number,) for number in range(9)]
+def test_only_folders_of_this_run_are_ever_removed(spark, table, tmp_path):
+    for number in range(2):
+        table.replace(pairs(spark, ("k", number)))
+    theirs = tmp_path / "a table/data/of-an-earlier-run"
+    theirs.mkdir()
+    assert table.forget_earlier_versions() == [f"file:{theirs}"]
+    assert len(list(theirs.parent.iterdir())) == 2 and tuples(table.read()) == [("k", 1)]
+    with pytest.raises(KeyError):
+        Files(spark, str(theirs)).discard(f"file:{theirs}")
 
 
-def test_adopted_files_are_never_changed(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_BYTES", 0)
+def test_adopted_files_are_never_changed(spark, table, tmp_path):
     rows, source = pairs(spark, ("a", 1), ("b", 2)), tmp_path / "raw 100%+é.parquet"
     rows.toPandas().to_parquet(source)
     content = source.read_bytes()
@@ -81,8 +81,9 @@ def test_only_folders_that_recent_versions_do_not_need_are_listed_as_unused(spar
     table, folders = lake.table("ops", "log"), []
     for number in range(3):
         table.replace(pairs(spark, ("k", number)))
-        folders += table.head.paths
-    abandoned = table.stage(pairs(spark, ("never", 0))).folder
+        folders += table.head.folders()
+    abandoned = table.new_folder()
+    pairs(spark, ("never", 0)).write.parquet(abandoned)
     (found,) = lake.tables()
     assert set(found.unused_folders(2)) == {folders[0], abandoned}
     assert set(found.unused_folders(0)) == {*folders[:2], abandoned}
@@ -137,7 +138,9 @@ def test_cells_are_read_by_header_name_and_keep_their_text(spark, tmp_path, line
         "",
         "#é\\,c",
         "short",
+        '"a,""b"",\n,c"',
         "x,d,extra",
+        '"y,",e,',
     ]
     deliver(tmp_path, 19, "support_tickets.csv", *lines, line_end=line_end)
     records = read_records(spark, TICKETS, find_exports(spark, str(tmp_path)))
@@ -145,15 +148,24 @@ def test_cells_are_read_by_header_name_and_keep_their_text(spark, tmp_path, line
         ("a", ' say "hi", \\\r\nnext\nline ', None, None),
         ("b", None, None, None),
         ("c", "#é\\", None, None),
-        (None, "short", None, "short"),
+        (None, "short", None, None),
+        (None, 'a,"b",\n,c', None, None),
         ("d", "x", None, "x,d,extra"),
+        ("e", "y,", None, '"y,",e,'),
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_a_header_is_read_to_its_end_however_long(spark, tmp_path, line_end):
+    names = ["ticket_id", "x" * 200_000, "subject"]
+    deliver(tmp_path, 19, "support_tickets.csv", ",".join(names), "a,b,c", line_end=line_end)
+    assert find_exports(spark, str(tmp_path))[0].columns == names
+
+
 def test_a_single_line_export_is_split_among_tasks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     deliver(tmp_path, 19, "support_tickets.csv", "ticket_id", *map(str, range(3000)), line_end="\r\n")
-    records = read_records(spark, TICKETS, find_exports(spark, str(tmp_path), multiline=False))
+    records = read_records(spark, TICKETS, find_exports(spark, str(tmp_path), single_line=[TICKETS.name]))
     assert records.select(F.spark_partition_id()).distinct().count() > 4
     assert sorted(int(key) for (key,) in tuples(records, "ticket_id")) == list(range(3000))
 

@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.cleaning.silver import clean_events
 from holdfast.schemas import EVENTS, TICKETS
 from holdfast.snapshot import Snapshot
-from holdfast.sources import table as table_module
 from holdfast.sources.scratch import checkpointed
 from holdfast.streaming.events import DailyUsage, SilverEvents
 from holdfast.streaming.job import day_ranges, watch_folder
@@ -35,8 +35,8 @@ SPECS = {"events": EVENTS, "tickets": TICKETS}
 
 # For each SQL definition: how to make its job, the streams that it reads, and the table that it writes last.
 JOBS = {
-    "stream_silver_events": (lambda at, data: SilverEvents(at, data.directory, AS_OF, 2), ["events"], "events"),
-    "stream_daily_usage": (lambda at, data: DailyUsage(at, data.directory, AS_OF), ["events"], "events"),
+    "stream_silver_events": (lambda at, data: SilverEvents(at, data.directory, AS_OF), ["events"], "copies"),
+    "stream_daily_usage": (lambda at, data: DailyUsage(at, data.directory, AS_OF), ["events"], "copies"),
     "stream_user_sessions": (lambda at, data: UserSessions(data.spark, at, AS_OF), ["events"], "seen"),
     "stream_ticket_escalations": (
         lambda at, data: TicketEscalations(at, data.accounts, data.directory),
@@ -46,12 +46,12 @@ JOBS = {
     "stream_errors_before_tickets": (
         lambda at, data: ErrorsBeforeTickets(at, data.directory, AS_OF),
         ["events", "tickets"],
-        "events",
+        "copies",
     ),
     "stream_risk_scores": (
         lambda at, data: LiveScores(at, data.accounts, data.directory, data.contracts, AS_OF),
         ["events", "tickets"],
-        "events",
+        "copies",
     ),
 }
 
@@ -69,8 +69,7 @@ def directory(spark):
 
 
 @pytest.mark.parametrize("definition", JOBS)
-def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, data, definition, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_BYTES", 0)
+def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, data, definition, tmp_path):
     make_job, streams, last_table = JOBS[definition]
     rows = {name: pq.read_table(data.path(SPECS[name].name)).to_pylist() for name in streams}
     for arrivals in rows.values():
@@ -92,6 +91,23 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, data, definit
     assert_same(process(2, 0.8, 1).read(), by_sql(definition, data.folder))
 
 
+def test_the_stored_files_are_the_silver_events_after_every_batch(spark, directory, tmp_path):
+    copy = {"org_id": "o", "user_id": "u", "event_date": ago(20)}
+    batches = [
+        [event("1", "a", **copy), event("2", "a", event_date=ago(20)), event("3", "a", event_date=ago(9))],
+        [event("4", "b", **copy, ingested_at=hours_later(900)), event("5", "b", event_date=ago(9))],
+        [event("0", "a", **copy), event("6", "b")],
+    ]
+    job, so_far, untouched = SilverEvents(str(tmp_path), directory, AS_OF), [], set()
+    for number, events in enumerate(batches):
+        job.process(number, events=frame(spark, EVENTS.schema, events))
+        so_far += events
+        expected = clean_events(frame(spark, EVENTS.schema, so_far), directory, AS_OF)
+        assert_same(spark.read.parquet(*job.silver.head.folders()), expected)
+        assert untouched <= set(job.read().inputFiles())
+        untouched = set(job.silver.read([str(ago(9))]).inputFiles())
+
+
 def test_a_retry_for_another_account_empties_the_first_accounts_day(spark, directory, tmp_path):
     copy = {"org_id": "o", "user_id": "u", "event_type": "error"}
     batches = [[event("1", "a", **copy)], [], [event("2", "b", **copy, ingested_at=hours_later(900))]]
