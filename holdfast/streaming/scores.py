@@ -26,7 +26,10 @@ class LiveScores(StreamJob):
     retries replace, and rescores only the accounts whose counts moved.
     """
 
-    inputs = {"events": COPY_COLUMNS, "tickets": ["requester_email", "priority", "status", "created_date", "reopened"]}
+    inputs = {
+        "events": COPY_COLUMNS,
+        "tickets": ["ticket_id", "requester_email", "priority", "status", "created_date", "reopened"],
+    }
 
     def __init__(
         self,
