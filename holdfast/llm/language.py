@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import run_bounds
@@ -106,16 +107,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the rows with a ``lang`` and a letter in ``text``. Copies of a text enter the sample once."""
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 32))
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     rows = np.zeros(FEATURES, np.intp)
     if not sizes:
         return LanguageModel([], np.ones(FEATURES, np.float32), rows, np.zeros((1, 0), np.float32), 1.0)
     frequencies = tally(labelled, lambda texts: ngram_counts(texts).features, FEATURES)
-    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    idf = (np.log((1 + sum(size for _, size, _ in sizes)) / (1 + frequencies)) + 1).astype(np.float32)
 
-    languages = sorted(sizes)
+    languages = sorted(lang for lang, _, _ in sizes)
     examples = _examples(_sample(labelled, sizes, training.sample_size), idf).toArrow()
     labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
     held_back = examples["draw"].to_numpy() % CALIBRATION_EVERY == 0
@@ -198,12 +200,17 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(TEMPERATURES, key=loss))
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts. Shares follow the root of the languages' sizes, which favours rare ones."""
-    scale = limit / sum(map(sqrt, sizes.values()))
-    rates = F.create_map(*(F.lit(item) for lang, size in sizes.items() for item in (lang, scale / sqrt(size))))
-    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 32))
-    return drawn.where(F.col("draw") < rates[F.col("lang")] * 2**32).distinct().orderBy("draw", "lang").limit(limit)
+def _sample(labelled: DataFrame, sizes: list[Row], limit: int) -> DataFrame:
+    """At most ``limit`` distinct texts, from the lowest ``draw`` of each language upwards.
+
+    Half the sample is shared equally and half by the root of the languages' sizes, so a rare language is learned too.
+    """
+    roots = sum(sqrt(size) for _, size, _ in sizes)
+    widths = {lang: limit * (1 / len(sizes) + sqrt(size) / roots) / 2 / size * 2**32 for lang, size, _ in sizes}
+    entries = ((F.lit(lang), F.lit([float(lowest), widths[lang]])) for lang, _, lowest in sizes)
+    own = F.create_map(*chain.from_iterable(entries))[F.col("lang")]
+    placed = labelled.withColumn("place", (F.col("draw") - own[0]) / own[1])
+    return placed.where(F.col("place") < 1).distinct().orderBy("place", "lang").limit(limit)
 
 
 def _examples(sample: DataFrame, idf: np.ndarray) -> DataFrame:

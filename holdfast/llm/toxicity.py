@@ -135,7 +135,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     A document labelled both ways is toxic. Copies and most near copies count once, so that a much repeated text does
     not make all its words toxic. Documents without words teach nothing.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     sample = (
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
@@ -153,7 +153,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         )
         labelled = docs.join(F.broadcast(chosen), "doc_id")
         *without_fold, lexicon = _lexicons(scratch.keep(_term_weights(labelled)), training)
-        trials = _held_out_segments(labelled, without_fold).toArrow()
+        trials = _held_out_segments(labelled, without_fold).toArrow().sort_by("doc_id")
 
     toxic, sizes, scores = (trials[name].to_pylist() for name in ("toxic", "words", "scores"))
     clean = [row for row, label in enumerate(toxic) if not label]
@@ -297,7 +297,8 @@ def _held_out_segments(labelled: DataFrame, without_fold: list[Lexicon]) -> Data
                 for rows, texts in text_chunks([batch.filter(pc.equal(batch["fold"], fold))]):
                     words = _words(texts)
                     scores = [[segment.score for segment in segments] for segments in lexicon.segments(words)]
-                    columns = [rows["toxic"], np.diff(words.bounds), pa.array(scores, pa.list_(pa.float64()))]
-                    yield pa.record_batch(columns, ["toxic", "words", "scores"])
+                    sized = rows.select(["doc_id", "toxic"]).append_column("words", pa.array(np.diff(words.bounds)))
+                    yield sized.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
 
-    return map_batches(labelled, scan, "toxic int, words long, scores array<double>").where(F.col("words") > 0)
+    scanned = map_batches(labelled, scan, "doc_id long, toxic int, words long, scores array<double>")
+    return scanned.where(F.col("words") > 0).dropDuplicates(["doc_id"])

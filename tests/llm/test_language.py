@@ -69,6 +69,13 @@ def test_training_on_next_to_nothing(spark, rows, expected):
     assert language.identify_languages(documents(spark, []), model).count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_much_copied_text(spark):
+    rows = [("aa", "kalos sulia")] * 5000 + [("ru", "вода беги")]
+    docs = frame(spark, "lang string, text string", rows)
+    model = language.train_language_model(docs, language.Training(sample_size=2))
+    assert set(tuples(language.identify_languages(docs, model), "lang", "lang_pred")) == {("aa", "aa"), ("ru", "ru")}
+
+
 def test_held_out_documents_are_identified_with_honest_scores(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = queries.document_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
