@@ -8,15 +8,14 @@ and needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +59,13 @@ class Vectors(NamedTuple):
         return np.stack(sums, axis=1).astype(np.float64)
 
 
+class Example(NamedTuple):
+    features: np.ndarray
+    values: np.ndarray
+    label: int
+    held_back: bool
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` has a column per language, and ``rows`` names each feature's row. Unused features share row 0."""
@@ -118,20 +124,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     idf = (np.log((1 + sum(size for _, size, _ in sizes)) / (1 + frequencies)) + 1).astype(np.float32)
 
     languages = sorted(lang for lang, _, _ in sizes)
-    examples = _examples(_sample(labelled, sizes, training.sample_size), idf).toArrow()
-    labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
-    held_back = examples["draw"].to_numpy() % CALIBRATION_EVERY == 0
-    held_back &= np.isin(labels, labels[~held_back])
-    features, values = (examples[name].combine_chunks() for name in ("features", "values"))
-    seen = features.flatten().dictionary_encode()
-    vectors = Vectors(features.offsets.to_numpy(), seen.indices.to_numpy(), values.flatten().to_numpy())
-
-    weights = fit_ftrl(vectors, labels, np.flatnonzero(~held_back), (len(seen.dictionary), len(languages)), training)
-    temperature = fit_temperature(vectors.times(weights)[held_back], labels[held_back])
-    used = weights.any(axis=1)
-    rows[seen.dictionary.to_numpy()[used]] = np.arange(1, used.sum() + 1)
-    weights = np.asfortranarray(np.vstack([np.zeros(len(languages)), weights[used]]), np.float32)
-    return LanguageModel(languages, idf, rows, weights, temperature)
+    fitted = _fit(_sample(labelled, sizes, training.sample_size), languages, idf, training)
+    used = np.frombuffer(fitted.features, np.intp)
+    rows[used] = np.arange(1, len(used) + 1)
+    weights = np.frombuffer(fitted.weights, np.float32).reshape(-1, len(languages))
+    return LanguageModel(languages, idf, rows, np.asfortranarray(np.pad(weights, ((1, 0), (0, 0)))), fitted.temperature)
 
 
 def ngram_counts(texts: pa.Array) -> Vectors:
@@ -164,10 +161,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def fit_ftrl(
-    vectors: Vectors, labels: np.ndarray, chosen: np.ndarray, shape: tuple[int, int], training: Training
-) -> np.ndarray:
-    """Weights by feature and class, learned from the ``chosen`` rows one at a time."""
+def fit_ftrl(examples: Sequence[Example], shape: tuple[int, int], training: Training) -> np.ndarray:
+    """Weights by feature and class, learned from one example at a time."""
 
     def leader(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         curvature = (training.smoothing + root) / training.learning_rate + training.l2
@@ -177,20 +172,19 @@ def fit_ftrl(
     pulls, roots = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
     random = np.random.default_rng(0)
     for _ in range(training.epochs):
-        for row in random.permutation(chosen):
-            span = slice(vectors.bounds[row], vectors.bounds[row + 1])
-            features, values = vectors.features[span], vectors.values[span]
+        for row in random.permutation(len(examples)):
+            features, values, label, _ = examples[row]
             pull, root = pulls.take(features, axis=0), roots.take(features, axis=0)
             weights = leader(pull, root)
             error = softmax(values @ weights)
-            error[labels[row]] -= 1
+            error[label] -= 1
             gradient = np.outer(values, error)
             roots[features] = grown = np.sqrt(root * root + gradient * gradient)
             pulls[features] = pull + gradient - (grown - root) / training.learning_rate * weights
     return leader(pulls, roots)
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+def fit_temperature(logits: np.ndarray, labels: Sequence[int]) -> float:
     """The divisor of the logits under which the labels are likeliest. A weak prior holds it near 1 on few rows."""
 
     def loss(temperature: float) -> float:
@@ -213,18 +207,42 @@ def _sample(labelled: DataFrame, sizes: list[Row], limit: int) -> DataFrame:
     return placed.where(F.col("place") < 1).distinct().orderBy("place", "lang").limit(limit)
 
 
-def _examples(sample: DataFrame, idf: np.ndarray) -> DataFrame:
+def _fit(sample: DataFrame, languages: list[str], idf: np.ndarray, training: Training) -> Row:
+    """The features that have a weight, those weights, and the temperature. FTRL is sequential, so one task fits."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, is_seen = list(_examples(batches, languages, idf)), np.zeros(FEATURES, bool)
+        for example in examples:
+            is_seen[example.features] = True
+        seen, renumbered = np.flatnonzero(is_seen), np.cumsum(is_seen) - 1
+        for example in examples:
+            example.features[:] = renumbered[example.features]
+
+        taught = {example.label for example in examples if not example.held_back}
+        lessons = [example for example in examples if not example.held_back or example.label not in taught]
+        trials = [example for example in examples if example.held_back and example.label in taught]
+        weights = fit_ftrl(lessons, (len(seen), len(languages)), training)
+        logits = np.array([trial.values @ weights[trial.features] for trial in trials], float)
+        temperature = fit_temperature(logits.reshape(-1, len(languages)), [trial.label for trial in trials])
+        used = weights.any(axis=1)
+        yield pa.record_batch(
+            {"features": [seen[used].tobytes()], "weights": [weights[used].tobytes()], "temperature": [temperature]}
+        )
+
+    return map_batches(sample.coalesce(1), fit, "features binary, weights binary, temperature double").collect()[0]
+
+
+def _examples(batches: Iterator[pa.RecordBatch], languages: list[str], idf: np.ndarray) -> Iterator[Example]:
     def excerpt(text: str, draw: int, size: int) -> str:
         words = text.split()
         start = draw % max(1, len(words) - size + 1)
         return " ".join(words[start : start + size])
 
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, whole in text_chunks(batches):
-            drawn = list(zip(strings(whole), rows["draw"].to_pylist()))
-            for texts in (whole, *(pa.array([excerpt(*row, size) for row in drawn]) for size in EXCERPT_WORDS)):
-                bounds, features, values = tf_idf(texts, idf)
-                lists = [pa.ListArray.from_arrays(bounds, flat) for flat in (features.astype(np.int32), values)]
-                yield pa.record_batch([rows["lang"], rows["draw"], *lists], ["lang", "draw", "features", "values"])
-
-    return map_batches(sample, featurize, "lang string, draw long, features array<int>, values array<float>")
+    for rows, whole in text_chunks(batches):
+        draws, labels = rows["draw"].to_pylist(), list(map(languages.index, rows["lang"].to_pylist()))
+        drawn = list(zip(strings(whole), draws))
+        for texts in (whole, *(pa.array([excerpt(*row, size) for row in drawn]) for size in EXCERPT_WORDS)):
+            bounds, features, values = tf_idf(texts, idf)
+            for (start, end), label, draw in zip(pairwise(bounds), labels, draws):
+                held_back = draw % CALIBRATION_EVERY == 0
+                yield Example(features[start:end].astype(np.int32), values[start:end], label, held_back)
