@@ -36,6 +36,8 @@ from holdfast.sources.literal import empty_table
 _FILE_ID = re.compile(r"\.(-?\d+)(?=\.[^.]+\Z)")
 _DELIVERY_NAME = re.compile(r"\d{8}T\d{6}(\.\d{6})?Z")
 _QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"?'
+# Inner quotes are doubled. Without the second option, a NUL next to a quote is taken for an escape and lost.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 class Header(NamedTuple):
@@ -98,7 +100,7 @@ class Export:
         line_options = {"multiLine": True, "lineSep": header.line_end} if self.multiline else {}
         text = self.spark.read.options(
             header=True,
-            escape='"',
+            **_QUOTING,
             **line_options,
             columnPruning=False,
             columnNameOfCorruptRecord="_ragged",
@@ -198,7 +200,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, quote
     writer.csv(
         path,
         header=True,
-        escape='"',
+        **_QUOTING,
         lineSep="\n",
         quoteAll=quote_all,
         ignoreLeadingWhiteSpace=False,
@@ -208,4 +210,4 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, quote
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
-    return spark.read.csv(path, schema, header=True, escape='"', lineSep="\n", multiLine=True)
+    return spark.read.csv(path, schema, header=True, **_QUOTING, lineSep="\n", multiLine=True)

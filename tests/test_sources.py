@@ -1,5 +1,7 @@
+import csv
 from datetime import datetime, timezone
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.ingest.loading import create_layers
 from holdfast.schemas import ACCOUNTS, CONTRACTS, TICKETS
 from holdfast.sources.database import Database
-from holdfast.sources.deliveries import find_exports, read_records
+from holdfast.sources.deliveries import find_exports, read_csv, read_records, write_csv
 from holdfast.sources.files import Files
 from holdfast.sources.scratch import Scratch, shared_folder
 from holdfast.sources.table import Table
@@ -199,3 +201,15 @@ def test_rows_that_a_repeated_task_wrote_twice_are_not_published(spark, database
     database = Database.in_process(spark, "repeated")
     database.replace("scores", database_rows, "id")
     assert_same(database.read("scores"), database_rows)
+
+
+def test_every_short_mix_of_special_characters_survives_in_a_cell(spark, tmp_path):
+    # Garbled names, made up for the test.
+    names = ["a" + "".join(mix) for mix in product(["\0", '"', "\\", "\r\n", ",", "b"], repeat=4)]
+    rows = {str(number): name for number, name in enumerate(names)}
+    with open(tmp_path / ACCOUNTS.file, "w", newline="") as export:
+        csv.writer(export, lineterminator="\n").writerows([("account_id", "company_name"), *rows.items()])
+    records = read_records(spark, ACCOUNTS, find_exports(spark, str(tmp_path))).select("account_id", "company_name")
+    assert dict(tuples(records)) == rows
+    write_csv(records, str(tmp_path / "copy"))
+    assert dict(tuples(read_csv(spark, str(tmp_path / "copy"), records.schema))) == rows
