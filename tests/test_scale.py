@@ -1,16 +1,19 @@
 """Properties of the plans that decide whether a job still works when the tables are huge."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.cleaning import silver
-from holdfast.identity import duplicates
+from holdfast.cleaning import silver, steps
+from holdfast.identity import domains, duplicates
 from holdfast.operators import graph, similarity
+from holdfast.plans import rescore
 from holdfast.quality import checks
-from holdfast.schemas import ACCOUNTS, EVENTS
+from holdfast.schemas import ACCOUNTS, EVENTS, TICKETS
 from holdfast.scoring import gold
+from holdfast.scoring.rules import DEFAULT_RULES
 from holdfast.snapshot import Snapshot
 from holdfast.sources.scratch import Scratch, checkpointed, written
 from holdfast.streaming.job import widened
@@ -121,6 +124,48 @@ def test_a_common_token_is_split_when_sets_are_ordered(hot_rows):
     assert "skew=true" in final_plan(similarity._rarest_first(sets))
 
 
+def test_a_hot_signature_is_split_in_the_search_for_similar_sets(hot_rows):
+    pairs = hot_rows.select("id", F.array("id", "key").alias("tokens"))
+    halves = hot_rows.where(F.col("key") == 1).select(-F.col("id"), F.array("id"))
+    plan = final_plan(similarity.similar_sets(pairs.union(halves), Fraction(1, 2)))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[signature", plan)
+
+
+def test_a_hot_domain_is_split_when_tickets_meet_their_claimants(spark, hot_rows, tmp_path):
+    accounts = frame(spark, ACCOUNTS.schema, [account(str(number)) for number in range(1000)])
+    tickets = hot_rows.select(
+        F.col("id").cast("string").alias("ticket_id"), F.format_string("a@%s.example", "key").alias("requester_email")
+    )
+    for spec, rows in {ACCOUNTS: accounts, TICKETS: widened(tickets, TICKETS)}.items():
+        rows.write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+    assert "skew=true" in final_plan(steps.ticket_claims(spark, str(tmp_path)))
+
+
+def test_a_hot_domain_is_split_when_its_accounts_are_listed(spark, hot_rows):
+    raw = hot_rows.select(
+        F.col("id").cast("string").alias("account_id"),
+        F.lit("Oddity Works").alias("company_name"),
+        F.format_string("a@%s.example", "key").alias("billing_email"),
+    )
+    accounts, usage = silver.clean_accounts(widened(raw, ACCOUNTS)), frame(spark, "account_id string", [("1",)])
+    assert "skew=true" in final_plan(domains.shared_domains(accounts, silver.domain_directory(accounts), usage, usage))
+
+
+def test_a_hot_organisation_is_split_when_its_events_are_selected_for_a_rescore(spark, hot_rows, empty_snapshot):
+    accounts = frame(spark, ACCOUNTS.schema, [account(str(number)) for number in range(1000)])
+    events = hot_rows.select(
+        F.col("id").cast("string").alias("event_id"),
+        F.col("key").cast("string").alias("org_id"),
+        F.format_string("a@%s.example", "key").alias("admin_email"),
+        F.lit(AS_OF).alias("event_date"),
+    )
+    bronze = Snapshot(spark, empty_snapshot).bronze._replace(accounts=accounts, events=widened(events, EVENTS))
+    changed = accounts.select("account_id", *(F.struct("*").alias(image) for image in ("before", "after")))
+    with Scratch(spark) as scratch:
+        _, inputs = rescore._affected_inputs(bronze, {ACCOUNTS: changed}, AS_OF, DEFAULT_RULES, scratch)
+        assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(org_id", final_plan(inputs.events))
+
+
 def test_a_domain_shared_by_many_accounts_does_not_multiply_events(spark):
     accounts = [account(f"{number:04d}", billing_email="pay@public.example") for number in range(2000)]
     directory = silver.domain_directory(silver.clean_accounts(frame(spark, ACCOUNTS.schema, accounts)))
