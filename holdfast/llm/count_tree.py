@@ -7,7 +7,7 @@ them (Zhang et al., "An efficient framework for exact set similarity search usin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ from holdfast.llm.arrays import bounds_of, owners_of, ranges
 FAN_OUT = 8
 PAIRS_PER_STEP = 1 << 13
 
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def count_vectors(tokens: np.ndarray, bounds: np.ndarray, groups: int) -> np.ndarray:
     """One point per set of hashed tokens, in the narrowest type that holds the counts."""
@@ -41,9 +43,13 @@ class Level(NamedTuple):
 
 
 class CountForest:
-    """One packed R-tree for each stretch of points, none empty. Points of similar size share a box."""
+    """One packed R-tree for each stretch of points, none empty. Points of similar size share a box.
+
+    ``wanted`` is asked about pairs of points just before their bound is computed, so it may depend on earlier results.
+    """
 
-    def __init__(self, points: np.ndarray, bounds: np.ndarray):
+    def __init__(self, points: np.ndarray, bounds: np.ndarray, wanted: PairTest | None = None):
+        self._wanted = wanted
         sizes = points.sum(axis=1, dtype=np.int64)
         self._order = np.lexsort((sizes, owners_of(bounds)))
         self._levels = [Level(points[self._order], sizes[self._order], sizes[self._order], None)]
@@ -66,6 +72,8 @@ class CountForest:
         open_pairs = np.flatnonzero(once & reaches(np.minimum(largest[left], largest[right]), sizes, threshold))
         for first in range(0, len(open_pairs), PAIRS_PER_STEP):
             pairs = open_pairs[first : first + PAIRS_PER_STEP]
+            if self._wanted and children is None:
+                pairs = pairs[self._wanted(self._order[left[pairs]], self._order[right[pairs]])]
             bound = np.minimum(corners[left[pairs]], corners[right[pairs]]).sum(axis=1, dtype=np.uint32)
             pairs = pairs[reaches(bound.astype(np.int64), sizes[pairs], threshold)]
             ones, others = left[pairs], right[pairs]

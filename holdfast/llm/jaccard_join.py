@@ -9,7 +9,8 @@ One tree over a whole corpus would fit no task, so the trees are built per block
 4. Only then are texts fetched, once per node. The tree of each neighbourhood gives its surviving pairs again, now
    each exactly once, and they are verified on their shingles, which are compared by 64-bit hashes.
 
-Counting links takes time quadratic in the *different* near copies of one text. That work is spread over cells.
+Counting links takes time quadratic in the *different* near copies of one text; that work is spread over cells. Where
+only the classes are wanted, pairs that are already connected are passed over, and such a crowd takes linear time.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from holdfast.llm import linkage
 from holdfast.llm.arrays import bounds_of, ranges, sorted_sets
-from holdfast.llm.count_tree import CountForest, count_vectors, reaches
+from holdfast.llm.count_tree import CountForest, PairTest, count_vectors, reaches
 from holdfast.llm.tasks import map_batches, tally, text_chunks
 from holdfast.llm.text import between_spaces, chunks, shingle_hashes, shingles, split_words
 from holdfast.operators.joins import lookup
@@ -87,6 +88,24 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A text that is null or has no words links with nothing. A repeated row is a copy like any other and comes back
     each time. Rows with a null id are left out, and other columns are ignored.
     """
+    return _classes(docs, similarity, every_link=True)
+
+
+def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``jaccard_classes`` without ``n_links``, which is far cheaper if a text has many near copies."""
+    return _classes(docs, similarity, every_link=False).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row, with all its columns, of each class of ``jaccard_classes``: that with the smallest id.
+
+    Of rows that share an id, the one with the first text stays. Rows with a null id go.
+    """
+    kept = jaccard_components(docs, similarity).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return first_per_key(docs, ["doc_id"], ["text"]).join(kept.distinct(), "doc_id", "left_semi")
+
+
+def _classes(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     docs = docs.dropna(subset="doc_id").select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("checksum", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
@@ -97,21 +116,13 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             .agg(F.min("doc_id").alias("first_id"), F.min_by("checksum", "doc_id").alias("checksum"), F.count("*"))
             .toDF("node", "n_shingles", "point", "first_id", "checksum", "copies")
         )
-        survivors = _join_blocks(scratch.keep(_blocks(profiles, nodes)), nodes, similarity)
+        survivors = _join_blocks(scratch.keep(_blocks(profiles, nodes)), nodes, similarity, every_link, scratch)
         neighbours = linkage.united(survivors, scratch).select("node", F.col("least_id").alias("group"))
-        links = _verify(scratch.keep(neighbours.join(nodes.drop("point"), "node")), docs, similarity)
+        neighbours = scratch.keep(neighbours.join(nodes.drop("point"), "node"))
+        links = _verify(neighbours, docs, similarity, every_link, scratch)
         return linkage.with_classes(profiles.select("doc_id", "n_shingles", "node"), "doc_id", nodes, links, scratch)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each class of ``jaccard_classes``: that with the smallest id.
-
-    Of rows that share an id, the one with the first text stays. Rows with a null id go.
-    """
-    kept = jaccard_classes(docs, similarity).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return first_per_key(docs, ["doc_id"], ["text"]).join(kept.distinct(), "doc_id", "left_semi")
-
-
 def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
     return ((hashes >> 32) * counters >> 32).view(np.int64)
 
@@ -174,14 +185,33 @@ def _blocks(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup(shared, nodes.select("first_id", "node"), "first_id").select("group", "node").distinct()
 
 
-def _join_blocks(blocks: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _tree_pairs(
+    points: np.ndarray, cells: linkage.Cells, ratio: Fraction, every_link: bool, holds: PairTest | None = None
+) -> Iterator[linkage.Pairs]:
+    """The pairs that pass the trees' bound and then ``holds``: every one, or those that connect something new."""
+    connected = linkage.UnionFind(len(points))
+    forest = CountForest(points, cells.part_bounds, None if every_link else connected.apart)
+    for left, right in forest.join(cells.left, cells.right, ratio):
+        if holds:
+            passed = holds(left, right)
+            left, right = left[passed], right[passed]
+        if not every_link:
+            connected.join(left, right)
+        yield left, right
+
+
+def _join_blocks(
+    blocks: DataFrame, nodes: DataFrame, similarity: Similarity, every_link: bool, scratch: Scratch
+) -> DataFrame:
     """Spanning forests of the pairs that the count vectors cannot rule out. Equal blocks are joined only once."""
 
     def join(cells: linkage.Cells) -> pa.RecordBatch:
         packed = cells.rows["point"].to_numpy(zero_copy_only=False)
         points = np.stack([np.frombuffer(point, f"u{len(point) // similarity.groups}") for point in packed])
-        pairs = CountForest(points, cells.part_bounds).join(cells.left, cells.right, similarity.ratio)
-        return linkage.findings(cells.rows, pairs)
+        return linkage.findings(cells.rows, _tree_pairs(points, cells, similarity.ratio, every_link))
+
+    def compare(_: DataFrame, cells: DataFrame) -> DataFrame:
+        return linkage.map_cells(cells, nodes.select("node", "first_id", "copies", "point"), join, linkage.FINDINGS)
 
     different = (
         blocks.groupBy("group")
@@ -191,12 +221,15 @@ def _join_blocks(blocks: DataFrame, nodes: DataFrame, similarity: Similarity) ->
         .agg(F.min("group").alias("group"))
         .select("group", F.ceil(F.col("size") / similarity.part_nodes).alias("parts"))
     )
-    payload = nodes.select("node", "first_id", "copies", "point")
-    return linkage.map_cells(linkage.into_cells(blocks, different), payload, join, linkage.FINDINGS)
+    if every_link:
+        return compare(blocks, linkage.into_cells(blocks, different))
+    return linkage.connect(blocks, different, F.lit(1 / similarity.part_nodes), compare, scratch)
 
 
-def _verify(neighbours: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The true links within the neighbourhoods."""
+def _verify(
+    neighbours: DataFrame, docs: DataFrame, similarity: Similarity, every_link: bool, scratch: Scratch
+) -> DataFrame:
+    """The true links within the neighbourhoods: every one, or enough of them to connect the same nodes."""
 
     def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, between_spaces())
@@ -207,17 +240,27 @@ def _verify(neighbours: DataFrame, docs: DataFrame, similarity: Similarity) -> D
         hashes, sizes = map(np.concatenate, zip(*map(shingle_sets, chunks(cells.rows["text"]))))
         bounds = bounds_of(sizes)
         sets, points = linkage.Sets(hashes, bounds), count_vectors(hashes, bounds, similarity.groups)
-        for left, right in CountForest(points, cells.part_bounds).join(cells.left, cells.right, similarity.ratio):
-            similar = reaches(sets.overlaps(left, right), sizes[left] + sizes[right], similarity.ratio)
-            yield left[similar], right[similar]
+
+        def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return reaches(sets.overlaps(left, right), sizes[left] + sizes[right], similarity.ratio)
+
+        return _tree_pairs(points, cells, similarity.ratio, every_link, similar)
+
+    def verify(cells: linkage.Cells) -> pa.RecordBatch:
+        return linkage.findings(cells.rows, links(cells))
+
+    def compare(members: DataFrame, cells: DataFrame) -> DataFrame:
+        likely = _marked(docs.withColumnRenamed("doc_id", "first_id"), members)
+        texts = lookup(likely, members, ["first_id", "checksum"])
+        payload = first_per_key(texts.select("node", "first_id", "copies", "text"), ["node"], ["first_id"])
+        return linkage.map_cells(cells, payload, verify, linkage.FINDINGS)
 
     share = F.least(F.col("n_shingles") / similarity.part_shingles, F.lit(1.0))
-    load = F.sum(F.greatest(share, F.lit(1 / similarity.part_nodes)))
-    cells = linkage.into_cells(neighbours, neighbours.groupBy("group").agg(F.ceil(load).alias("parts")))
-    likely = _marked(docs.withColumnRenamed("doc_id", "first_id"), neighbours)
-    texts = lookup(likely, neighbours, ["first_id", "checksum"])
-    payload = first_per_key(texts.select("node", "first_id", "copies", "text"), ["node"], ["first_id"])
-    return linkage.map_cells(cells, payload, lambda some: linkage.findings(some.rows, links(some)), linkage.FINDINGS)
+    load = F.greatest(share, F.lit(1 / similarity.part_nodes))
+    groups = neighbours.groupBy("group").agg(F.ceil(F.sum(load)).alias("parts"))
+    if every_link:
+        return compare(neighbours, linkage.into_cells(neighbours, groups))
+    return linkage.connect(neighbours, groups, load, compare, scratch)
 
 
 def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A *node* is a 128-bit fingerprint that stands for all exact copies of one item. The nodes of a *group* may be
 similar. A large group is hashed into parts of bounded load, and each pair of parts is a *cell* for one task. Tasks
 report a count and a spanning forest per node, never the pairs, so a clique of near copies gives few rows.
+Counting links needs all cells (``into_cells``), while finding the classes needs only a few of them (``connect``).
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bounds_of, ranges, run_bounds
 from holdfast.llm.tasks import map_batches
 from holdfast.operators.graph import connected_components
-from holdfast.operators.joins import lookup, spread
+from holdfast.operators.joins import lookup, matching, spread
 from holdfast.sources.scratch import Scratch, checkpointed
 
 CELL = ("group", "low_part", "high_part")
@@ -49,10 +50,66 @@ class Cells(NamedTuple):
 
 def into_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     """A row for each cell that a ``(group, node)`` member is in. ``groups`` has the ``(group, parts)`` to compare."""
-    part, other = F.pmod(F.xxhash64("node"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return _cells(lookup(members, groups, "group"), _part_among("parts"), _below(F.col("parts")))
+
+
+def connect(
+    members: DataFrame,
+    groups: DataFrame,
+    load: Column,
+    compare: Callable[[DataFrame, DataFrame], DataFrame],
+    scratch: Scratch,
+) -> DataFrame:
+    """Findings with the same components as those of all cells, but whose counts of links are incomplete.
+
+    Every part first meets only itself and part 0, which already ties a crowd of near copies together. No pair within
+    the largest component of a group, its *core*, can then connect anything new. So only the nodes outside the core
+    still meet all others, and a crowd costs time in proportion to its size.
+
+    ``load`` is the share of a part that a member fills. ``compare(members, cells)`` gives the findings of some cells.
+    """
+    groups, part = scratch.keep(groups), _part_among("parts")
+    partners = F.when(part == 0, _below(F.col("parts"))).otherwise(F.array(F.lit(0), part))
+    found = compare(members, _cells(lookup(members, groups, "group"), part, partners))
+    unfinished = groups.where(F.col("parts") > 2).select("group")
+    if unfinished.isEmpty():
+        return found
+
+    found, in_core = scratch.keep(found), F.col("in_core")
+    crowds = scratch.keep(_with_cores(scratch.keep(matching(members, unfinished)), found, scratch))
+    outer_parts, core_parts = (F.ceil(F.sum(F.when(side, load).otherwise(0))) for side in (~in_core, in_core))
+    sizes = crowds.groupBy("group").agg(outer_parts.alias("outer_parts"), core_parts.alias("core_parts"))
+    sizes = scratch.keep(sizes.where(F.col("outer_parts") > 0))
+    if sizes.isEmpty():
+        return found
+
+    rest = lookup(crowds, sizes, "group")
+    part = F.when(in_core, F.col("outer_parts") + _part_among("core_parts")).otherwise(_part_among("outer_parts"))
+    partners = _below(F.col("outer_parts") + F.when(in_core, 0).otherwise(F.col("core_parts")))
+    return found.unionByName(compare(rest, _cells(rest, part, partners)))
+
+
+def _with_cores(members: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``in_core``: whether the findings put a member in the largest component of its group."""
+    components = united(matching(found, members.select("node")), scratch).select("node", "least_id")
+    placed = lookup(members, components, "node", "left")
+    sizes = placed.dropna(subset="least_id").groupBy("group", "least_id").count()
+    cores = sizes.groupBy("group").agg(F.max(F.struct("count", "least_id"))["least_id"].alias("core_id"))
+    in_core = (F.col("least_id") == F.col("core_id")).eqNullSafe(True)
+    return lookup(placed, cores, "group", "left").select(*members.columns, in_core.alias("in_core"))
+
+
+def _part_among(parts: str) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _cells(members: DataFrame, part: Column, partners: Column) -> DataFrame:
     return (
-        lookup(members, groups, "group")
-        .select("group", "node", part.alias("part"), other.alias("other"))
+        members.select("group", "node", part.alias("part"), F.explode(partners).alias("other"))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
         .drop("other")
     )
@@ -96,30 +153,42 @@ class Sets:
         return shared
 
 
-def findings(rows: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
-    """For each linked node: the least id in its tree of a spanning forest, and the copies of its partners."""
-    coded = rows["node"].dictionary_encode()
-    nodes, copies = coded.indices.to_numpy().astype(np.intp), rows["copies"].to_numpy()
-    parents, counts = np.arange(len(coded.dictionary)), np.zeros(len(coded.dictionary), np.int64)
+class UnionFind:
+    """Components of the numbers below ``size``, looked up and joined many at a time."""
+
+    def __init__(self, size: int):
+        self._parents = np.arange(size)
 
-    def roots(members: np.ndarray) -> np.ndarray:
+    def roots(self, members: np.ndarray) -> np.ndarray:
+        parents = self._parents
         while ((above := parents[parents[members]]) != parents[members]).any():
             parents[members] = above
         return above
 
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair is not connected yet."""
+        return self.roots(left) != self.roots(right)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        while len(left):
+            left, right = self.roots(left), self.roots(right)
+            left, right = left[left != right], right[left != right]
+            np.minimum.at(self._parents, np.maximum(left, right), np.minimum(left, right))
+
+
+def findings(rows: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
+    """For each linked node: the least id in its tree of a spanning forest, and the copies of its partners."""
+    coded = rows["node"].dictionary_encode()
+    nodes, copies = coded.indices.to_numpy().astype(np.intp), rows["copies"].to_numpy()
+    forest, counts = UnionFind(len(coded.dictionary)), np.zeros(len(coded.dictionary), np.int64)
     for left, right in links:
-        ones, others = nodes[left], nodes[right]
-        np.add.at(counts, ones, copies[right])
-        np.add.at(counts, others, copies[left])
-        while len(ones):
-            ones, others = roots(ones), roots(others)
-            apart = ones != others
-            ones, others = ones[apart], others[apart]
-            np.minimum.at(parents, np.maximum(ones, others), np.minimum(ones, others))
+        np.add.at(counts, nodes[left], copies[right])
+        np.add.at(counts, nodes[right], copies[left])
+        forest.join(nodes[left], nodes[right])
 
     linked, least_ids = np.flatnonzero(counts), np.full(len(counts), np.iinfo(np.int64).max)
-    np.minimum.at(least_ids, roots(nodes), rows["first_id"].to_numpy())
-    columns = [coded.dictionary.take(linked), least_ids[roots(linked)], counts[linked]]
+    np.minimum.at(least_ids, forest.roots(nodes), rows["first_id"].to_numpy())
+    columns = [coded.dictionary.take(linked), least_ids[forest.roots(linked)], counts[linked]]
     return pa.record_batch(columns, ["node", "root", "links"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import queries
 from holdfast.llm.count_tree import CountForest
-from holdfast.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
+from holdfast.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes, jaccard_components
 from tests.llm.corpus import ODD_TEXTS, by_sql, classes_by_brute_force, documents, prose, texts_of
 from tests.support import assert_same, frame, tuples
 
@@ -19,6 +19,14 @@ def shingle_set(text, width):
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
+def links_by_brute_force(sets, ratio):
+    return [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if (shared := len(one & other)) and Fraction(shared, len(one) + len(other) - shared) >= ratio
+    ]
+
+
 def awkward_rows():
     """A crowd of near copies, a long chain, much shared boilerplate, pairs at the threshold, and odd texts."""
     generator, original, chain = random.Random(0), prose(150, seed=1), [f"c{number}" for number in range(260)]
@@ -54,11 +62,7 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, settings, similarity
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rows = awkward_rows()
     sets = [shingle_set(text, similarity.width) for _, text in rows]
-    links = [
-        (a, b)
-        for (a, one), (b, other) in combinations(enumerate(sets), 2)
-        if (shared := len(one & other)) and Fraction(shared, len(one) + len(other) - shared) >= similarity.ratio
-    ]
+    links = links_by_brute_force(sets, similarity.ratio)
     docs = frame(spark, "doc_id long, text string", [*rows, (None, "a b")])
     classes = jaccard_classes(docs.withColumns(dict.fromkeys(["node", "checksum"], F.lit(1))), similarity).toArrow()
     expected = classes_by_brute_force([key for key, _ in rows], links)
@@ -66,6 +70,14 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, settings, similarity
     assert dict(tuples(classes, "doc_id", "n_shingles")) == {key: len(found) for (key, _), found in zip(rows, sets)}
 
 
+def test_components_equal_comparing_all_pairs_though_connected_pairs_are_passed_over(spark):
+    rows, similarity = awkward_rows(), Similarity(3, 0.9, part_nodes=4)
+    links = links_by_brute_force([shingle_set(text, similarity.width) for _, text in rows], similarity.ratio)
+    expected = [(key, least) for key, _, least in classes_by_brute_force([key for key, _ in rows], links)]
+    components = jaccard_components(frame(spark, "doc_id long, text string", rows), similarity)
+    assert sorted(tuples(components, "doc_id", "component_id")) == expected
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     (text,) = texts_of(1, 200)
     rows = [(3, text, "x"), (2, f"{text} more", "y"), (2, f"{text} more", "y"), (4, None, "z"), (5, None, None)]
