@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import bounds_of
 from holdfast.llm.fragments import CHUNK_BYTES, FragmentMemo
-from holdfast.llm.tasks import map_batches, ship_library, text_chunks
+from holdfast.llm.tasks import map_batches, prepare_workers, text_chunks
 from holdfast.llm.text import strings
 from holdfast.sources.scratch import new_folder, written
 
@@ -89,7 +89,7 @@ def pack_pieces(
     """
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("capacity and pool_pieces must be positive")
-    ship_library()
+    prepare_workers()
     whole = F.struct("*").alias("piece")
     numbered = pieces.drop(*PLACE).select(F.monotonically_increasing_id().alias("number"), whole)
     # Storing the pieces fixes their numbers, and spares tokenising again after the loss of an executor.

@@ -21,6 +21,7 @@ from holdfast.sources.files import Files
 from holdfast.sources.scratch import new_folder
 
 COUNTERS_PER_STRIPE = 1 << 14
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 @cache
@@ -38,17 +39,34 @@ def _ship_to(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
-def ship_library() -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    _ship_to(SparkSession.active().sparkContext)
+def prepare_workers() -> None:
+    """Make this package importable in the executors' Python workers, and keep the batches sent to them small.
+
+    A batch of texts is held several times over, outside the JVM's heap. A limit that the session has set stays.
+    """
+    spark = SparkSession.active()
+    _ship_to(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
+def releasing(work: Callable[[Iterator], Iterable], batches: Iterator) -> Iterator:
+    """The results of a task's ``work``, after which the memory that it freed goes back to the system.
+
+    Python workers outlive their tasks, and the allocators of Arrow and NumPy keep freed pages. An idle worker would
+    otherwise hold its peak while the executor's JVM needs the room for later stages.
+    """
+    yield from work(batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_library()
-    return rows.mapInArrow(work, schema)
+    prepare_workers()
+    return rows.mapInArrow(lambda batches: releasing(work, batches), schema)
 
 
 def text_chunks(
@@ -65,13 +83,17 @@ def per_text(
     text: Column | str, work: Callable[[pa.Array], pa.Array | list], result: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A column of type ``result``. ``work`` gets bounded chunks of texts, null as empty, and gives a value for each."""
-    ship_library()
+    prepare_workers()
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
-    def evaluate(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(work(chunk), arrow_type) for chunk in chunks(texts, chunk_bytes)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.array(work(chunk), arrow_type) for chunk in chunks(texts, chunk_bytes)]
+            yield pa.chunked_array(parts, arrow_type).combine_chunks()
+
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing(values, batches)
 
     return F.arrow_udf(evaluate, spark_type)(text)
 
