@@ -192,19 +192,33 @@ def findings(rows: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["node", "root", "links"])
 
 
-def united(found: DataFrame, scratch: Scratch) -> DataFrame:
+def united(found: DataFrame, scratch: Scratch, pool_bridges: int = 1 << 20) -> DataFrame:
     """From the findings of all tasks, each linked ``node`` with its ``links`` and the ``least_id`` of its component.
 
-    Only trees that share a node are left to unite, so the search runs on a far smaller graph than that of the links.
+    A node is in at most one tree per cell, and is a *bridge* between the roots of its trees. The bridges are dealt into
+    pools of about ``pool_bridges``, each of which a task unites. That leaves the search across pools a small graph.
     """
-    trees = scratch.keep(found.groupBy("node", "root").agg(F.sum("links").alias("links")))
-    joined = connected_components(trees.select("node", "root").toDF("group", "node")).toDF("root", "component")
+    per_node = found.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+    per_node = scratch.keep(per_node).withColumn("root", F.array_min("roots"))
+    bridges = per_node.select("root", F.explode("roots").alias("other")).where(F.col("root") != F.col("other"))
+    pools = bridges.repartition(bridges.count() // pool_bridges + 1)
+    memberships = scratch.keep(map_batches(pools, _unite_pool, "group long, node long"))
+    joined = connected_components(memberships).toDF("root", "component")
     named = lookup(joined, joined.groupBy("component").agg(F.min("root").alias("least_id")), "component")
-    per_node = trees.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     least_id = F.coalesce("least_id", "root").alias("least_id")
     return lookup(per_node, named, "root", "left").select("node", "links", least_id)
 
 
+def _unite_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each root as a ``node`` in the ``group`` of the least root that these bridges lead to."""
+    ends = [np.stack([batch["root"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
+    if ends:
+        roots, codes = np.unique(np.hstack(ends), return_inverse=True)
+        forest = UnionFind(len(roots))
+        forest.join(*codes.reshape(2, -1))
+        yield pa.record_batch({"group": roots[forest.roots(np.arange(len(roots)))], "node": roots})
+
+
 def with_classes(items: DataFrame, key: str, nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace the ``node`` of each item by ``n_links`` and ``component_id``. An item without a node stands alone."""
     classes = nodes.select("node", "first_id", "copies").join(united(found, scratch), "node", "left")

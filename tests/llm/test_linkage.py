@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import linkage
 from holdfast.sources.scratch import Scratch
-from tests.support import tuples
+from tests.support import frame, tuples
 
 PART_NODES = 8
 
@@ -49,3 +49,13 @@ def test_single_links_to_a_crowd_and_beside_it_are_found(spark):
 
     classes, _ = connected(spark, 350, is_linked)
     assert classes == dict.fromkeys(range(320), 0) | {key: 320 + key % 10 for key in range(320, 340)}
+
+
+@pytest.mark.parametrize("pool_bridges", [40, 1000])
+def test_trees_are_united_within_and_across_pools(spark, pool_bridges):
+    chain = [(f"chain{step}", root, 1) for step in range(150) for root in (step - 5, step - 4)]
+    hub = [("hub", root, 2) for root in range(1000, 1030)]
+    found = frame(spark, "node string, root long, links long", [*chain, *hub, *[("apart", 2000, 3)] * 2])
+    with Scratch(spark) as scratch:
+        classes = sorted(tuples(linkage.united(found, scratch, pool_bridges)))
+    assert classes == sorted([*((f"chain{step}", 2, -5) for step in range(150)), ("hub", 60, 1000), ("apart", 6, 2000)])
