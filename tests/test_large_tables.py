@@ -93,3 +93,9 @@ def event_shuffles(monkeypatch):
 def test_a_load_shuffles_only_the_stored_events_that_were_sent_again(spark, history, event_shuffles):
     assert tuples(load_audit(spark, history), "rows_loaded", "table_rows") == [(2, ROWS + 7)]
     assert max(event_shuffles) < FEW
+
+
+def test_reading_after_a_load_shuffles_only_the_updated_events(spark, history):
+    loaded = QUERIES["load_events"](spark, history)
+    assert largest_shuffle(loaded) < FEW
+    assert_same(loaded, by_sql("load_events", history))
