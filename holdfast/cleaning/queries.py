@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.cleaning.silver import row_counts
+from holdfast.cleaning.silver import clean_events, find_retried, row_counts
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, TICKETS
 from holdfast.snapshot import Snapshot
 from holdfast.sources.lakehouse import Lakehouse
@@ -22,7 +22,9 @@ def silver_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_events(spark: SparkSession, folder: str) -> DataFrame:
     """Product usage that can be counted: each real event once, under the account that its address leads to."""
-    return Lakehouse.fresh(spark).silver(EVENTS).replace(Snapshot(spark, folder).events)
+    data = Snapshot(spark, folder)
+    events = clean_events(data.raw(EVENTS), data.directory, data.as_of, find_retried(data.raw(EVENTS)))
+    return Lakehouse.fresh(spark).silver(EVENTS).replace(events)
 
 
 def silver_tickets(spark: SparkSession, folder: str) -> DataFrame:

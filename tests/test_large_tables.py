@@ -99,3 +99,8 @@ def test_reading_after_a_load_shuffles_only_the_updated_events(spark, history):
     loaded = QUERIES["load_events"](spark, history)
     assert largest_shuffle(loaded) < FEW
     assert_same(loaded, by_sql("load_events", history))
+
+
+def test_silver_events_are_stored_without_sorting_them_all(spark, history, event_shuffles):
+    assert_same(QUERIES["silver_events"](spark, history), by_sql("silver_events", history))
+    assert max(event_shuffles) < FEW
