@@ -14,9 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.cleaning.silver import RETRY_KEY, drop_retries, newest_copy_first, usable_events
-from holdfast.operators.joins import lookup, not_matching
+from holdfast.cleaning.silver import RETRY_KEY, find_retried, newest_copy_first, newest_usable
+from holdfast.functions.dates import utc_date
+from holdfast.operators.joins import lookup
 from holdfast.operators.ranking import first_per_key
+from holdfast.operators.repeats import repeated_keys
+from holdfast.operators.sifting import without_keys
 from holdfast.schemas import EVENTS
 from holdfast.sources.literal import empty_table
 from holdfast.streaming.job import Batch, StreamJob
@@ -45,26 +48,26 @@ class WinningCopies:
         self._directory, self._as_of = directory, as_of
         raw = (F.col(name).alias(alias) for name, alias in _RAW_NAMES.items())
         self._columns = [*_IDENTITY, "account_id", "event_date", *raw, *details, F.lit(1).alias("weight")]
-        schema = self._newest(empty_table(job.spark, EVENTS.schema)).select(*self._columns).schema
-        self.log = job.table("copies", schema, by="event_date")
-
-    def _newest(self, events: DataFrame) -> DataFrame:
-        return drop_retries(usable_events(events, self._directory, self._as_of))
+        schema = newest_usable(empty_table(job.spark, EVENTS.schema), directory, as_of).select(*self._columns).schema
+        self.log = job.table("copies", schema, by="event_date", runs=utc_date("ingested_at"))
 
     def changes(self, batch: Batch, events: DataFrame) -> CopyChanges:
         """What these raw events add to the log. Nothing takes effect until ``commit``."""
-        arrivals = batch.keep(self._newest(events))
+        arrivals = batch.keep(newest_usable(events, self._directory, self._as_of, find_retried(events)))
         dates = self.log.partitions_of(arrivals)
 
         # A logged copy was beaten only by a newer one, so the newest with a key is the one that stands.
         challengers = arrivals.select(*self._columns).select(*_KEY, F.struct(*_IDENTITY).alias("new"))
         candidates = self.log.read(dates).where(F.col("weight") > 0)
+        if self.log.head.folders(dates):
+            contested = repeated_keys([candidates, challengers], _KEY)
+            candidates, challengers = (contested.sift(rows, _KEY).candidates for rows in (candidates, challengers))
         rivals = batch.keep(first_per_key(lookup(candidates, challengers, _KEY), _KEY, newest_copy_first()))
         tie_won = (F.col("new.ingested_at") == F.col("ingested_at")) & (F.col("new.event_id") < F.col("event_id"))
         beaten = (F.col("new.ingested_at") > F.col("ingested_at")) | tie_won
         taken_back = rivals.where(beaten).drop("new").withColumn("weight", F.lit(-1))
 
-        winners = not_matching(arrivals, rivals.where(~beaten).select("new.*"))
+        winners = without_keys(arrivals, rivals.where(~beaten).select("new.*"))
         return CopyChanges(winners, winners.select(*self._columns).unionByName(taken_back), dates)
 
     def commit(self, batch: Batch, changes: CopyChanges) -> None:

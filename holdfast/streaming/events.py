@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.cleaning.silver import clean_events, silver_event_columns
+from holdfast.functions.dates import utc_date
 from holdfast.functions.numbers import null_if_negative, or_zero
 from holdfast.functions.text import normalized
 from holdfast.operators.joins import union_all
@@ -34,7 +35,7 @@ class SilverEvents(StreamJob):
         super().__init__(directory.sparkSession, folder)
         self.copies = WinningCopies(self, directory, as_of)
         schema = clean_events(empty_table(self.spark, EVENTS.schema), directory, as_of).schema
-        self.silver = self.table("silver_events", schema, by="event_date")
+        self.silver = self.table("silver_events", schema, by="event_date", runs=utc_date("ingested_at"))
 
     def apply(self, batch: Batch, events: DataFrame) -> None:
         changes = self.copies.changes(batch, events)

@@ -84,9 +84,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, columns: str | StructType, by: Column | str | None = None) -> Table:
+    def table(
+        self, name: str, columns: str | StructType, by: Column | str | None = None, runs: Column | None = None
+    ) -> Table:
         """One of the job's tables, created empty with these columns if it is not there yet."""
-        table = Table(self.spark, f"{self.folder}/{name}", by)
+        table = Table(self.spark, f"{self.folder}/{name}", by, runs)
         table.create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
         return table
 

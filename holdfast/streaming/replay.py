@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.schemas import SOURCE_TABLES, TableSpec
-from holdfast.session import concurrently
+from holdfast.session import bounded_tasks, concurrently
 from holdfast.sources.archive import archived_exports
 from holdfast.sources.deliveries import export_location
 from holdfast.sources.files import Files
+from holdfast.sources.table import compact_writer
 from holdfast.streaming.job import StreamJob, watch_folder
 from holdfast.streaming.loads import ContinuousLoad
 
@@ -31,17 +32,19 @@ def replay_tables(job: StreamJob, tables: Mapping[str, DataFrame], batches: int
         cuts = rows.agg(F.percentile_approx(loaded, [step / batches for step in range(1, batches + 1)], 100)).first()[0]
         batch_no = sum(((loaded > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
         numbered = rows.select(*job.inputs[name], batch_no.alias("batch"))
-        numbered.write.partitionBy("batch").parquet(f"{job.folder}/waiting/{name}")
+        compact_writer(numbered).partitionBy("batch").parquet(f"{job.folder}/waiting/{name}")
         files.make_folder(f"{job.folder}/landing/{name}")
         return watch_folder(job.spark, numbered.drop("batch").schema, f"{job.folder}/landing/{name}")
 
-    streams = dict(zip(tables, concurrently(job.spark, prepare, tables)))
+    with bounded_tasks(job.spark):
+        streams = dict(zip(tables, concurrently(job.spark, prepare, tables)))
     for number in range(batches):
         for name in tables:
             waiting = f"{job.folder}/waiting/{name}/batch={number}"
             if files.exists(waiting):
                 files.move(waiting, f"{job.folder}/landing/{name}/{number}")
-        job.start(streams).awaitTermination()
+        with bounded_tasks(job.spark):
+            job.start(streams).awaitTermination()
     return job.read()
 
 

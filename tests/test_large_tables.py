@@ -106,6 +106,11 @@ def test_silver_events_are_stored_without_sorting_them_all(spark, history, event
     assert max(event_shuffles) < FEW
 
 
+def test_the_silver_stream_shuffles_only_retries_and_stragglers(spark, history, event_shuffles):
+    assert_same(QUERIES["stream_silver_events"](spark, history), by_sql("silver_events", history))
+    assert max(event_shuffles) < FEW
+
+
 def test_the_daily_run_never_shuffles_all_events(spark, history, event_shuffles):
     assert tuples(QUERIES["exports_to_alerts"](spark, history), "scope") == [("overall",)]
     assert max(event_shuffles) < FEW
