@@ -12,10 +12,11 @@ from holdfast.functions.numbers import or_zero
 from holdfast.functions.text import clean_label, email_domain, usable_domain
 from holdfast.ingest.loading import load_exports
 from holdfast.operators.joins import not_matching, union_all
+from holdfast.operators.sifting import without_keys
 from holdfast.plans.refresh import refresh_layers
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SPECS_BY_NAME, TEXT, TICKETS
 from holdfast.scoring.rules import DEFAULT_RULES, ScoringRules
-from holdfast.session import concurrently
+from holdfast.session import concurrently, tasks_for
 from holdfast.sources.lakehouse import LAYER_TABLES, Lakehouse
 from holdfast.sources.literal import literal_table
 from holdfast.sources.scratch import Scratch
@@ -67,7 +68,7 @@ def _erase_from_bronze(lake: Lakehouse) -> None:
         )
 
         def from_other_domains(rows: DataFrame, address: str) -> DataFrame:
-            return not_matching(rows.withColumn("email_domain", email_domain(address)), domains).drop("email_domain")
+            return without_keys(rows.withColumn("email_domain", email_domain(address)), domains).drop("email_domain")
 
         remaining = {
             CONTRACTS: not_matching(bronze.contracts, bronze.accounts.where(is_former).select("account_id")),
@@ -81,8 +82,10 @@ def _erase_from_bronze(lake: Lakehouse) -> None:
 def _counts(lake: Lakehouse, layer: str, name: str, version: int) -> DataFrame:
     table, key = lake.table(layer, name), SPECS_BY_NAME.get(name, ACCOUNTS).key
     sides = [(table.read(at=table.version(version)), True), (table.read(), False)]
+    keys = union_all(rows.select(key, F.lit(is_old).alias("is_old")) for rows, is_old in sides)
+    # A key hardly ever repeats within one version, so counting ahead of the shuffle would only fill memory.
     per_key = (
-        union_all(rows.select(key, F.lit(is_old).alias("is_old")) for rows, is_old in sides)
+        keys.repartition(tasks_for(lake.spark, keys.count()), key)
         .groupBy(key)
         .agg(F.count_if("is_old").alias("before"), F.count_if(~F.col("is_old")).alias("after"))
     )

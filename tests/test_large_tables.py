@@ -106,6 +106,11 @@ def test_silver_events_are_stored_without_sorting_them_all(spark, history, event
     assert max(event_shuffles) < FEW
 
 
+def test_an_erasure_does_not_shuffle_the_events_that_stay(spark, history, event_shuffles):
+    assert ("bronze", EVENTS.name, ROWS + 6, 1, ROWS + 5) in tuples(QUERIES["erase_former_customers"](spark, history))
+    assert max(event_shuffles) < FEW
+
+
 def test_the_silver_stream_shuffles_only_retries_and_stragglers(spark, history, event_shuffles):
     assert_same(QUERIES["stream_silver_events"](spark, history), by_sql("silver_events", history))
     assert max(event_shuffles) < FEW
