@@ -106,6 +106,11 @@ def test_silver_events_are_stored_without_sorting_them_all(spark, history, event
     assert max(event_shuffles) < FEW
 
 
+def test_a_refresh_does_not_sort_all_events(spark, history, event_shuffles):
+    assert (EVENTS.name, ROWS + 2) in tuples(QUERIES["refresh_layers"](spark, history), "table_name", "row_count")
+    assert max(event_shuffles) < FEW
+
+
 def test_an_erasure_does_not_shuffle_the_events_that_stay(spark, history, event_shuffles):
     assert ("bronze", EVENTS.name, ROWS + 6, 1, ROWS + 5) in tuples(QUERIES["erase_former_customers"](spark, history))
     assert max(event_shuffles) < FEW
