@@ -121,6 +121,11 @@ def test_the_silver_stream_shuffles_only_retries_and_stragglers(spark, history,
     assert max(event_shuffles) < FEW
 
 
+def test_the_usage_stream_does_not_shuffle_its_log_of_copies(spark, history, event_shuffles):
+    assert_same(QUERIES["stream_daily_usage"](spark, history), by_sql("stream_daily_usage", history))
+    assert max(event_shuffles) < FEW
+
+
 def test_the_daily_run_never_shuffles_all_events(spark, history, event_shuffles):
     assert tuples(QUERIES["exports_to_alerts"](spark, history), "scope") == [("overall",)]
     assert max(event_shuffles) < FEW
