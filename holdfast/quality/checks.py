@@ -13,6 +13,7 @@ from holdfast.functions.numbers import first_match, or_zero
 from holdfast.functions.text import JUNK_WORDS, is_address, normalized
 from holdfast.operators.joins import not_matching, union_all
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TEXT, TICKETS, Layer, TableSpec
+from holdfast.session import bounded_tasks
 from holdfast.sources.literal import literal_table
 from holdfast.sources.scratch import checkpointed
 from holdfast.sources.table import Table
@@ -28,7 +29,8 @@ def _sum_where(condition: Column, column: str) -> Column:
 def text_profile(bronze: Layer) -> DataFrame:
     """Nulls, placeholders and exact distinct values, as stored and as cleaned, in every text column.
 
-    Each table is read once, and cleaning is applied to distinct values rather than to rows.
+    Each table's cells are read once, and cleaning is applied to distinct values rather than to rows. Ids have as many
+    values as there are rows, so the number of tasks follows the rows.
     """
     column = ["table_name", "column_name"]
     cells = [
@@ -47,13 +49,15 @@ def text_profile(bronze: Layer) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), F.count("raw").alias("spellings"))
     )
     junk = F.col("clean").isin(*JUNK_WORDS)
-    return per_clean_value.groupBy(*column).agg(
+    profile = per_clean_value.groupBy(*column).agg(
         F.sum("rows").alias("row_count"),
         _sum_where(F.isnull("clean"), "rows").alias("null_count"),
         _sum_where(junk, "rows").alias("junk_count"),
         F.sum("spellings").alias("distinct_raw"),
         F.count_if(~junk).alias("distinct_clean"),
     )
+    with bounded_tasks(profile.sparkSession, union_all(table.select() for table in bronze).count()):
+        return checkpointed(profile)
 
 
 def _with_reason(rows: DataFrame, spec: TableSpec, **reasons: Column) -> DataFrame:

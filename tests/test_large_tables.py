@@ -121,6 +121,19 @@ def test_the_silver_stream_shuffles_only_retries_and_stragglers(spark, history,
     assert max(event_shuffles) < FEW
 
 
+def test_a_profile_of_more_rows_gets_more_tasks_and_leaves_the_settings_alone(spark, history, monkeypatch):
+    tasks, before = [], spark.conf.getAll
+
+    def noting(rows):
+        tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("holdfast.session.ROWS_PER_TASK", ROWS // 20, raising=False)
+    monkeypatch.setattr("holdfast.quality.checks.checkpointed", noting)
+    assert_same(QUERIES["bronze_profile"](spark, history), by_sql("bronze_profile", history))
+    assert tasks == [20] and spark.conf.getAll == before
+
+
 def test_the_usage_stream_does_not_shuffle_its_log_of_copies(spark, history, event_shuffles):
     assert_same(QUERIES["stream_daily_usage"](spark, history), by_sql("stream_daily_usage", history))
     assert max(event_shuffles) < FEW
