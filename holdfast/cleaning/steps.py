@@ -127,7 +127,8 @@ def linked_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     """The newest copy of every raw event, whether or not it has an account."""
-    return silver.drop_retries(Snapshot(spark, folder).raw(EVENTS))
+    events = Snapshot(spark, folder).raw(EVENTS)
+    return silver.drop_retries(events, silver.find_retried(events))
 
 
 def ticket_claims(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,12 @@ def test_reading_after_a_load_shuffles_only_the_updated_events(spark, history):
     assert_same(loaded, by_sql("load_events", history))
 
 
+def test_only_events_with_a_copy_are_sorted(spark, history):
+    distinct = distinct_events(spark, history)
+    assert largest_shuffle(distinct) < FEW
+    assert_same(distinct, by_sql("distinct_events", history))
+
+
 def test_silver_events_are_stored_without_sorting_them_all(spark, history, event_shuffles):
     assert_same(QUERIES["silver_events"](spark, history), by_sql("silver_events", history))
     assert max(event_shuffles) < FEW
