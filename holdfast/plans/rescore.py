@@ -15,6 +15,7 @@ from holdfast.cleaning import silver
 from holdfast.functions.text import email_domain
 from holdfast.ingest.bronze import BronzeTable
 from holdfast.operators.joins import lookup, matching, not_matching, union_all
+from holdfast.operators.sifting import sift
 from holdfast.plans.refresh import provenance
 from holdfast.schemas import ACCOUNTS, CONTRACTS, EVENTS, SOURCE_TABLES, TICKETS, Layer, TableSpec
 from holdfast.scoring.gold import SCORE_COLUMNS, gold_from_bronze, gold_table, score_accounts, score_changes
@@ -95,7 +96,9 @@ def _affected_inputs(
     )
     affected = scratch.keep(_affected_accounts(changes, accounts, directory, org_domains))
     orgs = scratch.keep(_orgs_to_read(affected, lookup(org_domains, directory, "email_domain")))
-    events = lookup(bronze.events, orgs, "org_id").where(recent | F.col("whole_history"))
+    older = sift(bronze.events.where(~recent.eqNullSafe(True)), orgs.where("whole_history").select("org_id"))
+    candidates = bronze.events.where(recent).unionByName(older.candidates)
+    events = lookup(candidates, orgs, "org_id").where(recent | F.col("whole_history"))
     return affected, Layer(
         matching(accounts, affected),
         matching(silver.clean_contracts(bronze.contracts, as_of), affected),

@@ -140,6 +140,15 @@ def test_a_profile_of_more_rows_gets_more_tasks_and_leaves_the_settings_alone(sp
     assert tasks == [20] and spark.conf.getAll == before
 
 
+def test_a_rescore_does_not_shuffle_the_old_events_of_active_customers(spark, history):
+    bronze = Snapshot(spark, history).bronze
+    changed = bronze.accounts.select("account_id", *(F.struct("*").alias(image) for image in ("before", "after")))
+    with Scratch(spark) as scratch:
+        _, inputs = rescore._affected_inputs(bronze, {ACCOUNTS: changed}, AS_OF, DEFAULT_RULES, scratch)
+        assert largest_shuffle(inputs.events) < FEW
+        assert sorted(tuples(inputs.events, "event_id")) == [("last",), ("recent",)]
+
+
 def test_the_usage_stream_does_not_shuffle_its_log_of_copies(spark, history, event_shuffles):
     assert_same(QUERIES["stream_daily_usage"](spark, history), by_sql("stream_daily_usage", history))
     assert max(event_shuffles) < FEW
