@@ -157,3 +157,8 @@ def test_the_usage_stream_does_not_shuffle_its_log_of_copies(spark, history, eve
 def test_the_daily_run_never_shuffles_all_events(spark, history, event_shuffles):
     assert tuples(QUERIES["exports_to_alerts"](spark, history), "scope") == [("overall",)]
     assert max(event_shuffles) < FEW
+
+
+def test_scoring_a_delivery_never_shuffles_all_events(spark, history, event_shuffles):
+    assert tuples(QUERIES["exports_to_scores"](spark, history), "account_id", "events_last_30d") == [("a", 1)]
+    assert max(event_shuffles) < FEW
