@@ -162,3 +162,8 @@ def test_the_daily_run_never_shuffles_all_events(spark, history, event_shuffles)
 def test_scoring_a_delivery_never_shuffles_all_events(spark, history, event_shuffles):
     assert tuples(QUERIES["exports_to_scores"](spark, history), "account_id", "events_last_30d") == [("a", 1)]
     assert max(event_shuffles) < FEW
+
+
+def test_a_load_with_its_refresh_never_shuffles_all_events(spark, history, event_shuffles):
+    assert tuples(QUERIES["ingest_exports"](spark, history), "status", "table_rows") == [("ok", ROWS + 7)]
+    assert max(event_shuffles) < FEW
