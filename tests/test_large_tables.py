@@ -154,6 +154,11 @@ def test_the_usage_stream_does_not_shuffle_its_log_of_copies(spark, history, eve
     assert max(event_shuffles) < FEW
 
 
+def test_changes_are_counted_without_shuffling_the_stored_events(spark, history, event_shuffles):
+    assert tuples(QUERIES["upsert_change_counts"](spark, history)) == [(1, EVENTS.name, 1, 1, 0, 0)]
+    assert max(event_shuffles) < FEW
+
+
 def test_the_daily_run_never_shuffles_all_events(spark, history, event_shuffles):
     assert tuples(QUERIES["exports_to_alerts"](spark, history), "scope") == [("overall",)]
     assert max(event_shuffles) < FEW
