@@ -22,6 +22,7 @@ from tests.support import (
     by_sql,
     contract,
     event,
+    frame,
     hours_later,
     ticket,
     tuples,
@@ -172,3 +173,24 @@ def test_scoring_a_delivery_never_shuffles_all_events(spark, history, event_shuf
 def test_a_load_with_its_refresh_never_shuffles_all_events(spark, history, event_shuffles):
     assert tuples(QUERIES["ingest_exports"](spark, history), "status", "table_rows") == [("ok", ROWS + 7)]
     assert max(event_shuffles) < FEW
+
+
+def test_scoring_a_delivery_links_events_in_place_when_spark_would_not_broadcast(
+    spark, history, event_shuffles, monkeypatch
+):
+    monkeypatch.setattr(silver, "lookup", lookup)
+    assert tuples(QUERIES["exports_to_scores"](spark, history), "account_id", "events_last_30d") == [("a", 1)]
+    assert max(event_shuffles) < FEW
+
+
+def test_only_events_of_quiet_domains_are_shuffled_when_the_directory_is_too_large(spark, monkeypatch):
+    monkeypatch.setattr(silver, "lookup", lookup)
+    monkeypatch.setattr("holdfast.operators.demand.BROADCAST_ROWS", 2)
+    directory = frame(spark, "email_domain string, account_id string", [(f"{key}.example", key) for key in "abcd"])
+    rows = [event(f"e{number}", "a") for number in range(ROWS)]
+    rows += [event("retry", "b", org_id="org-a", user_id="e0", ingested_at=hours_later(1)), event("rare", "c")]
+    events = frame(spark, EVENTS.schema, [*rows, event("stray", "unknown"), event("blank", "a", admin_email=None)])
+    cleaned = silver.clean_events(events, directory, AS_OF, silver.find_retried(events))
+    assert largest_shuffle(cleaned) < FEW
+    expected = [*((f"e{number}", "a") for number in range(1, ROWS)), ("retry", "b"), ("rare", "c")]
+    assert sorted(tuples(cleaned, "event_id", "account_id")) == sorted(expected)
