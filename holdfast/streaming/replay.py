@@ -12,7 +12,7 @@ from holdfast.session import bounded_tasks, concurrently
 from holdfast.sources.archive import archived_exports
 from holdfast.sources.deliveries import export_location
 from holdfast.sources.files import Files
-from holdfast.sources.table import compact_writer
+from holdfast.sources.scratch import compact_writer
 from holdfast.streaming.job import StreamJob, watch_folder
 from holdfast.streaming.loads import ContinuousLoad
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.cleaning import silver
 from holdfast.cleaning.steps import distinct_events
+from holdfast.ingest.bronze import BronzeTable
 from holdfast.ingest.steps import load_audit
 from holdfast.operators.joins import lookup
 from holdfast.plans import rescore
@@ -194,3 +195,18 @@ def test_only_events_of_quiet_domains_are_shuffled_when_the_directory_is_too_lar
     assert largest_shuffle(cleaned) < FEW
     expected = [*((f"e{number}", "a") for number in range(1, ROWS)), ("retry", "b"), ("rare", "c")]
     assert sorted(tuples(cleaned, "event_id", "account_id")) == sorted(expected)
+
+
+def test_a_larger_delivery_gets_more_tasks_and_is_staged_compactly(spark, history, monkeypatch):
+    seen, upsert, before = [], BronzeTable.upsert, spark.conf.getAll
+
+    def noting(table, verdicts, records):
+        if verdicts:
+            codecs = {path.split(".")[-2] for path in records.inputFiles()}
+            seen.append((int(spark.conf.get("spark.sql.shuffle.partitions")), codecs))
+        upsert(table, verdicts, records)
+
+    monkeypatch.setattr("holdfast.session.tasks_for", lambda spark, rows: min(5 * rows, 12))
+    monkeypatch.setattr(BronzeTable, "upsert", noting)
+    assert tuples(load_audit(spark, history), "rows_loaded") == [(2,)]
+    assert seen == [(10, {"zstd"})] and spark.conf.getAll == before
