@@ -14,6 +14,7 @@ from holdfast.schemas import ACCOUNTS, EVENTS
 from holdfast.scoring.rules import DEFAULT_RULES
 from holdfast.snapshot import Snapshot
 from holdfast.sources.scratch import Scratch, checkpointed
+from holdfast.sources.table import Table
 from tests.catalogue import QUERIES
 from tests.support import (
     AS_OF,
@@ -210,3 +211,16 @@ def test_a_larger_delivery_gets_more_tasks_and_is_staged_compactly(spark, histor
     monkeypatch.setattr(BronzeTable, "upsert", noting)
     assert tuples(load_audit(spark, history), "rows_loaded") == [(2,)]
     assert seen == [(10, {"zstd"})] and spark.conf.getAll == before
+
+
+def test_a_refresh_of_more_rows_gets_more_tasks_and_leaves_the_settings_alone(spark, history, monkeypatch):
+    tasks, replace, before = [], Table.replace, spark.conf.getAll
+
+    def noting(table, rows, **notes):
+        tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr("holdfast.session.ROWS_PER_TASK", ROWS // 20)
+    monkeypatch.setattr(Table, "replace", noting)
+    assert (EVENTS.name, ROWS + 2) in tuples(QUERIES["refresh_layers"](spark, history), "table_name", "row_count")
+    assert tasks == [20] * 5 and spark.conf.getAll == before
