@@ -19,8 +19,9 @@ from holdfast.functions.dates import utc_date
 from holdfast.operators.joins import lookup
 from holdfast.operators.ranking import first_per_key
 from holdfast.operators.repeats import repeated_keys
-from holdfast.operators.sifting import without_keys
+from holdfast.operators.sifting import KeyFilter, key_hashes, without_keys
 from holdfast.schemas import EVENTS
+from holdfast.session import bounded_tasks
 from holdfast.sources.literal import empty_table
 from holdfast.streaming.job import Batch, StreamJob
 
@@ -34,11 +35,12 @@ _KEY = (*_RAW_NAMES.values(), "event_date")
 
 
 class CopyChanges(NamedTuple):
-    """A batch's raw events that now stand, with their accounts; its new log rows; and the dates of both."""
+    """A batch's raw events that now stand, with their accounts; its new log rows; the dates of both; and its size."""
 
     winners: DataFrame
     rows: DataFrame
     dates: list[str]
+    size: int
 
 
 class WinningCopies:
@@ -53,7 +55,9 @@ class WinningCopies:
 
     def changes(self, batch: Batch, events: DataFrame) -> CopyChanges:
         """What these raw events add to the log. Nothing takes effect until ``commit``."""
-        arrivals = batch.keep(newest_usable(events, self._directory, self._as_of, find_retried(events)))
+        size = events.count()
+        with bounded_tasks(events.sparkSession, size):
+            arrivals = batch.keep(newest_usable(events, self._directory, self._as_of, find_retried(events)))
         dates = self.log.partitions_of(arrivals)
 
         # A logged copy was beaten only by a newer one, so the newest with a key is the one that stands.
@@ -68,7 +72,16 @@ class WinningCopies:
         taken_back = rivals.where(beaten).drop("new").withColumn("weight", F.lit(-1))
 
         winners = without_keys(arrivals, rivals.where(~beaten).select("new.*"))
-        return CopyChanges(winners, winners.select(*self._columns).unionByName(taken_back), dates)
+        return CopyChanges(winners, winners.select(*self._columns).unionByName(taken_back), dates, size)
+
+    def logged_with(self, batch: Batch, changes: CopyChanges, key: Sequence[str]) -> DataFrame:
+        """The logged rows that share ``key``, which includes the date, with a change; and those of a few other keys."""
+        dates = [name for name in self.log.head.partitions if name in changes.dates]
+        logged = self.log.read(dates)
+        if not dates:
+            return logged
+        late = changes.rows.where(F.col("event_date").cast("string").isin(dates))
+        return KeyFilter(batch.keep(key_hashes(late, key))).sift(logged, key).candidates
 
     def commit(self, batch: Batch, changes: CopyChanges) -> None:
         batch.append(self.log, changes.rows)

@@ -16,6 +16,7 @@ from holdfast.functions.numbers import null_if_negative, or_zero
 from holdfast.functions.text import normalized
 from holdfast.operators.joins import union_all
 from holdfast.schemas import EVENTS
+from holdfast.session import bounded_tasks
 from holdfast.sources.literal import empty_table
 from holdfast.streaming.copies import COPY_COLUMNS, WinningCopies
 from holdfast.streaming.job import Batch, StreamJob
@@ -70,7 +71,8 @@ class DailyUsage(StreamJob):
     def apply(self, batch: Batch, events: DataFrame) -> None:
         changes = self.copies.changes(batch, events)
         day, weight, is_new = ["account_id", "event_date"], F.col("weight"), F.col("is_new")
-        earlier = self.copies.log.read(changes.dates)
+        earlier = self.copies.logged_with(batch, changes, [*day, "user_id"])
+        stored = self.totals.read(changes.dates)
         sums = {
             "events": weight,
             "error_events": F.when(F.col("is_error"), weight),
@@ -89,11 +91,13 @@ class DailyUsage(StreamJob):
         joined_or_left = F.signum("events_now") - F.signum(F.col("events_now") - F.col("events"))
         steps = per_user.withColumn("users", F.when(F.isnull("user_id"), 0).otherwise(joined_or_left.cast("long")))
         totals = (
-            union_all([steps, self.totals.read(changes.dates)], fill=True)
+            union_all([steps, stored], fill=True)
             .groupBy(*day)
             .agg(*(F.sum(name).alias(name) for name in (*sums, "users")))
         )
-        batch.append(self.totals, totals.where(F.col("events") > 0), replacing=changes.dates)
+        logged = stored.agg(or_zero(F.sum("events"))).first()[0]
+        with bounded_tasks(totals.sparkSession, changes.size + logged):
+            batch.append(self.totals, totals.where(F.col("events") > 0), replacing=changes.dates)
         self.copies.commit(batch, changes)
 
     def read(self) -> DataFrame:

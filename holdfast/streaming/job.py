@@ -102,7 +102,7 @@ class StreamJob(ABC):
 
     def process(self, number: int, **arrivals: DataFrame) -> None:
         """Apply one batch. Numbers must rise; repeating the latest changes nothing."""
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark, compact=True) as scratch:
             self.apply(Batch(number, scratch), **arrivals)
 
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:

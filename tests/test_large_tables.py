@@ -15,6 +15,7 @@ from holdfast.scoring.rules import DEFAULT_RULES
 from holdfast.snapshot import Snapshot
 from holdfast.sources.scratch import Scratch, checkpointed
 from holdfast.sources.table import Table
+from holdfast.streaming.events import DailyUsage
 from tests.catalogue import QUERIES
 from tests.support import (
     AS_OF,
@@ -224,3 +225,18 @@ def test_a_refresh_of_more_rows_gets_more_tasks_and_leaves_the_settings_alone(sp
     monkeypatch.setattr(Table, "replace", noting)
     assert (EVENTS.name, ROWS + 2) in tuples(QUERIES["refresh_layers"](spark, history), "table_name", "row_count")
     assert tasks == [20] * 5 and spark.conf.getAll == before
+
+
+def test_a_late_event_does_not_regroup_the_other_users_of_its_day(spark, tmp_path, monkeypatch):
+    job = DailyUsage(str(tmp_path), frame(spark, "email_domain string, account_id string", [("a.example", "a")]), AS_OF)
+    job.process(0, events=frame(spark, EVENTS.schema, [event(f"e{number}", "a") for number in range(ROWS)]))
+    sizes, append = [], job.totals.append
+
+    def measured(rows, *arguments, **notes):
+        sizes.append(largest_shuffle(rows))
+        append(rows, *arguments, **notes)
+
+    monkeypatch.setattr(job.totals, "append", measured)
+    job.process(1, events=frame(spark, EVENTS.schema, [event("late", "a", user_id="e7", event_type="error")]))
+    assert tuples(job.read(), "events", "users", "error_events") == [(ROWS + 1, ROWS, 1)]
+    assert max(sizes) < FEW
