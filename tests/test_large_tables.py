@@ -9,6 +9,7 @@ from holdfast.cleaning.steps import distinct_events
 from holdfast.ingest.bronze import BronzeTable
 from holdfast.ingest.steps import load_audit
 from holdfast.operators.joins import lookup
+from holdfast.operators.upsert import upsert_changes
 from holdfast.plans import rescore
 from holdfast.schemas import ACCOUNTS, EVENTS
 from holdfast.scoring.rules import DEFAULT_RULES
@@ -25,6 +26,7 @@ from tests.support import (
     by_sql,
     contract,
     event,
+    final_plan,
     frame,
     hours_later,
     ticket,
@@ -240,3 +242,12 @@ def test_a_late_event_does_not_regroup_the_other_users_of_its_day(spark, tmp_pat
     job.process(1, events=frame(spark, EVENTS.schema, [event("late", "a", user_id="e7", event_type="error")]))
     assert tuples(job.read(), "events", "users", "error_events") == [(ROWS + 1, ROWS, 1)]
     assert max(sizes) < FEW
+
+
+def test_resent_rows_are_shuffled_only_for_their_comparison(spark):
+    stored = frame(spark, "id int, value string", [(number, "old") for number in [None, *range(ROWS)]])
+    incoming = frame(spark, "id int, value string, step int", [(1, "old", 1), (2, "new", 1), (ROWS, "new", 1)])
+    changes = upsert_changes(stored, incoming, "id", [stored.columns])
+    assert final_plan(changes).count("Exchange hashpartitioning(id") == 1
+    assert largest_shuffle(changes) < FEW
+    assert sorted(tuples(changes.select("id", "before.value"))) == [(2, "old"), (ROWS, None)]
